@@ -1,0 +1,14 @@
+"""The size check that lets operators skip their skew handling on small inputs."""
+
+from pyspark.sql import DataFrame
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether Spark estimates a frame to be within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Spark would hand such a frame whole to every task, so none of its keys can overload one. A frame
+    of unknown size is not small, and with the threshold at -1 nothing is.
+    """
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return int(estimate) <= settings.autoBroadcastJoinThreshold()

@@ -1,0 +1,142 @@
+"""A Parquet table that can be changed by key without rewriting all of it.
+
+Rows are partitioned into hash buckets of their key, and an update overwrites only the buckets it
+touches. Overwriting partitions is not atomic, so their new content is first written aside and noted
+in a journal; whoever opens the table next finishes an update that was cut short. To any other
+reader it is an ordinary partitioned table. Only one job may write to it at a time.
+"""
+
+import json
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from tierwatch.operators.joins import spread_join
+from tierwatch.sources import filesystem, scratch
+from tierwatch.sources.schemas import Table
+from tierwatch.sources.tables import empty_frame
+from tierwatch.sources.warehouse import Warehouse
+
+BUCKETS_SETTING = "spark.tierwatch.table.buckets"
+
+
+@dataclass(frozen=True)
+class _Entry:
+    """A journal entry: the table's layout, its last stream batch, and any unfinished update."""
+
+    number: int
+    bucket_count: int
+    batch_id: int | None
+    pending_folder: str | None = None
+    emptied: list[int] = field(default_factory=list)
+
+
+class BucketedTable:
+    """A stored table whose rows are found, replaced and removed by one non-null key column."""
+
+    def __init__(self, warehouse: Warehouse, table: Table, key: str) -> None:
+        self._warehouse, self._table, self._key = warehouse, table, key
+        self._spark = warehouse.spark
+        self._journal = warehouse.path(table.name, "_journal")
+        self._stored_schema = StructType([*table.schema, StructField("bucket", IntegerType())])
+        self._entry = self._last_entry()
+        if self._entry and self._entry.pending_folder:
+            self._finish_update()
+
+    def exists(self) -> bool:
+        return self._entry is not None
+
+    def read(self) -> DataFrame:
+        """All rows; none before the table has been created."""
+        if not self.exists():
+            return empty_frame(self._spark, self._table.schema)
+        return self._warehouse.read(self._table.name, self._table.schema)
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The rows with the given distinct keys, read from their buckets alone."""
+        if not self.exists():
+            return self.read()
+        stored = self._read_buckets(self._buckets_of(keys))
+        return spread_join(stored, keys.select(self._key), self._key, "left_semi")
+
+    def create(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Store the first content. This fixes the number of buckets."""
+        conf = self._spark.conf
+        count = int(conf.get(BUCKETS_SETTING, conf.get("spark.sql.shuffle.partitions")))
+        self._warehouse.replace_partitioned(self._table.name, self._bucketed(rows, count), "bucket")
+        self._record(_Entry(0, count, batch_id))
+
+    def update(
+        self,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
+    ) -> None:
+        """Swap the rows with the given distinct keys for what `change` makes of them.
+
+        `change` may return rows for those keys only. With a `batch_id` the update takes effect once
+        however often the batch is replayed, so it need not be idempotent itself.
+        """
+        if not self.exists():
+            self.create(change(self.read()), batch_id)
+            return
+        last = self._entry
+        if batch_id is None:
+            batch_id = last.batch_id
+        elif last.batch_id is not None and batch_id <= last.batch_id:
+            return
+        buckets = self._buckets_of(keys)
+        if not buckets:
+            return
+        stored, keys = self._read_buckets(buckets), keys.select(self._key)
+        untouched = spread_join(stored, keys, self._key, "left_anti")
+        changed = change(spread_join(stored, keys, self._key, "left_semi"))
+        rows = self._bucketed(untouched, last.bucket_count).union(
+            self._bucketed(changed, last.bucket_count)
+        )
+        folder, written = scratch.new_folder(self._spark, "update"), Observation()
+        rows.observe(written, F.collect_set("bucket").alias("buckets")).write.parquet(folder)
+        emptied = sorted(set(buckets) - set(written.get["buckets"]))
+        self._record(_Entry(last.number + 1, last.bucket_count, batch_id, folder, emptied))
+        self._finish_update()
+        scratch.release(self._spark, folder)
+
+    def put(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` the content for the given distinct keys. A key without rows is removed."""
+        self.update(keys, lambda _: rows)
+
+    def _finish_update(self) -> None:
+        entry = self._entry
+        rows = self._spark.read.schema(self._stored_schema).parquet(entry.pending_folder)
+        self._warehouse.replace_partitions(self._table.name, rows, "bucket", entry.emptied)
+        self._record(_Entry(entry.number + 1, entry.bucket_count, entry.batch_id))
+
+    def _bucket(self, bucket_count: int) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(bucket_count)).cast("int").alias("bucket")
+
+    def _bucketed(self, rows: DataFrame, bucket_count: int) -> DataFrame:
+        typed = [F.col(column.name).cast(column.dataType) for column in self._table.schema]
+        return rows.select(*typed, self._bucket(bucket_count))
+
+    def _buckets_of(self, keys: DataFrame) -> list[int]:
+        buckets = keys.select(self._bucket(self._entry.bucket_count)).distinct()
+        return [row.bucket for row in buckets.collect()]
+
+    def _read_buckets(self, buckets: list[int]) -> DataFrame:
+        stored = self._warehouse.read(self._table.name, self._stored_schema)
+        return stored.where(F.col("bucket").isin(buckets)).drop("bucket")
+
+    def _last_entry(self) -> _Entry | None:
+        names = [n for n in filesystem.names_in(self._spark, self._journal) if n.endswith(".json")]
+        if not names:
+            return None
+        text = filesystem.read_text(self._spark, filesystem.join(self._journal, names[-1]))
+        return _Entry(**json.loads(text))
+
+    def _record(self, entry: _Entry) -> None:
+        path = filesystem.join(self._journal, f"{entry.number:012d}.json")
+        filesystem.create_text(self._spark, path, json.dumps(asdict(entry)))
+        self._entry = entry
