@@ -1,6 +1,7 @@
 """Sessions and data folders shared by all tests."""
 
 import os
+from collections import namedtuple
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,8 @@ from tests import datasets
 from tests.support import write_tables
 from tierwatch.session import build_session
 
+Inputs = namedtuple("Inputs", "spark data_dir")
+
 # Without broadcasts or coalescing, small inputs take the code paths that very large ones would. The
 # zone has daylight saving, which no result may depend on.
 LARGE_INPUT_SETTINGS = {
@@ -66,6 +69,12 @@ def worked_example_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("worked_example"), **datasets.worked_example())
 
 
+@pytest.fixture(params=[("spark", "sample_dir"), ("spark_at_scale", "awkward_dir")], ids="-".join)
+def inputs(request):
+    """The arguments of a job: ordinary data in a plain session, or awkward data treated as large."""
+    return Inputs(*map(request.getfixturevalue, request.param))
+
+
 @pytest.fixture
 def data(tmp_path):
     """Writes the given tables to this test's data folder, adding to any that are there."""

@@ -7,7 +7,9 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tierwatch import catalog
 from tierwatch.sources.schemas import INPUT_TABLES
@@ -27,10 +29,19 @@ def write_tables(folder, **tables):
         table_dir = Path(folder) / name
         table_dir.mkdir(parents=True, exist_ok=True)
         arrow = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name].schema))
-        pq.write_table(arrow, table_dir / f"{uuid4().hex}.parquet")
+        # A running stream must never see half a file.
+        pq.write_table(arrow, table_dir / "_draft")
+        (table_dir / "_draft").rename(table_dir / f"{uuid4().hex}.parquet")
     return str(folder)
 
 
+def frame_of(spark, schema, tuples):
+    """A local frame with the given DDL schema."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.fieldNames(), row, strict=True)) for row in tuples]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def duckdb_over(data_dir):
     """An in-process DuckDB connection with a view for each table in a data folder."""
     connection = duckdb.connect()
@@ -64,6 +75,27 @@ def by_key(frame, key, *columns):
     return {row[0]: row[1:] if len(columns) > 1 else row[1] for row in rows(frame, key, *columns)}
 
 
+def largest_task_share(frame):
+    """The share of a frame's rows that its busiest task produces."""
+    counts = [count for _, count in rows(frame.groupBy(F.spark_partition_id()).count())]
+    return max(counts) / sum(counts)
+
+
+def stored(folder, *names):
+    """The rows of a written Parquet table as dicts, read without the library or Spark."""
+    return sorted(pq.read_table(Path(folder, *names)).to_pylist(), key=repr)
+
+
+def stored_tables(folder):
+    """All tables in an output folder."""
+    tables = (path.name for path in Path(folder).iterdir() if not path.name.startswith("_"))
+    return {name: stored(folder, name) for name in tables}
+
+
+def data_files(folder):
+    return set(Path(folder).rglob("part-*"))
+
+
 def assert_same_rows(actual, wanted):
     """The same rows in any order; doubles may differ by rounding error."""
     assert len(actual) == len(wanted)

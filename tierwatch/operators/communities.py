@@ -4,33 +4,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwatch.operators.joins import SpreadFacts, spread_join
-from tierwatch.sources.scratch import stage
+from tierwatch.sources.scratch import stage, stage_measured
 
 # Votes are whole numbers so that their sums, and so the winners, do not depend on row order.
-_FULL_VOTE = 2**20
+_FULL_VOTE = 2**10
+_TIEBREAKS = 2**20
+_HUB_FROM_MEAN_LINKS = 2
 
 
-def element_communities(memberships: DataFrame, passes: int = 3) -> DataFrame:
-    """Give each element of distinct `(set_id, element)` rows a numeric `community`.
+def with_communities(memberships: DataFrame, passes: int = 2) -> DataFrame:
+    """Add to distinct `(set_id, element)` rows the number of the element's `community`.
 
-    In each pass every set takes the label with most votes among its elements, and every element
-    the label with most votes among its sets. A voter's one vote is divided among its links, so an
-    element that everyone holds, or a set that holds everything, does not merge unrelated families.
+    Every set starts with a label of its own. Elements take the label with most votes among their
+    sets, sets take the one with most votes among their elements, and so on for `passes` more turns.
+    The passes shuffle hashes instead of names; a collision would only blur two families.
     """
-    weighted = memberships
-    for voter in ("set_id", "element"):
-        vote = F.ceil(_FULL_VOTE / F.count("*")).alias(f"{voter}_vote")
-        weighted = stage(spread_join(weighted, memberships.groupBy(voter).agg(vote), voter))
-    by_set, by_element = SpreadFacts(weighted, "set_id"), SpreadFacts(weighted, "element")
-
-    labels = _elect(weighted.withColumn("community", F.xxhash64("set_id")), "set_id", "element")
+    hashes = {"_set": F.xxhash64("set_id"), "_element": F.xxhash64("element")}
+    hashed = memberships.withColumns(hashes)
+    links = hashed.select(*hashes)
+    for voter in hashes:
+        links = stage(spread_join(links, _votes(links, voter), voter))
+    by_set, by_element = SpreadFacts(links, "_set"), SpreadFacts(links, "_element")
+
+    labels = _elect(links.withColumn("community", F.col("_set")), "_set", "_element")
     for _ in range(passes):
-        set_labels = _elect(by_element.join(labels), "element", "set_id")
-        labels = stage(_elect(by_set.join(set_labels), "set_id", "element"))
-    return labels
+        set_labels = _elect(by_element.join(labels), "_element", "_set")
+        labels = _elect(by_set.join(set_labels), "_set", "_element")
+    return spread_join(hashed, stage(labels), "_element").drop(*hashes)
+
+
+def _votes(links: DataFrame, voter: str) -> DataFrame:
+    """The weight of each voter, from its number of links.
+
+    One with a single link can only echo it, and has next to no say. More links give more say, up to
+    twice the mean. Beyond that the weight falls off fast, so that an element that everyone
+    holds, or a set that holds everything, does not merge unrelated families.
+    """
+    degrees, measured = stage_measured(links.groupBy(voter).count(), mean=F.avg("count"))
+    hub, degree = _HUB_FROM_MEAN_LINKS * (measured["mean"] or 1), F.col("count")
+    weight = F.least(F.sqrt((degree - 1) / hub), (hub / degree) ** 2)
+    return degrees.select(voter, (F.floor(weight * _FULL_VOTE) + 1).alias(f"{voter}_vote"))
 
 
 def _elect(ballots: DataFrame, voter: str, target: str) -> DataFrame:
     tally = ballots.groupBy(target, "community").agg(F.sum(f"{voter}_vote").alias("votes"))
-    winner = F.max(F.struct("votes", "community")).community
-    return tally.groupBy(target).agg(winner.alias("community"))
+    standing = F.col("votes") * _TIEBREAKS + F.pmod("community", F.lit(_TIEBREAKS))
+    return tally.groupBy(target).agg(F.max_by("community", standing).alias("community"))

@@ -55,7 +55,8 @@ def frequent_materials(records: DataFrame, min_share: float = 0.002) -> DataFram
             F.count("*").alias("records"),
         )
     )
-    merged = lanes.agg(
+    # Grouping by a constant keeps tasks without rows from emitting a sketch, which Spark fails on.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("records").alias("records"),
     )

@@ -1,22 +1,25 @@
 """A forecast of each supplier's monthly lead time.
 
 A supplier has too few months to show its own seasons, so one seasonal pattern is learned from all
-suppliers together. What remains of each series is fitted with a straight line, in which recent and
-busy months weigh most and the slope is shrunk towards zero unless the evidence is strong. Both fits
-are plain aggregates.
+suppliers together. What remains of each series is fitted with a straight line, in which busy and
+recent months weigh most and the slope is shrunk towards zero. How fast months are forgotten and how
+hard slopes are shrunk is chosen by a backtest. Every fit is a plain aggregate.
 """
 
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwatch.functions.dates import month_number
-from tierwatch.functions.rows import named
+from tierwatch.functions.dates import month_number, month_start
+from tierwatch.functions.rows import named, unfold
 from tierwatch.sources.scratch import stage
 
-_MONTHLY_DECAY = 0.95
-_SLOPE_PENALTY = 2000
+# The candidates for the backtest. The first of each applies when there is nothing to test on.
+_MONTHLY_DECAYS = (0.9, 1.0, 0.6)
+_SLOPE_PENALTIES = (300, 30, 3000)
+
 _SEASON_PRIOR_MONTHS = 30
 _LONGEST_EXTRAPOLATION = 6
 _BASELINE_MONTHS = 3
@@ -31,59 +34,75 @@ def forecast_lead_times(
     real value if `monthly` has it. Suppliers with fewer than `min_months` are left out.
     """
     monthly = stage(monthly.select("supplier_id", "month_start", "deliveries", "avg_lead_days"))
-    history = _history(monthly.where(F.col("month_start") < first_month))
+    history = monthly.where(F.col("month_start") < first_month)
     season = _seasonal_effect(history)
-    fitted = _fit_lines(history, F.col("avg_lead_days") - season).where(F.col("months") >= min_months)
-
-    future = fitted.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-    future = future.withColumn("month_start", F.add_months(F.lit(first_month), "step"))
-    ahead = month_number(F.col("month_start")) - F.col("last_month")
-    trend = F.col("slope") * (F.least(ahead, F.lit(_LONGEST_EXTRAPOLATION)) - F.col("mean_time"))
-    forecast = F.greatest(F.col("level") + trend + season, F.lit(0.0)).alias("forecast_days")
-    actual = monthly.select("supplier_id", "month_start", F.col("avg_lead_days").alias("actual_days"))
-    return future.select("supplier_id", "month_start", forecast, "baseline_days").join(
-        actual, ["supplier_id", "month_start"], "left"
+    history = history.withColumn("value", F.col("avg_lead_days") - season)
+    setting = _best_setting(history, month_start(first_month, -horizon))
+
+    newest_first = Window.partitionBy("supplier_id").orderBy(F.desc("month_start"))
+    recent = F.row_number().over(newest_first) <= _BASELINE_MONTHS
+    lines = _fit_lines(
+        history.withColumn("recent_days", F.when(recent, F.col("avg_lead_days"))),
+        [setting],
+        months=F.count("*"),
+        baseline_days=F.avg("recent_days"),
     )
-
-
-def _history(monthly: DataFrame) -> DataFrame:
-    """Place each month in its supplier's series. `time` counts months from the series' last."""
-    series = Window.partitionBy("supplier_id")
-    month = month_number(F.col("month_start"))
-    return monthly.withColumns(
-        {
-            "last_month": F.max(month).over(series),
-            "time": month - F.max(month).over(series),
-            "recency": F.row_number().over(series.orderBy(F.desc("month_start"))),
-            "deviation": F.col("avg_lead_days") - F.avg("avg_lead_days").over(series),
-        }
+    months_ahead = F.lit([month_start(first_month, step) for step in range(horizon)])
+    forecast = F.greatest(_value_on_line() + season, F.lit(0.0)).alias("forecast_days")
+    actual = monthly.drop("deliveries").withColumnRenamed("avg_lead_days", "actual_days")
+    return (
+        lines.where(F.col("months") >= min_months)
+        .withColumn("month_start", F.explode(months_ahead))
+        .select("supplier_id", "month_start", forecast, "baseline_days")
+        .join(actual, ["supplier_id", "month_start"], "left")
     )
 
 
 def _seasonal_effect(history: DataFrame) -> Column:
     """The days that a row's calendar month adds to lead times, across all suppliers."""
-    effect = F.sum("deviation") / (F.count("*") + _SEASON_PRIOR_MONTHS)
-    by_month = dict(history.groupBy(F.month("month_start")).agg(effect).collect())
-    effects = [by_month.get(month, 0.0) for month in range(1, 13)]
-    return F.element_at(F.lit(effects), F.month("month_start"))
+    deviation = F.col("avg_lead_days") - F.avg("avg_lead_days").over(Window.partitionBy("supplier_id"))
+    by_month = history.withColumn("deviation", deviation).groupBy(F.month("month_start"))
+    effects = dict(by_month.agg(F.sum("deviation") / (F.count("*") + _SEASON_PRIOR_MONTHS)).collect())
+    calendar = F.lit([effects.get(month, 0.0) for month in range(1, 13)])
+    return F.element_at(calendar, F.month("month_start"))
+
+
+def _best_setting(history: DataFrame, test_from: date) -> tuple[float, int]:
+    """The decay and penalty under which the months before `test_from` best predict the rest."""
+    candidates = list(product(_MONTHLY_DECAYS, _SLOPE_PENALTIES))
+    in_test = F.col("month_start") >= test_from
+    errors = (
+        _fit_lines(history.where(~in_test), candidates)
+        .join(history.where(in_test), "supplier_id")
+        .groupBy("decay", "penalty")
+        .agg(F.round(F.avg(F.abs(_value_on_line() - F.col("value"))), 6).alias("error"))
+        .select("error", "decay", "penalty")
+        .collect()
+    )
+    return min(errors)[1:] if errors else candidates[0]
 
 
-def _fit_lines(history: DataFrame, value: Column) -> DataFrame:
-    time = F.col("time")
-    weight = F.col("deliveries") * F.pow(_MONTHLY_DECAY, -time)
+def _fit_lines(history: DataFrame, settings: list[tuple[float, int]], **extra: Column) -> DataFrame:
+    """One weighted ridge regression per supplier and setting. Time is 0 in the series' last month."""
+    month = month_number(F.col("month_start"))
+    time, value = month - F.col("last_month"), F.col("value")
+    weight = F.col("deliveries") * F.pow("decay", -time)
 
     def mean(term: Column) -> Column:
         return F.sum(weight * term) / F.sum(weight)
 
     covariance = mean(time * value) - mean(time) * mean(value)
-    variance = mean(time * time) - mean(time) ** 2
-    recent = F.when(F.col("recency") <= _BASELINE_MONTHS, F.col("avg_lead_days"))
-    return history.groupBy("supplier_id", "last_month").agg(
-        *named(
-            months=F.count("*"),
-            level=mean(value),
-            mean_time=mean(time),
-            slope=covariance / (variance + _SLOPE_PENALTY / F.sum(weight)),
-            baseline_days=F.avg(recent),
-        )
+    variance = mean(time**2) - mean(time) ** 2
+    slope = covariance / (variance + F.col("penalty") / F.sum(weight))
+    return (
+        history.withColumn("last_month", F.max(month).over(Window.partitionBy("supplier_id")))
+        .select("*", unfold({"decay": F.lit(d), "penalty": F.lit(p)} for d, p in settings))
+        .groupBy("supplier_id", "last_month", "decay", "penalty")
+        .agg(*named(level=mean(value), mean_time=mean(time), slope=slope, **extra))
     )
+
+
+def _value_on_line() -> Column:
+    ahead = month_number(F.col("month_start")) - F.col("last_month")
+    time = F.least(ahead, F.lit(_LONGEST_EXTRAPOLATION))
+    return F.col("level") + F.col("slope") * (time - F.col("mean_time"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierwatch.functions.rows import named
 from tierwatch.model import HIGH_SCORE
-from tierwatch.operators.communities import element_communities
+from tierwatch.operators.communities import with_communities
 from tierwatch.operators.joins import spread_join
 from tierwatch.operators.ordered import top_per_group
 from tierwatch.plans.offers import offers, with_supplier
@@ -25,16 +25,12 @@ def second_sources(records: DataFrame, scores: DataFrame, count: int = 3) -> Dat
     since a generalist says little about what its materials are. A material whose family has no
     safer supplier gets no row.
     """
-    pairs = offers(records, scores)
-    families = element_communities(pairs.toDF("set_id", "element")).toDF("material", "family")
-    pairs = stage(spread_join(pairs, families, "material"))
-    presence = stage(_presence(pairs, families, scores))
+    pairs = with_communities(offers(records, scores).toDF("set_id", "element"))
+    pairs = stage(pairs.toDF("supplier_id", "material", "family"))
+    materials = stage(pairs.groupBy("material", "family").agg(F.count("*").alias("suppliers")))
+    presence = stage(_presence(pairs, materials, scores))
 
-    single = (
-        pairs.groupBy("material", "family")
-        .agg(F.count("*").alias("suppliers"), F.min("supplier_id").alias("supplier_id"))
-        .where(F.col("suppliers") == 1)
-    )
+    single = spread_join(pairs, materials.where(F.col("suppliers") == 1), "material", "left_semi")
     needs = spread_join(single, presence, ["supplier_id", "family"]).select(
         "material",
         "family",
@@ -61,11 +57,11 @@ def second_sources(records: DataFrame, scores: DataFrame, count: int = 3) -> Dat
     )
 
 
-def _presence(pairs: DataFrame, families: DataFrame, scores: DataFrame) -> DataFrame:
+def _presence(pairs: DataFrame, materials: DataFrame, scores: DataFrame) -> DataFrame:
     """Per supplier and family: the materials in common, as a share of either."""
     common = pairs.groupBy("supplier_id", "family").agg(F.count("*").alias("related_materials"))
     ranges = pairs.groupBy("supplier_id").agg(F.count("*").alias("range")).join(scores, "supplier_id")
-    sizes = families.groupBy("family").agg(F.count("*").alias("family_size"))
+    sizes = materials.groupBy("family").agg(F.count("*").alias("family_size"))
     sized = spread_join(common, sizes, "family")
     return with_supplier(sized, ranges, "range", "country", "composite_score").withColumns(
         {

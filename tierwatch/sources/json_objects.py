@@ -2,10 +2,11 @@
 
 Parsing straight to the declared types would turn numbers into strings, and could not tell an absent
 key from an explicit null or a bad value. So each declared key is read as a variant, which remembers
-what kind of value it was, and is then checked and cast. It all runs in the JVM.
+what kind of value it was, and is then checked and cast. It all runs in the JVM, and an ordinary text
+is parsed once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 from typing import Any
@@ -28,8 +29,8 @@ def parse_json_objects(
     rows: DataFrame,
     column: str,
     schema: StructType,
-    defaults: Mapping[str, Any] | None = None,
-    flags: tuple[str, ...] = (),
+    defaults: Mapping[str, Any],
+    flags: Sequence[str] = (),
 ) -> DataFrame:
     """Add the schema's columns, parsed from `column`, and two verdicts on each text.
 
@@ -37,52 +38,63 @@ def parse_json_objects(
     key holds the wrong kind of value or one too large for its type. Absent keys take their default,
     and the integer columns named in `flags` also accept true and false.
     """
-    parsed = rows.withColumn("_object", _parse_object(F.col(column), schema))
-    raw = {field.name: F.col("_object")[field.name] for field in schema}
-    typed = parsed.withColumns(
-        {
-            field.name: F.when(raw[field.name].isNull(), (defaults or {}).get(field.name)).otherwise(
-                _typed(raw[field.name], field, field.name in flags)
-            )
-            for field in schema
-        }
+    text, variants = F.col(column), F.col("_variants")
+    values, refusals = {}, []
+    for field in schema:
+        variant = variants[field.name]
+        typed = _typed(variant, field, text, is_flag=field.name in flags)
+        values[field.name] = F.when(variant.isNull(), defaults.get(field.name)).otherwise(typed)
+        refusals.append(F.isnull(field.name) & variant.isNotNull() & ~F.is_variant_null(variant))
+    # Valid JSON is unreadable too if a declared key holds what no variant can, such as an object
+    # with a repeated key. Reading it again without any key tells the two cases apart.
+    verdicts = {
+        "malformed": F.when(variants.isNull(), _body(_envelope(text, []), text).isNull()).otherwise(False),
+        "bad_value": reduce(or_, refusals, variants.isNull()),
+    }
+    return (
+        rows.withColumn("_envelope", _envelope(text, schema.fieldNames()))
+        .withColumn("_variants", _body(F.col("_envelope"), text))
+        .withColumns(values)
+        .withColumns(verdicts)
+        .drop("_envelope", "_variants")
     )
-    refused = [
-        value.isNotNull() & ~F.is_variant_null(value) & F.col(name).isNull()
-        for name, value in raw.items()
-    ]
-    verdicts = {"malformed": F.col("_object").isNull(), "bad_value": reduce(or_, refused)}
-    return typed.withColumns(verdicts).drop("_object")
 
 
-def _parse_object(text: Column, schema: StructType) -> Column:
-    """A struct of variants, or null unless the text is one JSON object and nothing more.
+def _envelope(text: Column, keys: Sequence[str]) -> Column:
+    """Parse a text as the middle of an array, between two seals that hold its hash.
 
-    The parser stops after the first value and ignores what follows it. Nesting the text in an
-    envelope makes trailing content an error, and the seal, a hash of the text, shows that the
-    envelope was read to its real end.
+    On its own the parser would stop after the first value and ignore whatever follows it.
     """
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"seal":'), seal, F.lit("}"))
-    variants = ", ".join(f"`{name}`: variant" for name in schema.fieldNames())
-    layout = f"body array<struct<{variants}>>, seal long, _corrupt_record string"
-    opened = F.from_json(envelope, layout, _STANDARD_JSON)
-    intact = opened["_corrupt_record"].isNull() & (opened.seal == seal)
-    return F.when(intact & (F.size(opened.body) == 1), opened.body[0])
+    seal = F.concat(F.lit('{"_seal":"'), F.xxhash64(text), F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
+    fields = ", ".join(["_seal: string", *(f"`{key}`: variant" for key in keys)])
+    layout = f"items array<struct<{fields}>>, _corrupt_record string"
+    return F.from_json(wrapped, layout, _STANDARD_JSON)
 
 
-def _typed(value: Column, field: StructField, is_flag: bool) -> Column:
+def _body(envelope: Column, text: Column) -> Column:
+    """The text's variants by key, or null unless it came out as the one object between the seals."""
+    before, body, after = (F.get(envelope["items"], index) for index in range(3))
+    digest = F.xxhash64(text).cast("string")
+    sealed = (before["_seal"] == digest) & (after["_seal"] == digest)
+    return F.when(envelope["_corrupt_record"].isNull() & sealed, body)
+
+
+def _typed(variant: Column, field: StructField, text: Column, is_flag: bool) -> Column:
     """A variant as the field's type; null if it is of another kind or does not fit."""
-    kind = F.schema_of_variant(value)
+    kind, value = F.schema_of_variant(variant), variant.try_cast(field.dataType)
     match field.dataType:
         case StringType():
-            acceptable = kind == "STRING"
+            return F.when(kind == "STRING", value)
         case IntegralType():
-            acceptable = kind.isin("BIGINT", "BOOLEAN") if is_flag else kind == "BIGINT"
-        case DecimalType():
-            acceptable = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+            return F.when(kind.isin("BIGINT", "BOOLEAN") if is_flag else kind == "BIGINT", value)
         case DateType():
-            acceptable = value.try_cast("string").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+            return F.when(variant.try_cast("string").rlike(r"\A\d{4}-\d\d-\d\d\z"), value)
+        case DecimalType():
+            # Very long numbers and those with an exponent have lost digits, and are read again.
+            again = F.from_json(text, StructType([field]), _STANDARD_JSON)[field.name]
+            moderate = F.abs(variant.try_cast("double")).between(1e-38, 1e38)
+            exact = F.when(kind.startswith("DECIMAL") | (kind == "BIGINT"), value)
+            return exact.when(kind == "DOUBLE", F.when(moderate, again).otherwise(value))
         case other:
             raise TypeError(f"no JSON rule for {other.simpleString()}")
-    return F.when(acceptable, value.try_cast(field.dataType))
