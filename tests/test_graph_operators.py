@@ -75,6 +75,7 @@ def test_similar_sets_misses_no_pair(spark, min_similarity, min_shared, popular_
 COVER_PROBLEMS = {
     "random": random_sets(3, 150, 120, (2, 4, 9)),
     "ring": {key: {key, (key + 1) % 12} for key in range(12)},
+    "long chain": {key: {key, key + 1} for key in range(3001)},
     "every pair": dict(enumerate(map(set, combinations(range(6), 2)))),
     "largest set is needless": {0: {1, 2, 3, 4}, 1: {1, 2, 5}, 2: {3, 4, 6}, 3: {5}, 4: {6}},
     "copies": {key: {1, 2} for key in range(50)},

@@ -90,6 +90,7 @@ def test_messages_are_rejected_for_the_first_fault_they_have(spark, data, output
         '"annual_spend_usd": 1e999',
         '"on_time_delivery_pct": 999.995',
         '"record_date": "2025-02-30"',
+        '"record_date": "0000-01-01"',
         '"record_date": "2025-2-3"',
         '"record_date": "2025-02-03 10:00"',
         '"record_date": 20250203',

@@ -156,6 +156,23 @@ def test_the_lateness_model_copes_with_no_history_or_a_featureless_one(spark, da
     assert found == [(-1, pytest.approx(0.5, abs=0.05), None)]
 
 
+def test_a_saved_model_foresees_how_many_open_lines_come_late(spark, sample_dir, output_dir):
+    statement = f"""SELECT supplier_id, count(*), count(late), count(*) FILTER (late)
+                    FROM ({sql_for("distinct_lines")})
+                    WHERE ordered_on < '2025-08-01' AND promised_on >= '2025-08-01'
+                        AND coalesce(received_at >= '2025-08-01', true)
+                    GROUP BY ALL"""
+    keys, open_lines, received, late = zip(*sql_rows(sample_dir, statement), strict=True)
+    jobs.late_delivery_model(spark, sample_dir, output_dir)
+
+    model_dir = f"{output_dir}/{jobs.LATENESS_MODEL}"
+    risk = jobs.open_order_risk(spark, sample_dir, date(2025, 8, 1), model_dir).collect()
+
+    assert {row.supplier_id: row.open_lines for row in risk} == dict(zip(keys, open_lines, strict=True))
+    expected_share = sum(row.expected_late_lines for row in risk) / sum(open_lines)
+    assert expected_share == pytest.approx(sum(late) / sum(received), abs=0.04)
+
+
 def test_the_forecast_beats_the_mean_of_the_last_three_months(spark, sample_dir):
     statement = f"SELECT * FROM ({sql_for('monthly_delivery_trend')})"
     series = grouped((row[0], (row[1], row[3])) for row in sql_rows(sample_dir, statement))

@@ -45,7 +45,7 @@ def sum_or_zero(column: str | Column) -> Column:
 
 def percent(part: Column, whole: Column) -> Column:
     """`part` as an unrounded percentage of `whole`; null if that is zero."""
-    return F.try_divide((part * 100).cast("double"), whole.cast("double"))
+    return F.try_divide(part.cast("double"), whole.cast("double")) * 100
 
 
 def round_half_even(value: Column, digits: int) -> Column:

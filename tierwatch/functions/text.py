@@ -1,5 +1,7 @@
 """Numbers formatted for reading, and names reduced for matching."""
 
+import unicodedata
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,14 +23,14 @@ def match_name(name: Column) -> Column:
     Spark has no Unicode normalisation, so names outside ASCII, and only those, go to Python.
     """
 
+    def reduced(text: str) -> str:
+        folded = unicodedata.normalize("NFKC", text).lower()
+        return "".join(char for char in folded if char.isalpha() or char.isdecimal())
+
     @F.pandas_udf("string")
-    def letters_and_digits(names: pd.Series) -> pd.Series:
-        folded = names.astype("string").str.normalize("NFKC").str.lower()
-        return folded.map(
-            lambda text: "".join(c for c in text if c.isalpha() or c.isdecimal()),
-            na_action="ignore",
-        )
+    def unicode_form(names: pd.Series) -> pd.Series:
+        return names.map(reduced, na_action="ignore")
 
     is_ascii = F.octet_length(name) == F.length(name)
     ascii_form = F.regexp_replace(F.lower(name), "[^a-z0-9]+", "")
-    return F.when(is_ascii, ascii_form).otherwise(letters_and_digits(F.when(~is_ascii, name)))
+    return F.when(is_ascii, ascii_form).otherwise(unicode_form(F.when(~is_ascii, name)))

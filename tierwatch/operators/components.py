@@ -42,6 +42,16 @@ def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> Da
     return labels
 
 
+def linked_sets(memberships: DataFrame) -> DataFrame:
+    """Give each set of `(set_id, element)` rows the `component` that shared elements put it in."""
+    # Linking each holder of an element to one of them connects all, with one edge per row.
+    hubs = memberships.groupBy("element").agg(F.min("set_id").alias("hub"))
+    edges = spread_join(memberships, hubs, "element").select("set_id", "hub").toDF("a", "b")
+    labels = connected_components(edges).toDF("set_id", "component")
+    sets = memberships.select("set_id").distinct().join(labels, "set_id", "left")
+    return sets.withColumn("component", F.coalesce("component", "set_id"))
+
+
 def _proper(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ends.where(F.col("a") != F.col("b")).distinct()

@@ -1,16 +1,22 @@
 """Set cover: a small family of sets that holds every element, with no member to spare."""
 
+import heapq
 from fractions import Fraction
 from functools import reduce
+from itertools import cycle
 from math import ceil
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwatch.operators.components import linked_sets
 from tierwatch.operators.joins import spread_join
 from tierwatch.sources.scratch import discard, stage, stage_counted
 
 _ALLOWED_EXCESS = Fraction(11, 10)
+_PASSES_BEFORE_SPLITTING = 4
+_ROWS_IN_ONE_TASK = 500_000
 
 
 def small_cover(memberships: DataFrame) -> DataFrame:
@@ -52,22 +58,51 @@ def _not_covered_by(memberships: DataFrame, sets: DataFrame) -> DataFrame:
 def _greedy(memberships: DataFrame, tiebreak: Column) -> DataFrame:
     """The greedy cover: most new elements first, then the least `tiebreak`, then the least id.
 
-    A set that is the best offer for every one of its open elements would be taken sooner or later
-    with none of them lost, so each pass takes all such sets at once.
+    Both kinds of pass take only sets that the one-at-a-time algorithm would take too. The second
+    is for long chains of sets that each wait for their neighbour.
     """
+    schedule = [*[_unrivalled_sets] * _PASSES_BEFORE_SPLITTING, _solve_small_components]
     chosen, still_open = [], memberships
-    while True:
-        gains = still_open.groupBy("set_id").agg(F.count("*").alias("gain"))
-        offer = F.struct((-F.col("gain")).alias("rank"), tiebreak.alias("tie"), "set_id", "gain")
-        best = spread_join(still_open, gains, "set_id").groupBy("element").agg(F.min(offer))
-        wins = best.toDF("element", "offer").groupBy("offer.set_id", "offer.gain").count()
-        chosen.append(stage(wins.where(F.col("count") == F.col("gain")).select("set_id")))
+    for choose in cycle(schedule):
+        chosen.append(stage(choose(still_open.withColumn("tie", tiebreak))))
         finished = still_open
         still_open, open_count = stage_counted(_not_covered_by(finished, chosen[-1]))
         if finished is not memberships:
             discard(finished)
         if not open_count:
-            return reduce(DataFrame.union, chosen)
+            break
+    return reduce(DataFrame.union, chosen)
+
+
+def _unrivalled_sets(memberships: DataFrame) -> DataFrame:
+    """The sets that are the best offer for every one of their elements, and so can lose none."""
+    gains = memberships.groupBy("set_id").agg(F.count("*").alias("gain"))
+    offer = F.struct((-F.col("gain")).alias("rank"), "tie", "set_id", "gain")
+    best = spread_join(memberships, gains, "set_id").groupBy("element").agg(F.min(offer))
+    wins = best.toDF("element", "offer").groupBy("offer.set_id", "offer.gain").count()
+    return wins.where(F.col("count") == F.col("gain")).select("set_id")
+
+
+def _solve_small_components(memberships: DataFrame) -> DataFrame:
+    """The greedy cover of each connected part of the problem that is counted to fit in one task."""
+
+    def solve(part: pd.DataFrame) -> pd.DataFrame:
+        sets = {key: set(held) for key, held in part.groupby(["tie", "set_id"])["element"]}
+        queue, covered, chosen = sorted((-len(held), key) for key, held in sets.items()), set(), []
+        while queue:
+            queued_rank, key = heapq.heappop(queue)
+            gain = len(sets[key] - covered)
+            if gain == -queued_rank:
+                covered |= sets[key]
+                chosen.append(key[1])
+            elif gain:
+                heapq.heappush(queue, (-gain, key))
+        return pd.DataFrame({"set_id": chosen})
+
+    parts = stage(spread_join(memberships, linked_sets(memberships), "set_id"))
+    small = parts.groupBy("component").count().where(F.col("count") <= _ROWS_IN_ONE_TASK)
+    solvable = spread_join(parts, small, "component", "left_semi").groupBy("component")
+    return solvable.applyInPandas(solve, memberships.select("set_id").schema)
 
 
 def _prune(memberships: DataFrame, cover: DataFrame) -> DataFrame:

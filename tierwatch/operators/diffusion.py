@@ -30,7 +30,11 @@ def diffuse(
     """
     if not 0.25 <= own_share <= 1:
         raise ValueError("own_share must lie between 0.25 and 1")
-    nodes = stage(nodes.withColumn("_node", F.monotonically_increasing_id()))
+    nodes, extremes = stage_measured(
+        nodes.withColumn("_node", F.monotonically_increasing_id()),
+        low=F.min("value"),
+        high=F.max("value"),
+    )
     groups = memberships.select("group").distinct()
     groups = stage(groups.withColumn("_group", F.monotonically_increasing_id()))
     links = spread_join(stage(spread_join(memberships, nodes, "node").drop("node")), groups, "group")
@@ -50,8 +54,9 @@ def diffuse(
         # The steps of one query share their shuffles of the links; staging bounds the lineage.
         if step % _STEPS_PER_STAGE == 0:
             estimate = stage(estimate)
-    solved = nodes.join(estimate, "_node", "left")
-    return solved.withColumn("diffused", F.coalesce("diffused", "value")).drop("_node")
+    solution = F.coalesce("diffused", "value")
+    in_range = F.least(F.greatest(solution, F.lit(extremes["low"])), F.lit(extremes["high"]))
+    return nodes.join(estimate, "_node", "left").withColumn("diffused", in_range).drop("_node")
 
 
 def _polynomial(own_share: float, max_error: float) -> list[float]:

@@ -7,20 +7,14 @@ keys that need it instead. Neither forces a broadcast; Spark picks one when a si
 
 from collections.abc import Sequence
 from functools import cached_property, reduce
-from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwatch.operators.sizing import is_small
+from tierwatch.operators.skew import HotKeys, find_hot_keys, is_small, piece_count, task_count
 from tierwatch.sources.scratch import stage_counted
 
-_SLOTS_PER_TASK = 16
-_MAX_SLOTS = 2**18
-_PIECES_PER_TASK = 4
-_HOT_SLOT_FACTOR = 8
-
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -31,8 +25,6 @@ class SpreadFacts:
 
     def __init__(self, facts: DataFrame, on: str | Sequence[str]) -> None:
         self._facts, self._keys = facts, _as_list(on)
-        self._tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._slot_count = min(max(self._tasks, 256) * _SLOTS_PER_TASK, _MAX_SLOTS)
 
     def join(
         self,
@@ -45,12 +37,12 @@ class SpreadFacts:
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join cannot be spread: it would repeat unmatched rows")
         facts, keys = self._facts, self._keys
-        if not is_small(dimension) and self._hot_slots:
+        if not is_small(dimension) and self._hot_keys:
             # Equal keys of different types would hash to different slots.
             dimension = dimension.withColumns(
                 {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
             )
-            pieces = self._pieces()
+            pieces = self._hot_keys.pieces()
             # The input partition is a salt that a retried task repeats, and it also parts copies.
             facts = facts.withColumn("_salt", F.spark_partition_id() % pieces)
             dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
@@ -64,26 +56,9 @@ class SpreadFacts:
         joined = facts.join(dimension.withColumnsRenamed(twins), condition, how)
         return joined.drop("_salt", *twins.values())
 
-    def _slot(self) -> Column:
-        return F.pmod(F.xxhash64(*self._keys), F.lit(self._slot_count)).cast("int")
-
     @cached_property
-    def _hot_slots(self) -> dict[int, int]:
-        """Into how many pieces to split each hash slot that holds far more than its share.
-
-        Counting by slot instead of by key keeps this pass at a fixed size on any input.
-        """
-        if is_small(self._facts):
-            return {}
-        counts = dict(self._facts.groupBy(self._slot()).count().collect())
-        total = sum(counts.values())
-        piece = total / (self._tasks * _PIECES_PER_TASK)
-        limit = max(piece, _HOT_SLOT_FACTOR * ceil(total / self._slot_count))
-        return {slot: ceil(rows / piece) for slot, rows in counts.items() if rows > limit}
-
-    def _pieces(self) -> Column:
-        by_slot = F.create_map(*(F.lit(n) for entry in self._hot_slots.items() for n in entry))
-        return F.coalesce(F.try_element_at(by_slot, self._slot()), F.lit(1))
+    def _hot_keys(self) -> HotKeys | None:
+        return find_hot_keys(self._facts, self._keys)
 
 
 def spread_join(
@@ -104,33 +79,39 @@ def spread_join(
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], tile_rows: int = 4096
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], tile_rows: int = 1024
 ) -> DataFrame:
     """An inner join in which either side, or both, may have very many rows for one key.
 
-    The matches of such a key are cut into a grid of tiles about `tile_rows` on each side, and each
-    tile is joined by itself. Both inputs are read more than once, so stage costly ones first.
+    The matches of such a key are cut into a grid of tiles, from `tile_rows` on each side, and each
+    tile is joined by itself. Small inputs are checked too, since their output need not be small.
+    Both are read more than once, so stage costly ones first.
     """
-    keys = _as_list(on)
-    if is_small(left) and is_small(right):
-        return left.join(right, keys)
+    keys, pieces = _as_list(on), piece_count(left)
+
+    def axis(on_side: Column) -> Column:
+        return F.least(F.ceil(F.count_if(on_side) / tile_rows), F.lit(pieces))
+
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    grids = sides.groupBy(keys).agg(
-        F.ceil(F.count_if("_left") / tile_rows).alias("_rows"),
-        F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_columns"),
+    grids = (
+        sides.groupBy(keys)
+        .agg(axis(F.col("_left")).alias("_rows"), axis(~F.col("_left")).alias("_columns"))
+        .where(F.greatest("_rows", "_columns") > 1)
     )
-    grids, crowded_keys = stage_counted(grids.where(F.greatest("_rows", "_columns") > 1))
+    grids, crowded_keys = stage_counted(grids)
     if not crowded_keys:
         return left.join(right, keys)
 
     def place(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
         """Give each row one position on its own axis of the grid and all those on the other."""
-        own, other = (F.coalesce(axis, F.lit(1)) for axis in (own_axis, other_axis))
+        own, other = (F.coalesce(name, F.lit(1)) for name in (own_axis, other_axis))
         return (
             spread_join(side, grids, keys, "left")
             .where(other > 0)
             .withColumn(own_axis, F.pmod(F.xxhash64(*side.columns), own))
             .withColumn(other_axis, F.explode(F.sequence(F.lit(0), other - 1)))
+            # A fixed number of partitions, because Spark would merge tiles that look small.
+            .repartition(task_count(side), *tile)
         )
 
     tile = [*keys, "_rows", "_columns"]

@@ -1,19 +1,21 @@
 """Ranks and running aggregates over ordered groups of any size.
 
-A window function brings each group to one task. Here the sorted rows are cut into slices of even
-size regardless of their group, the window runs within each slice, and what the earlier slices of a
-group add up to is carried in from a table with one row per group and slice.
+A window function brings each group to one task, which is right for ordinary groups. The rows of
+large ones are instead sorted and cut into slices of even size. The window runs within each slice,
+and what the earlier slices add up to is carried in from a table with one row per group and slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tierwatch.operators.sizing import is_small
+from tierwatch.operators.skew import find_hot_keys, is_small
 from tierwatch.sources.scratch import stage
 
+Order = Sequence[str | Column]
+
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -66,18 +68,35 @@ def group_sum(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **columns: Running
+    rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running
 ) -> DataFrame:
     """Add running aggregates over the rows that share `keys`, or over all rows without keys.
 
     Rows that tie in `order` stay in one slice, so end it with a column that tells them apart.
     """
-    if keys and is_small(rows):
-        whole = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns(
-            {name: run.combine(F.lit(None), run.over(whole)) for name, run in columns.items()}
-        )
+    if not keys:
+        return _by_slices(rows, keys, order, columns)
+    if not is_small(rows):
+        rows = stage(rows)
+    hot_keys = find_hot_keys(rows, keys)
+    if not hot_keys:
+        return _by_window(rows, keys, order, columns)
+    ordinary = _by_window(rows.where(~hot_keys.is_hot()), keys, order, columns)
+    return ordinary.union(_by_slices(rows.where(hot_keys.is_hot()), keys, order, columns))
+
+
+def _by_window(
+    rows: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Running]
+) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns(
+        {name: run.combine(F.lit(None), run.over(group)) for name, run in columns.items()}
+    )
 
+
+def _by_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Running]
+) -> DataFrame:
     # Staging fixes the sampled slice bounds, so that both readers below see the same slices.
     # Packed in a struct, null keys match each other and no keys at all make one group.
     sliced = stage(
@@ -99,7 +118,7 @@ def with_running(
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int, rank: str
+    rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `rank`.
 
@@ -114,8 +133,6 @@ def top_per_group(
     return ranked.withColumn(rank, (F.col(rank) + 1).cast("int"))
 
 
-def first_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
-) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")

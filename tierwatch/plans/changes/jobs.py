@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwatch.model import SNAPSHOT_DATE
 from tierwatch.plans.changes import versions
-from tierwatch.plans.changes.merging import MergedTable
-from tierwatch.plans.inputs import read_scored, read_suppliers, store_scores
+from tierwatch.plans.changes.merging import MergedTable, with_changes
+from tierwatch.plans.inputs import read_records, read_scored, read_suppliers, store_scores
+from tierwatch.plans.scoring.factors import supplier_factors
 from tierwatch.plans.scoring.scores import score
 from tierwatch.sources.schemas import RECORD_CHANGES, RECORDS, SUPPLIER_CHANGES, SUPPLIERS, Table
 from tierwatch.sources.tables import read_table
@@ -56,6 +57,19 @@ def rescore_after_changes(
     return versions.tier_movements(read_scored(spark, data_dir), new_scores)
 
 
+def score_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview both feeds: how much of each score's change is the supplier's own, and how much not.
+
+    Scores are relative, so they also move when other suppliers shift the bounds. Stores nothing.
+    """
+    suppliers, records = read_suppliers(spark, data_dir), read_records(spark, data_dir)
+    new_factors = supplier_factors(
+        with_changes(suppliers, read_table(spark, data_dir, SUPPLIER_CHANGES)),
+        with_changes(records, read_table(spark, data_dir, RECORD_CHANGES)),
+    )
+    return versions.score_change_causes(supplier_factors(suppliers, records), new_factors)
+
+
 def supplier_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every version of each supplier with its period of validity, as `supplier_history`."""
     changes = read_table(spark, data_dir, SUPPLIER_CHANGES)

@@ -21,6 +21,19 @@ def is_delete() -> Column:
     return F.col("change_kind") == "delete"
 
 
+def winning_changes(changes: DataFrame, key: str) -> DataFrame:
+    """The one change that counts for each key."""
+    return first_per_group(changes, [key], [F.desc("changed_at"), F.desc("change_id")])
+
+
+def with_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """What merging a feed into a snapshot would give, without storing anything."""
+    key = snapshot.columns[0]
+    winners = stage(winning_changes(changes, key))
+    untouched = snapshot.distinct().join(winners, key, "left_anti")
+    return untouched.union(winners.where(~is_delete()).select(snapshot.columns))
+
+
 class MergedTable:
     """A stored copy of `table`, keyed by its first column, with each row's `last_change_id`."""
 
@@ -43,7 +56,9 @@ class MergedTable:
 
     def unapplied(self, changes: DataFrame) -> DataFrame:
         """Each key's winning change in a feed, if it is newer than what the table has seen."""
-        winners = first_per_group(changes, [self._key], [F.desc("changed_at"), F.desc("change_id")])
+        winners = stage(winning_changes(changes, self._key))
+        if not self._ledger.exists():
+            return winners
         version = F.struct("changed_at", "change_id")
         seen = self._ledger.rows_for(winners).select(self._key, version.alias("seen"))
         newer = F.col("seen").isNull() | (version > F.col("seen"))

@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwatch.functions.labels import tier_level
+from tierwatch.functions.numbers import hundredths
 from tierwatch.operators.ordered import first_per_group, max_before, min_before, with_running
 from tierwatch.plans.changes.merging import is_delete
+from tierwatch.plans.scoring.scores import (
+    bound_aggregates,
+    fixed_bounds,
+    score_population,
+    with_scores,
+)
+from tierwatch.sources.scratch import stage_measured
 
 
 def supplier_versions(suppliers: DataFrame, changes: DataFrame) -> DataFrame:
@@ -43,3 +51,27 @@ def tier_movements(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return old.join(new, "supplier_id", "full").withColumn("movement", movement)
+
+
+def score_change_causes(old_factors: DataFrame, new_factors: DataFrame) -> DataFrame:
+    """Split the change in each score into the supplier's own doing and the moving of the bounds.
+
+    `own_effect` is what its new factors would have changed under the old bounds, and `scale_effect`
+    is the rest. Only suppliers in both populations appear.
+    """
+    old_factors, old_bounds = stage_measured(old_factors, **bound_aggregates())
+    old_scale = fixed_bounds(old_bounds)
+    old = with_scores(old_factors, old_scale).select("supplier_id", "composite_score")
+    new = score_population(new_factors).withColumnRenamed("composite_score", "new_score")
+    on_old_scale = hundredths("composite_score")
+    return (
+        old.toDF("supplier_id", "old_score")
+        .join(with_scores(new, old_scale), "supplier_id")
+        .select(
+            "supplier_id",
+            "old_score",
+            "new_score",
+            ((on_old_scale - hundredths("old_score")) / 100).alias("own_effect"),
+            ((hundredths("new_score") - on_old_scale) / 100).alias("scale_effect"),
+        )
+    )

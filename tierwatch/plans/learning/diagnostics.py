@@ -1,14 +1,17 @@
 """Do the hand-set factors and weights hold up against the data?"""
 
+from datetime import date
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwatch.functions.numbers import percent, sum_or_zero
 from tierwatch.functions.rows import unfold
 from tierwatch.model import FACTORS
 from tierwatch.operators.moments import moments, whitening_matrix
+from tierwatch.plans.operations.lines import is_late, once_each, received_on
 from tierwatch.sources.tables import small_frame
 
 _OUTCOME = "disruption_incidents"
@@ -70,3 +73,31 @@ def fit_factor_weights(records: DataFrame) -> DataFrame:
     ]
     schema = "term string, coefficient double, record_count long, r_squared double"
     return small_frame(records.sparkSession, terms, schema)
+
+
+def tier_outcomes(
+    scores: DataFrame, lines: DataFrame, incidents: DataFrame, start: date, end: date
+) -> DataFrame:
+    """Per tier: how its suppliers fared from `start` until just before `end`.
+
+    Both percentages count each supplier once, so that no distributor decides its tier's figure. The
+    late percentage is the mean over the suppliers that delivered against a promise.
+    """
+
+    def in_period(day: Column) -> Column:
+        return (day >= start) & (day < end)
+
+    receipts = once_each(lines.where(in_period(received_on())), "supplier_id", is_late().alias("late"))
+    late_share = percent(F.count_if("late"), F.count("late")).alias("late_pct")
+    disrupted = incidents.where(in_period(F.col("started_at").cast("date"))).select("supplier_id")
+    return (
+        scores.join(receipts.groupBy("supplier_id").agg(late_share), "supplier_id", "left")
+        .join(disrupted.distinct().withColumn("disrupted", F.lit(1)), "supplier_id", "left")
+        .groupBy("risk_tier")
+        .agg(
+            F.count("*").alias("supplier_count"),
+            percent(sum_or_zero("disrupted"), F.count("*")).alias("disrupted_pct"),
+            F.count("late_pct").alias("delivering_suppliers"),
+            F.avg("late_pct").alias("avg_late_pct"),
+        )
+    )

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tierwatch.functions.dates import month_start
 from tierwatch.model import SNAPSHOT_DATE
 from tierwatch.plans.inputs import read_records, read_scored, read_suppliers
-from tierwatch.plans.learning import diagnostics, forecast, profiles
+from tierwatch.plans.learning import diagnostics, forecast, lateness, profiles
 from tierwatch.plans.learning.lateness import LatenessModel
 from tierwatch.plans.operations.deliveries import monthly_delivery_trend
 from tierwatch.plans.scoring.factors import supplier_factors
-from tierwatch.sources.schemas import PURCHASE_LINES
+from tierwatch.plans.scoring.scores import score
+from tierwatch.sources.schemas import INCIDENTS, PURCHASE_LINES
 from tierwatch.sources.tables import read_table
-from tierwatch.sources.warehouse import open_warehouse
+from tierwatch.sources.warehouse import Warehouse, open_warehouse
 
 LATENESS_MODEL = "late_delivery_model"
 
@@ -30,6 +31,17 @@ def fit_factor_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.fit_factor_weights(read_records(spark, data_dir))
 
 
+def tier_backtest(
+    spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE, holdout_months: int = 6
+) -> DataFrame:
+    """Check whether the tiers of some months ago foretold the disruptions and delays since."""
+    cutoff = month_start(run_date, -holdout_months)
+    known_then = read_records(spark, data_dir).where(F.col("record_date") < cutoff)
+    lines, incidents = (read_table(spark, data_dir, table) for table in (PURCHASE_LINES, INCIDENTS))
+    scored = score(read_suppliers(spark, data_dir), known_then)
+    return diagnostics.tier_outcomes(scored, lines, incidents, cutoff, run_date)
+
+
 def supplier_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Cluster suppliers into risk profiles, so that each can get its own mitigation plan."""
     return profiles.supplier_segments(read_scored(spark, data_dir), segments)
@@ -59,6 +71,25 @@ def late_delivery_model(
     return LatenessModel.load(folder).predict(lines.where(F.col("ordered_on") >= cutoff))
 
 
+def open_order_risk(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = SNAPSHOT_DATE,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Estimate how much of each supplier's open order book will arrive late.
+
+    Uses the model that `late_delivery_model` saved in `model_dir`, or else trains one on everything
+    received before the run date.
+    """
+    lines = read_table(spark, data_dir, PURCHASE_LINES)
+    if model_dir:
+        model = LatenessModel.load(Warehouse(spark, model_dir))
+    else:
+        model = LatenessModel.train(lines, run_date)
+    return lateness.open_order_risk(model, lines, run_date)
+
+
 def lead_time_forecast(
     spark: SparkSession,
     data_dir: str,

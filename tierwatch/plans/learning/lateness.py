@@ -15,6 +15,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwatch.functions.numbers import sum_or_zero
 from tierwatch.functions.rows import named
 from tierwatch.operators.joins import spread_join
 from tierwatch.plans.operations.lines import is_late, once_each, received_on
@@ -70,13 +71,13 @@ class LatenessModel:
         )
         return replace(model, coefficients=_fit_corrections(model._with_prior(others)))
 
-    def predict(self, lines: DataFrame) -> DataFrame:
-        """Each line with an order and a promise date, its `late_probability` and real outcome."""
+    def predict(self, lines: DataFrame, *columns: str) -> DataFrame:
+        """Each line with an order and a promise date: its `late_probability`, outcome and `columns`."""
         terms = {"intercept": F.lit(1.0), **_features()}
         correction = sum(terms[name] * value for name, value in self.coefficients.items())
         probability = 1 / (1 + F.exp(-(F.col("prior") + correction)))
-        orders = self._with_prior(self._with_history(_orders(lines)))
-        return orders.select("line_id", probability.alias("late_probability"), "was_late")
+        orders = self._with_prior(self._with_history(_orders(lines, *columns)))
+        return orders.select("line_id", probability.alias("late_probability"), "was_late", *columns)
 
     def save(self, folder: Warehouse) -> None:
         values = {"base_rate": self.base_rate, **self.coefficients}
@@ -109,13 +110,28 @@ class LatenessModel:
         return orders.withColumn("prior", F.log((rate + _RATE_MARGIN) / (1 - rate + _RATE_MARGIN)))
 
 
-def _orders(lines: DataFrame) -> DataFrame:
+def open_order_risk(model: LatenessModel, lines: DataFrame, run_date: date) -> DataFrame:
+    """Per supplier: its lines that are open but not yet due, and how much is expected to be late."""
+    awaited = F.isnull("received_at") | (received_on() >= run_date)
+    pending = (F.col("ordered_on") < run_date) & (F.col("promised_on") >= run_date) & awaited
+    chance = F.col("late_probability")
+    return (
+        model.predict(lines.where(pending), "supplier_id", "amount_usd")
+        .groupBy("supplier_id")
+        .agg(
+            F.count("*").alias("open_lines"),
+            sum_or_zero("amount_usd").cast("double").alias("open_usd"),
+            F.sum(chance).alias("expected_late_lines"),
+            sum_or_zero(chance * F.col("amount_usd")).alias("expected_late_usd"),
+        )
+    )
+
+
+def _orders(lines: DataFrame, *columns: str) -> DataFrame:
     allowed = F.greatest(F.datediff("promised_on", "ordered_on"), F.lit(0))
     return once_each(
         lines.dropna(subset=["ordered_on", "promised_on"]),
-        "supplier_id",
-        "material",
-        "promised_on",
+        *dict.fromkeys(["supplier_id", "material", "promised_on", *columns]),
         *named(allowed_days=allowed, was_late=is_late()),
     )
 

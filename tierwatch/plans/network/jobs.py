@@ -50,3 +50,10 @@ def products_halted_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame
     """List, for each supplier, every product whose production halts if that supplier alone stops."""
     master, records = read_suppliers(spark, data_dir), read_records(spark, data_dir)
     return products.products_halted(read_table(spark, data_dir, MATERIAL_INPUTS), master, records)
+
+
+def products_halted_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List, for each country, every product whose production halts if all its suppliers stop."""
+    master, records = read_suppliers(spark, data_dir), read_records(spark, data_dir)
+    bill = read_table(spark, data_dir, MATERIAL_INPUTS)
+    return products.products_halted(bill, master, records, by="country")

@@ -7,6 +7,7 @@ nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwatch.functions.rows import named
 from tierwatch.operators.joins import spread_join
 from tierwatch.operators.reachability import extend_paths, keep_shortest, shortest_paths
 from tierwatch.plans.offers import material_records
@@ -35,7 +36,7 @@ def product_exposure(bill: DataFrame, records: DataFrame, scores: DataFrame) ->
         spread_join(_base_materials(bill), sourcing, "material", "left")
         .groupBy("product")
         .agg(
-            *(count.alias(name) for name, count in counts.items()),
+            *named(**counts),
             F.max("best_score").alias("worst_best_score"),
             F.max("steps").alias("deepest_level"),
         )
@@ -44,17 +45,25 @@ def product_exposure(bill: DataFrame, records: DataFrame, scores: DataFrame) ->
     return products.join(exposure, "product", "left").fillna(0, list(counts))
 
 
-def products_halted(bill: DataFrame, suppliers: DataFrame, records: DataFrame) -> DataFrame:
-    """Per supplier and product: the product's base materials that only this supplier offers."""
-    sources = material_records(records, suppliers).select("material", "supplier_id").distinct()
+def products_halted(
+    bill: DataFrame, suppliers: DataFrame, records: DataFrame, by: str = "supplier_id"
+) -> DataFrame:
+    """Per source and product: the product's base materials that come from this source alone.
+
+    A source is a value of the supplier column `by`, such as the id or the country. Suppliers for
+    which it is null count as another source.
+    """
+    supply = material_records(records, suppliers.withColumn("source", F.col(by)), "source")
     sole = stage(
-        sources.groupBy("material")
-        .agg(F.count("*").alias("suppliers"), F.min("supplier_id").alias("supplier_id"))
-        .where(F.col("suppliers") == 1)
+        supply.select("material", "source")
+        .distinct()
+        .groupBy("material")
+        .agg(F.when(F.count("*") == 1, F.min("source")).alias(by))
+        .dropna()
     )
     return (
         spread_join(_base_materials(bill, among=sole), sole, "material")
-        .groupBy("supplier_id", "product")
+        .groupBy(by, "product")
         .agg(F.count("*").alias("blocking_materials"), F.min("steps").alias("fewest_steps"))
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwatch.model import HIGH_SCORE
-from tierwatch.operators.components import connected_components
+from tierwatch.operators.components import linked_sets
 from tierwatch.operators.cover import small_cover
 from tierwatch.operators.diffusion import diffuse
 from tierwatch.operators.joins import spread_join
@@ -32,23 +32,19 @@ def substitute_pairs(
 
 def sourcing_clusters(suppliers: DataFrame, records: DataFrame) -> DataFrame:
     """The pools of suppliers that chains of shared materials connect, named by their smallest id."""
-    pairs = offers(records, suppliers, "country")
-    # Linking each supplier of a material to one of them connects all, with one edge per offer.
-    hubs = stage(pairs.groupBy("material").agg(F.min("supplier_id").alias("hub")))
-    edges = spread_join(pairs, hubs, "material").select("supplier_id", "hub").toDF("a", "b")
-    components = connected_components(edges).toDF("supplier_id", "component")
-    hub_of = hubs.groupBy(F.col("hub").alias("supplier_id")).agg(F.count("*").alias("hub_of"))
+    pairs = offers(records, suppliers)
+    components = linked_sets(pairs.toDF("set_id", "element")).toDF("supplier_id", "component")
+    # Each material is counted at its first supplier, so that counts can be added up per cluster.
+    firsts = pairs.groupBy("material").agg(F.min("supplier_id").alias("supplier_id"))
     members = stage(
-        pairs.select("supplier_id", "country")
-        .distinct()
-        .join(components, "supplier_id", "left")
-        .join(hub_of, "supplier_id", "left")
-        .withColumn("component", F.coalesce("component", "supplier_id"))
+        components.join(firsts.groupBy("supplier_id").count(), "supplier_id", "left")
+        .join(suppliers, "supplier_id")
+        .select("supplier_id", "component", "country", "count")
     )
     clusters = members.groupBy("component").agg(
         F.min("supplier_id").alias("cluster_id"),
         F.count("*").alias("cluster_suppliers"),
-        F.sum("hub_of").alias("cluster_materials"),
+        F.sum("count").alias("cluster_materials"),
         F.count_distinct("country").alias("cluster_countries"),
     )
     labelled = spread_join(members.select("supplier_id", "component"), clusters, "component")

@@ -71,7 +71,7 @@ def lead_time_quantiles(suppliers: DataFrame, lines: DataFrame) -> DataFrame:
     """The median and tail of lead times per supplier country, to within 0.05% of rank."""
     estimates = F.percentile_approx("lead_days", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        with_supplier(deliveries(lines), suppliers, "country")
+        deliveries(with_supplier(lines, suppliers, "country"), "country")
         .groupBy("country")
         .agg(
             F.count("*").alias("deliveries"),

@@ -23,13 +23,12 @@ def duplicate_suppliers(suppliers: DataFrame, records: DataFrame) -> DataFrame:
     name, never compared in pairs.
     """
     firm = ["match_name", "country"]
-    named = suppliers.dropna(subset=["supplier_name", "country"])
-    named = stage(
-        named.select("supplier_id", "country", match_name(F.col("supplier_name")).alias("match_name"))
-    ).where(F.col("match_name") != "")
+    reduced = match_name(F.col("supplier_name")).alias("match_name")
+    keyed = stage(suppliers.dropna(subset="country").select("supplier_id", "country", reduced))
+    keyed = keyed.where(F.col("match_name") != "")
     spend = records.groupBy("supplier_id").agg(F.sum("annual_spend_usd").alias("spend"))
     groups = (
-        named.join(spend, "supplier_id", "left")
+        keyed.join(spend, "supplier_id", "left")
         .groupBy(firm)
         .agg(
             F.min("supplier_id").alias("group_id"),
@@ -38,7 +37,25 @@ def duplicate_suppliers(suppliers: DataFrame, records: DataFrame) -> DataFrame:
         )
         .where(F.col("group_size") > 1)
     )
-    return spread_join(named, groups, firm).drop(*firm)
+    return spread_join(keyed, groups, firm).drop(*firm)
+
+
+def unmatched_spend(suppliers: DataFrame, records: DataFrame) -> DataFrame:
+    """Per supplier id that no supplier has, null included: the records and spend that go unscored.
+
+    `likely_supplier_id` is the one known id, if there is exactly one, that differs from it only in
+    case or surrounding spaces.
+    """
+    spelling = F.upper(F.trim("supplier_id")).alias("spelling")
+    known = suppliers.groupBy(spelling).agg(
+        F.when(F.count("*") == 1, F.min("supplier_id")).alias("likely_supplier_id")
+    )
+    totals = records.groupBy("supplier_id").agg(
+        F.count("*").alias("record_count"),
+        sum_or_zero("annual_spend_usd").cast("double").alias("spend_usd"),
+    )
+    unmatched = totals.join(suppliers, "supplier_id", "left_anti").select("*", spelling)
+    return unmatched.join(known, "spelling", "left").drop("spelling")
 
 
 def sole_source_conflicts(suppliers: DataFrame, records: DataFrame) -> DataFrame:

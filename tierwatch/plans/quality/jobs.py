@@ -28,6 +28,12 @@ def duplicate_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.duplicate_suppliers(suppliers, records)
 
 
+def unmatched_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the spend that no score covers because its supplier id is unknown, with likely fixes."""
+    suppliers, records = read_suppliers(spark, data_dir), read_records(spark, data_dir)
+    return consistency.unmatched_spend(suppliers, records)
+
+
 def sole_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where the hand-keyed sole-source flag contradicts the real number of suppliers."""
     suppliers, records = read_suppliers(spark, data_dir), read_records(spark, data_dir)

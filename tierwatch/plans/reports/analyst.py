@@ -104,7 +104,8 @@ def high_risk_watchlist(
     by_status = with_summable_percentages(records).groupBy("supplier_id", "regulatory_compliance")
     supplier = ["supplier_name", "country", "composite_score", "risk_tier"]
     return (
-        with_supplier(by_status.agg(*named(**measures)), at_least(scores, min_score), *supplier)
+        by_status.agg(*named(**measures))
+        .join(at_least(scores, min_score).select("supplier_id", *supplier), "supplier_id")
         .select("supplier_id", *supplier, *measures, "regulatory_compliance")
         .orderBy(F.desc("composite_score"), "supplier_id", "regulatory_compliance")
     )

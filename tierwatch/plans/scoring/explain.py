@@ -1,11 +1,13 @@
-"""Why a supplier has its score, and how much that rests on the choice of weights."""
+"""Why a supplier has its score, and how much that rests on the weights and the bounds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwatch.functions.labels import risk_tier
-from tierwatch.functions.rows import named
+from tierwatch.functions.numbers import percent
+from tierwatch.functions.rows import named, unfold
 from tierwatch.model import FACTORS
+from tierwatch.operators.ordered import top_per_group
 from tierwatch.plans.scoring.scores import rounded_score, unrounded_score
 
 
@@ -63,3 +65,33 @@ def weight_sensitivity(scored: DataFrame) -> DataFrame:
             F.size(moved).alias("tier_changes"),
         )
     )
+
+
+def bound_setters(factor_rows: DataFrame) -> DataFrame:
+    """For both bounds of each factor: the supplier that sets it, ties to the smallest id.
+
+    `stretch_pct` is the part of the factor's range that lies between this supplier and the next. A
+    large one means that a single outlier squeezes everyone else together and mutes the factor.
+    """
+    value, place = F.col("value"), F.col("place")
+    values = factor_rows.select(
+        "supplier_id",
+        unfold(
+            {"factor": F.lit(f.name), "bound": F.lit(end), "value": F.col(f.name).cast("double")}
+            for f in FACTORS
+            for end in ("min", "max")
+        ),
+    ).where(value.isNotNull())
+    outermost_first = [F.when(F.col("bound") == "max", -value).otherwise(value), "supplier_id"]
+    setters = (
+        top_per_group(values, ["factor", "bound"], outermost_first, 2, "place")
+        .groupBy("factor", "bound")
+        .agg(
+            F.min_by("supplier_id", place).alias("supplier_id"),
+            F.min_by(value, place).alias("value"),
+            F.max(F.when(place == 2, value)).alias("next_value"),
+        )
+    )
+    both_bounds = Window.partitionBy("factor")
+    span = F.max(value).over(both_bounds) - F.min(value).over(both_bounds)
+    return setters.withColumn("stretch_pct", percent(F.abs(value - F.col("next_value")), span))

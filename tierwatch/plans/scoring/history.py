@@ -49,6 +49,7 @@ def backfill(warehouse: Warehouse, factor_rows: DataFrame, month_ends: Sequence[
         factor_rows.groupBy("scored_on").agg(*named(**bound_aggregates())),
         dates=F.collect_set(F.col("scored_on").cast("string")),
     )
+    # The bounds have one row per requested month, whatever the size of the data.
     history = with_scores(factor_rows.join(F.broadcast(bounds), "scored_on")).select(
         "scored_on", "supplier_id", "composite_score", "risk_tier"
     )

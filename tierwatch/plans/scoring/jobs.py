@@ -49,6 +49,12 @@ def factor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.factor_bounds(factors.supplier_factors(suppliers, records))
 
 
+def bound_setters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the suppliers that set each factor's scale, and how far each alone stretches it."""
+    suppliers, records = read_suppliers(spark, data_dir), read_records(spark, data_dir)
+    return explain.bound_setters(factors.supplier_factors(suppliers, records))
+
+
 def risk_drivers(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Explain each score by the factors that contribute most to it."""
     return explain.largest_contributions(read_scored(spark, data_dir), count)

@@ -89,7 +89,7 @@ def _typed(variant: Column, field: StructField, text: Column, is_flag: bool) ->
         case IntegralType():
             return F.when(kind.isin("BIGINT", "BOOLEAN") if is_flag else kind == "BIGINT", value)
         case DateType():
-            return F.when(variant.try_cast("string").rlike(r"\A\d{4}-\d\d-\d\d\z"), value)
+            return F.when(variant.try_cast("string").rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), value)
         case DecimalType():
             # Very long numbers and those with an exponent have lost digits, and are read again.
             again = F.from_json(text, StructType([field]), _STANDARD_JSON)[field.name]
