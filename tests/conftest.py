@@ -71,7 +71,7 @@ def worked_example_dir(tmp_path_factory):
 
 @pytest.fixture(params=[("spark", "sample_dir"), ("spark_at_scale", "awkward_dir")], ids="-".join)
 def inputs(request):
-    """The arguments of a job: ordinary data in a plain session, or awkward data treated as large."""
+    """A job's arguments: ordinary data in a plain session, or awkward data treated as large."""
     return Inputs(*map(request.getfixturevalue, request.param))
 
 

@@ -29,7 +29,8 @@ def record(record_id, supplier_id, material="salt", **changed):
         "disruption_incidents": 0,
         "record_date": date(2025, 6, 1),
     }
-    return {"id": record_id, "supplier_id": supplier_id, "material": material, **ordinary, **changed}
+    keys = {"id": record_id, "supplier_id": supplier_id, "material": material}
+    return {**keys, **ordinary, **changed}
 
 
 def empty_tables():

@@ -99,7 +99,8 @@ def data_files(folder):
 def assert_same_rows(actual, wanted):
     """The same rows in any order; doubles may differ by rounding error."""
     assert len(actual) == len(wanted)
-    for got, want in zip(sorted(actual, key=_row_order), sorted(wanted, key=_row_order), strict=True):
+    actual, wanted = sorted(actual, key=_row_order), sorted(wanted, key=_row_order)
+    for got, want in zip(actual, wanted, strict=True):
         assert len(got) == len(want) and all(map(_same_value, got, want)), f"{got} != {want}"
 
 

@@ -16,7 +16,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 def test_every_job_is_listed_in_the_help_and_the_readme():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     help_text = build_parser().format_help()
-    assert [name for name in catalog.jobs() if name not in help_text or f"`{name}`" not in readme] == []
+    for name in catalog.jobs():
+        assert name in help_text and f"`{name}`" in readme
 
 
 def test_options_reach_the_job_with_their_types(worked_example_dir, output_dir, capsys):

@@ -52,7 +52,7 @@ def test_frequent_materials(inputs):
 
 def test_frequent_materials_when_the_sketch_overflows_and_hundreds_are_on_the_threshold(spark):
     records = spark.range(500_000, numPartitions=3).selectExpr(
-        "CAST(if(id < 300000, id % 300, if(id < 349900, 1000 + id % 100, id)) AS STRING) AS material"
+        "string(if(id < 300000, id % 300, if(id < 349900, 1000 + id % 100, id))) AS material"
     )
     counts = dict(rows(records.groupBy("material").count()))
     assert_frequent(dict(rows(sketches.frequent_materials(records))), counts)
@@ -77,7 +77,8 @@ def test_percentile_scores_are_within_a_quarter_point(inputs):
     names = ", ".join(factor.name for factor in FACTORS)
     factors = sql_rows(inputs.data_dir, f"SELECT supplier_id, {names} FROM ({sql_for('scored')})")
     complete = [row for row in factors if None not in row]
-    risks = np.array([row[1:] for row in complete]) * [-1 if f.higher_is_better else 1 for f in FACTORS]
+    signs = [-1 if factor.higher_is_better else 1 for factor in FACTORS]
+    risks = np.array([row[1:] for row in complete]) * signs
     better = np.array([np.searchsorted(np.sort(risk), risk) for risk in risks.T]) / len(complete)
     true_scores = [factor.weight for factor in FACTORS] @ better
 
@@ -88,11 +89,15 @@ def test_percentile_scores_are_within_a_quarter_point(inputs):
 
 
 def test_the_audit_sample_has_exact_sizes_and_typical_scores(inputs):
-    population = rows(read_scored(*inputs), "supplier_id", "country", "composite_score", "risk_tier")
+    population = rows(
+        read_scored(*inputs), "supplier_id", "country", "composite_score", "risk_tier"
+    )
     sample = rows(JOBS["audit_sample"](*inputs))
     assert len(set(sample) & set(population)) == len(sample)
     for tier, percentage in priorities.AUDIT_PERCENTAGES.items():
-        members, drawn = ([row[2] for row in group if row[3] == tier] for group in (population, sample))
+        members, drawn = (
+            [row[2] for row in group if row[3] == tier] for group in (population, sample)
+        )
         assert len(drawn) == ceil(len(members) * percentage / 100)
         if len(drawn) >= 30 and None not in members:
             assert abs(np.mean(drawn) - np.mean(members)) <= 4 * np.std(members) / sqrt(len(drawn))
@@ -126,7 +131,9 @@ def test_duplicate_suppliers(inputs):
         folded = unicodedata.normalize("NFKC", name).lower()
         return "".join(c for c in folded if unicodedata.category(c).startswith(("L", "Nd")))
 
-    firms = grouped(((reduced(name), country), (key, spend)) for key, name, country, spend in suppliers)
+    firms = grouped(
+        ((reduced(name), country), (key, spend)) for key, name, country, spend in suppliers
+    )
     wanted = [
         (key, min(members)[0], len(members), float(sum(spend for _, spend in members)))
         for (name, _), members in firms.items()

@@ -54,7 +54,8 @@ def test_equal_means_are_equal_doubles(spark):
 def test_minmax_scale(spark, invert, wanted):
     scale = numbers.minmax_scale(F.col("x"), F.col("low"), F.col("high"), invert)
     cases = [(3, 2, 6), (None, 2, 6), (4, 4, 4), (None, 4, 4), (None, None, None)]
-    assert evaluate(spark, scale, "x int, low int, high int", *cases) == [wanted, None, 50, 50, None]
+    found = evaluate(spark, scale, "x int, low int, high int", *cases)
+    assert found == [wanted, None, 50, 50, None]
 
 
 def test_whole_dollars_round_halves_to_even(spark):

@@ -43,7 +43,9 @@ def test_components_of_a_long_chain_a_star_and_scattered_pairs(either_spark):
 
     found = grouped(rows(labels, "component", "node")).values()
     assert sum(map(len, found)) == labels.count()
-    assert set(map(frozenset, found)) == {frozenset(distances_from(n, neighbours)) for n in neighbours}
+    assert set(map(frozenset, found)) == {
+        frozenset(distances_from(n, neighbours)) for n in neighbours
+    }
 
 
 def test_shortest_paths_through_chains_shortcuts_and_cycles(spark):
@@ -60,7 +62,15 @@ def test_shortest_paths_through_chains_shortcuts_and_cycles(spark):
 
 @pytest.mark.parametrize(
     ("min_similarity", "min_shared", "popular_from"),
-    [(0.5, 3, 20), (0.5, 3, 2), (0.5, 3, 10**6), (0.3, 2, 20), (0.8, 1, 20), (0.4, 5, 5), (1, 1, 5)],
+    [
+        (0.5, 3, 20),
+        (0.5, 3, 2),
+        (0.5, 3, 10**6),
+        (0.3, 2, 20),
+        (0.8, 1, 20),
+        (0.4, 5, 5),
+        (1, 1, 5),
+    ],
 )
 def test_similar_sets_misses_no_pair(spark, min_similarity, min_shared, popular_from):
     sets = random_sets(2, 260, 60, (1, 3, 4, 5, 6, 9, 12, 20, 30, 60))
@@ -108,8 +118,12 @@ def test_diffusion_solves_the_linear_system(spark, own_share):
 
 def test_communities_are_not_merged_by_a_universal_set_or_element(spark):
     random = Random(5)
-    sets = {key: {key % 3 * 100 + n for n in random.sample(range(10), 6)} | {999} for key in range(45)}
+    sets = {
+        key: {key % 3 * 100 + n for n in random.sample(range(10), 6)} | {999} for key in range(45)
+    }
     sets[99] = set().union(*sets.values())
     labels = by_key(with_communities(memberships_of(spark, sets)), "element", "community")
-    families = grouped((label, element // 100) for element, label in labels.items() if element != 999)
+    families = grouped(
+        (label, element // 100) for element, label in labels.items() if element != 999
+    )
     assert sorted(map(list, families.values())) == [[0], [1], [2]]

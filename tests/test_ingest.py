@@ -101,7 +101,9 @@ def test_messages_are_rejected_for_the_first_fault_they_have(spark, data, output
         **dict.fromkeys(["{}", '{"Material": "salt"}', '{"material": null}'], "missing_material"),
     }
 
-    result = jobs.load_supply_records(spark, data(record_messages=messages(*wanted) * 2), output_dir)
+    result = jobs.load_supply_records(
+        spark, data(record_messages=messages(*wanted) * 2), output_dir
+    )
 
     quarantine = stored(output_dir, "rejected_record_messages")
     assert {row["payload"]: row["status"] for row in quarantine} == wanted
@@ -128,7 +130,8 @@ def test_message_values_take_their_declared_types(spark, data):
     ]
     payloads = [f" {with_material(entries)}\n" for entries, _, _ in cases]
 
-    loaded = sorted(jobs.load_supply_records(spark, data(record_messages=messages(*payloads))).collect())
+    data_dir = data(record_messages=messages(*payloads))
+    loaded = sorted(jobs.load_supply_records(spark, data_dir).collect())
 
     found = [(row.status, row[case[1]]) for row, case in zip(loaded, cases, strict=True)]
     assert found == [("loaded", case[2]) for case in cases]

@@ -26,8 +26,10 @@ def _run(spark, name, data_dir):
 
 @pytest.fixture(scope="module")
 def runs(request):
-    """The selected jobs, started a few at a time: on inputs this small, one leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    """The selected jobs, run a few at a time: on inputs this small, one leaves most cores idle."""
+    selected = [
+        item.callspec.params for item in request.session.items if item.parent is request.node
+    ]
     pool, started = ThreadPoolExecutor(4), {}
     for case in selected:
         spark, data_dir = map(request.getfixturevalue, INPUTS[case["kind"]])

@@ -56,7 +56,9 @@ def test_degenerate_measures_give_no_fit_and_no_distances(spark, data, degenerat
 
 
 def test_a_constant_outcome_is_fitted_but_explains_nothing(spark, data):
-    records = [{**row, "disruption_incidents": 3} for row in awkward_tables()["supply_chain_records"]]
+    records = [
+        {**row, "disruption_incidents": 3} for row in awkward_tables()["supply_chain_records"]
+    ]
     fit = jobs.fit_factor_weights(spark, data(supply_chain_records=records))
     assert rows(fit, "coefficient", "r_squared") == [(0, None)] * 6 + [(3, None)]
 
@@ -103,7 +105,8 @@ def test_clusters_are_all_used_but_equal_points_stay_together(spark, rare, clust
 def test_the_lateness_model_beats_each_suppliers_own_rate_on_later_orders(spark, sample_dir):
     statement = f"""
         WITH lines AS (
-            FROM ({sql_for("distinct_lines")}) WHERE ordered_on IS NOT NULL AND promised_on IS NOT NULL
+            FROM ({sql_for("distinct_lines")})
+            WHERE ordered_on IS NOT NULL AND promised_on IS NOT NULL
         ), training AS (
             FROM lines WHERE ordered_on < '2025-07-01' AND received_at < '2025-07-01'
         ), history AS (
@@ -140,7 +143,9 @@ def test_receipts_after_the_cutoff_do_not_leak_into_predictions(
         return {**line, "received_at": line["received_at"] + timedelta(40), "rejected_quantity": 9}
 
     other_dir = data(purchase_lines=map(delayed, awkward_tables()["purchase_lines"]))
-    first, second = (sorted(rows(job(spark, folder), *columns)) for folder in (awkward_dir, other_dir))
+    first, second = (
+        sorted(rows(job(spark, folder), *columns)) for folder in (awkward_dir, other_dir)
+    )
     assert first and first == [(key, pytest.approx(value)) for key, value in second]
 
 
@@ -168,7 +173,9 @@ def test_a_saved_model_foresees_how_many_open_lines_come_late(spark, sample_dir,
     model_dir = f"{output_dir}/{jobs.LATENESS_MODEL}"
     risk = jobs.open_order_risk(spark, sample_dir, date(2025, 8, 1), model_dir).collect()
 
-    assert {row.supplier_id: row.open_lines for row in risk} == dict(zip(keys, open_lines, strict=True))
+    assert {row.supplier_id: row.open_lines for row in risk} == dict(
+        zip(keys, open_lines, strict=True)
+    )
     expected_share = sum(row.expected_late_lines for row in risk) / sum(open_lines)
     assert expected_share == pytest.approx(sum(late) / sum(received), abs=0.04)
 
@@ -201,7 +208,8 @@ def test_suggested_sources_are_new_safer_and_ranked(inputs):
         assert sources[row.material] == {row.current_supplier_id} != {row.suggested_supplier_id}
         assert row.suggested_score < (40 if row.current_score is None else row.current_score)
         assert 0 < row.confidence <= row.family_coverage <= 1
-    for ranked in grouped((r.material, (r.suggestion_rank, r.confidence)) for r in suggestions).values():
+    lists = grouped((row.material, (row.suggestion_rank, row.confidence)) for row in suggestions)
+    for ranked in lists.values():
         ranks, confidences = zip(*sorted(ranked), strict=True)
         assert ranks == (1, 2, 3)[: len(ranks)] and list(confidences) == sorted(confidences)[::-1]
 
@@ -210,7 +218,8 @@ def test_hidden_second_sources_are_found_again(spark, sample_dir):
     """Hide the safer of a material's two suppliers, where neither is a catalogue distributor."""
     statement = f"""
         WITH pairs AS (
-            SELECT material, supplier_id, composite_score, count(*) OVER (PARTITION BY supplier_id) AS n
+            SELECT material, supplier_id, composite_score,
+                   count(*) OVER (PARTITION BY supplier_id) AS n
             FROM ({sql_for("scored_records")}) GROUP BY material, supplier_id, composite_score
         )
         SELECT material, arg_min(supplier_id, composite_score) FROM pairs GROUP BY material

@@ -61,7 +61,9 @@ def test_tiled_join_spreads_a_key_that_is_hot_on_both_sides(wide_spark):
     left = skewed_rows(wide_spark, 600)
     right = skewed_rows(wide_spark, 450).withColumnRenamed("id", "other")
     tiled = tiled_join(left, right, "key", tile_rows=15)
-    assert sorted(rows(tiled, "id", "other")) == sorted(rows(left.join(right, "key"), "id", "other"))
+    assert sorted(rows(tiled, "id", "other")) == sorted(
+        rows(left.join(right, "key"), "id", "other")
+    )
     assert largest_task_share(tiled) < 0.12
 
 
@@ -69,7 +71,8 @@ def test_tiled_join_spreads_a_key_that_is_hot_on_both_sides(wide_spark):
 def test_running_aggregates_equal_window_functions(either_spark, keys):
     value = F.nullif(F.hash("id") % 7, F.lit(3))
     data = skewed_rows(either_spark, 1500)
-    earlier = Window.partitionBy(*keys).orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*keys).orderBy(F.desc("id"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     wanted = data.select(
         "*",
         F.count("*").over(earlier),
@@ -113,10 +116,14 @@ def test_top_per_group(spark_at_scale, count):
 
 def test_exact_quantiles_equal_numpy(either_spark):
     random = Random(1)
-    groups = {size: [random.randint(-5, size) for _ in range(size)] for size in (1, 2, 3, 8, 9, 400)}
+    groups = {
+        size: [random.randint(-5, size) for _ in range(size)] for size in (1, 2, 3, 8, 9, 400)
+    }
     data = [(key, value) for key, values in groups.items() for value in [*values, None]]
     fractions = {"low": 0, "q1": 0.25, "median": 0.5, "high": 1}
-    found = exact_quantiles(frame_of(either_spark, "key int, x int", data), ["key"], "x", **fractions)
+    found = exact_quantiles(
+        frame_of(either_spark, "key int, x int", data), ["key"], "x", **fractions
+    )
     assert by_key(found, "key", "value_count", *fractions) == {
         key: (key, *np.quantile(values, list(fractions.values()))) for key, values in groups.items()
     }
@@ -132,13 +139,17 @@ def test_runs_join_intervals_that_overlap_or_touch(either_spark):
         earlier = [a for other, a, b in spans if other == key and a < start <= b]
         return run_start(key, min(earlier)) if earlier else start
 
-    found = with_run_start(frame_of(either_spark, "key int, a int, b int", spans), ["key"], "a", "b")
+    found = with_run_start(
+        frame_of(either_spark, "key int, a int, b int", spans), ["key"], "a", "b"
+    )
     assert_same_rows(rows(found), [(*span, run_start(*span[:2])) for span in spans])
 
 
 def test_range_totals_equal_summing_each_range(either_spark):
     random = Random(3)
-    days = [date(1, 1, 1), date(9999, 12, 31), *(date(2025, 1, 1) + timedelta(n) for n in range(20))]
+    days = [
+        date(1, 1, 1), date(9999, 12, 31), *(date(2025, 1, 1) + timedelta(n) for n in range(20))
+    ]
     events = [(random.choice((None, "a")), random.choice(days), n - 50) for n in range(200)]
     ranges = [(n, random.choice((None, "a", "b")), *random.choices(days, k=2)) for n in range(150)]
 
@@ -151,7 +162,9 @@ def test_range_totals_equal_summing_each_range(either_spark):
     )
 
     assert by_key(found, "id", "amount") == {
-        number: sum(amount for other, day, amount in events if other == key and first <= day <= last)
+        number: sum(
+            amount for other, day, amount in events if other == key and first <= day <= last
+        )
         for number, key, first, last in ranges
     }
 

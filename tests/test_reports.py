@@ -42,7 +42,9 @@ def test_the_country_alert_uses_the_mean_before_rounding(spark):
         "total_materials long, total_spend decimal(18,2)",
         [("A", "X", "Y", 40.0, 3, 0), ("B", "X", "Y", 39.99, 2, 0)],
     )
-    records = scored.selectExpr("supplier_id", "'salt' AS material", "total_spend AS annual_spend_usd")
+    records = scored.selectExpr(
+        "supplier_id", "'salt' AS material", "total_spend AS annual_spend_usd"
+    )
     report = analyst.country_dependency(records, scored)
     assert rows(report, "avg_risk_score", "spend_concentration_pct", "dependency_alert") == [
         (40, None, "MODERATE DEPENDENCY")
@@ -61,7 +63,8 @@ def test_sole_source_materials(spark, worked_example_dir):
 
 def test_spend_threshold_is_strict_and_shares_count_unknown_suppliers(spark, worked_example_dir):
     report = jobs.spend_risk_concentration(spark, worked_example_dir)
-    assert rows(report, "supplier_name", "spend_share_pct", "spend_risk_index", "strategic_flag") == [
+    columns = ["supplier_name", "spend_share_pct", "spend_risk_index", "strategic_flag"]
+    assert rows(report, *columns) == [
         ("Alder", 30, 6, PRIORITY),
         ("Cedar", 25, 3, HIGH_RISK),
         ("Dogwood", 5, 0.4, HIGH_RISK),
@@ -123,7 +126,9 @@ def test_own_sql_takes_parameters_as_values(spark, worked_example_dir):
         SELECT material, :note FROM supply_chain_records JOIN risk_scores USING (supplier_id)
         WHERE composite_score = :score AND supplier_id IN (SELECT supplier_id FROM supplier_master)
     """
-    result = jobs.sql_over_tables(spark, worked_example_dir, statement, {"score": 60, "note": "it's"})
+    result = jobs.sql_over_tables(
+        spark, worked_example_dir, statement, {"score": 60, "note": "it's"}
+    )
     assert rows(result) == [("base", "it's")]
 
 

@@ -61,7 +61,9 @@ def test_a_factor_that_nobody_reports_leaves_everyone_without_a_score(spark, dat
     records = [record(1, "A", sole_source=None), record(2, "B", sole_source=None)]
     data_dir = data(supplier_master=[supplier("A"), supplier("B")], supply_chain_records=records)
     assert set(scores_of(jobs.score_suppliers(spark, data_dir)).values()) == {(None, LOW)}
-    assert {row[1:] for row in rows(jobs.impute_missing_scores(spark, data_dir))} == {(1, None, LOW)}
+    assert {row[1:] for row in rows(jobs.impute_missing_scores(spark, data_dir))} == {
+        (1, None, LOW)
+    }
 
 
 def test_extreme_values_do_not_overflow(spark, data):
@@ -71,14 +73,18 @@ def test_extreme_values_do_not_overflow(spark, data):
         "disruption_incidents": 2**31 - 1,
         "on_time_delivery_pct": Decimal("-999.99"),
     }
-    records = [*(record(n, "A", **extreme) for n in range(9)), record(9, "B", lead_time_days=-(2**31))]
+    records = [
+        *(record(n, "A", **extreme) for n in range(9)), record(9, "B", lead_time_days=-(2**31))
+    ]
     data_dir = data(supplier_master=[supplier("A"), supplier("B")], supply_chain_records=records)
     assert_matches_sql(jobs.score_suppliers(spark, data_dir), "score_suppliers", data_dir)
 
 
 def test_scores_are_identical_under_any_partitioning(spark, awkward_dir):
     suppliers, records = read_suppliers(spark, awkward_dir), read_records(spark, awkward_dir)
-    assert set(rows(score(suppliers, records))) == set(rows(score(suppliers, records.repartition(7))))
+    assert set(rows(score(suppliers, records))) == set(
+        rows(score(suppliers, records.repartition(7)))
+    )
 
 
 def test_weights_can_be_changed(spark, worked_example_dir):
@@ -108,7 +114,9 @@ def test_backfilling_one_month_replaces_only_that_month(spark, awkward_dir, outp
     jobs.score_history_backfill(spark, awkward_dir, output_dir)
     before = data_files(output_dir)
 
-    history = jobs.score_history_backfill(spark, awkward_dir, output_dir, date(2025, 7, 1), months=1)
+    history = jobs.score_history_backfill(
+        spark, awkward_dir, output_dir, date(2025, 7, 1), months=1
+    )
 
     changed = before ^ data_files(output_dir)
     assert {file.parent.name for file in changed} == {"scored_on=2025-06-30"}

@@ -26,7 +26,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = job(spark, options.data_dir, **{p.name: vars(options)[p.name] for p in _own(job)})
         if options.result_dir:
             results = open_warehouse(spark, options.result_dir, options.data_dir)
-            results.section(file_format=options.result_format).replace(f"{options.job}_result", result)
+            results = results.section(file_format=options.result_format)
+            results.replace(f"{options.job}_result", result)
         elif options.rows:
             result.show(options.rows, truncate=48)
 
@@ -37,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
     running = shared.add_argument_group("running and results")
     running.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     running.add_argument(
-        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting"
+        "--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE"
     )
     running.add_argument("--rows", type=int, default=20, help="how many result rows to show")
     running.add_argument("--result-dir", help="save the whole result here instead of showing it")

@@ -22,11 +22,11 @@ def diffuse(
 
         x = own_share * value + (1 - own_share) * mean over its groups of the group's mean x.
 
-    `memberships` holds distinct `(node, group)` rows; a node in no group keeps its value. With P for
-    the two means, x is a function of P applied to the values, and P's eigenvalues lie in [0, 1].
-    A Chebyshev polynomial matches that function in well under half the steps of plain iteration,
-    and the number of steps is known in advance. Values travel through the groups, so the members
-    of a large group are never paired.
+    `memberships` holds distinct `(node, group)` rows; a node in no group keeps its value. With P
+    for the two means, x is a function of P applied to the values, and P's eigenvalues lie in [0,
+    1]. A Chebyshev polynomial matches that function in well under half the steps of plain
+    iteration, and the number of steps is known in advance. Values travel through the groups, so the
+    members of a large group are never paired.
     """
     if not 0.25 <= own_share <= 1:
         raise ValueError("own_share must lie between 0.25 and 1")
@@ -37,7 +37,8 @@ def diffuse(
     )
     groups = memberships.select("group").distinct()
     groups = stage(groups.withColumn("_group", F.monotonically_increasing_id()))
-    links = spread_join(stage(spread_join(memberships, nodes, "node").drop("node")), groups, "group")
+    links = stage(spread_join(memberships, nodes, "node").drop("node"))
+    links = spread_join(links, groups, "group")
     links, measured = stage_measured(
         links.select("_node", "_group", "value"), squares=F.sum(F.col("value") ** 2)
     )

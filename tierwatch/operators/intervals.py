@@ -61,7 +61,8 @@ def asof_join(facts: DataFrame, versions: DataFrame, key: str, day: str) -> Data
 
     `versions` has at most one row per key and day, so the calendar bounds a key's history. Facts
     without a version keep nulls. Each version is listed under the years it covers and the join
-    includes the year, so a fact is compared with few versions and the facts are never sorted by day.
+    includes the year, so a fact is compared with few versions and the facts are never sorted by
+    day.
     """
     history = Window.partitionBy(key).orderBy("valid_from")
     periods, measured = stage_measured(

@@ -35,7 +35,8 @@ class Running:
 
     def finish(self, carried: Column, own_slice: WindowSpec) -> Column:
         """Add a row's own slice to what is carried in, unless that covers the whole group."""
-        return self.combine(carried, F.lit(None) if self.frame == _ALL_ROWS else self.over(own_slice))
+        own = F.lit(None) if self.frame == _ALL_ROWS else self.over(own_slice)
+        return self.combine(carried, own)
 
 
 def _add(first: Column, second: Column) -> Column:

@@ -40,7 +40,9 @@ def exact_quantiles(
     )
 
 
-def with_percent_above(rows: DataFrame, values: Mapping[str, Column], steps: int = 400) -> DataFrame:
+def with_percent_above(
+    rows: DataFrame, values: Mapping[str, Column], steps: int = 400
+) -> DataFrame:
     """For each non-null value, estimate the percentage of all rows with a strictly greater one.
 
     One sketching pass finds `steps` evenly ranked cut points per value, and each row is placed

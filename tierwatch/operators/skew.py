@@ -38,7 +38,7 @@ def piece_count(frame: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hash slots that hold far more than their share of rows, each with its number of pieces."""
+    """The hash slots with far more than their share of rows, each with its number of pieces."""
 
     slot: Column
     pieces_by_slot: dict[int, int]

@@ -1,7 +1,7 @@
 """Jobs that apply change feeds.
 
-The merge jobs fill their stored table from the data folder's snapshot on their first run in an output
-folder. Later runs read only the feed, and rewrite only the buckets that it touches.
+The merge jobs fill their stored table from the data folder's snapshot on their first run in an
+output folder. Later runs read only the feed, and rewrite only the buckets that it touches.
 """
 
 from datetime import date
@@ -30,14 +30,16 @@ def merge_supplier_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge a feed of upserts and deletes into the stored `supplier_master`, and return it."""
-    return _merge(open_warehouse(spark, output_dir, data_dir), data_dir, SUPPLIERS, SUPPLIER_CHANGES)
+    warehouse = open_warehouse(spark, output_dir, data_dir)
+    return _merge(warehouse, data_dir, SUPPLIERS, SUPPLIER_CHANGES)
 
 
 def merge_record_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge a feed of upserts and deletes into the stored `supply_chain_records`, and return it."""
-    return _merge(open_warehouse(spark, output_dir, data_dir), data_dir, RECORDS, RECORD_CHANGES)
+    warehouse = open_warehouse(spark, output_dir, data_dir)
+    return _merge(warehouse, data_dir, RECORDS, RECORD_CHANGES)
 
 
 def rescore_after_changes(
@@ -70,7 +72,9 @@ def score_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.score_change_causes(supplier_factors(suppliers, records), new_factors)
 
 
-def supplier_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def supplier_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every version of each supplier with its period of validity, as `supplier_history`."""
     changes = read_table(spark, data_dir, SUPPLIER_CHANGES)
     history = versions.supplier_versions(read_suppliers(spark, data_dir), changes)

@@ -38,7 +38,7 @@ class MergedTable:
     """A stored copy of `table`, keyed by its first column, with each row's `last_change_id`."""
 
     def __init__(self, warehouse: Warehouse, table: Table, snapshot: DataFrame) -> None:
-        """Open the stored table. On first use it is filled from `snapshot`, without repeated rows."""
+        """Open the stored table. On first use it is filled with the distinct rows of `snapshot`."""
         self._key = key = table.columns[0]
         keys = declare(f"{table.name}_ledger", **{key: table.schema[key].dataType})
         self._rows = BucketedTable(warehouse, table.extended(last_change_id=ID), key)

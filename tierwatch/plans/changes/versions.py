@@ -23,9 +23,13 @@ def supplier_versions(suppliers: DataFrame, changes: DataFrame) -> DataFrame:
     last counts, and one that repeats the current values opens no version.
     """
     values = F.struct("supplier_name", "country", "region")
-    initial = suppliers.select("supplier_id", F.lit(None).alias("valid_from"), values.alias("state"))
+    initial = suppliers.select(
+        "supplier_id", F.lit(None).alias("valid_from"), values.alias("state")
+    )
     changed = first_per_group(changes, ["supplier_id", "changed_at"], [F.desc("change_id")])
-    events = initial.union(changed.select("supplier_id", "changed_at", F.when(~is_delete(), values)))
+    events = initial.union(
+        changed.select("supplier_id", "changed_at", F.when(~is_delete(), values))
+    )
     events = with_running(
         events, ["supplier_id"], ["valid_from"], prior=max_before(F.struct("valid_from", "state"))
     )
@@ -38,7 +42,7 @@ def supplier_versions(suppliers: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def tier_movements(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
-    """Each supplier's score and tier in two score tables, and whether it came, went, rose or fell."""
+    """Each supplier's old and new score and tier, and whether it came, went, rose or fell."""
     columns = ["supplier_id", "composite_score", "risk_tier"]
     old = old_scores.select(columns).toDF("supplier_id", "old_score", "old_tier")
     new = new_scores.select(columns).toDF("supplier_id", "new_score", "new_tier")

@@ -36,7 +36,9 @@ def supplier_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.supplier_outage_impact(records, scored)
 
 
-def backup_suppliers(spark: SparkSession, data_dir: str, min_score: float = HIGH_SCORE) -> DataFrame:
+def backup_suppliers(
+    spark: SparkSession, data_dir: str, min_score: float = HIGH_SCORE
+) -> DataFrame:
     """For every material of a high-risk supplier, name its safest source in another country."""
     records, scored = read_records(spark, data_dir), read_scored(spark, data_dir)
     return outages.backup_suppliers(records, scored, min_score)

@@ -43,7 +43,9 @@ def supplier_outage_impact(records: DataFrame, scores: DataFrame) -> DataFrame:
     A source is safe if it has a score and that score is below HIGH.
     """
     safe = F.coalesce(F.col("composite_score") < HIGH_SCORE, F.lit(False)).cast("int")
-    pairs = offers(records, scores.withColumn("safe", safe), "safe", spend=F.sum("annual_spend_usd"))
+    pairs = offers(
+        records, scores.withColumn("safe", safe), "safe", spend=F.sum("annual_spend_usd")
+    )
     sources = pairs.groupBy("material").agg(
         F.count("*").alias("sources"), F.sum("safe").alias("safe_sources")
     )
@@ -67,7 +69,7 @@ def supplier_outage_impact(records: DataFrame, scores: DataFrame) -> DataFrame:
 def backup_suppliers(
     records: DataFrame, scores: DataFrame, min_score: float = HIGH_SCORE
 ) -> DataFrame:
-    """For each offer of a supplier scoring `min_score` or more: the safest source in another country.
+    """For each offer of a supplier scoring `min_score` or more: the safest source abroad.
 
     The backup must score strictly lower, and both countries must be known. It is always the best
     source of the material's best or second-best country, so only those two are kept per material.
@@ -75,7 +77,8 @@ def backup_suppliers(
     pairs = offers(records, scores.dropna(subset="composite_score"), "composite_score", "country")
     source = F.struct("composite_score", "supplier_id", "country")
     by_country = pairs.dropna(subset="country").groupBy("material", "country")
-    leaders = top_per_group(by_country.agg(F.min(source).alias("best")), ["material"], ["best"], 2, "n")
+    by_country = by_country.agg(F.min(source).alias("best"))
+    leaders = top_per_group(by_country, ["material"], ["best"], 2, "place")
     leaders = leaders.groupBy("material").agg(
         F.min("best").alias("first"), F.max("best").alias("second")
     )

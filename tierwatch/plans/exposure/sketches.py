@@ -40,9 +40,9 @@ def sourcing_breadth(suppliers: DataFrame, records: DataFrame) -> DataFrame:
 def frequent_materials(records: DataFrame, min_share: float = 0.002) -> DataFrame:
     """Every material on at least `min_share` of the records, and none on less than half of that.
 
-    A frequent-items sketch of m counters is off by at most 3.5 / m of all rows whatever their order,
-    and is sized here for an eighth of `min_share`. Tasks' sketches are merged in lanes first, so
-    that the last merge stays small on any number of tasks.
+    A frequent-items sketch of m counters is off by at most 3.5 / m of all rows whatever their
+    order, and is sized here for an eighth of `min_share`. Tasks' sketches are merged in lanes
+    first, so that the last merge stays small on any number of tasks.
     """
     counters = ceil(3.5 * 8 / min_share)
     longest_list = ceil(2 / min_share)

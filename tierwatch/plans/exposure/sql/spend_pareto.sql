@@ -3,8 +3,10 @@ WITH exposures AS (
     FROM ({scored})
     WHERE exposure > 0
 )
-SELECT supplier_id, exposure::DOUBLE / 100 AS exposure_usd, row_number() OVER ranked AS exposure_rank,
-       100 * (sum(exposure) OVER ranked)::DOUBLE / (sum(exposure) OVER ())::DOUBLE AS cumulative_pct,
+SELECT supplier_id, exposure::DOUBLE / 100 AS exposure_usd,
+       row_number() OVER ranked AS exposure_rank,
+       100 * (sum(exposure) OVER ranked)::DOUBLE / (sum(exposure) OVER ())::DOUBLE
+           AS cumulative_pct,
        (sum(exposure) OVER ranked - exposure) * 5 < sum(exposure) OVER () * 4 AS in_core
 FROM exposures
 WINDOW ranked AS (ORDER BY exposure DESC, supplier_id)

@@ -32,8 +32,9 @@ def _values_or_raw_text(checked: DataFrame, values: list[str], raw_text: str) ->
 def check_supplier_lines(lines: DataFrame) -> DataFrame:
     """Give each line that is neither blank nor a header its status.
 
-    A line is 'malformed' unless it is exactly four CSV fields, has a 'missing_value' if one is empty,
-    and is a 'duplicate_key' if an earlier line was loaded with its id. Values are not trimmed.
+    A line is 'malformed' unless it is exactly four CSV fields, has a 'missing_value' if one is
+    empty, and is a 'duplicate_key' if an earlier line was loaded with its id. Values are not
+    trimmed.
     """
     parsed = stage(
         lines.where(~F.col("raw_line").isin("", _HEADER_LINE))

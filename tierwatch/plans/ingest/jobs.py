@@ -45,7 +45,7 @@ def replace_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a record export with other column types, or extra or absent columns, to the declared ones.
+    """Fit a record export with other types, or extra or absent columns, to the declared schema.
 
     An absent `sole_source` or `disruption_incidents` column becomes 0; explicit nulls stay null.
     """

@@ -19,7 +19,9 @@ def store_inputs(
 
     The scores go first, so that a run that stops halfway never leaves old scores by new inputs.
     """
-    no_scores = warehouse.replace(RISK_SCORES.name, empty_frame(warehouse.spark, RISK_SCORES.schema))
+    no_scores = warehouse.replace(
+        RISK_SCORES.name, empty_frame(warehouse.spark, RISK_SCORES.schema)
+    )
     inputs = warehouse.replace_all({SUPPLIERS.name: suppliers, RECORDS.name: records})
     return {**inputs, RISK_SCORES.name: no_scores}
 

@@ -1,5 +1,6 @@
 WITH split AS (
-    SELECT line_id, regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",]*),){4}') AS well_formed,
+    SELECT line_id,
+           regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",]*),){4}') AS well_formed,
            list_transform(
                regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
                lambda field: if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
@@ -12,7 +13,8 @@ WITH split AS (
     FROM split
 ), checked AS (
     SELECT *, coalesce(fault, if(
-               line_id = min(line_id) OVER (PARTITION BY fault, fields[1]), 'loaded', 'duplicate_key'
+               line_id = min(line_id) OVER (PARTITION BY fault, fields[1]),
+               'loaded', 'duplicate_key'
            )) AS status
     FROM faults
 )

@@ -11,7 +11,8 @@ WITH messages AS (
     SELECT message_id, key,
            if(type = 'BOOLEAN', if(text = 'true', '1', '0'), text) AS text,
            type = 'NULL' OR coalesce(CASE
-               WHEN key IN ('supplier_id', 'material', 'regulatory_compliance') THEN type = 'VARCHAR'
+               WHEN key IN ('supplier_id', 'material', 'regulatory_compliance')
+                   THEN type = 'VARCHAR'
                WHEN key = 'record_date' THEN regexp_full_match(text, '\d{4}-\d\d-\d\d')
                    AND try_cast(text AS DATE) IS NOT NULL
                WHEN key = 'annual_spend_usd' THEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE')

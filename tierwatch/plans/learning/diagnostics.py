@@ -87,7 +87,9 @@ def tier_outcomes(
     def in_period(day: Column) -> Column:
         return (day >= start) & (day < end)
 
-    receipts = once_each(lines.where(in_period(received_on())), "supplier_id", is_late().alias("late"))
+    receipts = once_each(
+        lines.where(in_period(received_on())), "supplier_id", is_late().alias("late")
+    )
     late_share = percent(F.count_if("late"), F.count("late")).alias("late_pct")
     disrupted = incidents.where(in_period(F.col("started_at").cast("date"))).select("supplier_id")
     return (

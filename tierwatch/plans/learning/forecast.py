@@ -60,9 +60,11 @@ def forecast_lead_times(
 
 def _seasonal_effect(history: DataFrame) -> Column:
     """The days that a row's calendar month adds to lead times, across all suppliers."""
-    deviation = F.col("avg_lead_days") - F.avg("avg_lead_days").over(Window.partitionBy("supplier_id"))
+    own_mean = F.avg("avg_lead_days").over(Window.partitionBy("supplier_id"))
+    deviation = F.col("avg_lead_days") - own_mean
     by_month = history.withColumn("deviation", deviation).groupBy(F.month("month_start"))
-    effects = dict(by_month.agg(F.sum("deviation") / (F.count("*") + _SEASON_PRIOR_MONTHS)).collect())
+    shrunk_mean = F.sum("deviation") / (F.count("*") + _SEASON_PRIOR_MONTHS)
+    effects = dict(by_month.agg(shrunk_mean).collect())
     calendar = F.lit([effects.get(month, 0.0) for month in range(1, 13)])
     return F.element_at(calendar, F.month("month_start"))
 
@@ -83,7 +85,7 @@ def _best_setting(history: DataFrame, test_from: date) -> tuple[float, int]:
 
 
 def _fit_lines(history: DataFrame, settings: list[tuple[float, int]], **extra: Column) -> DataFrame:
-    """One weighted ridge regression per supplier and setting. Time is 0 in the series' last month."""
+    """One weighted ridge regression per supplier and setting. Time is 0 in its last month."""
     month = month_number(F.col("month_start"))
     time, value = month - F.col("last_month"), F.col("value")
     weight = F.col("deliveries") * F.pow("decay", -time)

@@ -62,7 +62,8 @@ def late_delivery_model(
     """Learn from past receipts how likely each new order line is to arrive late.
 
     Trains on what was known `holdout_months` before the run date and saves the model in the folder
-    `late_delivery_model`. Returns its predictions for the lines ordered since, beside their outcomes.
+    `late_delivery_model`. Returns its predictions for the lines ordered since, beside their
+    outcomes.
     """
     cutoff = month_start(run_date, -holdout_months)
     lines = read_table(spark, data_dir, PURCHASE_LINES)

@@ -50,7 +50,9 @@ class LatenessModel:
     def train(cls, lines: DataFrame, cutoff: date) -> "LatenessModel":
         """Learn from the lines that were both ordered and received before `cutoff`."""
         known = lines.where((F.col("ordered_on") < cutoff) & (received_on() < cutoff))
-        training, overall = stage_measured(_orders(known), rate=F.avg(F.col("was_late").cast("int")))
+        training, overall = stage_measured(
+            _orders(known), rate=F.avg(F.col("was_late").cast("int"))
+        )
         by_supplier = training.groupBy("supplier_id")
         by_pair = training.groupBy("supplier_id", "material")
         model = cls(
@@ -61,7 +63,9 @@ class LatenessModel:
             ),
             usual_terms=stage(by_pair.agg(F.avg("allowed_days").alias("usual_days"))),
         )
-        settled = model._with_history(training.where(F.col("promised_on") < cutoff - _SETTLING_TIME))
+        settled = model._with_history(
+            training.where(F.col("promised_on") < cutoff - _SETTLING_TIME)
+        )
         # A training line must not find its own outcome in its supplier's record.
         others = settled.withColumns(
             {
@@ -72,7 +76,7 @@ class LatenessModel:
         return replace(model, coefficients=_fit_corrections(model._with_prior(others)))
 
     def predict(self, lines: DataFrame, *columns: str) -> DataFrame:
-        """Each line with an order and a promise date: its `late_probability`, outcome and `columns`."""
+        """Each line with both an order and a promise date: its chance, outcome and `columns`."""
         terms = {"intercept": F.lit(1.0), **_features()}
         correction = sum(terms[name] * value for name, value in self.coefficients.items())
         probability = 1 / (1 + F.exp(-(F.col("prior") + correction)))
@@ -111,7 +115,7 @@ class LatenessModel:
 
 
 def open_order_risk(model: LatenessModel, lines: DataFrame, run_date: date) -> DataFrame:
-    """Per supplier: its lines that are open but not yet due, and how much is expected to be late."""
+    """Per supplier: its lines that are open but not yet due, and how much is likely to be late."""
     awaited = F.isnull("received_at") | (received_on() >= run_date)
     pending = (F.col("ordered_on") < run_date) & (F.col("promised_on") >= run_date) & awaited
     chance = F.col("late_probability")

@@ -1,4 +1,4 @@
-"""Suppliers as points in the space of their risk factors: the typical groups, and the odd ones out."""
+"""Suppliers as points in the space of their risk factors: typical groups and odd ones out."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -12,24 +12,27 @@ from tierwatch.sources.tables import read_table
 def substitute_supplier_pairs(
     spark: SparkSession, data_dir: str, min_similarity: float = 0.5, min_shared: int = 3
 ) -> DataFrame:
-    """Find all pairs of suppliers with largely the same materials, which could replace each other."""
+    """Find all pairs of suppliers with largely the same materials, as stand-ins for each other."""
     master, records = read_suppliers(spark, data_dir), read_records(spark, data_dir)
     return suppliers.substitute_pairs(master, records, min_similarity, min_shared)
 
 
 def sourcing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the supply base into independent pools of suppliers connected by shared materials."""
-    return suppliers.sourcing_clusters(read_suppliers(spark, data_dir), read_records(spark, data_dir))
+    master, records = read_suppliers(spark, data_dir), read_records(spark, data_dir)
+    return suppliers.sourcing_clusters(master, records)
 
 
 def network_adjusted_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread risk through shared materials, so that suppliers with risky alternatives rank higher."""
+    """Spread risk through shared materials, so suppliers with risky alternatives rank higher."""
     records, scored = read_records(spark, data_dir), read_scored(spark, data_dir)
     return suppliers.network_adjusted_risk(records, scored)
 
 
-def low_risk_supplier_panel(spark: SparkSession, data_dir: str, below: float = HIGH_SCORE) -> DataFrame:
-    """Pick a small panel of lower-risk suppliers that covers every material such suppliers offer."""
+def low_risk_supplier_panel(
+    spark: SparkSession, data_dir: str, below: float = HIGH_SCORE
+) -> DataFrame:
+    """Pick a small panel of lower-risk suppliers that covers every material any of them offers."""
     records, scored = read_records(spark, data_dir), read_scored(spark, data_dir)
     return suppliers.low_risk_panel(records, scored, below)
 
@@ -47,7 +50,7 @@ def product_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def products_halted_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, for each supplier, every product whose production halts if that supplier alone stops."""
+    """List, for each supplier, every product whose production halts if it alone stops."""
     master, records = read_suppliers(spark, data_dir), read_records(spark, data_dir)
     return products.products_halted(read_table(spark, data_dir, MATERIAL_INPUTS), master, records)
 

@@ -60,7 +60,8 @@ def second_sources(records: DataFrame, scores: DataFrame, count: int = 3) -> Dat
 def _presence(pairs: DataFrame, materials: DataFrame, scores: DataFrame) -> DataFrame:
     """Per supplier and family: the materials in common, as a share of either."""
     common = pairs.groupBy("supplier_id", "family").agg(F.count("*").alias("related_materials"))
-    ranges = pairs.groupBy("supplier_id").agg(F.count("*").alias("range")).join(scores, "supplier_id")
+    ranges = pairs.groupBy("supplier_id").agg(F.count("*").alias("range"))
+    ranges = ranges.join(scores, "supplier_id")
     sizes = materials.groupBy("family").agg(F.count("*").alias("family_size"))
     sized = spread_join(common, sizes, "family")
     return with_supplier(sized, ranges, "range", "country", "composite_score").withColumns(
@@ -78,7 +79,7 @@ def _shortlists(presence: DataFrame, requests: DataFrame, count: int) -> DataFra
     large a family is, few of its suppliers reach the join.
     """
     best_first = [F.desc("related_materials"), "composite_score", "supplier_id"]
-    rated = presence.dropna(subset="composite_score").withColumn("point", F.floor("composite_score"))
+    rated = presence.withColumn("point", F.floor("composite_score")).dropna(subset="point")
     leaders = top_per_group(rated, ["family", "point"], best_first, count, "_rank").drop("focus")
     eligible = requests.join(leaders, "family").where(F.col("point") < F.col("ceiling"))
     return top_per_group(eligible, ["family", "ceiling"], best_first, count, "suggestion_rank")

@@ -31,7 +31,7 @@ def substitute_pairs(
 
 
 def sourcing_clusters(suppliers: DataFrame, records: DataFrame) -> DataFrame:
-    """The pools of suppliers that chains of shared materials connect, named by their smallest id."""
+    """The pools of suppliers that chains of shared materials connect, named by their least id."""
     pairs = offers(records, suppliers)
     components = linked_sets(pairs.toDF("set_id", "element")).toDF("supplier_id", "component")
     # Each material is counted at its first supplier, so that counts can be added up per cluster.
@@ -64,8 +64,9 @@ def network_adjusted_risk(records: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def low_risk_panel(records: DataFrame, scores: DataFrame, below: float = HIGH_SCORE) -> DataFrame:
-    """A small panel of the suppliers scoring under `below` that offers all that any of them does."""
-    eligible = scores.where(F.col("composite_score") < below).select("supplier_id", "composite_score")
+    """A small panel of suppliers scoring under `below` that offers all that any such one does."""
+    eligible = scores.select("supplier_id", "composite_score")
+    eligible = eligible.where(F.col("composite_score") < below)
     pairs = offers(records, eligible)
     panel = small_cover(pairs.toDF("set_id", "element")).toDF("supplier_id")
     ranges = pairs.groupBy("supplier_id").agg(F.count("*").alias("material_count"))

@@ -18,7 +18,9 @@ def material_records(records: DataFrame, suppliers: DataFrame, *columns: str) ->
     return with_supplier(records.where(F.col("material").isNotNull()), suppliers, *columns)
 
 
-def offers(records: DataFrame, suppliers: DataFrame, *columns: str, **measures: Column) -> DataFrame:
+def offers(
+    records: DataFrame, suppliers: DataFrame, *columns: str, **measures: Column
+) -> DataFrame:
     """One staged row per supplier and material, with `measures` aggregated over their records."""
     keys = ["supplier_id", "material", *columns]
     known = material_records(records, suppliers, *columns)

@@ -17,8 +17,8 @@ _QUANTILE_ACCURACY = 2000
 def monthly_delivery_trend(lines: DataFrame) -> DataFrame:
     """Deliveries, lead time and punctuality per supplier and month of receipt.
 
-    `trailing_lead_days` covers the month and the two calendar months before it. Its window runs over
-    monthly totals, so it is as short for the busiest supplier as for any other.
+    `trailing_lead_days` covers the month and the two calendar months before it. Its window runs
+    over monthly totals, so it is as short for the busiest supplier as for any other.
     """
     month = F.trunc(received_on(), "month").alias("month_start")
     monthly = (
@@ -46,7 +46,8 @@ def monthly_delivery_trend(lines: DataFrame) -> DataFrame:
 def overdue_orders(lines: DataFrame, scores: DataFrame, run_date: date) -> DataFrame:
     """The lines that were promised before the run date and still open then, aged per supplier."""
     still_open = F.isnull("received_at") | (F.col("received_at") >= start_of_day(run_date))
-    overdue = lines.where(still_open & (F.col("promised_on") < run_date)).dropna(subset="supplier_id")
+    past_due = F.col("promised_on") < run_date
+    overdue = lines.where(still_open & past_due).dropna(subset="supplier_id")
     age = F.col("age")
 
     def amount_if(condition: Column) -> Column:

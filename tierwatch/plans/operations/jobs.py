@@ -1,4 +1,4 @@
-"""Jobs on order lines, incident reports and audits. A redelivered row counts once in all of them."""
+"""Jobs on order lines, incident reports and audits. A redelivered row always counts once."""
 
 from datetime import date
 
@@ -91,7 +91,9 @@ def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.lead_time_quantiles(read_suppliers(spark, data_dir), lines)
 
 
-def lead_time_trends(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def lead_time_trends(
+    spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """Fit a lead-time trend for every supplier and material, to spot supply that is slowing."""
     return deliveries.lead_time_trends(read_table(spark, data_dir, PURCHASE_LINES), run_date)
 

@@ -30,7 +30,8 @@ def once_each(lines: DataFrame, *columns: str | Column) -> DataFrame:
 
 def deliveries(lines: DataFrame, *columns: str | Column) -> DataFrame:
     """Each line that names a supplier and has a lead time, once, with its `lead_days`."""
-    delivered = lines.withColumn("lead_days", lead_days()).dropna(subset=["supplier_id", "lead_days"])
+    timed = lines.withColumn("lead_days", lead_days())
+    delivered = timed.dropna(subset=["supplier_id", "lead_days"])
     return once_each(delivered, "supplier_id", "lead_days", *columns)
 
 

@@ -59,7 +59,7 @@ def unmatched_spend(suppliers: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def sole_source_conflicts(suppliers: DataFrame, records: DataFrame) -> DataFrame:
-    """Offers flagged as sole source though others supply the material, or not flagged though alone."""
+    """Offers flagged as sole source though the material has others, or unflagged though alone."""
     pairs = offers(
         records,
         suppliers,
@@ -67,11 +67,13 @@ def sole_source_conflicts(suppliers: DataFrame, records: DataFrame) -> DataFrame
         spend_usd=F.sum("annual_spend_usd").cast("double"),
     )
     sources = pairs.groupBy("material").agg(F.count("*").alias("supplier_count"))
-    conflict = F.when(F.col("flagged"), "flagged_with_alternatives").otherwise("unflagged_only_source")
+    flagged = F.col("flagged")
+    conflict = F.when(flagged, "flagged_with_alternatives").otherwise("unflagged_only_source")
     return (
         spread_join(pairs, sources, "material")
-        .where(F.col("flagged") == (F.col("supplier_count") > 1))
-        .select("supplier_id", "material", "supplier_count", conflict.alias("conflict"), "spend_usd")
+        .where(flagged == (F.col("supplier_count") > 1))
+        .withColumn("conflict", conflict)
+        .select("supplier_id", "material", "supplier_count", "conflict", "spend_usd")
     )
 
 

@@ -72,7 +72,7 @@ def measure_profile(records: DataFrame) -> DataFrame:
     by_supplier = records.groupBy("supplier_id").agg(
         F.count("*").alias("records"),
         *(F.count(measure).alias(f"{measure}_filled") for measure in RECORD_MEASURES),
-        *(F.count_if(~in_range(measure)).alias(f"{measure}_invalid") for measure in RECORD_MEASURES),
+        *(F.count_if(~in_range(name)).alias(f"{name}_invalid") for name in RECORD_MEASURES),
     )
 
     def profile(measure: str) -> Column:

@@ -1,8 +1,8 @@
 """The six standing reports for analysts.
 
-Every record of a scored supplier counts, repeated ones too. Text compares exactly, nulls form groups
-of their own, and a sum or mean without values is null. `scored` is a scored frame; where a report
-asks for `scores`, the stored score table is enough.
+Every record of a scored supplier counts, repeated ones too. Text compares exactly, nulls form
+groups of their own, and a sum or mean without values is null. `scored` is a scored frame; where a
+report asks for `scores`, the stored score table is enough.
 """
 
 from pyspark.sql import DataFrame
@@ -94,7 +94,7 @@ def sole_source_materials(records: DataFrame, scores: DataFrame) -> DataFrame:
 def high_risk_watchlist(
     records: DataFrame, scores: DataFrame, min_score: float = HIGH_SCORE
 ) -> DataFrame:
-    """Suppliers scoring `min_score` or more, one row for each compliance status on their records."""
+    """Suppliers scoring `min_score` or more, one row per compliance status on their records."""
     measures = {
         "total_annual_spend": F.sum("annual_spend_usd").cast("double"),
         "total_disruptions": F.sum("disruption_incidents"),

@@ -94,9 +94,9 @@ def sql_over_tables(
 ) -> DataFrame:
     """Run any SQL query over `supplier_master`, `supply_chain_records` and `risk_scores`.
 
-    `parameters` fills the statement's `:name` markers. The three tables stay registered as temporary
-    views. Without a statement, shows the spend by region and tier with a lead time of at least
-    `min_days`, 90 unless given.
+    `parameters` fills the statement's `:name` markers. The three tables stay registered as
+    temporary views. Without a statement, shows the spend by region and tier with a lead time of at
+    least `min_days`, 90 unless given.
     """
     if statement is None:
         statement, parameters = LONG_LEAD_TIME_EXPOSURE, {"min_days": 90, **(parameters or {})}

@@ -43,7 +43,9 @@ def dashboard_datasets(scored: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def analyst_reports(records: DataFrame, scored: DataFrame, scores: DataFrame) -> dict[str, DataFrame]:
+def analyst_reports(
+    records: DataFrame, scored: DataFrame, scores: DataFrame
+) -> dict[str, DataFrame]:
     """The six analyst reports. Every score comes from `scores`; `scored` lends its measures."""
     measures = scored.drop(*(name for name in scores.columns if name != "supplier_id"))
     scored = scores.join(measures, "supplier_id")

@@ -80,4 +80,5 @@ def factors_from_totals(totals: DataFrame) -> DataFrame:
 
 def supplier_factors(suppliers: DataFrame, records: DataFrame) -> DataFrame:
     """One row per known supplier that has records, with its factors. Repeated records count."""
-    return suppliers.join(factors_from_totals(measure_totals(records, "supplier_id")), "supplier_id")
+    totals = measure_totals(records, "supplier_id")
+    return suppliers.join(factors_from_totals(totals), "supplier_id")

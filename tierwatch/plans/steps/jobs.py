@@ -44,7 +44,8 @@ def records_in_full(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_counts(spark: SparkSession, data_dir: str, by: str = "supplier_id") -> DataFrame:
     """How many records each group has, and on how many of them each mean rests."""
     filled = [F.count(measure).alias(f"{measure}_count") for measure in RECORD_MEASURES]
-    return read_records(spark, data_dir).groupBy(by).agg(F.count("*").alias("record_count"), *filled)
+    groups = read_records(spark, data_dir).groupBy(by)
+    return groups.agg(F.count("*").alias("record_count"), *filled)
 
 
 def sole_source_counts(spark: SparkSession, data_dir: str, by: str = "supplier_id") -> DataFrame:
@@ -67,7 +68,9 @@ def _group_spend(spark: SparkSession, data_dir: str, by: str) -> DataFrame:
     return with_grand_total(spend, records)
 
 
-def spend_with_grand_total(spark: SparkSession, data_dir: str, by: str = "supplier_id") -> DataFrame:
+def spend_with_grand_total(
+    spark: SparkSession, data_dir: str, by: str = "supplier_id"
+) -> DataFrame:
     """Each group's spend beside the spend of all records, which every share is taken of."""
     return _group_spend(spark, data_dir, by).withColumns(as_doubles("total_spend", "grand_total"))
 

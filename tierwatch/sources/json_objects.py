@@ -2,8 +2,8 @@
 
 Parsing straight to the declared types would turn numbers into strings, and could not tell an absent
 key from an explicit null or a bad value. So each declared key is read as a variant, which remembers
-what kind of value it was, and is then checked and cast. It all runs in the JVM, and an ordinary text
-is parsed once.
+what kind of value it was, and is then checked and cast. It all runs in the JVM, and an ordinary
+text is parsed once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -34,9 +34,9 @@ def parse_json_objects(
 ) -> DataFrame:
     """Add the schema's columns, parsed from `column`, and two verdicts on each text.
 
-    `malformed` is true unless the text is exactly one JSON object. `bad_value` is true if a declared
-    key holds the wrong kind of value or one too large for its type. Absent keys take their default,
-    and the integer columns named in `flags` also accept true and false.
+    `malformed` is true unless the text is exactly one JSON object. `bad_value` is true if a
+    declared key holds the wrong kind of value or one too large for its type. Absent keys take their
+    default, and the integer columns named in `flags` also accept true and false.
     """
     text, variants = F.col(column), F.col("_variants")
     values, refusals = {}, []
@@ -47,8 +47,9 @@ def parse_json_objects(
         refusals.append(F.isnull(field.name) & variant.isNotNull() & ~F.is_variant_null(variant))
     # Valid JSON is unreadable too if a declared key holds what no variant can, such as an object
     # with a repeated key. Reading it again without any key tells the two cases apart.
+    bad_syntax = _body(_envelope(text, []), text).isNull()
     verdicts = {
-        "malformed": F.when(variants.isNull(), _body(_envelope(text, []), text).isNull()).otherwise(False),
+        "malformed": F.when(variants.isNull(), bad_syntax).otherwise(False),
         "bad_value": reduce(or_, refusals, variants.isNull()),
     }
     return (
@@ -73,7 +74,7 @@ def _envelope(text: Column, keys: Sequence[str]) -> Column:
 
 
 def _body(envelope: Column, text: Column) -> Column:
-    """The text's variants by key, or null unless it came out as the one object between the seals."""
+    """The text's variants by key; null unless it came out as the one object between the seals."""
     before, body, after = (F.get(envelope["items"], index) for index in range(3))
     digest = F.xxhash64(text).cast("string")
     sealed = (before["_seal"] == digest) & (after["_seal"] == digest)

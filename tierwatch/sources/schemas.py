@@ -39,7 +39,8 @@ class Table:
 
     def extended(self, **columns: DataType) -> "Table":
         """The same table with more columns at the end."""
-        return declare(self.name, **{field.name: field.dataType for field in self.schema}, **columns)
+        own = {field.name: field.dataType for field in self.schema}
+        return declare(self.name, **own, **columns)
 
 
 def declare(name: str, /, **columns: DataType) -> Table:

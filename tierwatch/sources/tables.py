@@ -39,7 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def read_as_written(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table with whatever columns and types its files have, to be passed to `conform`."""
     name, file_format = _find(spark, data_dir, table)
-    return spark.read.load(filesystem.join(data_dir, name), file_format, **READ_OPTIONS[file_format])
+    reader = spark.read.format(file_format)
+    return reader.load(filesystem.join(data_dir, name), **READ_OPTIONS[file_format])
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Rows in these feeds can be months late and must still count, so there are no watermarks: nothing is
-dropped for its age. Redeliveries are removed by keyed state on disk, and results live in tables that
-each batch changes only where it has to.
+dropped for its age. Redeliveries are removed by keyed state on disk, and results live in tables
+that each batch changes only where it has to.
 """

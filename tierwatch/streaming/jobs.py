@@ -75,7 +75,9 @@ def stream_risk_scores(
     return stored.select("supplier_id", *SCORE_OUTCOME).withColumns(as_doubles("total_spend"))
 
 
-def stream_tier_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_tier_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Alert whenever arriving records push a supplier up into the HIGH or CRITICAL tier.
 
     Scores are scaled by the bounds of the records that are present when the job first runs.
@@ -110,7 +112,9 @@ def stream_disruption_bursts(
     warehouse = open_warehouse(spark, output_dir, data_dir)
     warehouse.pin("burst_rules", max_gap_hours=max_gap_hours, min_incidents=min_incidents)
     incidents = stream_table(spark, data_dir, INCIDENTS)
-    return operations.track_bursts(incidents, warehouse, timedelta(hours=max_gap_hours), min_incidents)
+    return operations.track_bursts(
+        incidents, warehouse, timedelta(hours=max_gap_hours), min_incidents
+    )
 
 
 def stream_late_after_disruption(

@@ -36,7 +36,9 @@ BURSTS = declare("disruption_bursts", **_RUN, material_count=COUNT)
 LATE_AFTER_DISRUPTION = "late_after_disruption"
 
 
-def track_weekly_deliveries(lines: DataFrame, suppliers: DataFrame, warehouse: Warehouse) -> DataFrame:
+def track_weekly_deliveries(
+    lines: DataFrame, suppliers: DataFrame, warehouse: Warehouse
+) -> DataFrame:
     """Keep receipts, late receipts, quantities and value per week and supplier country current.
 
     Weeks start on Monday. Unknown suppliers share the null country. Each batch is totalled by
@@ -51,7 +53,8 @@ def track_weekly_deliveries(lines: DataFrame, suppliers: DataFrame, warehouse: W
     }
     receipts = (
         lines.dropna(subset="received_at")
-        .select("line_id", "supplier_id", *named(week_start=F.trunc(received_on(), "week"), **amounts))
+        .withColumn("week_start", F.trunc(received_on(), "week"))
+        .select("line_id", "supplier_id", "week_start", *named(**amounts))
         .dropDuplicates(["line_id"])
     )
     weekly = BucketedTable(warehouse, WEEKLY_DELIVERIES, "week_start")
@@ -73,8 +76,8 @@ def track_bursts(
 ) -> DataFrame:
     """Keep a table of the runs of incidents at one supplier that each start within `max_gap`.
 
-    All runs, short ones too, are remembered as one row per run and material. A batch's incidents are
-    merged with those rows as intervals, so a late report can extend a run or join two, and the
+    All runs, short ones too, are remembered as one row per run and material. A batch's incidents
+    are merged with those rows as intervals, so a late report can extend a run or join two, and the
     incidents themselves need not be kept.
     """
     reports = (
@@ -92,7 +95,9 @@ def track_bursts(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("supplier_id").distinct()
-        runs.update(touched, lambda stored: _merge_runs(stored.unionByName(batch), max_gap), batch_id)
+        runs.update(
+            touched, lambda stored: _merge_runs(stored.unionByName(batch), max_gap), batch_id
+        )
         whole_runs = (
             runs.rows_for(touched)
             .groupBy("supplier_id", "first_started_at")
@@ -120,7 +125,7 @@ def _run_extent() -> list[Column]:
 def link_late_deliveries(
     incidents: DataFrame, lines: DataFrame, warehouse: Warehouse, window_days: int, lanes: int
 ) -> DataFrame:
-    """Append each pair of an incident and a late line of its supplier and material received soon after.
+    """Append each incident with the late lines of its supplier and material received soon after.
 
     This is a join of two streams, so either side may come first. Its key includes the period of
     receipt and a lane, which spreads a busy supplier and material over many tasks: a line has one

@@ -51,7 +51,9 @@ def ingest_messages(messages: DataFrame, warehouse: Warehouse) -> tuple[DataFram
             warehouse.append_batch(name, share_of(batch), batch_id)
 
     run_stream(checked, warehouse, "record_ingest", write_batch)
-    records, rejected = (warehouse.read(name, rows(checked).schema) for name, rows in stores.items())
+    records, rejected = (
+        warehouse.read(name, rows(checked).schema) for name, rows in stores.items()
+    )
     return records, rejected
 
 
@@ -69,7 +71,9 @@ def daily_intake(records: DataFrame, rejected: DataFrame) -> DataFrame:
     )
 
 
-def alert_on_compliance(changes: DataFrame, suppliers: DataFrame, warehouse: Warehouse) -> DataFrame:
+def alert_on_compliance(
+    changes: DataFrame, suppliers: DataFrame, warehouse: Warehouse
+) -> DataFrame:
     """Append one alert per change that shows no certification or an overdue audit.
 
     Each change is judged alone, even if superseded or of an unknown supplier. Only those that alert

@@ -29,8 +29,8 @@ def run_stream(
     """Pass each new batch, after `condense`, to `write_batch`. Tells whether there was any.
 
     The stream takes in what has arrived and stops, unless `spark.tierwatch.stream.interval` is set
-    (say, to "1 minute"), in which case it runs until stopped. A batch that was cut short is replayed
-    under the same id, so `write_batch` must be safe to repeat.
+    (say, to "1 minute"), in which case it runs until stopped. A batch that was cut short is
+    replayed under the same id, so `write_batch` must be safe to repeat.
     """
     spark = warehouse.spark
     had_batch = False

@@ -1,6 +1,7 @@
 """Streams that keep scores current.
 
-Both keep the additive totals behind the factors, so a batch never has to reread a supplier's records.
+Both keep the additive totals behind the factors, so a batch never has to reread a supplier's
+records.
 """
 
 from datetime import date
@@ -62,8 +63,9 @@ def track_scores(
 ) -> DataFrame:
     """Merge a stream of record changes into the stored records, and rescore after every batch.
 
-    Each change takes its record's old values out of one supplier's totals and puts the new ones into
-    the same or another's. Any change can move a bound, so all suppliers are rescored from the totals.
+    Each change takes its record's old values out of one supplier's totals and puts the new ones
+    into the same or another's. Any change can move a bound, so all suppliers are rescored from the
+    totals.
     """
     records = MergedTable(warehouse, RECORDS, snapshot)
     totals = BucketedTable(warehouse, SUPPLIER_TOTALS, "supplier_id")
@@ -104,7 +106,8 @@ def alert_on_tier_rises(
     """
 
     def snapshot_bounds() -> dict[str, float | None]:
-        return supplier_factors(suppliers, snapshot).agg(*named(**bound_aggregates())).first().asDict()
+        extremes = supplier_factors(suppliers, snapshot).agg(*named(**bound_aggregates()))
+        return extremes.first().asDict()
 
     bounds = warehouse.frozen("tier_alert_bounds", snapshot_bounds)
     daily = BucketedTable(warehouse, DAILY_TOTALS, "supplier_id")
