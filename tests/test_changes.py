@@ -12,6 +12,7 @@ from tests.support import (
     write_tables,
 )
 from tierwatch.plans.changes import jobs
+from tierwatch.plans.ingest.jobs import replace_tables
 from tierwatch.sources import filesystem
 
 
@@ -36,6 +37,13 @@ def test_merging_the_same_feed_again_writes_nothing(spark, awkward_dir, output_d
     assert data_files(output_dir) == before
 
 
+def test_changes_apply_again_after_a_full_refresh(spark, awkward_dir, output_dir):
+    jobs.merge_supplier_changes(spark, awkward_dir, output_dir)
+    replace_tables(spark, awkward_dir, output_dir)
+    merged = jobs.merge_supplier_changes(spark, awkward_dir, output_dir)
+    assert_matches_sql(merged, "merge_supplier_changes", awkward_dir)
+
+
 @pytest.mark.parametrize("failing_commit", [1, 2, 3, 4])
 def test_a_merge_can_be_restarted_after_any_step(
     spark, awkward_dir, output_dir, monkeypatch, failing_commit

@@ -29,6 +29,8 @@ def month_start(day: date, months_later: int = 0) -> date:
 
 def month_ends_before(day: date, months: int) -> list[date]:
     """The last `months` month ends before a day, oldest first."""
+    if months < 1:
+        raise ValueError("months must be at least 1")
     return [month_start(day, offset) - timedelta(days=1) for offset in range(1 - months, 1)]
 
 

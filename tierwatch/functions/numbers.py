@@ -19,7 +19,7 @@ def exact_ratio(total: Column, count: Column) -> Column:
 
     Both sides are whole numbers when divided, so equal ratios always give equal doubles.
     """
-    return F.try_divide((total * 100).cast("double"), count * 100)
+    return F.try_divide(F.rint(total.cast("double") * 100), count * 100)
 
 
 def exact_mean(column: str | Column) -> Column:

@@ -7,6 +7,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwatch.session import SHUFFLE_PARTITIONS
+
 # Pieces are hashed to tasks, so each task gets several small ones to even out the luck of the draw.
 _PIECES_PER_TASK = 4
 
@@ -28,7 +30,7 @@ def is_small(frame: DataFrame) -> bool:
 
 def task_count(frame: DataFrame) -> int:
     """The number of tasks after a shuffle."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(frame.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
 def piece_count(frame: DataFrame) -> int:

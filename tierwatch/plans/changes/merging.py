@@ -44,6 +44,9 @@ class MergedTable:
         self._rows = BucketedTable(warehouse, table.extended(last_change_id=ID), key)
         self._ledger = BucketedTable(warehouse, keys.extended(changed_at=MOMENT, change_id=ID), key)
         if not self._rows.exists():
+            # A ledger that outlived its table, as after a full refresh, would suppress changes.
+            if self._ledger.exists():
+                self._ledger.create(self._ledger.read().limit(0))
             self._rows.create(snapshot.distinct().withColumn("last_change_id", F.lit(None)))
 
     def read(self) -> DataFrame:

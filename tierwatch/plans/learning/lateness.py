@@ -29,6 +29,9 @@ _RATE_MARGIN = 1e-6
 _MIN_EXAMPLES_PER_OUTCOME = 50
 _RIDGE_LINES = 5
 
+# Lead times drift, so recent orders say more about what is usual than old ones.
+_TERMS_HALF_LIFE_DAYS = 180
+
 # Of the lines promised this shortly before the cutoff, mostly the punctual ones have arrived.
 _SETTLING_TIME = timedelta(days=21)
 
@@ -51,17 +54,19 @@ class LatenessModel:
         """Learn from the lines that were both ordered and received before `cutoff`."""
         known = lines.where((F.col("ordered_on") < cutoff) & (received_on() < cutoff))
         training, overall = stage_measured(
-            _orders(known), rate=F.avg(F.col("was_late").cast("int"))
+            _orders(known, "ordered_on"), rate=F.avg(F.col("was_late").cast("int"))
         )
         by_supplier = training.groupBy("supplier_id")
         by_pair = training.groupBy("supplier_id", "material")
+        recency = F.pow(0.5, F.datediff(F.lit(cutoff), "ordered_on") / _TERMS_HALF_LIFE_DAYS)
+        usual_days = F.try_divide(F.sum(recency * F.col("allowed_days")), F.sum(recency))
         model = cls(
             base_rate=0.5 if overall["rate"] is None else overall["rate"],
             coefficients={},
             track_records=stage(
                 by_supplier.agg(*named(lines=F.count("*"), late_lines=F.count_if("was_late")))
             ),
-            usual_terms=stage(by_pair.agg(F.avg("allowed_days").alias("usual_days"))),
+            usual_terms=stage(by_pair.agg(usual_days.alias("usual_days"))),
         )
         settled = model._with_history(
             training.where(F.col("promised_on") < cutoff - _SETTLING_TIME)

@@ -158,7 +158,9 @@ def records_by_audit_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records in the order of the compliance report: oldest audit first, then highest score."""
     order = ["last_audit_days_ago", "composite_score"]
     records = records_with_scores(spark, data_dir).select("id", "supplier_id", "material", *order)
-    return records.orderBy(*map(F.desc, order), "id")
+    # Copies of one record tie in every column; their input partition lets the sort part them.
+    records = records.withColumn("_origin", F.spark_partition_id())
+    return records.orderBy(*map(F.desc, order), "id", "_origin").drop("_origin")
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,3 +27,18 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def stored_partition_count(spark: SparkSession) -> int:
+    """Into how many parts to divide stream state and keyed tables, which Spark cannot merge later.
+
+    This is `spark.sql.shuffle.partitions`. If that was left unset on one machine, its default of
+    200 would mean mostly overhead, so the number of cores stands in.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and on_one_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

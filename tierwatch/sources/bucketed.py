@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tierwatch.operators.joins import spread_join
+from tierwatch.session import stored_partition_count
 from tierwatch.sources import filesystem, scratch
 from tierwatch.sources.schemas import Table
 from tierwatch.sources.tables import empty_frame
@@ -64,8 +65,8 @@ class BucketedTable:
 
     def create(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store the first content. This fixes the number of buckets."""
-        conf = self._spark.conf
-        count = int(conf.get(BUCKETS_SETTING, conf.get("spark.sql.shuffle.partitions")))
+        configured = self._spark.conf.get(BUCKETS_SETTING, None)
+        count = int(configured or stored_partition_count(self._spark))
         self._warehouse.replace_partitioned(self._table.name, self._bucketed(rows, count), "bucket")
         self._record(_Entry(0, count, batch_id))
 

@@ -4,18 +4,21 @@ Staging a frame computes it once, cuts its lineage and lets it outlive any execu
 the optimiser a true size to choose joins by, which a cached or checkpointed frame would not.
 """
 
+import atexit
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierwatch.functions.rows import named
+from tierwatch.session import on_one_machine
 from tierwatch.sources import filesystem
 
 _own_folders: set[str] = set()
@@ -29,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tierwatch-"))
     return context.getCheckpointDir()
@@ -50,12 +53,22 @@ def release(spark: SparkSession, folder: str) -> None:
         files.delete(location, True)
 
 
+def _release_if_reachable(spark: SparkSession, folder: str) -> None:
+    with suppress(Py4JError, ConnectionError):
+        release(spark, folder)
+
+
 def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write a frame out and return it as read back, in `spark` if that is another session."""
+    """Write a frame out and return it as read back, in `spark` if that is another session.
+
+    The files last until the end of the enclosing `scratch_scope`, or else of the process.
+    """
     spark = spark or frame.sparkSession
     folder = new_folder(spark, "stage")
     if (scope := _scope.get()) is not None:
         scope.append(folder)
+    else:
+        atexit.register(_release_if_reachable, spark, folder)
     frame.write.parquet(folder)
     staged = spark.read.schema(frame.schema).parquet(folder)
     _folder_of[staged] = folder

@@ -12,6 +12,7 @@ from tierwatch.plans.operations.lines import is_late, received_on
 from tierwatch.sources.bucketed import BucketedTable
 from tierwatch.sources.schemas import COUNT, DAY, MOMENT, MONEY_TOTAL, TEXT, declare
 from tierwatch.sources.warehouse import Warehouse
+from tierwatch.streaming.redelivery import first_arrivals
 from tierwatch.streaming.runner import run_stream
 from tierwatch.streaming.totals import add_batch, summed
 
@@ -55,7 +56,7 @@ def track_weekly_deliveries(
         lines.dropna(subset="received_at")
         .withColumn("week_start", F.trunc(received_on(), "week"))
         .select("line_id", "supplier_id", "week_start", *named(**amounts))
-        .dropDuplicates(["line_id"])
+        .transform(first_arrivals, "line_id")
     )
     weekly = BucketedTable(warehouse, WEEKLY_DELIVERIES, "week_start")
 
@@ -83,7 +84,7 @@ def track_bursts(
     reports = (
         incidents.dropna(subset=["supplier_id", "started_at"])
         .select("incident_id", "supplier_id", "material", "started_at")
-        .dropDuplicates(["incident_id"])
+        .transform(first_arrivals, "incident_id")
     )
     runs = BucketedTable(warehouse, RUN_MATERIALS, "supplier_id")
     bursts = BucketedTable(warehouse, BURSTS, "supplier_id")
@@ -139,7 +140,7 @@ def link_late_deliveries(
     waiting = (
         incidents.dropna(subset=[*pair, "started_at"])
         .select("incident_id", *pair, "started_at", "cause")
-        .dropDuplicates(["incident_id"])
+        .transform(first_arrivals, "incident_id")
         .withColumn("period", F.explode(F.array(period("started_at"), period("started_at") + 1)))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
@@ -148,7 +149,7 @@ def link_late_deliveries(
         lines.dropna(subset=pair)
         .where(is_late())
         .select("line_id", *pair, "received_at", days_late, "amount_usd")
-        .dropDuplicates(["line_id"])
+        .transform(first_arrivals, "line_id")
         .withColumn("period", period("received_at"))
         .withColumn("lane", F.pmod(F.hash("line_id"), F.lit(lanes)))
     )

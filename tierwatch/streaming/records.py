@@ -13,6 +13,7 @@ from tierwatch.plans.offers import with_supplier
 from tierwatch.sources.bucketed import BucketedTable
 from tierwatch.sources.schemas import COUNT, ID, MOMENT, MONEY, MONEY_TOTAL, RECORDS, TEXT, declare
 from tierwatch.sources.warehouse import Warehouse
+from tierwatch.streaming.redelivery import first_arrivals
 from tierwatch.streaming.runner import run_stream
 from tierwatch.streaming.totals import add_batch
 
@@ -40,7 +41,7 @@ MATERIAL_STATUS = declare(
 
 def ingest_messages(messages: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Append each distinct message to the record table or the quarantine, and return both."""
-    checked = extracts.check_record_messages(messages).dropDuplicates(["message_id"])
+    checked = first_arrivals(extracts.check_record_messages(messages), "message_id")
     stores = {
         RECORDS.name: extracts.loaded_records,
         extracts.MESSAGE_QUARANTINE: extracts.rejected_messages,
@@ -80,11 +81,9 @@ def alert_on_compliance(
     are remembered for removing redeliveries.
     """
     flag = labels.compliance_flag(F.col("regulatory_compliance"), F.col("last_audit_days_ago"))
-    alerts = (
-        changes.withColumn("compliance_flag", flag)
-        .where(~is_delete() & flag.isin(labels.NON_COMPLIANT, labels.AUDIT_OVERDUE))
-        .dropDuplicates(["change_id"])
-    )
+    alarming = changes.where(~is_delete() & flag.isin(labels.NON_COMPLIANT, labels.AUDIT_OVERDUE))
+    reported = [name for name in changes.columns if name in COMPLIANCE_ALERTS.columns]
+    alerts = first_arrivals(alarming.select(*reported, flag.alias("compliance_flag")), "change_id")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         described = spread_join(batch, suppliers, "supplier_id", "left")
@@ -105,12 +104,12 @@ def track_material_sourcing(
     """
     pair = ["supplier_id", "material"]
     records = records.dropna(subset=pair)
-    first_sightings = records.select(pair).dropDuplicates().withColumn("supplier_count", F.lit(1))
+    new_pairs = first_arrivals(records.select(pair), *pair).withColumn("supplier_count", F.lit(1))
     amounts = named(
         sole_source_suppliers=F.col("sole_source").eqNullSafe(1).cast("int"),
         total_spend_usd=F.col("annual_spend_usd"),
     )
-    events = first_sightings.unionByName(records.select(*pair, *amounts), allowMissingColumns=True)
+    events = new_pairs.unionByName(records.select(*pair, *amounts), allowMissingColumns=True)
     status = BucketedTable(warehouse, MATERIAL_STATUS, "material")
 
     def with_flag(totals: DataFrame) -> DataFrame:

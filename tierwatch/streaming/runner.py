@@ -5,13 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwatch.session import SHUFFLE_PARTITIONS, stored_partition_count
 from tierwatch.sources.scratch import scratch_scope, stage
 from tierwatch.sources.warehouse import Warehouse
 
 INTERVAL_SETTING = "spark.tierwatch.stream.interval"
 
 # State that is never expired has to live on disk, not on the executors' heaps.
-_STATE_SETTINGS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -46,7 +47,7 @@ def run_stream(
     interval = spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         query = writer.start(checkpointLocation=warehouse.path("_checkpoints", name))
     try:
         query.awaitTermination()
@@ -56,11 +57,12 @@ def run_stream(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: str(stored_partition_count(spark))}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
