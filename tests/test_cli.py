@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import stored
+from tests.support import stop_at_call, stored
 from tierwatch import catalog
 from tierwatch.cli import build_parser, main
+from tierwatch.plans import inputs
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -39,6 +40,13 @@ def test_a_result_can_be_saved_as_csv(worked_example_dir, tmp_path):
     assert (first["Supplier"], first["Total Spend"]) == ("Alder", "$6,000,000")
 
 
+def test_several_jobs_share_one_scoring(worked_example_dir, monkeypatch, capsys):
+    stop_at_call(monkeypatch, inputs, "score", 2)
+    main(["several", worked_example_dir, "average_risk_kpi", "riskiest_per_country"])
+    shown = capsys.readouterr().out
+    assert "45.0" in shown and "Dogwood" in shown
+
+
 def test_a_job_that_stores_tables_needs_an_output_folder(worked_example_dir, capsys):
     with pytest.raises(SystemExit):
         main(["run_risk_refresh", worked_example_dir])

@@ -8,28 +8,36 @@ from datetime import date
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
+from pyspark.sql import DataFrame
+
 from tierwatch import catalog
+from tierwatch.plans.inputs import shared_scores
 from tierwatch.session import build_session
 from tierwatch.sources.formats import WRITE_OPTIONS
-from tierwatch.sources.scratch import scratch_scope
 from tierwatch.sources.warehouse import open_warehouse
 
+_SEVERAL = "several"
 _PARSERS = {date: date.fromisoformat, dict: json.loads}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show or save its result."""
+    """Run the requested jobs, and show or save their results."""
     options = build_parser().parse_args(arguments)
-    job = catalog.jobs()[options.job]
-    spark = build_session(f"tierwatch {options.job}", options.master, dict(options.conf))
-    with scratch_scope(spark):
-        result = job(spark, options.data_dir, **{p.name: vars(options)[p.name] for p in _own(job)})
-        if options.result_dir:
-            results = open_warehouse(spark, options.result_dir, options.data_dir)
-            results = results.section(file_format=options.result_format)
-            results.replace(f"{options.job}_result", result)
-        elif options.rows:
-            result.show(options.rows, truncate=48)
+    spark = build_session(f"tierwatch {options.command}", options.master, dict(options.conf))
+    with shared_scores(spark):
+        for name in options.jobs if options.command == _SEVERAL else [options.command]:
+            job = catalog.jobs()[name]
+            given = {p.name: getattr(options, p.name) for p in _own(job) if p.name in options}
+            _deliver(name, job(spark, options.data_dir, **given), options)
+
+
+def _deliver(name: str, result: DataFrame, options: argparse.Namespace) -> None:
+    if options.result_dir:
+        results = open_warehouse(result.sparkSession, options.result_dir, options.data_dir)
+        results.section(file_format=options.result_format).replace(f"{name}_result", result)
+    elif options.rows:
+        print(name)
+        result.show(options.rows, truncate=48)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -45,7 +53,16 @@ def build_parser() -> argparse.ArgumentParser:
     running.add_argument("--result-format", choices=list(WRITE_OPTIONS), default="parquet")
 
     parser = argparse.ArgumentParser("tierwatch", description="Supplier sourcing-risk analytics.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
+    several = commands.add_parser(
+        _SEVERAL, parents=[shared], help="Run several jobs that keep no tables, scoring only once."
+    )
+    read_only = [
+        name
+        for name, job in catalog.jobs().items()
+        if "output_dir" not in inspect.signature(job).parameters
+    ]
+    several.add_argument("jobs", nargs="+", choices=read_only, metavar="JOB")
     for name, job in catalog.jobs().items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")

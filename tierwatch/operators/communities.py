@@ -8,7 +8,7 @@ from tierwatch.sources.scratch import stage, stage_measured
 
 # Votes are whole numbers so that their sums, and so the winners, do not depend on row order.
 _FULL_VOTE = 2**10
-_TIEBREAKS = 2**20
+_TIEBREAKS = 2**32
 _HUB_FROM_MEAN_LINKS = 2
 
 
@@ -48,5 +48,5 @@ def _votes(links: DataFrame, voter: str) -> DataFrame:
 
 def _elect(ballots: DataFrame, voter: str, target: str) -> DataFrame:
     tally = ballots.groupBy(target, "community").agg(F.sum(f"{voter}_vote").alias("votes"))
-    standing = F.col("votes") * _TIEBREAKS + F.pmod("community", F.lit(_TIEBREAKS))
+    standing = F.col("votes") + F.pmod("community", F.lit(_TIEBREAKS)) / _TIEBREAKS
     return tally.groupBy(target).agg(F.max_by("community", standing).alias("community"))

@@ -1,5 +1,8 @@
 """What most jobs begin and end with: the two model inputs, their scores, and the score table."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwatch.model import SNAPSHOT_DATE
 from tierwatch.plans.scoring.scores import score, score_table
 from tierwatch.sources.schemas import RECORDS, RISK_SCORES, SUPPLIERS
+from tierwatch.sources.scratch import scratch_scope
 from tierwatch.sources.tables import read_table
 from tierwatch.sources.warehouse import Warehouse
 
+_shared: ContextVar[dict[tuple[str, date], DataFrame]] = ContextVar("shared_scores")
+
 
 def read_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SUPPLIERS)
@@ -21,7 +27,21 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_scored(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
     """Score the suppliers of a data folder by the standard model."""
-    return score(read_suppliers(spark, data_dir), read_records(spark, data_dir), run_date)
+    known, key = _shared.get({}), (data_dir, run_date)
+    if key not in known:
+        known[key] = score(read_suppliers(spark, data_dir), read_records(spark, data_dir), run_date)
+    return known[key]
+
+
+@contextmanager
+def shared_scores(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs in a block share one scoring of each data folder. It is a scratch scope too."""
+    token = _shared.set({})
+    try:
+        with scratch_scope(spark):
+            yield
+    finally:
+        _shared.reset(token)
 
 
 def store_scores(warehouse: Warehouse, scored: DataFrame) -> DataFrame:

@@ -100,10 +100,9 @@ def sql_over_tables(
     """
     if statement is None:
         statement, parameters = LONG_LEAD_TIME_EXPOSURE, {"min_days": 90, **(parameters or {})}
-    suppliers, records = read_suppliers(spark, data_dir), read_records(spark, data_dir)
-    suppliers.createOrReplaceTempView(SUPPLIERS.name)
-    records.createOrReplaceTempView(RECORDS.name)
-    score_table(score(suppliers, records, run_date)).createOrReplaceTempView(RISK_SCORES.name)
+    read_suppliers(spark, data_dir).createOrReplaceTempView(SUPPLIERS.name)
+    read_records(spark, data_dir).createOrReplaceTempView(RECORDS.name)
+    score_table(read_scored(spark, data_dir, run_date)).createOrReplaceTempView(RISK_SCORES.name)
     return spark.sql(statement, parameters)
 
 
