@@ -16,7 +16,7 @@ from tierwatch.plans.ingest.jobs import replace_tables
 from tierwatch.sources import filesystem
 
 
-def test_an_older_feed_never_undoes_a_newer_one(spark, awkward_dir, output_dir, tmp_path):
+def test_an_older_feed_never_undoes_a_newer_one(spark_at_scale, awkward_dir, output_dir, tmp_path):
     tables = awkward_tables()
     newest_first = sorted(tables["record_changes"], key=lambda c: c["changed_at"], reverse=True)
     for number, feed in enumerate((newest_first[:120], newest_first[100:])):
@@ -25,7 +25,7 @@ def test_an_older_feed_never_undoes_a_newer_one(spark, awkward_dir, output_dir,
             supply_chain_records=tables["supply_chain_records"],
             record_changes=feed,
         )
-        merged = jobs.merge_record_changes(spark, feed_dir, output_dir)
+        merged = jobs.merge_record_changes(spark_at_scale, feed_dir, output_dir)
     assert_matches_sql(merged, "merge_record_changes", awkward_dir)
     assert len(stored(output_dir, "supply_chain_records")) == merged.count()
 

@@ -1,6 +1,7 @@
 """Set cover: a small family of sets that holds every element, with no member to spare."""
 
 import heapq
+from collections import defaultdict
 from fractions import Fraction
 from functools import reduce
 from itertools import cycle
@@ -87,7 +88,9 @@ def _solve_small_components(memberships: DataFrame) -> DataFrame:
     """The greedy cover of each connected part of the problem that is counted to fit in one task."""
 
     def solve(part: pd.DataFrame) -> pd.DataFrame:
-        sets = {key: set(held) for key, held in part.groupby(["tie", "set_id"])["element"]}
+        sets = defaultdict(set)
+        for tie, set_id, element in part[["tie", "set_id", "element"]].itertuples(index=False):
+            sets[tie, set_id].add(element)
         queue, covered, chosen = sorted((-len(held), key) for key, held in sets.items()), set(), []
         while queue:
             queued_rank, key = heapq.heappop(queue)
