@@ -12,18 +12,21 @@ JOBS = catalog.jobs()
 
 @pytest.fixture
 def plans_of(spark_at_scale, awkward_dir, monkeypatch, capsys):
-    """The physical plans of a job's result and of everything it stages, as one text."""
-    write = DataFrameWriter.parquet
+    """The physical plans of a job's result and of everything it writes, as one text."""
 
-    def explain_and_write(writer, path):
-        writer._df.explain("formatted")
-        write(writer, path)
+    def explaining(write):
+        def explain_and_write(writer, *args, **options):
+            writer._df.explain("formatted")
+            write(writer, *args, **options)
+
+        return explain_and_write
 
     def run(name):
         JOBS[name](spark_at_scale, awkward_dir).explain("formatted")
         return capsys.readouterr().out
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, explaining(getattr(DataFrameWriter, method)))
     return run
 
 
@@ -60,7 +63,8 @@ def test_date_filters_reach_the_scan_and_remarks_are_never_read(plans_of):
     plans = plans_of("derive_supply_records") + plans_of("disruption_downtime")
     assert "GreaterThanOrEqual(ordered_on,2025-01-01)" in plans
     assert columns_read(plans, "disruption_events") == [
-        {"incident_id", "supplier_id", "started_at", "ended_at"}
+        {"incident_id", "supplier_id", "material", "started_at"},
+        {"incident_id", "supplier_id", "started_at", "ended_at"},
     ]
 
 

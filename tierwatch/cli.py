@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from datetime import date
 from types import NoneType, UnionType
@@ -23,6 +24,8 @@ _PARSERS = {date: date.fromisoformat, dict: json.loads}
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the requested jobs, and show or save their results."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tierwatch").setLevel(logging.INFO)
     spark = build_session(f"tierwatch {options.command}", options.master, dict(options.conf))
     with shared_scores(spark):
         for name in options.jobs if options.command == _SEVERAL else [options.command]:

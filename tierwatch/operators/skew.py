@@ -1,5 +1,6 @@
 """Finding out whether a frame has keys that would overload a task."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tierwatch.session import SHUFFLE_PARTITIONS
 
+_log = logging.getLogger(__name__)
+
 # Pieces are hashed to tasks, so each task gets several small ones to even out the luck of the draw.
 _PIECES_PER_TASK = 4
 
@@ -69,4 +72,7 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     total = sum(counts.values())
     limit = max(total / pieces, _HOT_FROM_MEAN_SLOTS * ceil(total / slot_count))
     hot = {number: ceil(rows * pieces / total) for number, rows in counts.items() if rows > limit}
-    return HotKeys(slot, hot) if hot else None
+    if not hot:
+        return None
+    _log.info("splitting hot values of %s; the largest has %d rows", keys, max(counts.values()))
+    return HotKeys(slot, hot)

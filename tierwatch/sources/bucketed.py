@@ -7,6 +7,7 @@ reader it is an ordinary partitioned table. Only one job may write to it at a ti
 """
 
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 
@@ -21,6 +22,8 @@ from tierwatch.sources.schemas import Table
 from tierwatch.sources.tables import empty_frame
 from tierwatch.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 BUCKETS_SETTING = "spark.tierwatch.table.buckets"
 
 
@@ -45,6 +48,7 @@ class BucketedTable:
         self._stored_schema = StructType([*table.schema, StructField("bucket", IntegerType())])
         self._entry = self._last_entry()
         if self._entry and self._entry.pending_folder:
+            _log.warning("finishing an interrupted update of %s", table.name)
             self._finish_update()
 
     def exists(self) -> bool:
@@ -92,6 +96,9 @@ class BucketedTable:
         buckets = self._buckets_of(keys)
         if not buckets:
             return
+        _log.info(
+            "updating %d of %d buckets in %s", len(buckets), last.bucket_count, self._table.name
+        )
         stored, keys = self._read_buckets(buckets), keys.select(self._key)
         untouched = spread_join(stored, keys, self._key, "left_anti")
         changed = change(spread_join(stored, keys, self._key, "left_semi"))

@@ -1,19 +1,22 @@
 """The output folder of a job: one sub-folder per table, written so that reruns are harmless."""
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierwatch.sources import filesystem, scratch
 from tierwatch.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 from tierwatch.sources.tables import empty_frame
 
+_log = logging.getLogger(__name__)
+
 _CONCURRENT_WRITES = 6
 
 
@@ -46,7 +49,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a table, and return the table as stored."""
-        self._writer(rows).save(self.path(name), mode="overwrite")
+        self._save(rows, name, "overwrite")
         return self.read(name, rows.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -60,12 +63,12 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return the table as stored."""
-        self._writer(rows).save(self.path(name), mode="append")
+        self._save(rows, name, "append")
         return self.read(name, rows.schema)
 
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's batch to a table. A replayed batch overwrites its own earlier attempt."""
-        self._writer(rows).save(self.path(name, f"batch_id={batch_id}"), mode="overwrite")
+        self._save(rows, filesystem.join(name, f"batch_id={batch_id}"), "overwrite")
 
     def replace_partitioned(self, name: str, rows: DataFrame, column: str) -> None:
         """Make `rows` the whole content of a table that is partitioned by `column`."""
@@ -96,11 +99,13 @@ class Warehouse:
 
     def _write_partitions(self, name: str, rows: DataFrame, column: str, mode: str) -> None:
         # Rebalancing gives few files per partition but still splits one that is oversized.
-        writer = self._writer(rows.hint("rebalance", column)).partitionBy(column)
-        writer.save(self.path(name), mode="overwrite", partitionOverwriteMode=mode)
+        balanced = rows.hint("rebalance", column)
+        self._save(balanced, name, "overwrite", partitionBy=column, partitionOverwriteMode=mode)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**WRITE_OPTIONS[self.file_format])
+    def _save(self, rows: DataFrame, name: str, mode: str, **options: str) -> None:
+        path = self.path(name)
+        rows.write.save(path, self.file_format, mode, **WRITE_OPTIONS[self.file_format], **options)
+        _log.info("wrote %s", path)
 
 
 def open_warehouse(spark: SparkSession, output_dir: str | None, data_dir: str) -> Warehouse:

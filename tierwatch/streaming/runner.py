@@ -1,5 +1,6 @@
 """Runs a stream into a function that writes each batch, with a checkpoint to resume from."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -9,6 +10,8 @@ from tierwatch.session import SHUFFLE_PARTITIONS, stored_partition_count
 from tierwatch.sources.scratch import scratch_scope, stage
 from tierwatch.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 INTERVAL_SETTING = "spark.tierwatch.stream.interval"
 
 # State that is never expired has to live on disk, not on the executors' heaps.
@@ -43,6 +46,7 @@ def run_stream(
         # session, where adaptive execution is off.
         with scratch_scope(spark):
             write_batch(stage(condense(batch), spark), batch_id)
+        _log.info("finished batch %d of %s", batch_id, name)
 
     interval = spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
