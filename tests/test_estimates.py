@@ -2,7 +2,6 @@
 
 import unicodedata
 from bisect import bisect_left, bisect_right
-from collections import Counter
 from math import ceil, sqrt
 
 import numpy as np
@@ -26,13 +25,7 @@ def test_jobs_without_sql_accept_empty_tables(spark, empty_dir, name):
 
 
 def test_sourcing_breadth_is_within_five_percent(inputs):
-    exact = sql_rows(
-        inputs.data_dir,
-        """SELECT 2 - grouping(region) - grouping(country), region, country,
-                  count(DISTINCT supplier_id), count(DISTINCT material)
-           FROM supply_chain_records JOIN supplier_master USING (supplier_id)
-           GROUP BY ROLLUP (region, country)""",
-    )
+    exact = sql_rows(inputs.data_dir, sql_for("exact_sourcing_breadth"))
     found = {row[:3]: row[3:] for row in rows(JOBS["approx_sourcing_breadth"](*inputs))}
     assert found == {row[:3]: pytest.approx(row[3:], rel=0.05) for row in exact}
 
@@ -45,8 +38,7 @@ def assert_frequent(found, counts):
 
 
 def test_frequent_materials(inputs):
-    materials = sql_rows(inputs.data_dir, "SELECT material FROM supply_chain_records")
-    counts = Counter(material for (material,) in materials if material is not None)
+    counts = dict(sql_rows(inputs.data_dir, sql_for("material_record_counts")))
     assert_frequent(dict(rows(JOBS["frequent_materials"](*inputs))), counts)
 
 
@@ -59,10 +51,7 @@ def test_frequent_materials_when_the_sketch_overflows_and_hundreds_are_on_the_th
 
 
 def test_lead_time_quantiles_are_real_values_of_nearly_the_right_rank(inputs):
-    statement = f"""SELECT country, list(lead_days ORDER BY lead_days)
-                    FROM ({sql_for("distinct_lines")}) JOIN supplier_master USING (supplier_id)
-                    WHERE lead_days IS NOT NULL GROUP BY country"""
-    lead_times = dict(sql_rows(inputs.data_dir, statement))
+    lead_times = dict(sql_rows(inputs.data_dir, sql_for("lead_times_by_country")))
     found = rows(JOBS["approx_lead_time_quantiles"](*inputs))
     assert {row[0]: row[1] for row in found} == {key: len(days) for key, days in lead_times.items()}
     for country, count, *estimates in found:
@@ -111,21 +100,14 @@ def test_the_audit_sample_depends_on_the_seed_alone(spark, spark_at_scale, sampl
 
 
 def test_the_supplier_panel_is_a_small_minimal_cover(inputs):
-    statement = f"""SELECT supplier_id, material FROM ({sql_for("scored_records")})
-                    WHERE composite_score < 40 AND material IS NOT NULL"""
-    ranges = grouped(sql_rows(inputs.data_dir, statement))
+    ranges = grouped(sql_rows(inputs.data_dir, sql_for("low_risk_offers")))
     panel = rows(JOBS["low_risk_supplier_panel"](*inputs), "supplier_id", "material_count")
     brute_force.assert_small_minimal_cover([member for member, _ in panel], ranges)
     assert panel and all(count == len(ranges[member]) for member, count in panel)
 
 
 def test_duplicate_suppliers(inputs):
-    suppliers = sql_rows(
-        inputs.data_dir,
-        """SELECT supplier_id, supplier_name, country, coalesce(sum(annual_spend_usd), 0)
-           FROM supplier_master LEFT JOIN supply_chain_records USING (supplier_id)
-           WHERE supplier_name IS NOT NULL AND country IS NOT NULL GROUP BY ALL""",
-    )
+    suppliers = sql_rows(inputs.data_dir, sql_for("named_supplier_spend"))
 
     def reduced(name):
         folded = unicodedata.normalize("NFKC", name).lower()

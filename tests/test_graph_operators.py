@@ -75,6 +75,7 @@ def test_shortest_paths_through_chains_shortcuts_and_cycles(spark):
 def test_similar_sets_misses_no_pair(spark, min_similarity, min_shared, popular_from):
     sets = random_sets(2, 260, 60, (1, 3, 4, 5, 6, 9, 12, 20, 30, 60))
     sets |= {900: set(range(8)), 901: set(range(16)), 902: set(range(9)), 903: set(range(18))}
+    sets |= {904: set(range(32)), 905: set(range(17)), 906: set(range(33)), 907: set(range(34))}
     sets |= {910: set(range(400)), 911: set(range(200)), 912: set(range(199)), 913: set(range(8))}
 
     found = similar_sets(memberships_of(spark, sets), min_similarity, min_shared, popular_from)

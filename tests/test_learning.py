@@ -103,21 +103,7 @@ def test_clusters_are_all_used_but_equal_points_stay_together(spark, rare, clust
 
 
 def test_the_lateness_model_beats_each_suppliers_own_rate_on_later_orders(spark, sample_dir):
-    statement = f"""
-        WITH lines AS (
-            FROM ({sql_for("distinct_lines")})
-            WHERE ordered_on IS NOT NULL AND promised_on IS NOT NULL
-        ), training AS (
-            FROM lines WHERE ordered_on < '2025-07-01' AND received_at < '2025-07-01'
-        ), history AS (
-            SELECT supplier_id, count(*) AS seen, count(*) FILTER (late) AS missed
-            FROM training GROUP BY ALL
-        )
-        SELECT line_id, late,
-               (coalesce(missed, 0) + 10 * (SELECT avg(late::INT) FROM training))
-               / (coalesce(seen, 0) + 10)
-        FROM lines LEFT JOIN history USING (supplier_id) WHERE ordered_on >= '2025-07-01'"""
-    later = sql_rows(sample_dir, statement)
+    later = sql_rows(sample_dir, sql_for("late_rate_yardstick"))
 
     found = rows(jobs.late_delivery_model(spark, sample_dir))
 
@@ -162,11 +148,7 @@ def test_the_lateness_model_copes_with_no_history_or_a_featureless_one(spark, da
 
 
 def test_a_saved_model_foresees_how_many_open_lines_come_late(spark, sample_dir, output_dir):
-    statement = f"""SELECT supplier_id, count(*), count(late), count(*) FILTER (late)
-                    FROM ({sql_for("distinct_lines")})
-                    WHERE ordered_on < '2025-08-01' AND promised_on >= '2025-08-01'
-                        AND coalesce(received_at >= '2025-08-01', true)
-                    GROUP BY ALL"""
+    statement = sql_for("open_line_outcomes", "2025-08-01")
     keys, open_lines, received, late = zip(*sql_rows(sample_dir, statement), strict=True)
     jobs.late_delivery_model(spark, sample_dir, output_dir)
 
@@ -216,15 +198,7 @@ def test_suggested_sources_are_new_safer_and_ranked(inputs):
 
 def test_hidden_second_sources_are_found_again(spark, sample_dir):
     """Hide the safer of a material's two suppliers, where neither is a catalogue distributor."""
-    statement = f"""
-        WITH pairs AS (
-            SELECT material, supplier_id, composite_score,
-                   count(*) OVER (PARTITION BY supplier_id) AS n
-            FROM ({sql_for("scored_records")}) GROUP BY material, supplier_id, composite_score
-        )
-        SELECT material, arg_min(supplier_id, composite_score) FROM pairs GROUP BY material
-        HAVING count(*) = 2 AND max(n) < 100 AND max(composite_score) > min(composite_score) + 1"""
-    hidden = sql_rows(sample_dir, statement)
+    hidden = sql_rows(sample_dir, sql_for("safer_of_two_sources"))
     hidden_rows = frame_of(spark, "material string, supplier_id string", hidden)
     visible = read_records(spark, sample_dir).join(hidden_rows, hidden_rows.columns, "left_anti")
 

@@ -67,6 +67,12 @@ def test_tiled_join_spreads_a_key_that_is_hot_on_both_sides(wide_spark):
     assert largest_task_share(tiled) < 0.12
 
 
+def test_tiled_join_spreads_the_large_output_of_small_inputs(spark):
+    one_key = [(number, 0) for number in range(300)]
+    left, right = (frame_of(spark, f"{name} int, key int", one_key).coalesce(1) for name in "ab")
+    assert largest_task_share(tiled_join(left, right, "key", tile_rows=20)) < 0.4
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_aggregates_equal_window_functions(either_spark, keys):
     value = F.nullif(F.hash("id") % 7, F.lit(3))

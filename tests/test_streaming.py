@@ -70,10 +70,10 @@ def test_tier_alerts_over_many_small_batches_and_a_restart(
 
 
 def test_a_late_record_withdraws_an_alert_under_the_frozen_bounds(spark, data, output_dir):
-    data_dir = data(
-        supplier_master=[supplier("A"), supplier("B")],
-        supply_chain_records=[record(1, "A", sole_source=1), record(2, "B")],
-    )
+    data_dir = data(supplier_master=[supplier("A"), supplier("B")], supply_chain_records=[])
+    assert rows(jobs.stream_tier_alerts(spark, data_dir, output_dir)) == []
+
+    data(supply_chain_records=[record(1, "A", sole_source=1), record(2, "B")])
     alerts = jobs.stream_tier_alerts(spark, data_dir, output_dir)
     assert rows(alerts, "supplier_id", "composite_score", "previous_tier") == [("A", 65, None)]
 

@@ -115,5 +115,6 @@ def tiled_join(
         )
 
     tile = [*keys, "_rows", "_columns"]
-    tiles = place(left, "_rows", "_columns").join(place(right, "_columns", "_rows"), tile)
-    return tiles.drop("_rows", "_columns")
+    # Size estimates do not count the copies, so neither side may be broadcast on their strength.
+    left, right = place(left, "_rows", "_columns"), place(right, "_columns", "_rows")
+    return left.join(right.hint("merge"), tile).drop("_rows", "_columns")

@@ -68,6 +68,11 @@ def group_sum(value: Column) -> Running:
     return Running(value, F.sum, _add, _ALL_ROWS)
 
 
+def group_xor(value: Column) -> Running:
+    """The bitwise exclusive or over the whole group."""
+    return Running(value, F.bit_xor, F.coalesce, _ALL_ROWS)
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running
 ) -> DataFrame:

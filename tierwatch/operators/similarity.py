@@ -4,7 +4,8 @@ Each set lists its elements from rarest to commonest. Two sets that overlap enou
 element early in both lists, so only those prefixes are joined, and popular elements rarely reach
 them (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). Where one does,
 in a short set made mostly of popular elements, the join key is a combination of several elements.
-Candidates are then verified row by row, so no set is ever held whole by one task.
+A bitmap of each set rules out most false matches within the join (Sandes et al., "Bitmap filter",
+2017). The rest are verified row by row, so no set is ever held whole by one task.
 """
 
 from dataclasses import dataclass
@@ -14,13 +15,18 @@ from pyspark.sql import functions as F
 
 from tierwatch.functions.rows import named
 from tierwatch.operators.joins import spread_join, tiled_join
-from tierwatch.operators.ordered import group_sum, rows_before, with_running
+from tierwatch.operators.ordered import group_sum, group_xor, rows_before, with_running
 from tierwatch.sources.scratch import stage
 
-_SHORT_SET = 8
-_MAX_COMBINED_SET = 16
+# Short sets are looked up by combinations, which every set that could match one must list too.
+_SHORT_SET = 16
+_MAX_COMBINED_SET = 32
 _MAX_COMBINATION = 3
 
+# Each element flips one bit in the masks, so two sets differ in at least as many elements as bits.
+_MASKS = ("mask_1", "mask_2")
+_SET = ("set_id", "size", *_MASKS)
+
 # Keeps a bound that is a whole number from being rounded up past it by floating-point error.
 _SLACK = 1 - 1e-12
 
@@ -37,7 +43,7 @@ class _Threshold:
 
 
 def similar_sets(
-    memberships: DataFrame, min_similarity: float, min_shared: int, popular_from: int = 64
+    memberships: DataFrame, min_similarity: float, min_shared: int, popular_from: int = 1024
 ) -> DataFrame:
     """All pairs of sets with enough shared elements and a high enough Jaccard similarity.
 
@@ -66,21 +72,24 @@ def similar_sets(
 
 
 def _rarest_first(memberships: DataFrame) -> DataFrame:
-    """Add each set's `size` and how many of its elements are `remaining` from this one on.
+    """Add each set's `size`, masks, and how many of its elements are `remaining` from this one on.
 
     Elements that no other set holds count towards the size and are then dropped.
     """
     frequencies = memberships.groupBy("element").agg(F.count("*").alias("frequency"))
+    word = F.pmod(F.hash("element"), F.lit(len(_MASKS)))
+    bit = F.expr("shiftleft(1L, int(xxhash64(element) & 63))")
     placed = with_running(
         stage(spread_join(memberships, frequencies, "element")),
         ["set_id"],
         ["frequency", "element"],
         position=rows_before(),
         size=group_sum(F.lit(1)),
+        **{mask: group_xor(F.when(word == n, bit).otherwise(0)) for n, mask in enumerate(_MASKS)},
     )
     remaining = (F.col("size") - F.col("position")).alias("remaining")
     shareable = placed.where(F.col("frequency") > 1)
-    return shareable.select("set_id", "size", "element", "frequency", remaining)
+    return shareable.select(*_SET, "element", "frequency", remaining)
 
 
 def _candidates(listed: DataFrame, threshold: _Threshold, popular_from: int) -> DataFrame:
@@ -92,26 +101,27 @@ def _candidates(listed: DataFrame, threshold: _Threshold, popular_from: int) ->
     popular = F.col("frequency") >= popular_from
     short = size <= min(_SHORT_SET, int(_MAX_COMBINED_SET * threshold.similarity))
     single = named(signature=F.xxhash64("element"), reach=F.col("remaining"))
-    combined = _combinations(
-        listed.where(popular & (size <= _MAX_COMBINED_SET)), min(threshold.shared, _MAX_COMBINATION)
-    )
+    combinable = listed.where(popular & (size <= _MAX_COMBINED_SET))
+    combined = stage(_combinations(combinable, min(threshold.shared, _MAX_COMBINATION)))
     as_larger = (
-        listed.select("set_id", "size", *single)
+        listed.select(*_SET, *single)
         .union(combined)
         .where(reach >= threshold.overlap(size, size * threshold.similarity))
     )
     as_smaller = (
         listed.where(~(popular & short))
-        .select("set_id", "size", *single)
+        .select(*_SET, *single)
         .union(combined.where(short))
         .where(reach >= threshold.overlap(size, size))
-        .toDF("small_id", "small_size", "signature", "small_reach")
+        .toDF("small_id", *(f"small_{name}" for name in _SET[1:]), "signature", "small_reach")
     )
     small_size = F.col("small_size")
     in_order = (small_size < size) | ((small_size == size) & (F.col("small_id") < F.col("set_id")))
+    differing = sum(F.bit_count(F.col(mask).bitwiseXOR(F.col(f"small_{mask}"))) for mask in _MASKS)
+    at_best = F.least(reach, "small_reach", (size + small_size - differing) / 2)
     return (
         tiled_join(as_larger, as_smaller, "signature")
-        .where(in_order & (F.least(reach, "small_reach") >= threshold.overlap(size, small_size)))
+        .where(in_order & (at_best >= threshold.overlap(size, small_size)))
         .select("small_id", "small_size", "set_id", "size")
         .distinct()
     )
@@ -120,7 +130,7 @@ def _candidates(listed: DataFrame, threshold: _Threshold, popular_from: int) ->
 def _combinations(listed: DataFrame, length: int) -> DataFrame:
     """A signature for each choice of `length` elements of a set. The sets must be short."""
     entries = F.sort_array(F.collect_list(F.struct("remaining", "element")), asc=False)
-    chosen = listed.groupBy("set_id", "size").agg(entries.alias("entries"))
+    chosen = listed.groupBy(*_SET).agg(entries.alias("entries"))
     chosen = chosen.withColumns({"signature": F.lit(0), "remaining": F.col("size") + 1})
     for _ in range(length):
         chosen = (
@@ -130,4 +140,4 @@ def _combinations(listed: DataFrame, length: int) -> DataFrame:
             .withColumn("remaining", F.col("next.remaining"))
         )
     reach = F.col("remaining") + (length - 1)
-    return chosen.select("set_id", "size", "signature", reach.alias("reach"))
+    return chosen.select(*_SET, "signature", reach.alias("reach"))

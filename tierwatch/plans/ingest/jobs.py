@@ -123,6 +123,8 @@ def assign_record_ids(
     warehouse = open_warehouse(spark, output_dir, data_dir)
     loaded = extracts.loaded_records(_checked_messages(spark, data_dir))
     numbered = warehouse.read(NUMBERED_RECORDS, loaded.schema)
-    new = numbering.number_new_records(loaded, numbered, read_records(spark, data_dir))
-    stored = warehouse.append(NUMBERED_RECORDS, new)
+    first_id = numbering.next_free_id(read_records(spark, data_dir), numbered)
+    new = numbering.number_new_records(loaded, numbered, first_id)
+    warehouse.append_batch(NUMBERED_RECORDS, new, batch_id=first_id)
+    stored = warehouse.read(NUMBERED_RECORDS, loaded.schema)
     return stored.select("message_id", "id", "supplier_id", "material")

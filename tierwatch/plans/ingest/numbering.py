@@ -6,17 +6,21 @@ from pyspark.sql import functions as F
 from tierwatch.operators.ordered import rows_before, with_running
 
 
-def number_new_records(loaded: DataFrame, numbered: DataFrame, records: DataFrame) -> DataFrame:
-    """The `loaded` records whose message is not yet in `numbered`, each with a fresh `id`.
+def next_free_id(records: DataFrame, numbered: DataFrame) -> int:
+    """The least positive id above all those in use."""
+    ids_in_use = records.select("id").union(numbered.select("id"))
+    return ids_in_use.agg(F.greatest(F.max("id"), F.lit(0))).first()[0] + 1
+
 
-    Ids follow the order of the messages without gaps, from just above the highest one in `records`
-    or `numbered`. They do not depend on partitioning, so a retried task hands out the same ones.
+def number_new_records(loaded: DataFrame, numbered: DataFrame, first_id: int) -> DataFrame:
+    """The `loaded` records whose message is not yet in `numbered`, with ids from `first_id` up.
+
+    Ids follow the order of the messages without gaps. They do not depend on partitioning, so a
+    retried task hands out the same ones.
     """
-    ids_in_use = records.select("id").union(numbered.select("id"))
-    highest = ids_in_use.agg(F.greatest(F.max("id"), F.lit(0))).scalar()
     new = loaded.join(numbered, "message_id", "left_anti")
     return (
         with_running(new, [], ["message_id"], earlier=rows_before())
-        .withColumn("id", highest + F.col("earlier") + 1)
+        .withColumn("id", F.col("earlier") + first_id)
         .select(loaded.columns)
     )

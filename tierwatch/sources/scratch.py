@@ -61,8 +61,11 @@ def _release_if_reachable(spark: SparkSession, folder: str) -> None:
 def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write a frame out and return it as read back, in `spark` if that is another session.
 
-    The files last until the end of the enclosing `scratch_scope`, or else of the process.
+    The files last until the end of the enclosing `scratch_scope`, or else of the process. A frame
+    that is already staged is not written again.
     """
+    if frame in _folder_of:
+        return frame
     spark = spark or frame.sparkSession
     folder = new_folder(spark, "stage")
     if (scope := _scope.get()) is not None:

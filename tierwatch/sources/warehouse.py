@@ -61,13 +61,12 @@ class Warehouse:
             }
         return {name: write.result() for name, write in writes.items()}
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return the table as stored."""
-        self._save(rows, name, "append")
-        return self.read(name, rows.schema)
-
     def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's batch to a table. A replayed batch overwrites its own earlier attempt."""
+        """Add rows to a table in a folder of their own, which a second attempt overwrites.
+
+        Spark's append mode is not safe to repeat: it also commits what a killed attempt left
+        behind.
+        """
         self._save(rows, filesystem.join(name, f"batch_id={batch_id}"), "overwrite")
 
     def replace_partitioned(self, name: str, rows: DataFrame, column: str) -> None:
@@ -85,11 +84,14 @@ class Warehouse:
                 self.replace(partition, rows.drop(column).limit(0))
 
     def frozen(self, name: str, compute: Callable[[], dict[str, Any]]) -> dict[str, Any]:
-        """A few values that are computed by the first run and read back by all later ones."""
+        """A few values that are kept from the first run that finds any, and then read back."""
         path = self.path("_frozen", f"{name}.json")
-        if not filesystem.exists(self.spark, path):
-            filesystem.create_text(self.spark, path, json.dumps(compute()))
-        return json.loads(filesystem.read_text(self.spark, path))
+        if filesystem.exists(self.spark, path):
+            return json.loads(filesystem.read_text(self.spark, path))
+        values = compute()
+        if any(value is not None for value in values.values()):
+            filesystem.create_text(self.spark, path, json.dumps(values))
+        return values
 
     def pin(self, name: str, **settings: Any) -> None:
         """Refuse to build on stored state under other settings than it was started with."""

@@ -80,7 +80,8 @@ def stream_tier_alerts(
 ) -> DataFrame:
     """Alert whenever arriving records push a supplier up into the HIGH or CRITICAL tier.
 
-    Scores are scaled by the bounds of the records that are present when the job first runs.
+    Scores are scaled by the bounds of the records that are present when the job first starts with
+    any, so load the history before leaving it to run.
     """
     return scores.alert_on_tier_rises(
         stream_table(spark, data_dir, RECORDS),
