@@ -102,6 +102,12 @@ def test_a_replayed_batch_is_applied_once(spark, counters):
     assert rows(counters().read(), "total") == [(2,)] * 40
 
 
+def test_a_stream_that_starts_over_cannot_silently_skip_batches(spark, counters):
+    counters().update(spark.range(40), add_one, batch_id=5)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        counters().update(spark.range(40), add_one, batch_id=0)
+
+
 def test_an_update_that_lost_a_bucket_halfway_is_finished_on_reopening(
     spark, counters, output_dir, monkeypatch
 ):

@@ -91,8 +91,12 @@ class BucketedTable:
         last = self._entry
         if batch_id is None:
             batch_id = last.batch_id
-        elif last.batch_id is not None and batch_id <= last.batch_id:
+        elif batch_id == last.batch_id:
             return
+        elif last.batch_id is not None and batch_id < last.batch_id:
+            raise RuntimeError(
+                f"{self._table.name} is ahead of its stream: is the checkpoint lost?"
+            )
         buckets = self._buckets_of(keys)
         if not buckets:
             return
