@@ -12,7 +12,9 @@ from tierwatch.operators.joins import SpreadFacts, spread_join
 from tierwatch.sources.scratch import stage, stage_measured
 
 _STEPS_PER_STAGE = 5
-_FINEST_ERROR = 1e-13
+
+# Doubles allow no finer polynomial, and a coarser one would save time only on small graphs.
+_FINEST_ERROR, _COARSEST_ERROR = 1e-13, 5e-11
 
 
 def diffuse(
@@ -68,6 +70,6 @@ def _polynomial(own_share: float, max_error: float) -> list[float]:
 
     grid = np.linspace(0, 1, 1001)
     fits = (Chebyshev.interpolate(response, degree, domain=[0, 1]) for degree in count())
-    limit = max(max_error, _FINEST_ERROR)
+    limit = np.clip(max_error, _FINEST_ERROR, _COARSEST_ERROR)
     fit = next(fit for fit in fits if np.abs(fit(grid) - response(grid)).max() <= limit)
     return fit.convert(kind=Polynomial).coef.tolist()
