@@ -1,6 +1,7 @@
 """A Spark session with the settings the jobs run best under. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,19 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Let a SQL setting hold within the block, unless the session has chosen its own value."""
+    is_open = spark.conf.get(key, None) is None
+    if is_open:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(key)
+
+
 def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -5,7 +5,6 @@ the optimiser a true size to choose joins by, which a cached or checkpointed fra
 """
 
 import atexit
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
@@ -18,24 +17,27 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierwatch.functions.rows import named
-from tierwatch.session import on_one_machine
+from tierwatch.session import on_one_machine, setting
 from tierwatch.sources import filesystem
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _own_folders: set[str] = set()
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a one-machine session may go without."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a one-machine session may go without; it gets a folder below `spark.sql.warehouse.dir`.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tierwatch-"))
-    return context.getCheckpointDir()
+    return filesystem.join(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -72,7 +74,9 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
         scope.append(folder)
     else:
         atexit.register(_release_if_reachable, spark, folder)
-    frame.write.parquet(folder)
+    # Nothing reads the frame's shuffle files once its rows are safely stored.
+    with setting(frame.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        frame.write.parquet(folder)
     staged = spark.read.schema(frame.schema).parquet(folder)
     _folder_of[staged] = folder
     return staged
