@@ -7,6 +7,7 @@ see further than direct neighbours by resolving the edges they hold, which saves
 """
 
 from collections.abc import Callable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,9 @@ def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> Da
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     levels: list[DataFrame] = []
     while edge_count:
-        parents = stage(_choose_parents(edges, len(levels), edges_at_once))
+        # The more edges a task sees, the fewer levels it takes, so no task is left half empty.
+        gathered = edges.coalesce(ceil(edge_count / edges_at_once))
+        parents = stage(_choose_parents(gathered, len(levels), edges_at_once))
         levels.append(parents)
         finished = edges
         edges, edge_count = stage_counted(_proper(_lift(_lift(edges, "a", parents), "b", parents)))
