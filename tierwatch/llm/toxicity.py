@@ -23,9 +23,13 @@ from tierwatch.llm.documents import labelled_sample, whole_text, with_fields
 from tierwatch.llm.words import Words, plain_words
 from tierwatch.sources.scratch import discard, stage, stage_measured
 
-_PREFIX_BYTES = (4, 5, 6, 7)
+_PREFIX_BYTES = (4, 5, 6, 7, 8, 10)
 _SUFFIX_BYTES = 5
 _SPANS = "array<struct<start: long, end: long, probability: double>>"
+_FEATURE_COUNTS = "feature long, toxic long, clean long, previous long, next long"
+
+# Every word has some tiny marginal. Added up, those would make any long text toxic.
+_BACKGROUND_PROBABILITY = 0.02
 
 _TRAINING_STEPS = 50
 _TAGGER_PENALTY = 0.02
@@ -101,8 +105,9 @@ class ToxicityModel:
     def tag(self, texts: pa.Array) -> pa.StructArray:
         tokens = Tokens.of(texts)
         inside = self.marginals(tokens, tokens.places_in(self.features)).inside
+        notable = np.where(inside < _BACKGROUND_PROBABILITY, 0, inside)
         # Rounding hides the last digits, which vary with the place of a text in its batch.
-        expected = np.bincount(tokens.words.owners(), inside, len(texts)).astype(float).round(6)
+        expected = np.bincount(tokens.words.owners(), notable, len(texts)).astype(float).round(6)
         score = _logistic(_evidence(expected, tokens.words.counts()) @ self.coefficients).round(6)
         return pa.StructArray.from_arrays(
             [score, tokens.words.counts(), expected, tokens.spans(inside)],
@@ -136,22 +141,25 @@ def label_toxic_words(
 
     These are the words with a cue: a feature whose documents are toxic at least `min_precision` of
     the way from the base rate to all, with a log-likelihood ratio of `min_evidence` against chance.
-    The `max_cues` strongest cues are used.
+    Toxic documents count only as far as the feature has different neighbours in them, so copies of
+    one document do not make cues of all its rare words. The `max_cues` strongest cues are used.
     """
     examples, measured = stage_measured(examples.select("label", "text"), rate=F.avg("label"))
     rate, cues = measured["rate"], []
     if rate is not None and 0 < rate < 1:
-        toxic, clean = F.sum("toxic"), F.sum("clean")
+        variety = F.least(*(F.bit_count(F.bit_or(side)) for side in ("previous", "next")))
+        # Linear counting: how many values it takes to set so many of 64 bits; null once all are set.
+        contexts = F.round(-64 * F.log(1 - variety / 64))
+        toxic, clean = F.col("toxic"), F.col("clean")
         precision = toxic / (toxic + clean)
         against = F.when(clean > 0, clean * F.log((1 - precision) / (1 - rate))).otherwise(0)
         evidence = toxic * F.log(precision / rate) + against
         cues = (
-            examples.mapInArrow(_feature_counts, "feature long, toxic long, clean long")
+            examples.mapInArrow(_feature_counts, _FEATURE_COUNTS)
             .groupBy("feature")
-            .agg(precision.alias("precision"), evidence.alias("evidence"))
-            .where(F.col("precision") >= rate + min_precision * (1 - rate))
-            .where(F.col("evidence") >= min_evidence)
-            .orderBy(F.desc("evidence"), "feature")
+            .agg(F.least(F.sum("toxic"), contexts).alias("toxic"), F.sum("clean").alias("clean"))
+            .where((precision >= rate + min_precision * (1 - rate)) & (evidence >= min_evidence))
+            .orderBy(evidence.desc(), "feature")
             .take(max_cues)
         )
     known = pd.Index([cue.feature for cue in cues], dtype=np.int64)
@@ -186,7 +194,11 @@ def fit_span_model(annotated: DataFrame, max_tagger_bytes: int = 4_000_000) -> T
     discard(annotated)
     found = found.sort_values(list(found.columns))
     evidence = _evidence(found.expected_toxic_words.to_numpy(), found.n_words.to_numpy())
-    return replace(tagger, coefficients=_fit_logistic(evidence, found.label.to_numpy()))
+    coefficients = _fit_logistic(evidence, found.label.to_numpy())
+    # Length may dilute toxic words, but is never evidence by itself.
+    if coefficients[2] > 0:
+        coefficients = _fit_logistic(evidence * [1, 1, 0], found.label.to_numpy())
+    return replace(tagger, coefficients=coefficients)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -216,17 +228,24 @@ def toxicity(model: ToxicityModel, text: str | Column = "text") -> Column:
 
 
 def _feature_counts(batches: Batches) -> Batches:
-    """In how many toxic and clean texts each feature occurs."""
-    for batch in sliced(batches, 2**21):
-        tokens = Tokens.of(batch["text"])
-        per_word = tokens.features.shape[1]
-        features, bounds = distinct_per_group(
-            tokens.features[tokens.form].ravel(), tokens.words.bounds * per_word
-        )
-        code, features = pd.factorize(features)
-        is_toxic = np.repeat(batch["label"].to_numpy() == 1, np.diff(bounds))
-        toxic, clean = (np.bincount(code[of], None, len(features)) for of in (is_toxic, ~is_toxic))
-        yield pa.record_batch({"feature": features, "toxic": toxic, "clean": clean})
+    """Per feature: its toxic and clean texts, and a bit for each neighbour in the toxic ones."""
+    for batch in sliced(batches, 2**20):
+        tokens, is_toxic = Tokens.of(batch["text"]), batch["label"].to_numpy() == 1
+        code, features = pd.factorize(tokens.features.ravel())
+        codes = code.astype(np.int32).reshape(tokens.features.shape)[tokens.form]
+        held, bounds = distinct_per_group(codes.ravel(), tokens.words.bounds * codes.shape[1])
+        by_toxic = np.repeat(is_toxic, np.diff(bounds))
+        columns = {
+            "feature": features,
+            "toxic": np.bincount(held[by_toxic], minlength=len(features)),
+            "clean": np.bincount(held[~by_toxic], minlength=len(features)),
+        }
+        in_toxic, hashes = is_toxic[tokens.words.owners()], tokens.features[tokens.form, 0]
+        for side, shifted in (("previous", tokens.from_previous), ("next", tokens.from_next)):
+            columns[side] = np.zeros(len(features), np.int64)
+            bits = 1 << (shifted(hashes)[in_toxic] & 63)
+            np.bitwise_or.at(columns[side], codes[in_toxic].ravel(), bits.repeat(codes.shape[1]))
+        yield pa.record_batch(columns)
 
 
 def _mark_cues(cues: Broadcast, batches: Batches) -> Batches:
@@ -288,9 +307,7 @@ def _inside_spans(words: Words, spans: list[list[dict] | None]) -> np.ndarray:
 
 
 def _evidence(expected: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """Terms of the document score. Length only discounts toxic words; it is no evidence itself."""
-    amount = np.log1p(expected)
-    return np.column_stack([np.ones(len(amount)), amount, amount * np.log1p(n_words / 1000)])
+    return np.column_stack([np.ones(len(expected)), np.log1p(expected), np.log1p(n_words / 1000)])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
