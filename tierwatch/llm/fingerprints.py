@@ -1,7 +1,7 @@
 """Short fingerprints that stay alike when a text is edited.
 
 This is context-triggered piecewise hashing (Kornblum, "Identifying almost identical files using
-context triggered piecewise hashing", 2006). A rolling hash of the last seven bytes ends a piece once
+context triggered piecewise hashing", 2006). A rolling hash of the last 16 bytes ends a piece once
 in a block size on average, wherever the text around has moved to, and each piece gives one letter.
 A fingerprint reads `block size:letters:letters for twice that block size`. The block size is the
 least power of two that gives at most 64 pieces, so the letters always cover the whole text.
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tierwatch.llm.arrays import mix
 from tierwatch.llm.documents import whole_text, with_fields
 
-WINDOW_BYTES = 7
+WINDOW_BYTES = 16
+ROLLING_BASE = 1_099_511_628_211
 MAX_PIECES = 64
 LETTERS = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 
@@ -65,12 +66,18 @@ def likeness(first: str | Column, second: str | Column) -> Column:
     )
 
 
+def _rolling_hashes(data: bytes) -> np.ndarray:
+    """The polynomial hash of the window that ends at each byte, built by doubling its width."""
+    hashes, width = np.frombuffer(bytes(WINDOW_BYTES - 1) + data, np.uint8).astype(np.uint64), 1
+    while width < WINDOW_BYTES:
+        hashes = hashes[:-width] * np.uint64(pow(ROLLING_BASE, width, 2**64)) + hashes[width:]
+        width *= 2
+    return mix(hashes)
+
+
 def _fingerprint(data: bytes) -> str:
-    # The rolling state after each byte is the last seven as one integer, so all are read at once.
-    # The text's own end closes the last piece, whatever the state there.
-    padded = bytes(WINDOW_BYTES) + data
-    states = np.ndarray(max(len(data) - 1, 0), "<u8", padded, strides=(1,)) >> np.uint64(8)
-    rolling = mix(states)
+    # The text's own end closes the last piece, whatever the hash there.
+    rolling = _rolling_hashes(data[:-1])
     level = 0
     if len(rolling) >= MAX_PIECES:
         one_too_many = int(np.partition(rolling, MAX_PIECES - 1)[MAX_PIECES - 1])
