@@ -63,8 +63,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
         ]
         return pa.array(texts, pa.string())
 
-    others = [pages[place] for place, name in enumerate(pages.columns) if name.lower() != "html"]
-    rows = pages.select(F.struct(*others).alias("row"), _host(), whole_text("html").alias("html"))
+    others = F.expr("struct(* EXCEPT (html))").alias("row")
+    rows = pages.select(others, _host(), whole_text("html").alias("html"))
     rows = spread_join(rows, templates.drop("classes"), "host", "left")
     rows = rows.select("row", main_text("html", "fixed_text", "roles", "shares").alias("text"))
     return unpacked(rows, text=F.col("text"), n_chars=F.length("text").cast("long"))
