@@ -35,8 +35,10 @@ class Words:
     """The words of several texts as byte ranges of one buffer.
 
     Text `i` starts at byte `text_starts[i]` and holds words `bounds[i]` up to `bounds[i + 1]`.
+    `data` is `source` with a space for every byte between words.
     """
 
+    source: bytes
     data: np.ndarray
     text_starts: np.ndarray
     starts: np.ndarray
@@ -69,7 +71,7 @@ class Words:
 
     def offsets(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end, in code points of their own text, of the word runs `first` to `last`."""
-        continuations = np.flatnonzero(self.data & 0xC0 == 0x80)
+        continuations = np.flatnonzero(np.frombuffer(self.source, np.uint8) & 0xC0 == 0x80)
 
         def code_points(byte_offsets: np.ndarray) -> np.ndarray:
             return byte_offsets - np.searchsorted(continuations, byte_offsets)
@@ -80,16 +82,17 @@ class Words:
 
 def spaced_words(texts: pa.Array) -> Words:
     """Words as written: the runs between ASCII white space. A null text has none."""
-    data, text_starts = _concatenated(texts)
-    return _between_spaces(data.translate(_BLANK_WHITE_SPACE), text_starts)
+    source, text_starts = _concatenated(texts)
+    return _between_spaces(source, source.translate(_BLANK_WHITE_SPACE), text_starts)
 
 
 def plain_words(texts: pa.Array) -> Words:
     """Words in lower case, parted by white space and punctuation. A null text has none."""
-    data, text_starts = _concatenated(pc.utf8_lower(texts))
+    source, text_starts = _concatenated(pc.utf8_lower(texts))
+    blanked = source.translate(_BLANK_PUNCTUATION)
     for pattern, blanks in _WIDE_PUNCTUATION:
-        data = pattern.sub(blanks, data)
-    return _between_spaces(data.translate(_BLANK_PUNCTUATION), text_starts)
+        blanked = pattern.sub(blanks, blanked)
+    return _between_spaces(source, blanked, text_starts)
 
 
 def _concatenated(texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -99,8 +102,8 @@ def _concatenated(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return spaced.buffers()[2][: text_starts[-1]].to_pybytes() + _PADDING, text_starts
 
 
-def _between_spaces(text: bytes, text_starts: np.ndarray) -> Words:
-    data = np.frombuffer(text, np.uint8)
+def _between_spaces(source: bytes, blanked: bytes, text_starts: np.ndarray) -> Words:
+    data = np.frombuffer(blanked, np.uint8)
     edges = np.flatnonzero(np.diff(data != _SPACE, prepend=False))
     starts, ends = edges[::2].copy(), edges[1::2].copy()
-    return Words(data, text_starts, starts, ends, np.searchsorted(starts, text_starts))
+    return Words(source, data, text_starts, starts, ends, np.searchsorted(starts, text_starts))
