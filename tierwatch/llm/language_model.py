@@ -27,7 +27,7 @@ SMOOTHING = 0.1
 # The end of a text is counted like a word, under the one string that no word can be.
 _END = ""
 _SLICE_BYTES = 2**22
-_SUMS = ("n_known", "log_counts", "score")
+_SUMS = ("n_known", "base_score", "score")
 
 
 def score_language(
@@ -68,10 +68,11 @@ def score_language(
     model = pieces
     for _ in range(adaptation_passes):
         model = pieces.updated(_piece_counts(counts, model, totals["ends"]), prior_strength)
+    smoothed_total = totals["tokens"] + SMOOTHING * (totals["words"] + 1)
     vocabulary = stage(
         counts.mapInArrow(
-            partial(_score_words, model),
-            "word string, seen long, n_known double, log_counts double, score double",
+            partial(_score_words, model, smoothed_total),
+            "word string, seen long, n_known double, base_score double, score double",
         )
     )
     discard(counts)
@@ -88,14 +89,13 @@ def score_language(
         .groupBy("row")
         .agg(*(F.sum(name).alias(f"rare_{name}") for name in _SUMS))
     )
-    known, log_counts, score = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in _SUMS)
-    log_total = log(totals["tokens"] + SMOOTHING * (totals["words"] + 1), 10)
+    known, base_score, score = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in _SUMS)
     return partly.join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
         known.cast("long").alias("n_known"),
         F.lit(totals["tokens"]).cast("long").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
+        base_score.alias("base_score"),
         score.alias("score"),
         F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
     )
@@ -147,12 +147,13 @@ def _expect_pieces(model: PieceModel, batches: Batches) -> Batches:
     yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
 
-def _score_words(model: PieceModel, batches: Batches) -> Batches:
+def _score_words(model: PieceModel, smoothed_total: float, batches: Batches) -> Batches:
     for batch in batches:
         words, trained = batch["word"], batch["trained"].to_numpy()
         scores = np.hstack([model.log_likelihoods(words[rows]) for rows in text_slices(words)])
         scores[pc.binary_length(words).to_numpy() == 0] = model.log_probabilities[-1]
-        sums = (trained > 0).astype(float), np.log10(trained + SMOOTHING), scores / log(10)
+        base_scores = np.log10((trained + SMOOTHING) / smoothed_total)
+        sums = (trained > 0).astype(float), base_scores, scores / log(10)
         yield pa.record_batch([words, batch["seen"], *sums], ["word", "seen", *_SUMS])
 
 
