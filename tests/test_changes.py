@@ -7,12 +7,14 @@ from tests.support import (
     SimulatedStop,
     assert_matches_sql,
     data_files,
+    rows,
     stop_at_call,
     stored,
     write_tables,
 )
 from tierwatch.plans.changes import jobs
-from tierwatch.plans.ingest.jobs import replace_tables
+from tierwatch.plans.ingest.jobs import load_suppliers, replace_tables
+from tierwatch.plans.inputs import read_records
 from tierwatch.sources import filesystem
 
 
@@ -27,7 +29,7 @@ def test_an_older_feed_never_undoes_a_newer_one(spark_at_scale, awkward_dir, out
         )
         merged = jobs.merge_record_changes(spark_at_scale, feed_dir, output_dir)
     assert_matches_sql(merged, "merge_record_changes", awkward_dir)
-    assert len(stored(output_dir, "supply_chain_records")) == merged.count()
+    assert read_records(spark_at_scale, output_dir).count() == merged.count()
 
 
 def test_merging_the_same_feed_again_writes_nothing(spark, awkward_dir, output_dir):
@@ -44,7 +46,18 @@ def test_changes_apply_again_after_a_full_refresh(spark, awkward_dir, output_dir
     assert_matches_sql(merged, "merge_supplier_changes", awkward_dir)
 
 
-@pytest.mark.parametrize("failing_commit", [1, 2, 3, 4])
+def test_a_merge_keeps_the_rows_that_another_job_loaded(spark, sample_dir, output_dir):
+    load_suppliers(spark, sample_dir, output_dir)
+    loaded = {row["supplier_id"] for row in stored(output_dir, "supplier_master")}
+    changed = {row["supplier_id"] for row in stored(sample_dir, "supplier_changes.parquet")}
+
+    merged = jobs.merge_supplier_changes(spark, sample_dir, output_dir)
+
+    untouched = rows(merged.where("last_change_id IS NULL"), "supplier_id")
+    assert len(untouched) > 100 and sorted(untouched) == sorted(zip(loaded - changed))
+
+
+@pytest.mark.parametrize("failing_commit", [1, 2])
 def test_a_merge_can_be_restarted_after_any_step(
     spark, awkward_dir, output_dir, monkeypatch, failing_commit
 ):

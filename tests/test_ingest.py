@@ -6,6 +6,8 @@ from decimal import Decimal
 from tests.datasets import record
 from tests.support import by_key, frame_of, rows, stored, stored_tables
 from tierwatch.plans.ingest import jobs
+from tierwatch.sources.schemas import RECORDS
+from tierwatch.sources.tables import conform
 
 
 def lines(*texts):
@@ -194,3 +196,20 @@ def test_a_foreign_export_is_fitted_to_the_declared_columns(spark, tmp_path):
             ("salt", Decimal("10.01"), 1, 0, None),
             ("wax", None, None, 0, None),
         ]
+
+
+def test_conforming_never_changes_a_value_to_make_it_fit(spark):
+    schema = "id string, lead_time_days string, sole_source double, disruption_incidents boolean"
+    export = [
+        ("9007199254740993", "12.0", 1.0, None),
+        ("2.5", "12.9", 0.9, True),
+        ("3", "true", float("nan"), False),
+        ("4", "3e10", 0.0, None),
+    ]
+    fitted = conform(frame_of(spark, schema, export), RECORDS, flags=["sole_source"])
+    assert rows(fitted, "id", "lead_time_days", "sole_source", "disruption_incidents") == [
+        (9007199254740993, 12, 1, None),
+        (None, None, None, None),
+        (3, None, None, None),
+        (4, None, 0, None),
+    ]

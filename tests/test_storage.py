@@ -3,13 +3,15 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import SimulatedStop, assert_same_rows, by_key, data_files, rows, stop_at_call
-from tierwatch.sources import scratch
-from tierwatch.sources.bucketed import BucketedTable
+from tierwatch.session import default_settings
+from tierwatch.sources import filesystem, scratch
 from tierwatch.sources.formats import WRITE_OPTIONS
+from tierwatch.sources.keyed import COMPACTION_SETTING, KeyedTable
 from tierwatch.sources.schemas import COUNT, ID, RECORD_CHANGES, SUPPLIERS, declare
 from tierwatch.sources.tables import read_table
 from tierwatch.sources.warehouse import Warehouse, open_warehouse
@@ -69,12 +71,18 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_one_machine_without_a_shared_folder_uses_its_warehouse_folder():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "/tables"})
+    assert scratch.shared_folder(session) == "/tables/checkpoints"
+
+
 @pytest.fixture
 def counters(spark, output_dir):
     """Opens a table that starts with the ids 0 to 39, each with a total of 0."""
 
     def reopen():
-        return BucketedTable(Warehouse(spark, output_dir), COUNTERS, "id")
+        return KeyedTable(Warehouse(spark, output_dir), COUNTERS, "id")
 
     reopen().create(spark.range(40).withColumn("total", F.lit(0)))
     return reopen
@@ -84,16 +92,28 @@ def add_one(stored_rows):
     return stored_rows.withColumn("total", F.col("total") + 1)
 
 
-def test_an_update_rewrites_only_the_buckets_it_touches(spark, counters, output_dir):
-    before = data_files(output_dir)
-    counters().update(spark.range(7, 8), add_one)
-    assert len({file.parent for file in before ^ data_files(output_dir)}) == 1
-    assert by_key(counters().read(), "id", "total") == {n: int(n == 7) for n in range(40)}
+def test_an_update_writes_only_what_changes(spark, counters, output_dir):
+    counters().create(spark.range(10_000).withColumn("total", F.lit(0)))
+    before = {file: file.stat().st_mtime_ns for file in data_files(output_dir)}
 
+    counters().update(spark.range(0, 10_000, 100), add_one)
 
-def test_buckets_can_be_emptied(spark, counters):
-    counters().put(spark.range(40), spark.range(1).withColumn("total", F.lit(9)))
-    assert rows(counters().read()) == [(0, 9)]
+    assert before == {file: file.stat().st_mtime_ns for file in before}
+    written = data_files(output_dir) - set(before)
+    assert sum(pq.read_metadata(file).num_rows for file in written) <= 2 * 100
+    wanted = {n: int(n % 100 == 0) for n in range(10_000)}
+    assert by_key(read_table(spark, output_dir, COUNTERS), "id", "total") == wanted
+
+
+def test_keys_can_be_removed_and_hold_several_rows_across_a_compaction(spark, counters):
+    with default_settings(spark, {COMPACTION_SETTING: "2"}):
+        counters().put(spark.range(40), spark.range(2).withColumn("total", F.lit(9)))
+        counters().update(spark.range(1), lambda found: found.union(add_one(found)))
+        assert sorted(rows(counters().read())) == [(0, 9), (0, 10), (1, 9)]
+        counters().update(spark.range(1, 5), add_one)
+    table = counters().read()
+    assert sorted(rows(table)) == [(0, 9), (0, 10), (1, 10)]
+    assert len({Path(file).parent for file in table.inputFiles()}) == 2
 
 
 def test_a_replayed_batch_is_applied_once(spark, counters):
@@ -108,13 +128,15 @@ def test_a_stream_that_starts_over_cannot_silently_skip_batches(spark, counters)
         counters().update(spark.range(40), add_one, batch_id=0)
 
 
-def test_an_update_that_lost_a_bucket_halfway_is_finished_on_reopening(
+def test_an_update_that_was_cut_short_counts_for_nothing_until_it_is_repeated(
     spark, counters, output_dir, monkeypatch
 ):
-    stop_at_call(monkeypatch, Warehouse, "replace_partitions", 1)
+    before = data_files(output_dir)
+    stop_at_call(monkeypatch, filesystem, "create_text", 1)
     with pytest.raises(SimulatedStop):
         counters().update(spark.range(40), add_one, batch_id=0)
-    min(data_files(output_dir)).write_bytes(b"")
+    min(data_files(output_dir) - before).write_bytes(b"")
+    assert rows(counters().read(), "total") == [(0,)] * 40
 
     counters().update(spark.range(40), add_one, batch_id=0)
 

@@ -2,30 +2,32 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
+from functools import partial
+from shutil import copytree, ignore_patterns
 from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.datasets import awkward_tables, record, supplier
-from tests.support import assert_matches_sql, rows, stop_at_call, stored, write_tables
-from tierwatch.plans.inputs import read_records, read_suppliers
+from tests.support import assert_matches_sql, rows, stop_at_call, stored
+from tierwatch.plans.scoring.jobs import factor_bounds
 from tierwatch.sources import filesystem
 from tierwatch.sources.schemas import RECORDS
-from tierwatch.sources.tables import BATCH_SIZE_SETTING, stream_table
+from tierwatch.sources.tables import BATCH_SIZE_SETTING
 from tierwatch.sources.warehouse import Warehouse
-from tierwatch.streaming import jobs, scores
+from tierwatch.streaming import jobs
 from tierwatch.streaming.runner import INTERVAL_SETTING
 
 # Each job with its feeds, and the call in its second batch at which it is killed.
 INTERRUPTED = [
     ("stream_record_ingest", ["record_messages"], (Warehouse, "append_batch", 2)),
     ("stream_compliance_alerts", ["record_changes"], (Warehouse, "append_batch", 1)),
-    ("stream_material_sourcing", ["supply_chain_records"], (filesystem, "create_text", 2)),
-    ("stream_risk_scores", ["record_changes"], (filesystem, "create_text", 3)),
-    ("stream_risk_scores", ["record_changes"], (filesystem, "create_text", 5)),
-    ("stream_weekly_deliveries", ["purchase_lines"], (filesystem, "create_text", 2)),
-    ("stream_disruption_bursts", ["disruption_events"], (filesystem, "create_text", 3)),
+    ("stream_material_sourcing", ["supply_chain_records"], (filesystem, "create_text", 1)),
+    ("stream_risk_scores", ["record_changes"], (filesystem, "create_text", 2)),
+    ("stream_risk_scores", ["record_changes"], (Warehouse, "replace", 1)),
+    ("stream_weekly_deliveries", ["purchase_lines"], (filesystem, "create_text", 1)),
+    ("stream_disruption_bursts", ["disruption_events"], (filesystem, "create_text", 2)),
     (
         "stream_late_after_disruption",
         ["disruption_events", "purchase_lines"],
@@ -48,25 +50,40 @@ def test_batches_and_a_restart_do_not_change_the_result(
         job(spark, data_dir, output_dir)
 
     assert_matches_sql(job(spark, data_dir, output_dir), name, awkward_dir)
+    assert_refuses_a_lost_checkpoint(lambda folder: job(spark, data_dir, folder), output_dir)
 
 
-def test_tier_alerts_over_many_small_batches_and_a_restart(
-    spark, awkward_dir, tmp_path, output_dir, monkeypatch
-):
-    session, feed_dir = spark.newSession(), str(tmp_path / "feed")
-    session.conf.set(BATCH_SIZE_SETTING, "1")
-    for start in range(3):
-        write_tables(feed_dir, supply_chain_records=awkward_tables()[RECORDS.name][start::3])
+def assert_refuses_a_lost_checkpoint(run, output_dir):
+    tables_only = copytree(output_dir, f"{output_dir}-copy", ignore=ignore_patterns("_checkpoints"))
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        run(tables_only)
+
+
+def test_a_lost_checkpoint_is_noticed_after_a_single_batch(spark, worked_example_dir, output_dir):
+    run = partial(jobs.stream_material_sourcing, spark, worked_example_dir)
+    run(output_dir)
+    assert_refuses_a_lost_checkpoint(run, output_dir)
 
-    def run():
-        static = read_suppliers(session, awkward_dir), read_records(session, awkward_dir)
-        feed = stream_table(session, feed_dir, RECORDS)
-        return scores.alert_on_tier_rises(feed, *static, Warehouse(session, output_dir))
 
-    stop_at_call(monkeypatch, Warehouse, "replace_partitions", 2)
+def test_tier_alerts_under_given_bounds_do_not_depend_on_deliveries_or_a_restart(
+    spark, data, awkward_dir, tmp_path, output_dir, monkeypatch
+):
+    session, tables, bounds_dir = spark.newSession(), awkward_tables(), str(tmp_path / "bounds")
+    session.conf.set(BATCH_SIZE_SETTING, "1")
+    factor_bounds(spark, awkward_dir, bounds_dir)
+    records = tables[RECORDS.name]
+    data_dir = data(supplier_master=tables["supplier_master"], supply_chain_records=records[0::3])
+    run = partial(jobs.stream_tier_alerts, session, data_dir, bounds_dir=bounds_dir)
+    run(output_dir)
+
+    for start in (1, 2):
+        data(supply_chain_records=records[start::3])
+    stop_at_call(monkeypatch, filesystem, "create_text", 2)
     with pytest.raises(StreamingQueryException, match="SimulatedStop"):
-        run()
-    assert_matches_sql(run(), "stream_tier_alerts", awkward_dir)
+        run(output_dir)
+
+    assert_matches_sql(run(output_dir), "stream_tier_alerts", awkward_dir)
+    assert_refuses_a_lost_checkpoint(run, output_dir)
 
 
 def test_a_late_record_withdraws_an_alert_under_the_frozen_bounds(spark, data, output_dir):

@@ -1,7 +1,7 @@
 """Jobs that apply change feeds.
 
-The merge jobs fill their stored table from the data folder's snapshot on their first run in an
-output folder. Later runs read only the feed, and rewrite only the buckets that it touches.
+The merge jobs change the table that is stored in their output folder. If there is none yet, they
+fill it from the data folder's snapshot. A merge writes only the rows that its feed changes.
 """
 
 from datetime import date

@@ -1,8 +1,8 @@
 """Keeping a stored table up to date from a feed of upserts and deletes.
 
-For each key the change with the latest `changed_at` wins, ties to the highest `change_id`. A ledger
-beside the table remembers the last change applied to each key, deleted keys included. So feeds may
-be repeated, overlap or come in any order: an older change never overwrites a newer one and never
+For each key the change with the latest `changed_at` wins, ties to the highest `change_id`. The
+table remembers the last change applied to each key, deleted keys included. So feeds may be
+repeated, overlap or come in any order: an older change never overwrites a newer one and never
 revives a deleted row.
 """
 
@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwatch.operators.ordered import first_per_group
-from tierwatch.sources.bucketed import BucketedTable
-from tierwatch.sources.schemas import ID, MOMENT, Table, declare
+from tierwatch.sources.changes import REMOVED
+from tierwatch.sources.keyed import KeyedTable
+from tierwatch.sources.schemas import ID, MOMENT, Table
 from tierwatch.sources.scratch import stage
 from tierwatch.sources.warehouse import Warehouse
 
@@ -38,19 +39,16 @@ class MergedTable:
     """A stored copy of `table`, keyed by its first column, with each row's `last_change_id`."""
 
     def __init__(self, warehouse: Warehouse, table: Table, snapshot: DataFrame) -> None:
-        """Open the stored table. On first use it is filled with the distinct rows of `snapshot`."""
-        self._key = key = table.columns[0]
-        keys = declare(f"{table.name}_ledger", **{key: table.schema[key].dataType})
-        self._rows = BucketedTable(warehouse, table.extended(last_change_id=ID), key)
-        self._ledger = BucketedTable(warehouse, keys.extended(changed_at=MOMENT, change_id=ID), key)
-        if not self._rows.exists():
-            # A ledger that outlived its table, as after a full refresh, would suppress changes.
-            if self._ledger.exists():
-                self._ledger.create(self._ledger.read().limit(0))
-            self._rows.create(snapshot.distinct().withColumn("last_change_id", F.lit(None)))
+        """Open the stored table, even if another job wrote it. Without one, store `snapshot`."""
+        self._key = table.columns[0]
+        versioned = table.extended(last_change_id=ID, changed_at=MOMENT)
+        self._rows = KeyedTable(warehouse, versioned, self._key)
+        if not (self._rows.exists() or self._rows.adopt()):
+            unchanged = {"last_change_id": F.lit(None), "changed_at": F.lit(None)}
+            self._rows.create(snapshot.distinct().withColumns(unchanged))
 
     def read(self) -> DataFrame:
-        return self._rows.read()
+        return self._rows.read().drop("changed_at")
 
     def merge(self, changes: DataFrame) -> DataFrame:
         """Apply a feed, and return the table as stored afterwards."""
@@ -60,19 +58,21 @@ class MergedTable:
     def unapplied(self, changes: DataFrame) -> DataFrame:
         """Each key's winning change in a feed, if it is newer than what the table has seen."""
         winners = stage(winning_changes(changes, self._key))
-        if not self._ledger.exists():
+        applied = self._rows.last_changes(winners)
+        if applied is None:
             return winners
         version = F.struct("changed_at", "change_id")
-        seen = self._ledger.rows_for(winners).select(self._key, version.alias("seen"))
+        applied = applied.withColumnRenamed("last_change_id", "change_id")
+        seen = applied.select(self._key, version.alias("seen"))
         newer = F.col("seen").isNull() | (version > F.col("seen"))
         return stage(winners.join(seen, self._key, "left").where(newer).drop("seen"))
 
     def replaced_by(self, unapplied: DataFrame) -> DataFrame:
         """The stored rows that these changes will replace or remove. Use it before `apply`."""
-        return self._rows.rows_for(unapplied)
+        return self._rows.read(unapplied)
 
     def apply(self, unapplied: DataFrame) -> None:
-        """Apply the result of `unapplied`. The ledger goes last, so a restart redoes the rest."""
-        upserts = unapplied.where(~is_delete()).withColumnRenamed("change_id", "last_change_id")
-        self._rows.put(unapplied, upserts)
-        self._ledger.put(unapplied, unapplied)
+        """Apply the result of `unapplied` in one step, without reading the stored rows."""
+        if not unapplied.isEmpty():
+            changes = unapplied.withColumnRenamed("change_id", "last_change_id")
+            self._rows.append(changes.withColumn(REMOVED, is_delete()))

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tierwatch.sources.csv_lines import parse_csv_line
 from tierwatch.sources.json_objects import parse_json_objects
-from tierwatch.sources.schemas import RECORD_DEFAULTS, RECORD_VALUES, SUPPLIERS, declare
+from tierwatch.sources.schemas import (
+    RECORD_DEFAULTS,
+    RECORD_FLAGS,
+    RECORD_VALUES,
+    SUPPLIERS,
+    declare,
+)
 from tierwatch.sources.scratch import stage
 
 LOADED = "loaded"
@@ -66,7 +72,7 @@ def check_record_messages(messages: DataFrame) -> DataFrame:
     measures and unknown suppliers are loaded; the quality jobs report those.
     """
     parsed = parse_json_objects(
-        messages, "payload", _PAYLOAD.schema, RECORD_DEFAULTS, flags=("sole_source",)
+        messages, "payload", _PAYLOAD.schema, RECORD_DEFAULTS, RECORD_FLAGS
     )
     status = (
         F.when(F.col("malformed"), "malformed")
@@ -87,9 +93,10 @@ def rejected_lines(checked_lines: DataFrame) -> DataFrame:
 
 
 def loaded_records(checked_messages: DataFrame) -> DataFrame:
-    """The loaded messages as supply records, numbered by their message."""
+    """The loaded messages as supply records. They have no `id` until they are numbered."""
     loaded = checked_messages.where(_is_loaded())
-    return loaded.select(F.col("message_id").alias("id"), *RECORD_VALUES, "message_id", "sent_at")
+    no_id = F.lit(None).cast("long").alias("id")
+    return loaded.select(no_id, *RECORD_VALUES, "message_id", "sent_at")
 
 
 def rejected_messages(checked_messages: DataFrame) -> DataFrame:

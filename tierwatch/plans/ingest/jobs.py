@@ -11,6 +11,7 @@ from tierwatch.plans.inputs import read_records, read_suppliers, store_scores
 from tierwatch.plans.scoring.scores import SCORE_OUTCOME, score
 from tierwatch.sources.schemas import (
     RECORD_DEFAULTS,
+    RECORD_FLAGS,
     RECORD_MESSAGES,
     RECORD_VALUES,
     RECORDS,
@@ -49,7 +50,8 @@ def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An absent `sole_source` or `disruption_incidents` column becomes 0; explicit nulls stay null.
     """
-    return conform(read_as_written(spark, data_dir, RECORDS), RECORDS, RECORD_DEFAULTS)
+    export = read_as_written(spark, data_dir, RECORDS)
+    return conform(export, RECORDS, RECORD_DEFAULTS, RECORD_FLAGS)
 
 
 def load_suppliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -78,7 +78,10 @@ def factors_from_totals(totals: DataFrame) -> DataFrame:
     ).drop(*TOTALS)
 
 
-def supplier_factors(suppliers: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per known supplier that has records, with its factors. Repeated records count."""
+def supplier_factors(suppliers: DataFrame, records: DataFrame, how: str = "inner") -> DataFrame:
+    """One row per known supplier that has records, with its factors. Repeated records count.
+
+    With `how` set to right, unknown supplier ids get a row too.
+    """
     totals = measure_totals(records, "supplier_id")
-    return suppliers.join(factors_from_totals(totals), "supplier_id")
+    return suppliers.join(factors_from_totals(totals), "supplier_id", how)

@@ -43,10 +43,11 @@ def persist_risk_scores(
     return store_scores(warehouse, read_scored(spark, data_dir, run_date))
 
 
-def factor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least and greatest value of each factor, from which any score can be reproduced."""
+def factor_bounds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the least and greatest value of each factor, from which any score can be reproduced."""
     suppliers, records = read_suppliers(spark, data_dir), read_records(spark, data_dir)
-    return scores.factor_bounds(factors.supplier_factors(suppliers, records))
+    bounds = scores.factor_bounds(factors.supplier_factors(suppliers, records))
+    return open_warehouse(spark, output_dir, data_dir).replace(scores.FACTOR_BOUNDS.name, bounds)
 
 
 def bound_setters(spark: SparkSession, data_dir: str) -> DataFrame:

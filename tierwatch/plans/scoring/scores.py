@@ -10,7 +10,7 @@ from datetime import date
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tierwatch.functions.labels import risk_tier
@@ -18,13 +18,25 @@ from tierwatch.functions.numbers import minmax_scale, round_half_even
 from tierwatch.functions.rows import named, unfold
 from tierwatch.model import FACTORS, HIGH_SCORE, SNAPSHOT_DATE, Factor
 from tierwatch.plans.scoring.factors import supplier_factors
-from tierwatch.sources.schemas import RISK_SCORES
-from tierwatch.sources.scratch import stage_measured
+from tierwatch.sources.schemas import COUNT, REAL, RISK_SCORES, TEXT, declare
+from tierwatch.sources.scratch import stage, stage_measured
 
 BOUNDS = tuple(f"{factor.name}_{end}" for factor in FACTORS for end in ("min", "max"))
 CONTRIBUTIONS = tuple(factor.contribution for factor in FACTORS)
 SCORE_OUTCOME = ("total_materials", "total_spend", "composite_score", "risk_tier")
 
+# The metadata of `total_spend` in which a scored frame notes the spend of all records.
+SPEND_OF_ALL_RECORDS = "spend_of_all_records"
+
+FACTOR_BOUNDS = declare(
+    "factor_bounds",
+    factor=TEXT,
+    min_value=REAL,
+    max_value=REAL,
+    supplier_count=COUNT,
+    missing_count=COUNT,
+)
+
 
 def bound_aggregates() -> dict[str, Column]:
     """The least and greatest value of each factor, as aggregates under the names in `BOUNDS`."""
@@ -37,6 +49,13 @@ def fixed_bounds(values: Mapping[str, float | None]) -> Callable[[str], Column]:
     return lambda name: F.lit(values[name]).cast("double")
 
 
+def bound_values(table: DataFrame) -> dict[str, float | None]:
+    """A result of `factor_bounds` under the names in `BOUNDS`."""
+    rows = {row.factor: row for row in table.take(len(FACTORS))}
+    extremes = (rows[factor.name][end] for factor in FACTORS for end in ("min_value", "max_value"))
+    return dict(zip(BOUNDS, extremes, strict=True))
+
+
 def scaled_factor(factor: Factor, bound: Callable[[str], Column]) -> Column:
     """A factor from 0 for the population's best to 100 for its worst."""
     low, high = bound(f"{factor.name}_min"), bound(f"{factor.name}_max")
@@ -90,7 +109,28 @@ def score(
     factors: Sequence[Factor] = FACTORS,
 ) -> DataFrame:
     """The scored frame of all known suppliers that have records."""
-    return score_population(supplier_factors(suppliers, records), run_date, factors)
+    return _from_factors(suppliers, records, lambda rows: score_population(rows, run_date, factors))
+
+
+def with_stored_scores(suppliers: DataFrame, records: DataFrame, scores: DataFrame) -> DataFrame:
+    """A scored frame, less the contributions, whose scores, tiers and dates are taken as given."""
+    standing = scores.select("supplier_id", "composite_score", "risk_tier", "scored_on")
+    return _from_factors(suppliers.join(standing, "supplier_id"), records, stage)
+
+
+def _from_factors(
+    suppliers: DataFrame, records: DataFrame, staged_from: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Stage something made of the suppliers' factors, and total all spend in the same pass.
+
+    Unknown suppliers are dropped only after that, in the last stage, where retries count once.
+    """
+    observation = Observation()
+    everyone = supplier_factors(suppliers.withColumn("_known", F.lit(True)), records, "right")
+    spend = F.sum("total_spend").cast("string").alias(SPEND_OF_ALL_RECORDS)
+    staged = staged_from(everyone.observe(observation, spend).where("_known").drop("_known"))
+    noted = {name: total for name, total in observation.get.items() if total is not None}
+    return staged.withMetadata("total_spend", noted)
 
 
 def score_table(scored: DataFrame) -> DataFrame:

@@ -33,15 +33,15 @@ def build_session(
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Let a SQL setting hold within the block, unless the session has chosen its own value."""
-    is_open = spark.conf.get(key, None) is None
-    if is_open:
-        spark.conf.set(key, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of some SQL settings that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        if is_open:
+        for key in unset:
             spark.conf.unset(key)
 
 

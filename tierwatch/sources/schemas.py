@@ -65,6 +65,7 @@ CHANGE_HEADER = {"change_id": ID, "change_kind": TEXT, "changed_at": MOMENT}
 
 # What a record holds where its source does not have the column at all. Explicit nulls stay null.
 RECORD_DEFAULTS = {"sole_source": 0, "disruption_incidents": 0}
+RECORD_FLAGS = ("sole_source",)
 
 SUPPLIERS = declare("supplier_master", **SUPPLIER_VALUES)
 RECORDS = declare("supply_chain_records", id=ID, **RECORD_VALUES)

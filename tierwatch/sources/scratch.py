@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierwatch.functions.rows import named
-from tierwatch.session import on_one_machine, setting
+from tierwatch.session import default_settings, on_one_machine
 from tierwatch.sources import filesystem
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _own_folders: set[str] = set()
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -41,9 +41,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
+    """An unused path in the shared folder, freed with the enclosing `scratch_scope` or at exit."""
     folder = filesystem.join(shared_folder(spark), "tierwatch", f"{purpose}-{uuid4().hex}")
     _own_folders.add(folder)
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    else:
+        atexit.register(_release_if_reachable, spark, folder)
     return folder
 
 
@@ -70,12 +74,8 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
         return frame
     spark = spark or frame.sparkSession
     folder = new_folder(spark, "stage")
-    if (scope := _scope.get()) is not None:
-        scope.append(folder)
-    else:
-        atexit.register(_release_if_reachable, spark, folder)
     # Nothing reads the frame's shuffle files once its rows are safely stored.
-    with setting(frame.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+    with default_settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
         frame.write.parquet(folder)
     staged = spark.read.schema(frame.schema).parquet(folder)
     _folder_of[staged] = folder

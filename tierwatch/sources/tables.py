@@ -4,17 +4,19 @@ A table is a file or folder called `<name>.parquet`, `.orc`, `.json` or `.csv`,
 called just `<name>`. Jobs write the last form, so one job's output can be the next one's input.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from tierwatch.sources import filesystem
+from tierwatch.sources.changes import ChangeLog
 from tierwatch.sources.formats import READ_OPTIONS
-from tierwatch.sources.schemas import INT, Table
+from tierwatch.sources.schemas import Table
 
 BATCH_SIZE_SETTING = "spark.tierwatch.stream.maxBytesPerBatch"
 
@@ -29,24 +31,29 @@ def _find(spark: SparkSession, data_dir: str, table: Table) -> tuple[str, str]:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A whole table."""
-    name, file_format = _find(spark, data_dir, table)
-    reader = spark.read.schema(table.schema).format(file_format)
-    rows = reader.load(filesystem.join(data_dir, name), **READ_OPTIONS[file_format])
-    return rows.select(table.columns)
+    """A whole table, with any changes that were merged into it."""
+    return _read(spark, data_dir, table, table.schema).select(table.columns)
 
 
 def read_as_written(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table with whatever columns and types its files have, to be passed to `conform`."""
+    return _read(spark, data_dir, table, None)
+
+
+def _read(spark: SparkSession, data_dir: str, table: Table, schema: StructType | None) -> DataFrame:
     name, file_format = _find(spark, data_dir, table)
-    reader = spark.read.format(file_format)
-    return reader.load(filesystem.join(data_dir, name), **READ_OPTIONS[file_format])
+    path = filesystem.join(data_dir, name)
+    rows = spark.read.load(path, file_format, schema, **READ_OPTIONS[file_format])
+    log = ChangeLog.load(spark, path) if name == table.name else None
+    return log.applied_to(rows) if log else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table as a stream of its files, present and future, in batches of a bounded size."""
     name, file_format = _find(spark, data_dir, table)
     path = filesystem.join(data_dir, name)
+    if name == table.name and ChangeLog.load(spark, path):
+        raise ValueError(f"{path} is updated by key, so its files are not a stream of its rows")
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, so name a lone file by a pattern.
         path = filesystem.join(data_dir, f"{{{name}}}")
@@ -55,11 +62,17 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return reader.load(path, **READ_OPTIONS[file_format]).select(table.columns)
 
 
-def conform(frame: DataFrame, table: Table, defaults: Mapping[str, Any] | None = None) -> DataFrame:
+def conform(
+    frame: DataFrame,
+    table: Table,
+    defaults: Mapping[str, Any] | None = None,
+    flags: Collection[str] = (),
+) -> DataFrame:
     """Fit a frame from any source, such as JDBC or a catalog, to a table's declared columns.
 
-    Extra columns are dropped and absent ones take their default, or null. Booleans become 1 and 0.
-    A value that does not fit its type, NaN included, becomes null.
+    Extra columns are dropped and absent ones take their default, or null. In the columns named in
+    `flags`, true and false become 1 and 0. A value that does not fit its type becomes null: NaN,
+    a fraction where a whole number is due, or a boolean where any other number is.
     """
     present = {name.lower(): source_type for name, source_type in frame.dtypes}
 
@@ -67,10 +80,16 @@ def conform(frame: DataFrame, table: Table, defaults: Mapping[str, Any] | None =
         if field.name not in present:
             return F.lit((defaults or {}).get(field.name)).cast(field.dataType)
         value = F.col(field.name)
-        if field.dataType == INT and present[field.name] == "string":
-            spelt = F.when(F.lower(value).isin("true", "false"), value.cast("boolean").cast(INT))
-            value = F.coalesce(spelt, value.try_cast("double"))
-        return value.try_cast(field.dataType)
+        if present[field.name] == "boolean":
+            value = value.cast("string")
+        if not isinstance(field.dataType, IntegralType):
+            return value.try_cast(field.dataType)
+        number = value.try_cast("decimal(38,18)")
+        whole = F.when(number % 1 == 0, number.try_cast(field.dataType))
+        if field.name not in flags:
+            return whole
+        spelt = F.lower(value.cast("string"))
+        return F.when(spelt == "true", 1).when(spelt == "false", 0).otherwise(whole)
 
     return frame.select([value_of(field).alias(field.name) for field in table.schema])
 
@@ -85,4 +104,5 @@ def small_frame(
     spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str | StructType
 ) -> DataFrame:
     """A handful of computed rows, such as model coefficients, as a local relation."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows)), schema)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

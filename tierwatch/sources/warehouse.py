@@ -49,15 +49,25 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a table, and return the table as stored."""
-        self._save(rows, name, "overwrite")
+        self._save(rows, name)
         return self.read(name, rows.schema)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace independent tables side by side, so small writes leave no executor idle."""
+    def replace_all(
+        self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]
+    ) -> dict[str, DataFrame]:
+        """Replace independent tables side by side, so small writes leave no executor idle.
+
+        A table that needs steps of its own first is given as a function that takes them.
+        """
+
+        def replace_one(name: str) -> DataFrame:
+            rows = tables[name]
+            return self.replace(name, rows() if callable(rows) else rows)
+
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
             writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self.replace), name, rows)
-                for name, rows in tables.items()
+                name: pool.submit(inheritable_thread_target(self.spark)(replace_one), name)
+                for name in tables
             }
         return {name: write.result() for name, write in writes.items()}
 
@@ -67,17 +77,15 @@ class Warehouse:
         Spark's append mode is not safe to repeat: it also commits what a killed attempt left
         behind.
         """
-        self._save(rows, filesystem.join(name, f"batch_id={batch_id}"), "overwrite")
-
-    def replace_partitioned(self, name: str, rows: DataFrame, column: str) -> None:
-        """Make `rows` the whole content of a table that is partitioned by `column`."""
-        self._write_partitions(name, rows, column, "static")
+        self._save(rows, filesystem.join(name, f"batch_id={batch_id}"))
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, emptied: Iterable[object] = ()
     ) -> None:
         """Replace the partitions that occur in `rows` and clear those listed in `emptied`."""
-        self._write_partitions(name, rows, column, "dynamic")
+        # Rebalancing gives few files per partition but still splits one that is oversized.
+        balanced = rows.hint("rebalance", column)
+        self._save(balanced, name, partitionBy=column, partitionOverwriteMode="dynamic")
         for value in emptied:
             partition = filesystem.join(name, f"{column}={value}")
             if filesystem.exists(self.spark, self.path(partition)):
@@ -99,19 +107,17 @@ class Warehouse:
         if original != settings:
             raise ValueError(f"{self.root} was started with {original}; use a new output folder")
 
-    def _write_partitions(self, name: str, rows: DataFrame, column: str, mode: str) -> None:
-        # Rebalancing gives few files per partition but still splits one that is oversized.
-        balanced = rows.hint("rebalance", column)
-        self._save(balanced, name, "overwrite", partitionBy=column, partitionOverwriteMode=mode)
-
-    def _save(self, rows: DataFrame, name: str, mode: str, **options: str) -> None:
-        path = self.path(name)
-        rows.write.save(path, self.file_format, mode, **WRITE_OPTIONS[self.file_format], **options)
+    def _save(self, rows: DataFrame, name: str, **options: str) -> None:
+        path, options = self.path(name), {**WRITE_OPTIONS[self.file_format], **options}
+        rows.write.save(path, self.file_format, "overwrite", **options)
         _log.info("wrote %s", path)
 
 
 def open_warehouse(spark: SparkSession, output_dir: str | None, data_dir: str) -> Warehouse:
-    """Where a job reading `data_dir` writes: `output_dir`, or else a fresh scratch folder."""
+    """Where a job reading `data_dir` writes: `output_dir`, or else a fresh scratch folder.
+
+    A scratch folder is freed like a staged frame, so name an `output_dir` for what should last.
+    """
     if output_dir is None:
         return Warehouse(spark, scratch.new_folder(spark, "output"))
     output, data = (filesystem.qualified(spark, folder) + "/" for folder in (output_dir, data_dir))

@@ -5,13 +5,16 @@ so the next run, or a restart after a failure, continues where the last one ende
 """
 
 from datetime import date, timedelta
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwatch.functions.rows import as_doubles
 from tierwatch.model import SNAPSHOT_DATE
 from tierwatch.plans.inputs import read_records, read_suppliers
-from tierwatch.plans.scoring.scores import SCORE_OUTCOME
+from tierwatch.plans.scoring.factors import supplier_factors
+from tierwatch.plans.scoring.scores import FACTOR_BOUNDS, SCORE_OUTCOME, bound_values, factor_bounds
+from tierwatch.session import stored_partition_count
 from tierwatch.sources.schemas import (
     INCIDENTS,
     PURCHASE_LINES,
@@ -76,19 +79,27 @@ def stream_risk_scores(
 
 
 def stream_tier_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, bounds_dir: str | None = None
 ) -> DataFrame:
     """Alert whenever arriving records push a supplier up into the HIGH or CRITICAL tier.
 
-    Scores are scaled by the bounds of the records that are present when the job first starts with
-    any, so load the history before leaving it to run.
+    Scores are scaled by the bounds that `factor_bounds` stored in `bounds_dir`, so that the alerts
+    do not depend on when files arrive. Without it, the bounds are those of the records that are
+    present when the job first starts with any. Either way they hold for good in an output folder.
     """
-    return scores.alert_on_tier_rises(
-        stream_table(spark, data_dir, RECORDS),
-        read_suppliers(spark, data_dir),
-        read_records(spark, data_dir),
-        open_warehouse(spark, output_dir, data_dir),
-    )
+    warehouse = open_warehouse(spark, output_dir, data_dir)
+    suppliers = read_suppliers(spark, data_dir)
+    if bounds_dir:
+        stored = read_table(spark, bounds_dir, FACTOR_BOUNDS)
+        warehouse.pin("tier_alert_bounds", **bound_values(stored))
+
+    def present_bounds() -> dict[str, float | None]:
+        factors = supplier_factors(suppliers, read_records(spark, data_dir))
+        return bound_values(factor_bounds(factors))
+
+    bounds = warehouse.frozen("tier_alert_bounds", present_bounds)
+    arriving = stream_table(spark, data_dir, RECORDS)
+    return scores.alert_on_tier_rises(arriving, suppliers, bounds, warehouse)
 
 
 def stream_weekly_deliveries(
@@ -123,13 +134,16 @@ def stream_late_after_disruption(
     data_dir: str,
     output_dir: str | None = None,
     window_days: int = 30,
-    lanes: int = 4,
+    lanes: int | None = None,
 ) -> DataFrame:
     """Link late deliveries to recent incidents at the same supplier and material as both arrive.
 
-    `lanes` is the number of tasks that share one supplier and material within one window.
+    `lanes` is the number of tasks that share one supplier and material within one window. Every
+    incident is remembered once per lane, so the default is twice the root of the partition count.
     """
     warehouse = open_warehouse(spark, output_dir, data_dir)
+    default = {"window_days": window_days, "lanes": 2 * isqrt(stored_partition_count(spark))}
+    lanes = lanes or warehouse.frozen("late_link_rules", lambda: default)["lanes"]
     warehouse.pin("late_link_rules", window_days=window_days, lanes=lanes)
     incidents, lines = (stream_table(spark, data_dir, feed) for feed in (INCIDENTS, PURCHASE_LINES))
     return operations.link_late_deliveries(incidents, lines, warehouse, window_days, lanes)

@@ -9,7 +9,7 @@ from tierwatch.functions.rows import as_doubles, named
 from tierwatch.operators.intervals import with_run_start
 from tierwatch.operators.joins import spread_join
 from tierwatch.plans.operations.lines import is_late, received_on
-from tierwatch.sources.bucketed import BucketedTable
+from tierwatch.sources.keyed import KeyedTable
 from tierwatch.sources.schemas import COUNT, DAY, MOMENT, MONEY_TOTAL, TEXT, declare
 from tierwatch.sources.warehouse import Warehouse
 from tierwatch.streaming.redelivery import first_arrivals
@@ -58,7 +58,7 @@ def track_weekly_deliveries(
         .select("line_id", "supplier_id", "week_start", *named(**amounts))
         .transform(first_arrivals, "line_id")
     )
-    weekly = BucketedTable(warehouse, WEEKLY_DELIVERIES, "week_start")
+    weekly = KeyedTable(warehouse, WEEKLY_DELIVERIES, "week_start")
 
     def by_supplier(batch: DataFrame) -> DataFrame:
         return summed(batch, ["supplier_id", "week_start"], amounts)
@@ -86,8 +86,8 @@ def track_bursts(
         .select("incident_id", "supplier_id", "material", "started_at")
         .transform(first_arrivals, "incident_id")
     )
-    runs = BucketedTable(warehouse, RUN_MATERIALS, "supplier_id")
-    bursts = BucketedTable(warehouse, BURSTS, "supplier_id")
+    runs = KeyedTable(warehouse, RUN_MATERIALS, "supplier_id")
+    bursts = KeyedTable(warehouse, BURSTS, "supplier_id")
 
     def as_runs(batch: DataFrame) -> DataFrame:
         counted = batch.groupBy("supplier_id", "started_at", "material").count()
@@ -100,7 +100,7 @@ def track_bursts(
             touched, lambda stored: _merge_runs(stored.unionByName(batch), max_gap), batch_id
         )
         whole_runs = (
-            runs.rows_for(touched)
+            runs.read(touched)
             .groupBy("supplier_id", "first_started_at")
             .agg(*_run_extent(), F.count("material").alias("material_count"))
         )

@@ -10,7 +10,7 @@ from tierwatch.operators.joins import spread_join
 from tierwatch.plans.changes.merging import is_delete
 from tierwatch.plans.ingest import extracts
 from tierwatch.plans.offers import with_supplier
-from tierwatch.sources.bucketed import BucketedTable
+from tierwatch.sources.keyed import KeyedTable
 from tierwatch.sources.schemas import COUNT, ID, MOMENT, MONEY, MONEY_TOTAL, RECORDS, TEXT, declare
 from tierwatch.sources.warehouse import Warehouse
 from tierwatch.streaming.redelivery import first_arrivals
@@ -110,7 +110,7 @@ def track_material_sourcing(
         total_spend_usd=F.col("annual_spend_usd"),
     )
     events = new_pairs.unionByName(records.select(*pair, *amounts), allowMissingColumns=True)
-    status = BucketedTable(warehouse, MATERIAL_STATUS, "material")
+    status = KeyedTable(warehouse, MATERIAL_STATUS, "material")
 
     def with_flag(totals: DataFrame) -> DataFrame:
         flag = labels.sourcing_risk_flag(F.col("supplier_count"), F.col("sole_source_suppliers"))

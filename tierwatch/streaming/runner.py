@@ -1,12 +1,13 @@
 """Runs a stream into a function that writes each batch, with a checkpoint to resume from."""
 
+import json
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tierwatch.session import SHUFFLE_PARTITIONS, stored_partition_count
+from tierwatch.session import SHUFFLE_PARTITIONS, default_settings, stored_partition_count
+from tierwatch.sources import filesystem
 from tierwatch.sources.scratch import scratch_scope, stage
 from tierwatch.sources.warehouse import Warehouse
 
@@ -36,11 +37,13 @@ def run_stream(
     (say, to "1 minute"), in which case it runs until stopped. A batch that was cut short is
     replayed under the same id, so `write_batch` must be safe to repeat.
     """
-    spark = warehouse.spark
+    spark, checkpoint = warehouse.spark, warehouse.path("_checkpoints", name)
     had_batch = False
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         nonlocal had_batch
+        if not had_batch:
+            _claim_tables(warehouse, name, checkpoint)
         had_batch = True
         # Staging runs the stateful operators once, and moves the batch out of the stream's own
         # session, where adaptive execution is off.
@@ -48,11 +51,14 @@ def run_stream(
             write_batch(stage(condense(batch), spark), batch_id)
         _log.info("finished batch %d of %s", batch_id, name)
 
+    _claim_tables(warehouse, name, checkpoint)
     interval = spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
-    with _state_defaults(spark):
-        query = writer.start(checkpointLocation=warehouse.path("_checkpoints", name))
+    # A query copies the session's settings when it starts.
+    partitions = {SHUFFLE_PARTITIONS: str(stored_partition_count(spark))}
+    with default_settings(spark, {**_STATE_ON_DISK, **partitions}):
+        query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
@@ -60,15 +66,16 @@ def run_stream(
     return had_batch
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them when it starts."""
-    defaults = {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: str(stored_partition_count(spark))}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _claim_tables(warehouse: Warehouse, name: str, checkpoint: str) -> None:
+    """Tie a stream's tables to the query id in its checkpoint, and refuse any other.
+
+    A query that starts over numbers its batches anew, and would skip or double rows.
+    """
+    spark, metadata = warehouse.spark, filesystem.join(checkpoint, "metadata")
+    has_started = filesystem.exists(spark, metadata)
+    own = {"id": json.loads(filesystem.read_text(spark, metadata))["id"] if has_started else None}
+    if warehouse.frozen(f"{name}_query", lambda: own) != own:
+        raise RuntimeError(
+            f"the checkpoint that built {name} is gone from {checkpoint}; "
+            "restore it or use a new output folder"
+        )

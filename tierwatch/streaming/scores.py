@@ -10,23 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwatch.functions.labels import tier_level
-from tierwatch.functions.rows import named
 from tierwatch.model import HIGH_SCORE
 from tierwatch.plans.changes.merging import MergedTable, is_delete
-from tierwatch.plans.scoring.factors import (
-    TOTALS,
-    factors_from_totals,
-    map_totals,
-    measure_totals,
-    supplier_factors,
-)
-from tierwatch.plans.scoring.scores import (
-    bound_aggregates,
-    fixed_bounds,
-    score_population,
-    with_scores,
-)
-from tierwatch.sources.bucketed import BucketedTable
+from tierwatch.plans.scoring.factors import TOTALS, factors_from_totals, map_totals, measure_totals
+from tierwatch.plans.scoring.scores import fixed_bounds, score_population, with_scores
+from tierwatch.sources.keyed import KeyedTable
 from tierwatch.sources.schemas import (
     COUNT,
     DAY,
@@ -68,7 +56,7 @@ def track_scores(
     totals.
     """
     records = MergedTable(warehouse, RECORDS, snapshot)
-    totals = BucketedTable(warehouse, SUPPLIER_TOTALS, "supplier_id")
+    totals = KeyedTable(warehouse, SUPPLIER_TOTALS, "supplier_id")
     if not totals.exists():
         totals.create(_supplier_totals(records.read()))
 
@@ -96,29 +84,23 @@ def _supplier_totals(records: DataFrame) -> DataFrame:
 
 
 def alert_on_tier_rises(
-    records: DataFrame, suppliers: DataFrame, snapshot: DataFrame, warehouse: Warehouse
+    records: DataFrame, suppliers: DataFrame, bounds: dict[str, float | None], warehouse: Warehouse
 ) -> DataFrame:
     """Keep a table of the days on which a supplier's running score rose into HIGH or CRITICAL.
 
-    The bounds are taken from `snapshot` on the first run and then frozen, so a supplier's alerts
-    depend on its own records alone. A late record counts on its own date: every supplier in a batch
-    has its alerts worked out afresh from its daily totals, which may revise or withdraw some.
+    The bounds are fixed, so a supplier's alerts depend on its own records alone. A late record
+    counts on its own date: every supplier in a batch has its alerts worked out afresh from its
+    daily totals, which may revise or withdraw some.
     """
-
-    def snapshot_bounds() -> dict[str, float | None]:
-        extremes = supplier_factors(suppliers, snapshot).agg(*named(**bound_aggregates()))
-        return extremes.first().asDict()
-
-    bounds = warehouse.frozen("tier_alert_bounds", snapshot_bounds)
-    daily = BucketedTable(warehouse, DAILY_TOTALS, "supplier_id")
-    alerts = BucketedTable(warehouse, TIER_ALERTS, "supplier_id")
+    daily = KeyedTable(warehouse, DAILY_TOTALS, "supplier_id")
+    alerts = KeyedTable(warehouse, TIER_ALERTS, "supplier_id")
     day = ["supplier_id", "record_date"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         known = batch.join(suppliers, "supplier_id", "semi")
         add_batch(daily, known, day, batch_id)
         touched = known.select("supplier_id").distinct()
-        alerts.put(touched, tier_rises(daily.rows_for(touched), bounds))
+        alerts.put(touched, tier_rises(daily.read(touched), bounds))
 
     dated = records.dropna(subset=day)
     run_stream(dated, warehouse, TIER_ALERTS.name, write_batch, lambda b: measure_totals(b, *day))

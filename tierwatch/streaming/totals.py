@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwatch.sources.bucketed import BucketedTable
+from tierwatch.sources.keyed import KeyedTable
 from tierwatch.sources.scratch import stage
 
 
@@ -15,7 +15,7 @@ def summed(rows: DataFrame, keys: Sequence[str], amounts: Iterable[str]) -> Data
 
 
 def add_batch(
-    table: BucketedTable,
+    table: KeyedTable,
     increments: DataFrame,
     keys: Sequence[str],
     batch_id: int,
