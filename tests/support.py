@@ -122,6 +122,18 @@ def stop_at_call(monkeypatch, owner, method, call):
     monkeypatch.setattr(owner, method, guarded)
 
 
+def record_results(monkeypatch, owner, function):
+    """A list that fills with whatever a function returns from now on."""
+    original, results = getattr(owner, function), []
+
+    def recorded(*args, **kwargs):
+        results.append(original(*args, **kwargs))
+        return results[-1]
+
+    monkeypatch.setattr(owner, function, recorded)
+    return results
+
+
 def _same_value(got, want):
     if isinstance(got, float) and isinstance(want, int | float):
         return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-7)

@@ -8,12 +8,12 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import distances_from, grouped
-from tests.support import assert_same_rows, by_key, frame_of, rows
+from tests.support import assert_same_rows, by_key, frame_of, record_results, rows
+from tierwatch.operators import cover, reachability
 from tierwatch.operators.communities import with_communities
 from tierwatch.operators.components import connected_components
 from tierwatch.operators.cover import small_cover
 from tierwatch.operators.diffusion import diffuse
-from tierwatch.operators.reachability import shortest_paths
 from tierwatch.operators.similarity import similar_sets
 
 
@@ -48,18 +48,31 @@ def test_components_of_a_long_chain_a_star_and_scattered_pairs(either_spark):
     }
 
 
-def test_shortest_paths_through_chains_shortcuts_and_cycles(spark):
-    edges = [*pairwise(range(40)), (3, 9), (20, 12), (7, 7), (50, 51), (51, 50), (0, 1)]
-    found = shortest_paths(frame_of(spark, "source int, target int", edges))
-    neighbours = grouped(edges)
+def edges_of(spark, pairs):
+    return frame_of(spark, "source int, target int", pairs)
+
+
+def test_paths_through_chains_shortcuts_and_cycles(spark):
+    edges = [*pairwise(range(32)), (3, 9), (20, 12), (7, 7), (50, 51), (51, 50), (0, 1)]
+    last_edges = [(31, 100), (12, 101), (5, 101), (51, 102), (51, 102)]
+    found = reachability.paths_to(edges_of(spark, edges), edges_of(spark, last_edges))
+    neighbours = grouped(edges + last_edges)
     assert sorted(rows(found)) == sorted(
         (start, node, steps)
         for start in neighbours
         for node, steps in distances_from(start, neighbours).items()
-        if steps
+        if node >= 100
     )
 
 
+def test_paths_through_a_hub_store_no_more_than_their_result(spark, monkeypatch):
+    edges = [(n, 0) for n in range(1, 10_001)] + [(0, -n) for n in range(1, 10_001)]
+    last_edges = [(-n, 99_999) for n in range(1, 10_001)]
+    stagings = record_results(monkeypatch, reachability, "stage_counted")
+    found = reachability.paths_to(edges_of(spark, edges), edges_of(spark, last_edges))
+    assert sum(count for _, count in stagings) == found.count() == 20_001
+
+
 @pytest.mark.parametrize(
     ("min_similarity", "min_shared", "popular_from"),
     [
@@ -101,6 +114,19 @@ def test_small_cover(spark, problem):
     brute_force.assert_small_minimal_cover(members, sets)
 
 
+@pytest.mark.parametrize(("length", "width"), [(260_000, 2), (30_000, 5)])
+def test_a_long_chain_is_covered_tightly_in_a_few_passes(spark, monkeypatch, length, width):
+    element = f"explode(sequence(id, id + {width - 1})) AS element"
+    chain = spark.range(length).selectExpr("id AS set_id", element)
+    passes = record_results(monkeypatch, cover, "_unrivalled_sets")
+
+    members = np.sort(small_cover(chain).toArrow()["set_id"])
+
+    assert len(passes) <= 8 and len(members) <= 1.1 * length / width
+    assert (members[0], members[-1]) == (0, length - 1)
+    assert np.diff(members).max() <= width < (members[2:] - members[:-2]).min()
+
+
 @pytest.mark.parametrize("own_share", [0.25, 1])
 def test_diffusion_solves_the_linear_system(spark, own_share):
     sets = random_sets(4, 80, 50, (1, 2, 6))

@@ -2,49 +2,59 @@
 
 import heapq
 from collections import defaultdict
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from itertools import cycle
 from math import ceil
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwatch.operators.components import linked_sets
 from tierwatch.operators.joins import spread_join
 from tierwatch.sources.scratch import discard, stage, stage_counted
 
 _ALLOWED_EXCESS = Fraction(11, 10)
-_PASSES_BEFORE_SPLITTING = 4
-_ROWS_IN_ONE_TASK = 500_000
 
 
 def small_cover(memberships: DataFrame) -> DataFrame:
     """The `set_id`s of a minimal cover of distinct, non-null `(set_id, element)` rows.
 
-    It has at most a tenth more members than the textbook greedy cover. Sets that alone hold some
-    element belong to every cover, so they go first and usually leave little to decide. Their number
-    is also a lower bound; only if it fails to prove the result small enough is the textbook cover,
-    which takes many more passes, computed as well.
+    It has at most a tenth more members than the textbook greedy cover, which breaks ties by id.
+    That one can take a pass per set, as on a chain, so a greedy cover with ties that do not wait
+    for each other is found first. Textbook passes then follow only until the sets they took, plus a
+    lower bound on those they still need, prove it small enough. Usually none is needed.
     """
+    forced, forced_count, undecided = _split_off_forced(memberships)
+    if undecided.isEmpty():
+        return forced
+    taken = [sets for sets, _, _ in _greedy_passes(_with_local_ties(undecided))]
+    extra, extra_count = stage_counted(_prune(undecided, reduce(DataFrame.union, taken)))
+
+    def is_proven(taken_count: int, rest: DataFrame) -> bool:
+        def suffices(floor: int) -> bool:
+            return forced_count + extra_count <= ceil(_ALLOWED_EXCESS * floor)
+
+        return suffices(taken_count) or suffices(taken_count + _fewest_possible(rest))
+
+    if is_proven(forced_count, undecided):
+        return forced.union(extra)
+    textbook, textbook_count = [], 0
+    for sets, count, still_open in _greedy_passes(memberships.withColumn("tie", F.lit(0))):
+        textbook, textbook_count = [*textbook, sets], textbook_count + count
+        _, inevitable, rest = _split_off_forced(still_open)
+        if is_proven(textbook_count + inevitable, rest):
+            return forced.union(extra)
+    return _prune(memberships, reduce(DataFrame.union, textbook))
+
+
+def _split_off_forced(memberships: DataFrame) -> tuple[DataFrame, int, DataFrame]:
+    """The sets that alone hold some element, their number, and the rows they leave uncovered."""
     holders = memberships.groupBy("element").agg(
         F.count("*").alias("holders"), F.min("set_id").alias("set_id")
     )
-    forced, floor = stage_counted(holders.where(F.col("holders") == 1).select("set_id").distinct())
-    undecided, undecided_count = stage_counted(_not_covered_by(memberships, forced))
-    if not undecided_count:
-        return forced
-    extra, extra_count = stage_counted(_prune(undecided, _greedy(undecided, F.xxhash64("set_id"))))
-    size = floor + extra_count
-    if size > ceil(_ALLOWED_EXCESS * floor):
-        floor += _count_unrelated_elements(undecided)
-    if size > ceil(_ALLOWED_EXCESS * floor):
-        textbook = _prune(memberships, _greedy(memberships, F.lit(0)))
-        textbook, textbook_size = stage_counted(textbook)
-        if textbook_size < size:
-            return textbook
-    return forced.union(extra)
+    forced, count = stage_counted(holders.where(F.col("holders") == 1).select("set_id").distinct())
+    return forced, count, stage(_not_covered_by(memberships, forced))
 
 
 def _rows_of(memberships: DataFrame, sets: DataFrame) -> DataFrame:
@@ -56,23 +66,20 @@ def _not_covered_by(memberships: DataFrame, sets: DataFrame) -> DataFrame:
     return spread_join(memberships, covered, "element", "left_anti")
 
 
-def _greedy(memberships: DataFrame, tiebreak: Column) -> DataFrame:
-    """The greedy cover: most new elements first, then the least `tiebreak`, then the least id.
+def _greedy_passes(memberships: DataFrame) -> Iterator[tuple[DataFrame, int, DataFrame]]:
+    """The greedy cover: most new elements first, then the least `tie`, then the least id.
 
-    Both kinds of pass take only sets that the one-at-a-time algorithm would take too. The second
-    is for long chains of sets that each wait for their neighbour.
+    Each pass takes only sets that the one-at-a-time algorithm would take too, and yields them,
+    their number, and the rows still open.
     """
-    schedule = [*[_unrivalled_sets] * _PASSES_BEFORE_SPLITTING, _solve_small_components]
-    chosen, still_open = [], memberships
-    for choose in cycle(schedule):
-        chosen.append(stage(choose(still_open.withColumn("tie", tiebreak))))
+    still_open, open_count = memberships, None
+    while open_count != 0:
+        sets, count = stage_counted(_unrivalled_sets(still_open))
         finished = still_open
-        still_open, open_count = stage_counted(_not_covered_by(finished, chosen[-1]))
+        still_open, open_count = stage_counted(_not_covered_by(finished, sets))
         if finished is not memberships:
             discard(finished)
-        if not open_count:
-            break
-    return reduce(DataFrame.union, chosen)
+        yield sets, count, still_open
 
 
 def _unrivalled_sets(memberships: DataFrame) -> DataFrame:
@@ -84,28 +91,37 @@ def _unrivalled_sets(memberships: DataFrame) -> DataFrame:
     return wins.where(F.col("count") == F.col("gain")).select("set_id")
 
 
-def _solve_small_components(memberships: DataFrame) -> DataFrame:
-    """The greedy cover of each connected part of the problem that is counted to fit in one task."""
+def _with_local_ties(memberships: DataFrame) -> DataFrame:
+    """Add a `tie` that favours what the textbook algorithm takes among sets of neighbouring ids.
 
-    def solve(part: pd.DataFrame) -> pd.DataFrame:
-        sets = defaultdict(set)
-        for tie, set_id, element in part[["tie", "set_id", "element"]].itertuples(index=False):
-            sets[tie, set_id].add(element)
-        queue, covered, chosen = sorted((-len(held), key) for key, held in sets.items()), set(), []
-        while queue:
-            queued_rank, key = heapq.heappop(queue)
-            gain = len(sets[key] - covered)
-            if gain == -queued_rank:
-                covered |= sets[key]
-                chosen.append(key[1])
-            elif gain:
-                heapq.heappush(queue, (-gain, key))
-        return pd.DataFrame({"set_id": chosen})
+    Each Arrow batch of the rows, in id order, is solved as if it were the whole problem. That only
+    advises on ties, so the cover is a greedy one wherever the batches are cut. A hash settles the
+    remaining ties, which keeps the number of passes logarithmic.
+    """
 
-    parts = stage(spread_join(memberships, linked_sets(memberships), "set_id"))
-    small = parts.groupBy("component").count().where(F.col("count") <= _ROWS_IN_ONE_TASK)
-    solvable = spread_join(parts, small, "component", "left_semi").groupBy("component")
-    return solvable.applyInPandas(solve, memberships.select("set_id").schema)
+    def advise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = defaultdict(set)
+            for set_id, element in batch.itertuples(index=False):
+                sets[set_id].add(element)
+            queue = sorted((-len(held), key) for key, held in sets.items())
+            covered, gains = set(), {}
+            while queue:
+                queued_rank, key = heapq.heappop(queue)
+                gain = len(sets[key] - covered)
+                if gain == -queued_rank:
+                    covered |= sets[key]
+                    gains[key] = gain
+                elif gain:
+                    heapq.heappush(queue, (-gain, key))
+            yield pd.DataFrame(gains.items(), columns=["set_id", "gain"])
+
+    rows = memberships.select("set_id", "element")
+    ordered = rows.repartitionByRange(*rows.columns).sortWithinPartitions("set_id")
+    advice = ordered.mapInPandas(advise, rows.select("set_id").schema.add("gain", "long"))
+    advice = stage(advice.groupBy("set_id").agg(F.sum("gain").alias("advice")))
+    tie = F.struct((-F.zeroifnull("advice")).alias("rank"), F.xxhash64("set_id").alias("hash"))
+    return spread_join(rows, advice, "set_id", "left").select(*rows.columns, tie.alias("tie"))
 
 
 def _prune(memberships: DataFrame, cover: DataFrame) -> DataFrame:
@@ -126,6 +142,14 @@ def _prune(memberships: DataFrame, cover: DataFrame) -> DataFrame:
         cover = kept.select("set_id").distinct()
 
 
+def _fewest_possible(memberships: DataFrame) -> int:
+    """A lower bound on any cover. An element takes at least 1 / size of its largest set of one."""
+    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
+    largest = spread_join(memberships, sizes, "set_id").groupBy("element").agg(F.max("size"))
+    shares = largest.toDF("element", "size").agg(F.sum(1 / F.col("size"))).first()[0] or 0
+    return max(ceil(shares * (1 - 1e-9)), _count_unrelated_elements(memberships))
+
+
 def _count_unrelated_elements(memberships: DataFrame) -> int:
     """Count some elements of which no two are in one set: any cover needs a member for each."""
     holders = memberships.groupBy("element").agg(F.count("*").alias("holders"))

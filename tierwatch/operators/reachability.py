@@ -1,43 +1,35 @@
-"""Everything that can be reached along directed edges, with the fewest steps it takes."""
+"""Which nodes lead to some wanted ones along directed edges, and in how few steps."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwatch.operators.joins import tiled_join
-from tierwatch.sources.scratch import discard, stage_measured
-
-
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """From edges `(source, target)`: every pair of different connected nodes, with its `steps`.
-
-    Each pass extends the longest known paths by all known paths, which doubles the distance that is
-    covered. A graph that is sixteen steps deep takes five passes, and cycles need no special care.
-    """
-    paths, longest = _stage_shortest(edges.select("source", "target", F.lit(1).alias("steps")))
-    covered = 1
-    while longest == covered:
-        longer = extend_paths(paths.where(F.col("steps") == covered), paths)
-        known = paths
-        paths, longest = _stage_shortest(known.union(longer))
-        discard(known)
-        covered *= 2
-    return paths
-
+from tierwatch.sources.scratch import discard, stage, stage_counted
 
-def extend_paths(first: DataFrame, then: DataFrame) -> DataFrame:
-    """Every path of `first` continued by every path of `then` that starts where it ends."""
-    heads = first.withColumnsRenamed({"target": "via", "steps": "head_steps"})
-    tails = then.withColumnRenamed("source", "via")
-    steps = F.col("head_steps") + F.col("steps")
-    return tiled_join(heads, tails, "via").select("source", "target", steps.alias("steps"))
+# Levels are read as one union, which is stored as a whole when it has grown to this many.
+_LEVELS_PER_PLAN = 24
 
 
-def keep_shortest(paths: DataFrame) -> DataFrame:
-    """The shortest of the paths between each pair of different nodes."""
-    between = paths.where(F.col("source") != F.col("target"))
-    return between.groupBy("source", "target").agg(F.min("steps").alias("steps"))
+def paths_to(edges: DataFrame, last_edges: DataFrame) -> DataFrame:
+    """Every `(source, target)` joined by any number of `edges` and then one of `last_edges`.
 
-
-def _stage_shortest(paths: DataFrame) -> tuple[DataFrame, int | None]:
-    staged, measured = stage_measured(keep_shortest(paths), longest=F.max("steps"))
-    return staged, measured["longest"]
+    Both have the columns `source` and `target`; `steps` is the length of the shortest such path.
+    The search walks backwards from the targets and keeps only pairs it has not seen, so it stores
+    nothing but the result, and cycles end by themselves. `edges` is read once per step.
+    """
+    frontier, found = stage_counted(last_edges.distinct().withColumn("steps", F.lit(1)))
+    levels, steps = [frontier], 1
+    while found:
+        steps += 1
+        onward = frontier.select(F.col("source").alias("via"), "target")
+        longer = tiled_join(edges.withColumnRenamed("target", "via"), onward, "via")
+        pairs = longer.select("source", "target").distinct()
+        unseen = pairs.join(reduce(DataFrame.union, levels), pairs.columns, "left_anti")
+        frontier, found = stage_counted(unseen.withColumn("steps", F.lit(steps)))
+        if len(levels) == _LEVELS_PER_PLAN:
+            separate, levels = levels, [stage(reduce(DataFrame.union, levels))]
+            discard(*separate)
+        levels.append(frontier)
+    return reduce(DataFrame.union, levels)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierwatch.functions.rows import named
 from tierwatch.operators.joins import spread_join
-from tierwatch.operators.reachability import extend_paths, keep_shortest, shortest_paths
+from tierwatch.operators.reachability import paths_to
 from tierwatch.plans.offers import material_records
 from tierwatch.sources.scratch import stage
 
@@ -71,15 +71,13 @@ def products_halted(
 def _base_materials(bill: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Each `product` with each base `material` it reaches and the fewest `steps` to it.
 
-    Only the steps between products take part in the search; base materials, which are far more
-    numerous, are attached once at the end. `among` narrows them to the materials of a frame.
+    `among` narrows the search to the materials of a frame.
     """
     products = bill.select(F.col("product").alias("input_material")).distinct()
     steps = bill.dropna(subset="input_material").distinct()
     steps = spread_join(steps, products.withColumn("made", F.lit(True)), "input_material", "left")
     steps = stage(steps.toDF("source", "target", "made"))
-    bought = steps.where(F.isnull("made")).select("source", "target", F.lit(1).alias("steps"))
+    made, bought = (steps.where(kind).drop("made") for kind in (F.col("made"), F.isnull("made")))
     if among is not None:
         bought = spread_join(bought, among.select("material").toDF("target"), "target", "left_semi")
-    indirect = extend_paths(shortest_paths(steps.where("made")), bought)
-    return stage(keep_shortest(bought.union(indirect)).toDF("product", "material", "steps"))
+    return paths_to(made, bought).toDF("product", "material", "steps")
