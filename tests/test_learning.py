@@ -14,9 +14,13 @@ from tierwatch.model import FACTORS
 from tierwatch.operators.kmeans import refine_clusters
 from tierwatch.plans.inputs import read_records, read_scored
 from tierwatch.plans.learning import jobs
+from tierwatch.plans.learning.forecast import forecast_lead_times
+from tierwatch.plans.learning.lateness import LatenessModel
 from tierwatch.plans.network.jobs import recommend_second_sources
 from tierwatch.plans.network.recommendations import second_sources
 from tierwatch.plans.scoring.scores import CONTRIBUTIONS
+from tierwatch.sources.schemas import PURCHASE_LINES
+from tierwatch.sources.tables import read_table
 
 MEASURES = [factor.measure for factor in FACTORS]
 
@@ -147,6 +151,21 @@ def test_the_lateness_model_copes_with_no_history_or_a_featureless_one(spark, da
     assert found == [(-1, pytest.approx(0.5, abs=0.05), None)]
 
 
+def test_the_lateness_regression_learns_from_few_lines_just_before_the_cutoff(spark, data):
+    def line(number):
+        is_rushed, promised = number % 2, date(2025, 6, 15)
+        return {
+            "line_id": number,
+            "ordered_on": promised - timedelta(5 if is_rushed else 60),
+            "promised_on": promised,
+            "received_at": datetime(2025, 6, 15 + is_rushed),
+        }
+
+    lines = read_table(spark, data(purchase_lines=map(line, range(20))), PURCHASE_LINES)
+    found = rows(LatenessModel.train(lines, date(2025, 7, 1)).predict(lines))
+    assert all(abs(probability - late) < 0.4 for _, probability, late in found)
+
+
 def test_a_saved_model_foresees_how_many_open_lines_come_late(spark, sample_dir, output_dir):
     statement = sql_for("open_line_outcomes", "2025-08-01")
     keys, open_lines, received, late = zip(*sql_rows(sample_dir, statement), strict=True)
@@ -179,6 +198,25 @@ def test_the_forecast_beats_the_mean_of_the_last_three_months(spark, sample_dir)
     assert np.abs(forecast - actual).mean() < np.abs(baseline - actual).mean()
 
 
+@pytest.mark.parametrize("damping", [1, 0.8])
+def test_a_trend_fades_by_its_damping_over_any_horizon(spark, damping):
+    months = [("A", date(2022 + n // 12, n % 12 + 1, 1), 50, 10.0 + n) for n in range(24)]
+    schema = "supplier_id string, month_start date, deliveries long, avg_lead_days double"
+    found = forecast_lead_times(frame_of(spark, schema, months), date(2024, 1, 1), 25, 6, damping)
+    first, second, third = (days for _, days in sorted(rows(found, *found.columns[1:3]))[::12])
+    assert second > first and third - second == pytest.approx((second - first) * damping**12)
+
+
+def test_a_supplier_that_is_only_slightly_safer_is_suggested(spark):
+    scores = [("A", "X", 39.9), ("B", "X", 39.1), ("C", "X", 39.9), ("D", "X", 20.0)]
+    offers = [(key, material) for key in "ABCD" for material in "klm"] + [("A", "own")]
+    found = second_sources(
+        frame_of(spark, "supplier_id string, material string", offers),
+        frame_of(spark, "supplier_id string, country string, composite_score double", scores),
+    )
+    assert by_key(found, "suggestion_rank", "suggested_supplier_id") == {1: "D", 2: "B"}
+
+
 def test_suggested_sources_are_new_safer_and_ranked(inputs):
     statement = f"SELECT material, supplier_id FROM ({sql_for('known_records')})"
     sources = grouped(sql_rows(inputs.data_dir, statement))

@@ -20,24 +20,34 @@ from tierwatch.sources.scratch import stage
 _MONTHLY_DECAYS = (0.9, 1.0, 0.6)
 _SLOPE_PENALTIES = (300, 30, 3000)
 
+DAMPING = 0.9
+
 _SEASON_PRIOR_MONTHS = 30
-_LONGEST_EXTRAPOLATION = 6
 _BASELINE_MONTHS = 3
 
 
 def forecast_lead_times(
-    monthly: DataFrame, first_month: date, horizon: int = 3, min_months: int = 6
+    monthly: DataFrame,
+    first_month: date,
+    horizon: int = 3,
+    min_months: int = 6,
+    damping: float = DAMPING,
 ) -> DataFrame:
     """Forecast `horizon` months from `first_month` on, from the earlier rows of a monthly trend.
 
     Beside each forecast stand a naive baseline, the mean of the last three months, and the month's
     real value if `monthly` has it. Suppliers with fewer than `min_months` are left out.
+
+    The trend is damped: each month after a supplier's last adds `damping` times what the month
+    before it added. With 1 the trend goes on unabated.
     """
+    if not 0 <= damping <= 1:
+        raise ValueError("damping must be from 0 to 1")
     monthly = stage(monthly.select("supplier_id", "month_start", "deliveries", "avg_lead_days"))
     history = monthly.where(F.col("month_start") < first_month)
     season = _seasonal_effect(history)
     history = history.withColumn("value", F.col("avg_lead_days") - season)
-    setting = _best_setting(history, month_start(first_month, -horizon))
+    setting = _best_setting(history, month_start(first_month, -horizon), damping)
 
     newest_first = Window.partitionBy("supplier_id").orderBy(F.desc("month_start"))
     recent = F.row_number().over(newest_first) <= _BASELINE_MONTHS
@@ -48,7 +58,7 @@ def forecast_lead_times(
         baseline_days=F.avg("recent_days"),
     )
     months_ahead = F.lit([month_start(first_month, step) for step in range(horizon)])
-    forecast = F.greatest(_value_on_line() + season, F.lit(0.0)).alias("forecast_days")
+    forecast = F.greatest(_value_on_line(damping) + season, F.lit(0.0)).alias("forecast_days")
     actual = monthly.drop("deliveries").withColumnRenamed("avg_lead_days", "actual_days")
     return (
         lines.where(F.col("months") >= min_months)
@@ -69,7 +79,7 @@ def _seasonal_effect(history: DataFrame) -> Column:
     return F.element_at(calendar, F.month("month_start"))
 
 
-def _best_setting(history: DataFrame, test_from: date) -> tuple[float, int]:
+def _best_setting(history: DataFrame, test_from: date, damping: float) -> tuple[float, int]:
     """The decay and penalty under which the months before `test_from` best predict the rest."""
     candidates = list(product(_MONTHLY_DECAYS, _SLOPE_PENALTIES))
     in_test = F.col("month_start") >= test_from
@@ -77,7 +87,7 @@ def _best_setting(history: DataFrame, test_from: date) -> tuple[float, int]:
         _fit_lines(history.where(~in_test), candidates)
         .join(history.where(in_test), "supplier_id")
         .groupBy("decay", "penalty")
-        .agg(F.round(F.avg(F.abs(_value_on_line() - F.col("value"))), 6).alias("error"))
+        .agg(F.round(F.avg(F.abs(_value_on_line(damping) - F.col("value"))), 6).alias("error"))
         .select("error", "decay", "penalty")
         .collect()
     )
@@ -104,7 +114,7 @@ def _fit_lines(history: DataFrame, settings: list[tuple[float, int]], **extra: C
     )
 
 
-def _value_on_line() -> Column:
+def _value_on_line(damping: float) -> Column:
     ahead = month_number(F.col("month_start")) - F.col("last_month")
-    time = F.least(ahead, F.lit(_LONGEST_EXTRAPOLATION))
+    time = ahead if damping == 1 else damping * (1 - F.pow(damping, ahead)) / (1 - damping)
     return F.col("level") + F.col("slope") * (time - F.col("mean_time"))

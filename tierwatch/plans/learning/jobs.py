@@ -97,11 +97,14 @@ def lead_time_forecast(
     run_date: date = SNAPSHOT_DATE,
     holdout_months: int = 3,
     horizon: int = 3,
+    damping: float = forecast.DAMPING,
 ) -> DataFrame:
     """Forecast each supplier's mean lead time for the coming months.
 
     The forecast starts `holdout_months` before the run date, so that it can be judged against what
-    happened. Set that to 0 to look ahead from the run date.
+    happened. Set that to 0 to look ahead from the run date. Each month ahead continues `damping`
+    of the previous month's trend.
     """
     monthly = monthly_delivery_trend(read_table(spark, data_dir, PURCHASE_LINES))
-    return forecast.forecast_lead_times(monthly, month_start(run_date, -holdout_months), horizon)
+    first_month = month_start(run_date, -holdout_months)
+    return forecast.forecast_lead_times(monthly, first_month, horizon, damping=damping)

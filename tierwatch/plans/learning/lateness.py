@@ -6,8 +6,9 @@ and for haste: a promise shorter than is usual for the supplier and material. Ev
 known when the order is placed.
 """
 
+import logging
 from dataclasses import dataclass, replace
-from datetime import date, timedelta
+from datetime import date
 from math import tau
 
 from pyspark.ml.feature import VectorAssembler
@@ -24,16 +25,18 @@ from tierwatch.sources.scratch import stage, stage_measured
 from tierwatch.sources.tables import read_table, small_frame
 from tierwatch.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 _PRIOR_LINES = 10
 _RATE_MARGIN = 1e-6
-_MIN_EXAMPLES_PER_OUTCOME = 50
 _RIDGE_LINES = 5
 
 # Lead times drift, so recent orders say more about what is usual than old ones.
 _TERMS_HALF_LIFE_DAYS = 180
 
-# Of the lines promised this shortly before the cutoff, mostly the punctual ones have arrived.
-_SETTLING_TIME = timedelta(days=21)
+# Of the lines promised shortly before the cutoff, mostly the punctual ones have arrived. One term
+# of the regression takes up that distortion, which halves every so many days before the cutoff.
+_UNSETTLED_HALF_LIFE_DAYS = 7
 
 _PARAMETERS = declare("parameters", term=TEXT, value=REAL)
 _TRACK_RECORDS = declare("track_records", supplier_id=TEXT, lines=COUNT, late_lines=COUNT)
@@ -68,23 +71,20 @@ class LatenessModel:
             ),
             usual_terms=stage(by_pair.agg(usual_days.alias("usual_days"))),
         )
-        settled = model._with_history(
-            training.where(F.col("promised_on") < cutoff - _SETTLING_TIME)
-        )
         # A training line must not find its own outcome in its supplier's record.
-        others = settled.withColumns(
+        others = model._with_history(training).withColumns(
             {
                 "lines": F.col("lines") - 1,
                 "late_lines": F.col("late_lines") - F.col("was_late").cast("int"),
             }
         )
-        return replace(model, coefficients=_fit_corrections(model._with_prior(others)))
+        return replace(model, coefficients=_fit_corrections(model._with_prior(others), cutoff))
 
     def predict(self, lines: DataFrame, *columns: str) -> DataFrame:
         """Each line with both an order and a promise date: its chance, outcome and `columns`."""
         terms = {"intercept": F.lit(1.0), **_features()}
         correction = sum(terms[name] * value for name, value in self.coefficients.items())
-        probability = 1 / (1 + F.exp(-(F.col("prior") + correction)))
+        probability = 1 / (1 + F.exp(-(terms["track_record"] + correction)))
         orders = self._with_prior(self._with_history(_orders(lines, *columns)))
         return orders.select("line_id", probability.alias("late_probability"), "was_late", *columns)
 
@@ -148,7 +148,7 @@ def _orders(lines: DataFrame, *columns: str) -> DataFrame:
 def _features() -> dict[str, Column]:
     season = F.month("promised_on") * (tau / 12)
     share_of_usual = F.coalesce(F.try_divide("allowed_days", "usual_days"), F.lit(1.0))
-    return {
+    features = {
         "track_record": F.col("prior"),
         "season_sine": F.sin(season),
         "season_cosine": F.cos(season),
@@ -156,15 +156,22 @@ def _features() -> dict[str, Column]:
         "tight_promise": (share_of_usual < 0.85).cast("double"),
         "rushed_promise": (share_of_usual < 0.75).cast("double"),
     }
+    return {name: _to_tenths(value) for name, value in features.items()}
+
+
+def _to_tenths(value: Column) -> Column:
+    return F.rint(value * 10) / 10
 
 
-def _fit_corrections(examples: DataFrame) -> dict[str, float]:
-    """The regression's coefficients; none if there are too few examples of either outcome.
+def _fit_corrections(examples: DataFrame, cutoff: date) -> dict[str, float]:
+    """The regression's coefficients over all examples; none if one outcome never occurs.
 
-    Lines with nearly equal features are counted into one weighted cell, so the lines are read once
+    Lines with equal features are counted into one weighted cell, so the lines are read once
     and the solver iterates over a table whose size does not grow with them.
     """
-    features = {name: F.rint(value * 10) / 10 for name, value in _features().items()}
+    days_settled = F.greatest(F.datediff(F.lit(cutoff), "promised_on"), F.lit(0))
+    unsettled = _to_tenths(F.pow(0.5, days_settled / _UNSETTLED_HALF_LIFE_DAYS))
+    features = {**_features(), "unsettled": unsettled}
     cells, totals = stage_measured(
         examples.groupBy(*named(**features)).agg(
             *named(examples=F.count("*"), late=F.count_if("was_late"))
@@ -172,7 +179,8 @@ def _fit_corrections(examples: DataFrame) -> dict[str, float]:
         late=F.sum("late"),
         punctual=F.sum(F.col("examples") - F.col("late")),
     )
-    if min(count or 0 for count in totals.values()) < _MIN_EXAMPLES_PER_OUTCOME:
+    if not all(totals.values()):
+        _log.warning("no late or no punctual line to learn from; using suppliers' records alone")
         return {}
     regression = GeneralizedLinearRegression(
         family="binomial",
@@ -183,5 +191,7 @@ def _fit_corrections(examples: DataFrame) -> dict[str, float]:
     )
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)
     fitted = regression.fit(vectors.withColumn("label", F.col("late") / F.col("examples")))
-    slopes = zip(features, fitted.coefficients.toArray().tolist(), strict=True)
-    return {"intercept": fitted.intercept, **dict(slopes)}
+    slopes = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
+    # Predictions are of final outcomes, for which that term is 0.
+    del slopes["unsettled"]
+    return {"intercept": fitted.intercept, **slopes}

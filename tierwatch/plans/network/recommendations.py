@@ -19,7 +19,7 @@ from tierwatch.sources.scratch import stage
 def second_sources(records: DataFrame, scores: DataFrame, count: int = 3) -> DataFrame:
     """For each single-sourced material, the `count` likeliest suppliers with a lower score.
 
-    Lower means lower in whole points; if the current supplier has no score, anything below HIGH.
+    If the current supplier has no score, any score below HIGH counts as lower.
     `family_coverage` is the share of the material's family that the suggested supplier offers.
     `confidence` discounts it by how little of the current supplier's range lies in that family,
     since a generalist says little about what its materials are. A material whose family has no
@@ -38,7 +38,7 @@ def second_sources(records: DataFrame, scores: DataFrame, count: int = 3) -> Dat
         *named(
             current_supplier_id=F.col("supplier_id"),
             current_score=F.col("composite_score"),
-            ceiling=F.floor(F.coalesce("composite_score", F.lit(HIGH_SCORE))),
+            ceiling=F.coalesce("composite_score", F.lit(HIGH_SCORE)),
         ),
     )
     needs = stage(needs)
@@ -75,11 +75,21 @@ def _presence(pairs: DataFrame, materials: DataFrame, scores: DataFrame) -> Data
 def _shortlists(presence: DataFrame, requests: DataFrame, count: int) -> DataFrame:
     """For each requested family and ceiling, the best `count` suppliers that score under it.
 
-    They must be among the best of their own whole point, and there are only 101 points, so however
-    large a family is, few of its suppliers reach the join.
+    Each is among the best of a lower whole point, or among the best of its exact score within the
+    ceiling's own point. Scores have 101 points of 100 values each, so however large a family is, a
+    request meets at most about 200 x `count` of its suppliers.
     """
     best_first = [F.desc("related_materials"), "composite_score", "supplier_id"]
     rated = presence.withColumn("point", F.floor("composite_score")).dropna(subset="point")
-    leaders = top_per_group(rated, ["family", "point"], best_first, count, "_rank").drop("focus")
-    eligible = requests.join(leaders, "family").where(F.col("point") < F.col("ceiling"))
+
+    def leaders(level: str) -> DataFrame:
+        return top_per_group(rated, ["family", level], best_first, count, "_rank").drop("focus")
+
+    lower_points = requests.join(leaders("point"), "family").where("point < floor(ceiling)")
+    own_point = (
+        requests.withColumn("point", F.floor("ceiling"))
+        .join(leaders("composite_score"), ["family", "point"])
+        .where("composite_score < ceiling")
+    )
+    eligible = lower_points.unionByName(own_point)
     return top_per_group(eligible, ["family", "ceiling"], best_first, count, "suggestion_rank")
