@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tierwatch import catalog
 
@@ -12,7 +13,7 @@ JOBS = catalog.jobs()
 
 @pytest.fixture
 def plans_of(spark_at_scale, awkward_dir, monkeypatch, capsys):
-    """The physical plans of a job's result and of everything it writes, as one text."""
+    """The physical plans of a job's result and of everything it writes or collects, as one text."""
 
     def explaining(write):
         def explain_and_write(writer, *args, **options):
@@ -21,10 +22,16 @@ def plans_of(spark_at_scale, awkward_dir, monkeypatch, capsys):
 
         return explain_and_write
 
+    def explain_and_collect(frame):
+        frame.explain("formatted")
+        return collect(frame)
+
     def run(name):
         JOBS[name](spark_at_scale, awkward_dir).explain("formatted")
         return capsys.readouterr().out
 
+    collect = DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", explain_and_collect)
     for method in ("parquet", "save"):
         monkeypatch.setattr(DataFrameWriter, method, explaining(getattr(DataFrameWriter, method)))
     return run
@@ -59,6 +66,14 @@ def test_records_are_read_once_and_without_their_text(plans_of, name):
     assert not columns & {"id", "material", "regulatory_compliance"}
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("spend_risk_concentration", 1), ("country_dependency", 2), ("export_bi_bundle", 2)],
+)
+def test_reports_read_the_records_to_score_them_and_at_most_once_more(plans_of, name, scans):
+    assert len(columns_read(plans_of(name), "supply_chain_records")) == scans
+
+
 def test_date_filters_reach_the_scan_and_remarks_are_never_read(plans_of):
     plans = plans_of("derive_supply_records") + plans_of("disruption_downtime")
     assert "GreaterThanOrEqual(ordered_on,2025-01-01)" in plans

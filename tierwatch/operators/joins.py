@@ -23,8 +23,10 @@ def _as_list(on: str | Sequence[str]) -> list[str]:
 class SpreadFacts:
     """The large side of a join, with its hot keys found once for any number of joins."""
 
-    def __init__(self, facts: DataFrame, on: str | Sequence[str]) -> None:
-        self._facts, self._keys = facts, _as_list(on)
+    def __init__(
+        self, facts: DataFrame, on: str | Sequence[str], counted: DataFrame | None = None
+    ) -> None:
+        self._facts, self._keys, self._counted = facts, _as_list(on), counted
 
     def join(
         self,
@@ -58,7 +60,7 @@ class SpreadFacts:
 
     @cached_property
     def _hot_keys(self) -> HotKeys | None:
-        return find_hot_keys(self._facts, self._keys)
+        return find_hot_keys(self._facts, self._keys, self._counted)
 
 
 def spread_join(

@@ -57,18 +57,23 @@ class HotKeys:
         return F.coalesce(F.try_element_at(by_slot, self.slot), F.lit(1))
 
 
-def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(
+    frame: DataFrame, keys: Sequence[str], counted: DataFrame | None = None
+) -> HotKeys | None:
     """Count all rows by a hash of their key; None if the frame is small or evenly spread.
 
     Counting by hash slot instead of by key keeps the shuffle and the result at a fixed size. An
     ordinary key that shares a slot with a hot one is treated as hot, which does no harm.
+
+    If the rows per key are known, give the keys and their `count` as `counted` to save the pass.
     """
     if is_small(frame):
         return None
     pieces = piece_count(frame)
     slot_count = min(max(pieces * _SLOTS_PER_PIECE, _MIN_SLOTS), _MAX_SLOTS)
     slot = F.pmod(F.xxhash64(*keys), F.lit(slot_count)).cast("int")
-    counts = dict(frame.groupBy(slot).count().collect())
+    by_slot = frame.groupBy(slot).count() if counted is None else counted.groupBy(slot).sum("count")
+    counts = dict(by_slot.collect())
     total = sum(counts.values())
     limit = max(total / pieces, _HOT_FROM_MEAN_SLOTS * ceil(total / slot_count))
     hot = {number: ceil(rows * pieces / total) for number, rows in counts.items() if rows > limit}

@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwatch.model import SNAPSHOT_DATE
-from tierwatch.plans.scoring.scores import score, score_table
+from tierwatch.plans.scoring.scores import score, score_table, with_stored_scores
 from tierwatch.sources.schemas import RECORDS, RISK_SCORES, SUPPLIERS
 from tierwatch.sources.scratch import scratch_scope
 from tierwatch.sources.tables import read_table
 from tierwatch.sources.warehouse import Warehouse
 
-_shared: ContextVar[dict[tuple[str, date], DataFrame]] = ContextVar("shared_scores")
+_shared: ContextVar[dict[tuple, DataFrame]] = ContextVar("shared_scores")
 
 
 def read_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,14 +25,39 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RECORDS)
 
 
-def read_scored(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
-    """Score the suppliers of a data folder by the standard model."""
-    known, key = _shared.get({}), (data_dir, run_date)
+def read_scored(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = SNAPSHOT_DATE,
+    scores_dir: str | None = None,
+) -> DataFrame:
+    """Score the suppliers of a data folder by the standard model.
+
+    With `scores_dir` nothing is scored: each supplier takes its score, tier and date from the
+    `risk_scores` table in that folder, and those without a row there are left out.
+    """
+    known, key = _shared.get({}), (data_dir, run_date, scores_dir)
     if key not in known:
-        known[key] = score(read_suppliers(spark, data_dir), read_records(spark, data_dir), run_date)
+        inputs = read_suppliers(spark, data_dir), read_records(spark, data_dir)
+        if scores_dir:
+            known[key] = with_stored_scores(*inputs, read_table(spark, scores_dir, RISK_SCORES))
+        else:
+            known[key] = score(*inputs, run_date)
     return known[key]
 
 
+def read_scores(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = SNAPSHOT_DATE,
+    scores_dir: str | None = None,
+) -> DataFrame:
+    """`read_scored` where the score table will do. A stored one spares reading the records."""
+    if scores_dir:
+        return read_table(spark, scores_dir, RISK_SCORES)
+    return read_scored(spark, data_dir, run_date)
+
+
 @contextmanager
 def shared_scores(spark: SparkSession) -> Iterator[None]:
     """Let the jobs in a block share one scoring of each data folder. It is a scratch scope too."""

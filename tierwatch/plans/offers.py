@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwatch.functions.rows import named
-from tierwatch.operators.joins import spread_join
+from tierwatch.operators.joins import SpreadFacts, spread_join
 from tierwatch.sources.scratch import stage
 
 
@@ -13,6 +13,14 @@ def with_supplier(rows: DataFrame, suppliers: DataFrame, *columns: str) -> DataF
     return spread_join(rows, suppliers.select("supplier_id", *columns), "supplier_id")
 
 
+def scored_records(records: DataFrame, scores: DataFrame, *columns: str) -> DataFrame:
+    """`with_supplier` for the records that were scored; a scored frame already knows their skew."""
+    counted = None
+    if "total_materials" in scores.columns:
+        counted = scores.select("supplier_id", F.col("total_materials").alias("count"))
+    return SpreadFacts(records, "supplier_id", counted).join(scores.select("supplier_id", *columns))
+
+
 def material_records(records: DataFrame, suppliers: DataFrame, *columns: str) -> DataFrame:
     """The records that name a material and one of `suppliers`, with that supplier's `columns`."""
     return with_supplier(records.where(F.col("material").isNotNull()), suppliers, *columns)

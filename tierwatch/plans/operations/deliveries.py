@@ -9,6 +9,7 @@ from tierwatch.functions.dates import month_number, start_of_day
 from tierwatch.functions.numbers import exact_mean, percent, sum_or_zero
 from tierwatch.plans.offers import with_supplier
 from tierwatch.plans.operations.lines import deliveries, is_late, once_each, received_on
+from tierwatch.sources.scratch import stage
 
 _QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 _QUANTILE_ACCURACY = 2000
@@ -72,7 +73,7 @@ def lead_time_quantiles(suppliers: DataFrame, lines: DataFrame) -> DataFrame:
     """The median and tail of lead times per supplier country, to within 0.05% of rank."""
     estimates = F.percentile_approx("lead_days", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        deliveries(with_supplier(lines, suppliers, "country"), "country")
+        with_supplier(stage(deliveries(lines)), suppliers, "country")
         .groupBy("country")
         .agg(
             F.count("*").alias("deliveries"),

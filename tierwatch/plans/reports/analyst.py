@@ -18,7 +18,7 @@ from tierwatch.functions.numbers import (
 )
 from tierwatch.functions.rows import as_doubles, named
 from tierwatch.model import HIGH_SCORE
-from tierwatch.plans.offers import with_supplier
+from tierwatch.plans.offers import scored_records
 from tierwatch.plans.reports.shares import with_grand_total
 from tierwatch.plans.scoring.factors import count_sole_source, with_summable_percentages
 from tierwatch.plans.scoring.scores import at_least
@@ -55,10 +55,10 @@ def country_dependency(records: DataFrame, scored: DataFrame) -> DataFrame:
         rounded_ratio(points, divisor, 2).cast("double").alias("avg_risk_score"),
         labels.dependency_alert(points / divisor).alias("dependency_alert"),
     )
-    supplied = with_supplier(records.select("supplier_id", "material"), scored, "place")
+    supplied = scored_records(records.select("supplier_id", "material"), scored, "place")
     breadth = supplied.groupBy("place").agg(F.count_distinct("material").alias("unique_materials"))
     return (
-        with_grand_total(totals.join(breadth, "place"), records)
+        with_grand_total(totals.join(breadth, "place"), records, scored)
         .select(
             "place.*",
             "supplier_count",
@@ -77,7 +77,7 @@ def sole_source_materials(records: DataFrame, scores: DataFrame) -> DataFrame:
     mean = rounded_ratio(*score_fraction(), 2)
     flag = labels.sourcing_risk_flag(F.col("supplier_count"), F.col("sole_source_suppliers"))
     return (
-        with_supplier(records, scores, "composite_score")
+        scored_records(records, scores, "composite_score")
         .groupBy("material")
         .agg(
             F.count_distinct("supplier_id").alias("supplier_count"),
@@ -119,7 +119,7 @@ def compliance_gaps(records: DataFrame, scores: DataFrame) -> DataFrame:
     supplier, standing = ["supplier_name", "country"], ["composite_score", "risk_tier"]
     status = ["regulatory_compliance", "last_audit_days_ago"]
     return (
-        with_supplier(records, scores, *supplier, *standing)
+        scored_records(records, scores, *supplier, *standing)
         .groupBy(*supplier, *status, *standing)
         .agg(
             F.count("*").alias("materials_supplied"),
@@ -142,9 +142,10 @@ def spend_risk_concentration(records: DataFrame, scored: DataFrame) -> DataFrame
     Suppliers are grouped by name, so namesakes with the same country and score merge.
     """
     grouped = scored.groupBy("supplier_name", "country", "composite_score", "risk_tier")
+    totals = grouped.agg(F.sum("total_spend").alias("total_spend_usd"))
     spend = F.col("total_spend_usd")
     return (
-        with_grand_total(grouped.agg(F.sum("total_spend").alias("total_spend_usd")), records)
+        with_grand_total(totals, records, scored)
         .select(
             "supplier_name",
             "country",

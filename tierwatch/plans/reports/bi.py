@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwatch.functions.numbers import mean_score, sum_or_zero
-from tierwatch.plans.offers import material_records, with_supplier
+from tierwatch.plans.offers import scored_records
 from tierwatch.plans.scoring.scores import score_table
 from tierwatch.sources.schemas import RECORD_MEASURES
 
@@ -19,7 +19,7 @@ def supply_chain_detail(records: DataFrame, scores: DataFrame, with_id: bool = F
     `with_id` adds `supplier_id`, for BI models that relate this dataset to the score summary.
     """
     supplier, standing = ["supplier_name", "country", "region"], ["composite_score", "risk_tier"]
-    detail = with_supplier(records, scores, *supplier, *standing)
+    detail = scored_records(records, scores, *supplier, *standing)
     detail = detail.select("supplier_id", *supplier, "material", *RECORD_MEASURES, *standing)
     return detail if with_id else detail.drop("supplier_id")
 
@@ -43,10 +43,10 @@ def country_risk_rollup(scored: DataFrame) -> DataFrame:
     )
 
 
-def material_risk_view(records: DataFrame, scores: DataFrame) -> DataFrame:
-    """Mean score over records, number of distinct supplier names and spend per material."""
+def material_risk_view(detail: DataFrame) -> DataFrame:
+    """From the detail dataset: mean score, distinct supplier names and spend per material."""
     return (
-        material_records(records, scores, "supplier_name", "composite_score")
+        detail.where(F.col("material").isNotNull())
         .groupBy("material")
         .agg(
             mean_score().alias("avg_risk_score"),

@@ -1,4 +1,8 @@
-"""Jobs that produce and publish the reports, the dashboard datasets and the BI datasets."""
+"""Jobs that produce and publish the reports, the dashboard datasets and the BI datasets.
+
+A job scores the suppliers itself, unless `scores_dir` names the folder in which an earlier run
+stored `risk_scores`. Then it shows those scores, whatever weights they were made with.
+"""
 
 from datetime import date
 from typing import Any
@@ -7,12 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwatch.model import HIGH_SCORE, SNAPSHOT_DATE
 from tierwatch.plans.ingest.refresh import store_inputs
-from tierwatch.plans.inputs import read_records, read_scored, read_suppliers, store_scores
+from tierwatch.plans.inputs import (
+    read_records,
+    read_scored,
+    read_scores,
+    read_suppliers,
+    store_scores,
+)
 from tierwatch.plans.reports import analyst, bi, dashboard, publishing
+from tierwatch.plans.scoring.jobs import score_suppliers
 from tierwatch.plans.scoring.scores import score, score_table
 from tierwatch.sources.schemas import RECORDS, RISK_SCORES, SUPPLIERS
 from tierwatch.sources.warehouse import open_warehouse
 
+# A weighting for times in which geopolitics matters more than sole sourcing.
+GEOPOLITICAL_WEIGHTS = {
+    "avg_sole_source": 20,
+    "avg_geo_risk": 40,
+    "avg_lead_time": 10,
+    "avg_on_time": 10,
+    "avg_quality_reject": 10,
+    "avg_audit_days": 5,
+    "total_disruptions": 5,
+}
+
 LONG_LEAD_TIME_EXPOSURE = """
     WITH slow AS (
         SELECT supplier_id, count(*) AS records, sum(annual_spend_usd) AS spend
@@ -45,13 +67,8 @@ def run_risk_refresh(
     stored = store_inputs(warehouse, read_suppliers(spark, data_dir), read_records(spark, data_dir))
     records = stored[RECORDS.name]
     scored = score(stored[SUPPLIERS.name], records, run_date)
-    published = warehouse.replace_all(
-        {
-            RISK_SCORES.name: score_table(scored),
-            **publishing.bi_datasets(records, scored),
-            **publishing.dashboard_datasets(scored),
-        }
-    )
+    others = {RISK_SCORES.name: score_table(scored), **publishing.dashboard_datasets(scored)}
+    published = publishing.publish_with_bi_datasets(warehouse, records, scored, others)
     return bi.risk_scores_summary(published[publishing.SCORE_SUMMARY])
 
 
@@ -61,14 +78,16 @@ def export_bi_bundle(
     output_dir: str | None = None,
     run_date: date = SNAPSHOT_DATE,
     file_format: str = "parquet",
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Publish the four BI datasets, and return control totals taken from the written files.
 
     `file_format` is parquet, orc, json or csv.
     """
     warehouse = open_warehouse(spark, output_dir, data_dir).section(file_format=file_format)
-    records, scored = read_records(spark, data_dir), read_scored(spark, data_dir, run_date)
-    written = warehouse.replace_all(publishing.bi_datasets(records, scored))
+    records = read_records(spark, data_dir)
+    scored = read_scored(spark, data_dir, run_date, scores_dir)
+    written = publishing.publish_with_bi_datasets(warehouse, records, scored, {})
     return publishing.control_totals(written, "dataset")
 
 
@@ -81,16 +100,38 @@ def publish_report_library(
     """Store the scores, save the six analyst reports built on them, and return control totals."""
     warehouse = open_warehouse(spark, output_dir, data_dir)
     records, scored = read_records(spark, data_dir), read_scored(spark, data_dir, run_date)
-    reports = publishing.analyst_reports(records, scored, store_scores(warehouse, scored))
+    measures = scored.drop(*RISK_SCORES.columns[1:])
+    as_stored = store_scores(warehouse, scored).join(measures, "supplier_id")
+    reports = publishing.analyst_reports(records, as_stored)
     return publishing.control_totals(warehouse.replace_all(reports), "report")
 
 
+def publish_from_stored_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scores_dir: str | None = None
+) -> DataFrame:
+    """Publish the six reports and four BI datasets from stored scores, without scoring again.
+
+    Returns control totals taken from the written files. The scores are only read. Without
+    `scores_dir`, a separate run first stores scores in the output folder, weighted for geopolitics.
+    """
+    warehouse = open_warehouse(spark, output_dir, data_dir)
+    if scores_dir is None:
+        scores_dir = warehouse.root
+        score_suppliers(spark, data_dir, scores_dir, weights=GEOPOLITICAL_WEIGHTS)
+    records = read_records(spark, data_dir)
+    scored = read_scored(spark, data_dir, scores_dir=scores_dir)
+    reports = publishing.analyst_reports(records, scored)
+    written = publishing.publish_with_bi_datasets(warehouse, records, scored, reports)
+    return publishing.control_totals(written, "dataset")
+
+
 def sql_over_tables(
     spark: SparkSession,
     data_dir: str,
     statement: str | None = None,
     parameters: dict[str, Any] | None = None,
     run_date: date = SNAPSHOT_DATE,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Run any SQL query over `supplier_master`, `supply_chain_records` and `risk_scores`.
 
@@ -102,95 +143,136 @@ def sql_over_tables(
         statement, parameters = LONG_LEAD_TIME_EXPOSURE, {"min_days": 90, **(parameters or {})}
     read_suppliers(spark, data_dir).createOrReplaceTempView(SUPPLIERS.name)
     read_records(spark, data_dir).createOrReplaceTempView(RECORDS.name)
-    score_table(read_scored(spark, data_dir, run_date)).createOrReplaceTempView(RISK_SCORES.name)
+    scores = read_scores(spark, data_dir, run_date, scores_dir)
+    score_table(scores).createOrReplaceTempView(RISK_SCORES.name)
     return spark.sql(statement, parameters)
 
 
 def supplier_dashboard(
-    spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = SNAPSHOT_DATE,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """The main report: operating measures, score and tier for every supplier."""
-    return analyst.supplier_dashboard(read_scored(spark, data_dir, run_date))
+    scored = read_scored(spark, data_dir, run_date, scores_dir)
+    return analyst.supplier_dashboard(scored)
 
 
-def country_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_dependency(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None
+) -> DataFrame:
     """Show over-reliance on countries: breadth, share of spend, mean risk and an alert level."""
-    return analyst.country_dependency(read_records(spark, data_dir), read_scored(spark, data_dir))
+    scored = read_scored(spark, data_dir, scores_dir=scores_dir)
+    return analyst.country_dependency(read_records(spark, data_dir), scored)
 
 
-def sole_source_materials(spark: SparkSession, data_dir: str) -> DataFrame:
+def sole_source_materials(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None
+) -> DataFrame:
     """Flag every material as single-sourced, partly sole-sourced or multi-sourced."""
-    records, scored = read_records(spark, data_dir), read_scored(spark, data_dir)
-    return analyst.sole_source_materials(records, scored)
+    scores = read_scores(spark, data_dir, scores_dir=scores_dir)
+    return analyst.sole_source_materials(read_records(spark, data_dir), scores)
 
 
 def high_risk_watchlist(
-    spark: SparkSession, data_dir: str, min_score: float = HIGH_SCORE
+    spark: SparkSession, data_dir: str, min_score: float = HIGH_SCORE, scores_dir: str | None = None
 ) -> DataFrame:
     """List the high-risk suppliers, with spend and performance split by compliance status."""
-    records, scored = read_records(spark, data_dir), read_scored(spark, data_dir)
-    return analyst.high_risk_watchlist(records, scored, min_score)
+    scores = read_scores(spark, data_dir, scores_dir=scores_dir)
+    return analyst.high_risk_watchlist(read_records(spark, data_dir), scores, min_score)
 
 
-def compliance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def compliance_gaps(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
     """Report spend by certification and audit age, flagging what is uncertified or overdue."""
-    return analyst.compliance_gaps(read_records(spark, data_dir), read_scored(spark, data_dir))
+    scores = read_scores(spark, data_dir, scores_dir=scores_dir)
+    return analyst.compliance_gaps(read_records(spark, data_dir), scores)
 
 
-def spend_risk_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_risk_concentration(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None
+) -> DataFrame:
     """Find where high spend meets high risk: share, risk-weighted spend and quadrant."""
-    records, scored = read_records(spark, data_dir), read_scored(spark, data_dir)
-    return analyst.spend_risk_concentration(records, scored)
+    scored = read_scored(spark, data_dir, scores_dir=scores_dir)
+    return analyst.spend_risk_concentration(read_records(spark, data_dir), scored)
 
 
-def supplier_scorecard(spark: SparkSession, data_dir: str, captions: bool = False) -> DataFrame:
+def supplier_scorecard(
+    spark: SparkSession, data_dir: str, captions: bool = False, scores_dir: str | None = None
+) -> DataFrame:
     """Rank all suppliers by risk. `captions` swaps the column names for readable headings."""
-    return dashboard.supplier_scorecard(read_scored(spark, data_dir), captions)
+    scored = read_scored(spark, data_dir, scores_dir=scores_dir)
+    return dashboard.supplier_scorecard(scored, captions)
 
 
-def supplier_score_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_score_series(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None
+) -> DataFrame:
     """Data for the dashboard's bar chart: every supplier's score and tier, lowest first."""
-    return dashboard.supplier_score_series(read_scored(spark, data_dir))
+    scores = read_scores(spark, data_dir, scores_dir=scores_dir)
+    return dashboard.supplier_score_series(scores)
 
 
-def country_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_risk_summary(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None
+) -> DataFrame:
     """Data for the dashboard's country chart: mean score, bar length, traffic light and band."""
-    return dashboard.country_risk_summary(read_scored(spark, data_dir))
+    scores = read_scores(spark, data_dir, scores_dir=scores_dir)
+    return dashboard.country_risk_summary(scores)
 
 
-def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_distribution(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None
+) -> DataFrame:
     """Data for the dashboard's pie: the number and percentage of suppliers in each tier."""
-    return dashboard.tier_distribution(read_scored(spark, data_dir))
+    scores = read_scores(spark, data_dir, scores_dir=scores_dir)
+    return dashboard.tier_distribution(scores)
 
 
-def spend_vs_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_vs_risk(spark: SparkSession, data_dir: str, scores_dir: str | None = None) -> DataFrame:
     """Data for the dashboard's scatter plot: spend in millions against score."""
-    return dashboard.spend_vs_risk(read_scored(spark, data_dir))
+    scored = read_scored(spark, data_dir, scores_dir=scores_dir)
+    return dashboard.spend_vs_risk(scored)
 
 
-def average_risk_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_risk_kpi(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None
+) -> DataFrame:
     """The headline figure: the mean risk score over all suppliers."""
-    return dashboard.average_risk(read_scored(spark, data_dir))
+    scores = read_scores(spark, data_dir, scores_dir=scores_dir)
+    return dashboard.average_risk(scores)
 
 
-def supply_chain_detail(spark: SparkSession, data_dir: str, with_id: bool = False) -> DataFrame:
+def supply_chain_detail(
+    spark: SparkSession, data_dir: str, with_id: bool = False, scores_dir: str | None = None
+) -> DataFrame:
     """The BI detail dataset: every supply record with its supplier, score and tier."""
-    records, scored = read_records(spark, data_dir), read_scored(spark, data_dir)
-    return bi.supply_chain_detail(records, scored, with_id)
+    scores = read_scores(spark, data_dir, scores_dir=scores_dir)
+    return bi.supply_chain_detail(read_records(spark, data_dir), scores, with_id)
 
 
 def risk_scores_summary(
-    spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = SNAPSHOT_DATE,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """The BI score dataset: every supplier's score and tier, riskiest first."""
-    return bi.risk_scores_summary(read_scored(spark, data_dir, run_date))
+    scores = read_scores(spark, data_dir, run_date, scores_dir)
+    return bi.risk_scores_summary(scores)
 
 
-def country_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_risk_rollup(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None
+) -> DataFrame:
     """The BI map dataset: mean score, number of suppliers and spend per country and region."""
-    return bi.country_risk_rollup(read_scored(spark, data_dir))
+    scored = read_scored(spark, data_dir, scores_dir=scores_dir)
+    return bi.country_risk_rollup(scored)
 
 
-def material_risk_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def material_risk_view(
+    spark: SparkSession, data_dir: str, scores_dir: str | None = None
+) -> DataFrame:
     """The BI material dataset: mean score, number of supplier names and spend per material."""
-    return bi.material_risk_view(read_records(spark, data_dir), read_scored(spark, data_dir))
+    scores = read_scores(spark, data_dir, scores_dir=scores_dir)
+    return bi.material_risk_view(bi.supply_chain_detail(read_records(spark, data_dir), scores))

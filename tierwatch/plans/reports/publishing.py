@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwatch.plans.reports import analyst, bi, dashboard
+from tierwatch.sources.warehouse import Warehouse
 
 SCORE_SUMMARY = "Risk_Scores_Summary"
+_DETAIL = "Full_Supply_Chain_Data"
 
 # The names that the spend and score columns go by across the published datasets.
 _SPEND_COLUMNS = (
@@ -22,14 +24,27 @@ _SPEND_COLUMNS = (
 _SCORE_COLUMNS = ("composite_score", "avg_risk_score")
 
 
-def bi_datasets(records: DataFrame, scored: DataFrame) -> dict[str, DataFrame]:
-    """The BI datasets, under the names that existing dashboards load."""
-    return {
-        "Full_Supply_Chain_Data": bi.supply_chain_detail(records, scored),
-        SCORE_SUMMARY: bi.risk_scores_summary(scored),
-        "Country_Risk_Rollup": bi.country_risk_rollup(scored),
-        "Material_Risk_View": bi.material_risk_view(records, scored),
-    }
+def publish_with_bi_datasets(
+    warehouse: Warehouse, records: DataFrame, scored: DataFrame, others: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Replace the BI datasets, under the names that dashboards load, side by side with `others`.
+
+    The material view is made from the written detail, so records meet their scores only once.
+    """
+    detail = bi.supply_chain_detail(records, scored)
+
+    def material_view() -> DataFrame:
+        return bi.material_risk_view(warehouse.replace(_DETAIL, detail))
+
+    written = warehouse.replace_all(
+        {
+            "Material_Risk_View": material_view,
+            SCORE_SUMMARY: bi.risk_scores_summary(scored),
+            "Country_Risk_Rollup": bi.country_risk_rollup(scored),
+            **others,
+        }
+    )
+    return {_DETAIL: warehouse.read(_DETAIL, detail.schema), **written}
 
 
 def dashboard_datasets(scored: DataFrame) -> dict[str, DataFrame]:
@@ -43,18 +58,14 @@ def dashboard_datasets(scored: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def analyst_reports(
-    records: DataFrame, scored: DataFrame, scores: DataFrame
-) -> dict[str, DataFrame]:
-    """The six analyst reports. Every score comes from `scores`; `scored` lends its measures."""
-    measures = scored.drop(*(name for name in scores.columns if name != "supplier_id"))
-    scored = scores.join(measures, "supplier_id")
+def analyst_reports(records: DataFrame, scored: DataFrame) -> dict[str, DataFrame]:
+    """The six analyst reports."""
     return {
         "supplier_dashboard": analyst.supplier_dashboard(scored),
         "country_dependency": analyst.country_dependency(records, scored),
-        "sole_source_materials": analyst.sole_source_materials(records, scores),
-        "high_risk_watchlist": analyst.high_risk_watchlist(records, scores),
-        "compliance_gaps": analyst.compliance_gaps(records, scores),
+        "sole_source_materials": analyst.sole_source_materials(records, scored),
+        "high_risk_watchlist": analyst.high_risk_watchlist(records, scored),
+        "compliance_gaps": analyst.compliance_gaps(records, scored),
         "spend_risk_concentration": analyst.spend_risk_concentration(records, scored),
     }
 

@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwatch.plans.scoring.scores import SPEND_OF_ALL_RECORDS
 
-def with_grand_total(rows: DataFrame, records: DataFrame) -> DataFrame:
+
+def with_grand_total(
+    rows: DataFrame, records: DataFrame, scored: DataFrame | None = None
+) -> DataFrame:
     """Add `grand_total`: the spend of all records, those of unknown suppliers included.
 
-    Shares of it can therefore add up to less than 100.
+    Shares of it can therefore add up to less than 100. The records are read only if `scored` did
+    not note their total when it was made.
     """
-    total = records.agg(F.sum("annual_spend_usd")).first()[0]
+    noted = {} if scored is None else scored.schema["total_spend"].metadata
+    if SPEND_OF_ALL_RECORDS in noted:
+        total = noted[SPEND_OF_ALL_RECORDS]
+    else:
+        total = records.agg(F.sum("annual_spend_usd")).first()[0]
     return rows.withColumn("grand_total", F.lit(total).cast("decimal(38,2)"))
