@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwatch.functions.rows import as_doubles
 from tierwatch.model import SNAPSHOT_DATE
-from tierwatch.plans.inputs import read_scored, read_suppliers, store_scores
-from tierwatch.plans.operations import deliveries, derived, incidents
+from tierwatch.plans.inputs import read_records, read_scored, read_suppliers, store_scores
+from tierwatch.plans.operations import deliveries, derived, gaps, incidents
 from tierwatch.plans.scoring.scores import SCORE_OUTCOME, score
 from tierwatch.sources.schemas import AUDITS, COUNTRY_RATINGS, INCIDENTS, PURCHASE_LINES
 from tierwatch.sources.tables import read_table
@@ -111,3 +111,11 @@ def disrupted_order_value(
     """For each incident, total the orders that fell due while it lasted."""
     reports, lines = (read_table(spark, data_dir, table) for table in (INCIDENTS, PURCHASE_LINES))
     return incidents.disrupted_order_value(reports, lines, run_date)
+
+
+def material_supply_gaps(
+    spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Find the periods in which every supplier of a material was down at once."""
+    suppliers, records = read_suppliers(spark, data_dir), read_records(spark, data_dir)
+    return gaps.supply_gaps(suppliers, records, read_table(spark, data_dir, INCIDENTS), run_date)

@@ -1,4 +1,4 @@
-"""Jobs that check the inputs before their scores are trusted."""
+"""Jobs that check and repair the inputs before their scores are trusted."""
 
 from datetime import date
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwatch.model import SNAPSHOT_DATE
 from tierwatch.plans.inputs import read_records, read_suppliers
-from tierwatch.plans.quality import consistency, constraints
-from tierwatch.sources.schemas import PURCHASE_LINES
+from tierwatch.plans.quality import cleaning, consistency, constraints
+from tierwatch.sources.schemas import PURCHASE_LINES, RECORDS
+from tierwatch.sources.scratch import stage
 from tierwatch.sources.tables import read_table
+from tierwatch.sources.warehouse import open_warehouse
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +53,22 @@ def reconcile_spend(
     """Compare recorded annual spend with what was really ordered in the last twelve months."""
     records, lines = read_records(spark, data_dir), read_table(spark, data_dir, PURCHASE_LINES)
     return consistency.reconcile_spend(records, lines, run_date, tolerance_pct)
+
+
+def clean_supply_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Repair mistyped keys and keep the latest record of each supplier and material.
+
+    Replaces `supply_chain_records` and the quarantine `rejected_supply_records`, which holds the
+    other records as they were. Returns every record's repaired keys and status.
+    """
+    suppliers, records = read_suppliers(spark, data_dir), read_records(spark, data_dir)
+    judged = stage(cleaning.judge_records(suppliers, records))
+    open_warehouse(spark, output_dir, data_dir).replace_all(
+        {
+            RECORDS.name: cleaning.kept_records(judged),
+            cleaning.RECORD_QUARANTINE: cleaning.rejected_records(judged),
+        }
+    )
+    return cleaning.as_repaired(judged).select("id", "supplier_id", "material", "status", "kept_id")
