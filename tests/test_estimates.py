@@ -83,7 +83,7 @@ def test_the_audit_sample_has_exact_sizes_and_typical_scores(inputs):
     )
     sample = rows(JOBS["audit_sample"](*inputs))
     assert len(set(sample) & set(population)) == len(sample)
-    for tier, percentage in priorities.AUDIT_PERCENTAGES.items():
+    for tier, percentage in {"🔴 CRITICAL": 20, "🟠 HIGH": 10, "🟡 MEDIUM": 5, "🟢 LOW": 1}.items():
         members, drawn = (
             [row[2] for row in group if row[3] == tier] for group in (population, sample)
         )
