@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
@@ -21,15 +21,18 @@ _SEVERAL = "several"
 _PARSERS = {date: date.fromisoformat, dict: json.loads}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the requested jobs, and show or save their results."""
-    options = build_parser().parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, catalog.Job] | None = None
+) -> None:
+    """Run the requested ones of `jobs`, by default the catalog's, and show or save the results."""
+    jobs = jobs or catalog.jobs()
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tierwatch").setLevel(logging.INFO)
     spark = build_session(f"tierwatch {options.command}", options.master, dict(options.conf))
     with shared_scores(spark):
         for name in options.jobs if options.command == _SEVERAL else [options.command]:
-            job = catalog.jobs()[name]
+            job = jobs[name]
             given = {p.name: getattr(options, p.name) for p in _own(job) if p.name in options}
             _deliver(name, job(spark, options.data_dir, **given), options)
 
@@ -43,7 +46,8 @@ def _deliver(name: str, result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=48)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, catalog.Job] | None = None) -> argparse.ArgumentParser:
+    jobs = jobs or catalog.jobs()
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("data_dir", help="the folder that holds the input tables")
     running = shared.add_argument_group("running and results")
@@ -61,12 +65,10 @@ def build_parser() -> argparse.ArgumentParser:
         _SEVERAL, parents=[shared], help="Run several jobs that keep no tables, scoring only once."
     )
     read_only = [
-        name
-        for name, job in catalog.jobs().items()
-        if "output_dir" not in inspect.signature(job).parameters
+        name for name, job in jobs.items() if "output_dir" not in inspect.signature(job).parameters
     ]
     several.add_argument("jobs", nargs="+", choices=read_only, metavar="JOB")
-    for name, job in catalog.jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[shared], help=summary, description=description)
