@@ -32,7 +32,8 @@ def test_no_overlap_within_the_tolerance_is_missed_and_no_other_reported(either_
     for number in range(200):
         item = random.choice(items)
         copy = replaced(item, *random.sample(range(len(item)), random.randint(0, len(item) // 3)))
-        texts.append(" ".join([*prose(100 + number, number % 4), copy, *prose(-number, number % 3)]))
+        before, after = prose(100 + number, number % 4), prose(-number, number % 3)
+        texts.append(" ".join([*before, copy, *after]))
     benchmark = frame_of(either_spark, ITEMS, enumerate(map(" ".join, items)))
 
     found = find_contamination(documents(either_spark, enumerate(texts)), benchmark).collect()
@@ -48,8 +49,9 @@ def test_an_overlap_is_located_whatever_its_case_and_punctuation(spark):
     passage = replaced(item, 5, 11, 20).upper().replace(" ", ",\n")
     before = f"😀 {text_of(2, 100_000)} “"
     benchmark = frame_of(spark, ITEMS, [(None, " ".join(item))] * 2 + [(2, None), (3, "")])
+    docs = documents(spark, [(None, f"{before}{passage}” end")] * 2)
 
-    found = find_contamination(documents(spark, [(None, f"{before}{passage}” end")] * 2), benchmark)
+    found = find_contamination(docs, benchmark)
 
     assert rows(found) == [(None, True, [(None, len(before), len(before + passage), 30, 3)])] * 2
 
@@ -65,5 +67,6 @@ def test_only_contaminated_rows_are_dropped(spark):
 
 def test_empty_tables(spark):
     one = [(1, text_of(1, 20))]
-    assert rows(find_contamination(documents(spark, one), frame_of(spark, ITEMS, []))) == [(1, False, [])]
+    against_nothing = find_contamination(documents(spark, one), frame_of(spark, ITEMS, []))
+    assert rows(against_nothing) == [(1, False, [])]
     assert rows(find_contamination(documents(spark, []), frame_of(spark, ITEMS, one))) == []

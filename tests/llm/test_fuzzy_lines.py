@@ -68,13 +68,14 @@ def test_the_first_line_of_each_connected_group_stays(request, session, slice_ro
     stays = [n == first for n, first in smallest_reachable(range(len(lines)), links).items()]
     parts = [range(start, start + 4) for start in range(0, len(lines), 4)]
     texts = ["\n".join(lines[n] for n in part) for part in parts]
+    docs = documents(request.getfixturevalue(session), enumerate(texts))
 
-    found = dedup_lines(documents(request.getfixturevalue(session), enumerate(texts)), slice_rows=slice_rows)
+    found = dedup_lines(docs, slice_rows=slice_rows)
 
     assert sum(stays[:27]) == 4
-    assert sorted(rows(found, "doc_id", "text", "n_lines", "removed_lines")) == [
-        (key, "\n".join(lines[n] for n in part if stays[n]), 4, [n % 4 for n in part if not stays[n]])
-        for key, part in enumerate(parts)
+    assert rows(found.orderBy("doc_id"), "text", "n_lines", "removed_lines") == [
+        ("\n".join(lines[n] for n in part if stays[n]), 4, [n % 4 for n in part if not stays[n]])
+        for part in parts
     ]
 
 
@@ -82,7 +83,7 @@ def test_odd_documents(spark):
     long_words = prose(5, 30_000)
     cases = [
         ((None, "No id comes first"), "No id comes first"),
-        ((1, "Sign up now!\n\n---\nown\nSIGN  UP — now\r\n---\n"), "Sign up now!\n\n---\nown\n---\n"),
+        ((1, "Join now!\n\n---\nown\nJOIN  — now\r\n---\n"), "Join now!\n\n---\nown\n---\n"),
         ((2, "no id comes first\ntwice"), "twice"),
         ((2, "one id, another text"), "one id, another text"),
         ((3, None), None),
@@ -90,7 +91,7 @@ def test_odd_documents(spark):
         ((5, replaced(long_words)), replaced(long_words)),
         ((6, replaced(long_words, 29_000) + "\nrest"), "rest"),
     ]
-    repeated, all_known = cases[2][0], (7, "own\n\nsign up now")
+    repeated, all_known = cases[2][0], (7, "own\n\njoin now")
     docs = documents(spark, [*(pair for pair, _ in cases), repeated, all_known])
 
     found = drop_repeated_lines(docs).collect()

@@ -37,7 +37,8 @@ def probability(word):
 
 
 def test_the_forward_recursion_sums_all_segmentations():
-    assert MODEL.log_likelihoods(pa.array(WORDS)) == pytest.approx([log(probability(w)) for w in WORDS])
+    wanted = [log(probability(word)) for word in WORDS]
+    assert MODEL.log_likelihoods(pa.array(WORDS)) == pytest.approx(wanted)
 
 
 def test_expected_counts_weigh_all_segmentations():
@@ -63,7 +64,8 @@ def test_an_existing_vocabulary_is_a_distribution_that_prefers_real_words():
 def test_scores_equal_plain_counting(request, session, broadcast_words):
     pairs = [(1, "a ABAB\ta\r\nÉ é"), (2, "b a"), (2, "b a"), (3, None), (4, ""), (5, " \n")]
     pairs += [(10, "a zzz\xa0a"), (None, "abab bb"), (6, "ba " * 50_000)]
-    tokens = [re.findall(r"[^ \t-\r]+", (text or "").encode().lower().decode()) for _, text in pairs]
+    lowered = [(text or "").encode().lower().decode() for _, text in pairs]
+    tokens = [re.findall(r"[^ \t-\r]+", text) for text in lowered]
     training = [words for (key, _), words in zip(pairs, tokens, strict=True) if key and key < 10]
     counts = Counter(token for words in training for token in [*words, None])
     scale = counts.total() + 0.1 * (len(counts) + 1)

@@ -51,8 +51,9 @@ def test_weights_are_exact_where_they_can_be_and_never_vanish():
 
 def test_a_mixture_follows_the_schedule_and_cycles_small_sources(either_spark):
     docs = [(n, "big", "text") for n in range(200)] + [(300, "unwanted", "text")]
-    docs += [(None, "small", None), (201, "small", ""), (201, "small", ""), (202, None, "x" * 10**6)]
-    frame = with_clashing_columns(frame_of(either_spark, SCHEMA, docs)).withColumn("slot", F.lit(""))
+    docs += [(None, "small", None), (201, "small", ""), (201, "small", "")]
+    docs += [(202, None, "x" * 10**6)]
+    frame = with_clashing_columns(frame_of(either_spark, SCHEMA, docs)).withColumn("slot", F.lit(0))
     weights = {"big": 5, "small": 3, None: 2, "unwanted": 0, "absent": 9}
 
     found = mix_sources(frame, weights, length=100, block_size=3).orderBy("position").collect()
@@ -71,8 +72,8 @@ def test_a_mixture_follows_the_schedule_and_cycles_small_sources(either_spark):
 
 
 def test_a_hot_source_is_spread_over_tasks_and_tempered(spark_at_scale):
-    source = F.when(F.col("id") < 3600, "hot").otherwise("cold").alias("source")
-    docs = spark_at_scale.range(4000).select(F.col("id").alias("doc_id"), source, F.lit("").alias("text"))
+    source = "if(id < 3600, 'hot', 'cold') AS source"
+    docs = spark_at_scale.range(4000).selectExpr("id AS doc_id", source, "'' AS text")
     mixture = mix_sources(docs, tempered_weights(docs))
     assert dict(mixture.groupBy("source").count().collect()) == {"hot": 3000, "cold": 1000}
     assert largest_task_share(mixture) < 0.5

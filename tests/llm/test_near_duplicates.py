@@ -63,7 +63,8 @@ def test_groups_equal_brute_force_however_buckets_are_sliced(request, session, s
 
 def test_exactly_one_row_of_each_group_stays(spark):
     words, other = prose(1, 200), text_of(2, 30)
-    pairs = [(5, replaced(words, 3)), (4, replaced(words)), (4, replaced(words)), (6, None), (7, "")]
+    pairs = [(5, replaced(words, 3)), (4, replaced(words)), (4, replaced(words))]
+    pairs += [(6, None), (7, "")]
     pairs += [(None, replaced(words, 9)), (None, other), (5, "another text under the same id")]
 
     found = drop_near_duplicates(documents(spark, pairs)).collect()

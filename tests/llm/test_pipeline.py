@@ -1,5 +1,7 @@
 """The whole pipeline on a corpus with one planted case for each stage."""
 
+from textwrap import fill
+
 import pytest
 
 import corpus_pipeline
@@ -32,9 +34,9 @@ def planted_dir(spark, tmp_path):
     texts = [(n, (insulting if n in TOXIC else text_of)(n, 80)) for n in [*range(150), 200, 3]]
     texts += [
         (COPY, text_of(1, 80)),
-        (NEAR_COPY, replaced(prose(2, 80), 0).replace(" ", "\n", 1)[:200] + "\n" + text_of(2, 80)[200:]),
+        (NEAR_COPY, fill(replaced(prose(2, 80), 0), 200)),
         (LEAK, f"{text_of(LEAK, 50)} {replaced(prose(999, 20), 7)}"),
-        (204, f"{text_of(4, 80).upper()}\nonly this line is new"),
+        (204, f"{text_of(4, 80).upper()}\nthis is new"),
         (205, None),
         (206, ""),
         (None, text_of(207, 50_000)),
@@ -51,7 +53,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted_dir):
         docs, present = stage(step(spark, docs, planted_dir)), present - cases
         assert docs.dtypes == columns and {row.doc_id for row in docs.collect()} == present, name
     assert docs.count() == len(present)
-    assert docs.where("doc_id = 204").select("text", "n_chars").first() == ("only this line is new", 21)
+    assert docs.where("doc_id = 204").select("text", "n_chars").first() == ("this is new", 11)
 
     mixture = corpus_pipeline.STAGES[-1][1](spark, docs, planted_dir).collect()
 

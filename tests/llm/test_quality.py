@@ -21,7 +21,8 @@ def example(number):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = documents(spark, [(n, example(n)) for n in [*range(200), 0]] + [(None, "a"), (200, None)])
+    examples = [(n, example(n)) for n in [*range(200), 0]]
+    docs = documents(spark, [*examples, (None, "a"), (200, None)])
     labels = [(n, 1 - n % 2) for n in [*range(201), 0, 999]] + [(None, 1), (1, None), (3, 7)]
     return fit_quality_model(docs, frame_of(spark, LABELS, labels), max_examples=150)
 

@@ -18,10 +18,12 @@ LAYOUTS = {
         <nav><ul><li><a href="/">{other}</a></ul></nav><!-- <p>{other} -->
         <div class="cookie-notice">{other}</div><main class="with-sidebar"><article>
         <header><h1>{title}</h1></header><div class=ad>{other}</div><div class="body">{body}</div>
-        <form><label>{other}</label></form><section id="comments"><article><p>{long}</article></section>
+        <form><label>{other}</label></form>
+        <section id="comments"><article><p>{long}</article></section>
         </article></main><aside>{long}</aside><footer>&copy; {other}</footer>""",
     "named": """<BODY class="has-sidebar"><FORM action=x><DIV ID="siteHeader">{other}</DIV>
-        <div class="story s{number}"><h1>{title}</h1><div class="text" title="a > b">{body}</div></div>
+        <div class="story s{number}"><h1>{title}</h1>
+        <div class="text" title="a > b">{body}</div></div>
         <div class="user-comments">{long}</div><div hidden>{other}</div></FORM></BODY>""",
     # Here only the comparison of pages can tell the article from the rest.
     "opaque": """<div><a href="/">Home</a> | <a href="/x">{other}</a></div>
@@ -44,7 +46,8 @@ def page(layout, number, url=None, paragraphs=None):
         long=text_of(-number, 300),
         fixed=text_of(7777, 300),
     )
-    return (number, url or f"https://{layout}.example/{number}", html), "\n".join([title, *paragraphs])
+    url = url or f"https://{layout}.example/{number}"
+    return (number, url, html), "\n".join([title, *paragraphs])
 
 
 @pytest.fixture(scope="module")

@@ -21,7 +21,8 @@ def example(number):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = documents(spark, [(n, example(n)) for n in [*range(200), 0]] + [(None, "a"), (201, None)])
+    examples = [(n, example(n)) for n in [*range(200), 0]]
+    docs = documents(spark, [*examples, (None, "a"), (201, None)])
     labels = [(n, int(n % 5 == 0)) for n in range(202)] + [(None, 1), (1, None)]
     return fit_toxicity_model(docs, frame_of(spark, LABELS, labels))
 
@@ -64,7 +65,8 @@ def test_unseen_texts_are_classified_and_their_insults_located(spark, model):
 
 def test_only_toxic_rows_are_dropped(spark, model):
     clean = [(None, None), (1, example(1001)), (1, example(1001))]
-    assert rows(drop_toxic(documents(spark, [*clean, (1, example(1000))]), model), "doc_id", "text") == clean
+    docs = documents(spark, [*clean, (1, example(1000))])
+    assert rows(drop_toxic(docs, model), "doc_id", "text") == clean
 
 
 def test_annotated_spans_teach_the_tagger_what_depends_on_context(spark):

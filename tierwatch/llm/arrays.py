@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
-# Working arrays are some twenty times the size of their text, and are fastest while they fit a cache.
+# Working arrays are some twenty times the size of their text, and fastest within a cache.
 _SLICE_BYTES = 2**19
 _ROW_OVERHEAD_BYTES = 256
 

@@ -44,8 +44,8 @@ def rotate_perspectives(
 
     A longer dialogue goes on in further parts of `turns_per_part` turns, each rendered for those
     who speak in it, so no dialogue has to fit one row or task. Texts are never cut. Repeated rows
-    count once. Turns are ordered by number, nulls last, and ties by speaker and text. A null text is
-    empty, a null or blank speaker is `unknown`, and rows without a `conv_id` form one dialogue.
+    count once. Turns are ordered by number, nulls last, and ties by speaker and text. A null text
+    is empty, a null or blank speaker is `unknown`, and rows without a `conv_id` form one dialogue.
     Other columns are ignored. An empty table, or system messages alone, give no rows.
     """
     if turns_per_part < 1:

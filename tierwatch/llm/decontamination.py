@@ -146,7 +146,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SeedFamily) -> DataF
 
 
 def _bitmap_of(item_seeds: DataFrame, seed_count: int) -> np.ndarray:
-    """A blocked Bloom filter: the top bits of a seed pick a cell, and its low bits mark that cell."""
+    """A blocked Bloom filter: the top bits of a seed pick a cell, and its low bits mark it."""
     wanted_bits = (seed_count * _CELLS_PER_SEED).bit_length()
     cell_bits = min(max(wanted_bits, _MIN_CELL_BITS), _MAX_CELL_BITS)
     marks = [f"shiftleft(1L, int(shiftright(seed, {6 * n}) & 63))" for n in range(_BITS_PER_SEED)]

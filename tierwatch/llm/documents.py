@@ -53,7 +53,7 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
 
 
 def is_held_out(folds: int) -> Column:
-    """Whether a row is in the one of `folds` folds that is never learnt from. False without an id."""
+    """Whether a row is in the one fold of `folds` that is never learnt from; false if no id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
 
 

@@ -59,7 +59,7 @@ class SimHash:
         """One row of blocks per line, which must have a word. Each distinct word has one vote."""
         features, bounds = distinct_per_group(word_hashes, bounds)
         sizes = np.diff(bounds)
-        # The bytes of an integer count the votes for eight bits at once, in runs that cannot overflow.
+        # An integer's bytes count votes for eight bits at once, in runs too short to overflow.
         runs = -(-sizes // _VOTES_PER_BYTE)
         line, run = expand(runs)
         run_starts = bounds[line] + run * _VOTES_PER_BYTE
@@ -148,7 +148,7 @@ def normal_forms(lines: pa.Array) -> list[str]:
 
 
 def _rewritten(docs: DataFrame, similarity: float, simhash: SimHash, slice_rows: int) -> DataFrame:
-    """Each distinct `row` with its `lines`, the positions `removed` and `kept`, and the new `text`."""
+    """Each distinct `row` with its `lines`, the positions `removed`, and the new `text`."""
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
     texts = keyed_texts(docs)

@@ -9,15 +9,21 @@ from tierwatch.llm.documents import is_held_out
 from tierwatch.llm.fuzzy_lines import dedup_lines
 from tierwatch.llm.language_model import score_language
 from tierwatch.llm.lattice import load_pieces
-from tierwatch.llm.mixing import Weights, mix_sources, tempered_weights
+from tierwatch.llm.mixing import mix_sources, tempered_weights
 from tierwatch.llm.near_duplicates import near_duplicate_groups
 from tierwatch.llm.quality import fit_quality_model, score_quality
-from tierwatch.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS, PAGES
+from tierwatch.llm.tables import (
+    BENCHMARK,
+    CONVERSATIONS,
+    DOCUMENTS,
+    LABEL_FOLDS,
+    PAGES,
+    training_labels,
+)
 from tierwatch.llm.templates import extract_main_text
 from tierwatch.llm.toxicity import fit_toxicity_model, score_toxicity
 from tierwatch.sources.tables import read_table
 
-LABEL_FOLDS = 5
 TEXT_FOLDS = 10
 
 
@@ -49,7 +55,9 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, PAGES))
 
 
-def source_mixture(spark: SparkSession, data_dir: str, weights: Weights | None = None) -> DataFrame:
+def source_mixture(
+    spark: SparkSession, data_dir: str, weights: dict[str, float] | None = None
+) -> DataFrame:
     """A mixture as long as the corpus; by default sources weigh as the root of their size."""
     docs = read_table(spark, data_dir, DOCUMENTS)
     return mix_sources(docs, weights or tempered_weights(docs))
@@ -78,11 +86,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5)
     return _with_prediction(score_toxicity(docs.select("doc_id", "text"), model), threshold)
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that classifiers learn from: all but the fold kept for measuring them."""
-    return read_table(spark, data_dir, LABELS).where(~is_held_out(LABEL_FOLDS))
-
-
 def _with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select(
         "doc_id",

@@ -79,9 +79,8 @@ def score_language(
 
     frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(vocabulary, broadcast_words))
     sums = ", ".join(f"{name} double" for name in _SUMS)
-    partly = texts.mapInArrow(
-        partial(_add_up_frequent, frequent), f"doc_id long, n_tokens long, {sums}, rare array<string>"
-    )
+    schema = f"doc_id long, n_tokens long, {sums}, rare array<string>"
+    partly = texts.mapInArrow(partial(_add_up_frequent, frequent), schema)
     partly = stage(partly.withColumn("row", F.monotonically_increasing_id()))
     rest = (
         partly.select("row", F.explode("rare").alias("word"))

@@ -1,4 +1,4 @@
-"""All the ways to spell a word with the pieces of a subword vocabulary, and their total probability.
+"""All the ways to spell a word with subword pieces, and their total probability.
 
 Pieces are independent, as in Kudo, "Subword regularization" (2018). They are matched as UTF-8
 bytes, and every single byte is a piece, so any word has a spelling.
@@ -125,7 +125,7 @@ class PieceModel:
         return np.bincount(lattice.piece, uses, len(self.log_probabilities))
 
     def updated(self, counts: np.ndarray, prior_strength: float) -> "PieceModel":
-        """The posterior after seeing counts, with these probabilities worth so many observations."""
+        """The posterior after seeing counts, with this model worth so many observations."""
         posterior = counts + prior_strength * np.exp(self.log_probabilities)
         return replace(self, log_probabilities=np.log(posterior / posterior.sum()))
 

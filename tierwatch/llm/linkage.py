@@ -34,7 +34,7 @@ _PAIRS_AT_ONCE = 2**16
 def signature_pools(
     items: DataFrame, entries: DataFrame, test: LinkTest, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
-    """Connect `items (id, signature)` that share a bucket in `entries (bucket, id)` and pass a test.
+    """Connect `items (id, signature)` that meet in `entries (bucket, id)` and pass a test.
 
     Most entries are alone in their bucket, so signatures are attached only to those that are not.
     Returns `id` and `component` for every item that has a link.

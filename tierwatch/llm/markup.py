@@ -196,7 +196,7 @@ def _settle_furniture(elements: list[Element]) -> None:
     """Pass the mark of furniture down, but lift it from whatever wraps the article's headline."""
     headline = next((each for each in reversed(elements) if each.tag == "h1"), None)
     around = ancestry(headline)
-    is_of_article = any(each.tag in ("article", "main") and not each.is_furniture for each in around)
+    is_of_article = any(e.tag in ("article", "main") and not e.is_furniture for e in around)
     is_only_one = sum(each.tag == "h1" for each in elements) == 1
     for element in around:
         is_wrapper = element.tag == "form" or (is_of_article and element.tag == "header")

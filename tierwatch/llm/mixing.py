@@ -28,6 +28,8 @@ Weights = Mapping[str | None, float]
 MAX_PERIOD = 100_000
 MAX_SOURCES = 100_000
 
+_PLAN = "planned_source string, size long, share long, period long, slots array<long>, draws long"
+
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, float]:
     """Weigh each source by its number of documents to a power: 1 as they are, 0 all alike."""
@@ -66,8 +68,8 @@ def mix_sources(
     # A source is ranked shard by shard, so that no task has to hold all of a large one.
     shards = stage(rows.groupBy("shard").count())
     earlier = Window.partitionBy("shard.source").orderBy("shard.number")
-    offsets = shards.select("shard", (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
-    within = Window.partitionBy("shard").orderBy("shuffled", "row.text")
+    offsets = shards.withColumn("offset", F.sum("count").over(earlier) - F.col("count"))
+    within = Window.partitionBy("shard").orderBy("shuffled", F.xxhash64("row.text"))
     ranked = rows.join(offsets, "shard").select(
         "row", "shard.source", (F.col("offset") + F.row_number().over(within) - 1).alias("rank")
     )
@@ -96,7 +98,7 @@ def mix_sources(
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Positive weights as whole numbers: exact if these fit `MAX_PERIOD`, else rounded to fit it."""
+    """Positive weights as whole numbers: exact if these fit `MAX_PERIOD`, else rounded."""
     exact = [Fraction(str(weight)) for weight in weights]
     scale, total = lcm(*(weight.denominator for weight in exact)), sum(exact)
     shares = [int(weight * scale) for weight in exact]
@@ -146,5 +148,4 @@ def _source_plans(shards: DataFrame, weights: Weights, length: int, block_size:
                 "draws": periods * len(slots) * block_size + in_last_period,
             }
         )
-    schema = "planned_source string, size long, share long, period long, slots array<long>, draws long"
-    return small_frame(spark, plans, schema)
+    return small_frame(spark, plans, _PLAN)

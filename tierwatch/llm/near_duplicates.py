@@ -163,8 +163,9 @@ def _groups(
     )
     pools = signature_pools(sets, entries, partial(_close_signatures, index), slice_rows)
     candidates = sets.join(pools.toDF("id", "bucket"), "id").join(texts, "key")
+    candidates = candidates.dropDuplicates(["key"]).drop("key")
     confirm = partial(_similar_sets, shingle_words, Fraction(str(similarity)), index)
-    labels = connect(candidates.dropDuplicates(["key"]), confirm, F.octet_length("text"), slice_rows)
+    labels = connect(candidates, confirm, F.octet_length("text"), slice_rows)
 
     alone = F.when(F.col("n_shingles") == 0, F.xxhash64("key"))
     members = spread_join(signed.drop("signature"), labels, "id", "left").select(
@@ -216,7 +217,8 @@ def _similar_sets(
         sets += np.split(shingles, bounds[1:-1])
 
     def is_similar(first: np.ndarray, second: np.ndarray) -> bool:
-        shared = int(np.count_nonzero(second.take(second.searchsorted(first), mode="clip") == first))
+        nearest = second.take(second.searchsorted(first), mode="clip")
+        shared = int(np.count_nonzero(nearest == first))
         union = len(first) + len(second) - shared
         return shared * similarity.denominator >= union * similarity.numerator
 

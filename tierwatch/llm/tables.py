@@ -1,9 +1,20 @@
-"""The declared schemas of the corpus tables."""
+"""The declared schemas of the corpus tables, and the labels to learn from."""
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tierwatch.llm.documents import is_held_out
 from tierwatch.sources.schemas import COUNT, ID, INT, TEXT, declare
+from tierwatch.sources.tables import read_table
 
 DOCUMENTS = declare("documents", doc_id=ID, text=TEXT, lang=TEXT, source=TEXT, n_chars=COUNT)
 LABELS = declare("labels", doc_id=ID, quality=INT, toxic=INT)
 BENCHMARK = declare("benchmark", item_id=ID, text=TEXT)
 PAGES = declare("pages", page_id=ID, url=TEXT, html=TEXT)
 CONVERSATIONS = declare("conversations", conv_id=ID, turn=ID, role=TEXT, text=TEXT)
+
+LABEL_FOLDS = 5
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that classifiers learn from: all but the fold kept for measuring them."""
+    return read_table(spark, data_dir, LABELS).where(~is_held_out(LABEL_FOLDS))

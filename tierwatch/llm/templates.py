@@ -41,6 +41,7 @@ from tierwatch.sources.scratch import discard, stage
 _MAIN_SHARE, _ARTICLE_SHARE = 0.6, 0.25
 
 _TOKENS = pa.list_(pa.int64())
+_SIGHTING = "host string, class long, tokens array<long>, nested_after long, is_valid boolean"
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -85,9 +86,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_support: float =
     by_host = SpreadFacts(skeletons, "host")
 
     candidates = stage(_frequent_classes(skeletons, min_pages, min_support))
-    sightings = by_host.join(candidates).mapInArrow(
-        _sightings, "host string, class long, tokens array<long>, nested_after long, is_valid boolean"
-    )
+    sightings = by_host.join(candidates).mapInArrow(_sightings, _SIGHTING)
     valid = (
         sightings.distinct()
         .groupBy("host", "class")
@@ -263,7 +262,7 @@ def _main_text(page: Page, fixed: Set[int], host_shares: Mapping[int, float]) ->
     own_shares = _text_shares(page.tokens, map(_size_of, page.blocks), fixed)
     if fixed and not own_shares and not host_shares:
         return _main_text(page, set(), {})
-    blocks = [each for each in page.blocks if not (each.element.is_furniture or each.token in fixed)]
+    blocks = [b for b in page.blocks if not (b.element.is_furniture or b.token in fixed)]
     role, is_marked_up = _main_role(page, blocks, own_shares, host_shares)
     region = {role}
     for element in page.elements[1:]:

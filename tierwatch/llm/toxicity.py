@@ -1,8 +1,8 @@
 """Tagging toxic spans with a conditional random field, and scoring documents from its marginals.
 
 The tagger learns from words labelled as inside or outside a span. Where only whole documents are
-labelled, `label_toxic_words` derives such labels first. A word's emission adds up weights of its own
-form, its beginnings and its ending, and of those of its two neighbours. A document's score is a
+labelled, `label_toxic_words` derives such labels first. A word's emission adds up weights of its
+own form, its beginnings and its ending, and of those of its two neighbours. A document's score is a
 logistic function of its expected number of toxic words and of its length.
 """
 
@@ -22,6 +22,7 @@ from tierwatch.llm.crf import Marginals, forward_backward
 from tierwatch.llm.documents import labelled_sample, whole_text, with_fields
 from tierwatch.llm.words import Words, plain_words
 from tierwatch.sources.scratch import discard, stage, stage_measured
+from tierwatch.sources.tables import small_frame
 
 _PREFIX_BYTES = (4, 5, 6, 7, 8, 10)
 _SUFFIX_BYTES = 5
@@ -76,7 +77,8 @@ class Tokens:
         inside = probabilities >= 0.5
         first = np.flatnonzero(inside & (self.from_previous(inside) == 0))
         last = np.flatnonzero(inside & (self.from_next(inside) == 0))
-        fields = [*self.words.offsets(first, last), np.maximum.reduceat(probabilities, first).round(6)]
+        highest = np.maximum.reduceat(probabilities, first).round(6)
+        fields = [*self.words.offsets(first, last), highest]
         return pa.ListArray.from_arrays(
             np.searchsorted(first, self.words.bounds).astype(np.int32),
             pa.StructArray.from_arrays(fields, ["start", "end", "probability"]),
@@ -148,7 +150,7 @@ def label_toxic_words(
     rate, cues = measured["rate"], []
     if rate is not None and 0 < rate < 1:
         variety = F.least(*(F.bit_count(F.bit_or(side)) for side in ("previous", "next")))
-        # Linear counting: how many values it takes to set so many of 64 bits; null once all are set.
+        # Linear counting: the values it takes to set so many of 64 bits; null once all are set.
         contexts = F.round(-64 * F.log(1 - variety / 64))
         toxic, clean = F.col("toxic"), F.col("clean")
         precision = toxic / (toxic + clean)
@@ -185,7 +187,7 @@ def fit_span_model(annotated: DataFrame, max_tagger_bytes: int = 4_000_000) -> T
         fitting = [(key, size) for key, label, size in sizes if label == wanted and size <= budget]
         totals = accumulate(size for _, size in fitting)
         chosen += [key for (key, _), total in zip(fitting, totals, strict=True) if total <= budget]
-    chosen = annotated.sparkSession.createDataFrame(pa.table({"example": pa.array(chosen, "int64")}))
+    chosen = small_frame(annotated.sparkSession, [{"example": e} for e in chosen], "example long")
     sample = annotated.join(F.broadcast(chosen), "example").dropDuplicates(["example"])
     tagger = _fit_tagger(sample.toArrow().sort_by("example"))
 
@@ -315,7 +317,7 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
-    """Ridge logistic regression by Newton's method, with an empty text as one more clean example."""
+    """Ridge logistic regression by Newton's method. An empty text is one more clean example."""
     evidence, labels = np.vstack([evidence, [1, 0, 0]]), np.append(labels, 0)
     coefficients = np.zeros(3)
     for _ in range(_TRAINING_STEPS):
