@@ -1,8 +1,8 @@
 """From raw documents to a training mixture, in five stages.
 
-Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and works
-on all that the stage before it kept. All but the last return the columns they were given, extra
-ones included. An empty table passes through each of them.
+Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
+works on all that the stage before it kept. All but the last return the columns they were given,
+extra ones included. An empty table passes through each of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from tierwatch.llm.decontamination import drop_contaminated
 from tierwatch.llm.fuzzy_lines import drop_repeated_lines
-from tierwatch.llm.jobs import training_labels
 from tierwatch.llm.mixing import mix_sources, tempered_weights
 from tierwatch.llm.near_duplicates import drop_near_duplicates
-from tierwatch.llm.tables import BENCHMARK, DOCUMENTS
+from tierwatch.llm.tables import BENCHMARK, DOCUMENTS, training_labels
 from tierwatch.llm.toxicity import drop_toxic, fit_toxicity_model
 from tierwatch.sources.scratch import discard, stage
 from tierwatch.sources.tables import read_table
@@ -70,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, through Parquet in the shared checkpoint folder."""
+    """Apply all stages to the folder's documents, through Parquet in the checkpoint folder."""
     docs, finished = read_table(spark, sf_dir, DOCUMENTS), []
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
