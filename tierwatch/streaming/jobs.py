@@ -22,7 +22,7 @@ from tierwatch.sources.schemas import (
     RECORD_MESSAGES,
     RECORDS,
 )
-from tierwatch.sources.tables import stream_table
+from tierwatch.sources.tables import read_table, stream_table
 from tierwatch.sources.warehouse import open_warehouse
 from tierwatch.streaming import operations, records, scores
 
