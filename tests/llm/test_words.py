@@ -23,14 +23,15 @@ def words_by_offsets(words, texts):
 @settings(deadline=None, database=None)
 @given(TEXTS)
 def test_offsets_give_back_the_words_of_each_text(texts):
-    patterns = {spaced_words: r"[^ \t-\r]+", plain_words: rf"[^\s{re.escape(string.punctuation)}—«]+"}
-    for split, pattern in patterns.items():
-        wanted = [(n, word) for n, text in enumerate(texts) for word in re.findall(pattern, text or "")]
+    for split, signs in ((spaced_words, ""), (plain_words, f"{string.punctuation}—«")):
+        lists = [re.findall(rf"[^\s{re.escape(signs)}]+", text or "") for text in texts]
+        wanted = [(n, word) for n, words in enumerate(lists) for word in words]
         assert words_by_offsets(split(pa.array(["cut off", *texts])[1:]), texts) == wanted
 
 
 def test_words_have_equal_hashes_only_if_they_are_equal():
-    words = ["a", "a\0", "abcdefgh", "abcdefghi", "abcdefghj", "x" * 16 + "y", "x" * 8 + "y" + "x" * 8]
+    words = ["a", "a\0", "abcdefgh", "abcdefghi", "abcdefghj"]
+    words += ["x" * 16 + "y", "x" * 8 + "y" + "x" * 8]
     hashes = spaced_words(pa.array([" ".join(words), "\n".join(words[::-1])])).hashes().tolist()
     assert len(set(hashes)) == len(words) and hashes == hashes[::-1]
 
