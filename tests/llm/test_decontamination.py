@@ -14,7 +14,7 @@ ALLOWED = {6: 0, 7: 0, 8: 0, 9: 1, 10: 1, 11: 1, 12: 1, 13: 2, 14: 2, 15: 2, 16:
 
 
 def overlaps(words, item):
-    size = min(len(item), 16)
+    size, words = min(len(item), 16), ["", "", "", *words, "", "", ""]
     starts = product(range(len(words) - size + 1), range(len(item) - size + 1))
     mismatches = (sum(map(str.__ne__, words[a : a + size], item[b : b + size])) for a, b in starts)
     return any(count <= ALLOWED.get(size, -1) for count in mismatches)
@@ -32,6 +32,7 @@ def test_no_overlap_within_the_tolerance_is_missed_and_no_other_reported(either_
     for number in range(200):
         item = random.choice(items)
         copy = replaced(item, *random.sample(range(len(item)), random.randint(0, len(item) // 3)))
+        copy = copy.split(" ", 2)[-1] if number % 8 == 0 else copy
         before, after = prose(100 + number, number % 4), prose(-number, number % 3)
         texts.append(" ".join([*before, copy, *after]))
     benchmark = frame_of(either_spark, ITEMS, enumerate(map(" ".join, items)))

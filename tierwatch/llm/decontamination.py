@@ -68,11 +68,9 @@ class SeedFamily:
             tolerances.append(allowed)
         return tolerances
 
-    def overlaps(self, matches: np.ndarray, item_words: int) -> list[tuple[int, int]]:
-        """The first and last matching word of each run of windows with few enough mismatches."""
-        window = min(self.window, item_words)
-        if len(matches) < window:
-            return []
+    def overlaps(self, matches: np.ndarray) -> list[tuple[int, int]]:
+        """Given which words of an item match: the first and last of each run of good windows."""
+        window = min(self.window, len(matches))
         box = np.ones(window, int)
         is_overlap = np.convolve(~matches, box, "valid") <= self.tolerances[window]
         covered = np.convolve(is_overlap, box) > 0
@@ -90,10 +88,11 @@ def find_contamination(
     `start` and `end` (code points from 0, the end excluded), `n_words` and `n_substituted`.
 
     Words are compared without case and punctuation, over whole texts of any length. An overlap is
-    a run of windows that match an item within the tolerance of `seeds`. An item shorter than the
-    window must match as a whole, and one shorter than every mask matches nothing; nor do null and
-    empty texts. Null ids are ids like any other, repeated rows get equal results, and other columns
-    are ignored. Against an empty benchmark every document is clean.
+    a run of windows that match an item within the tolerance of `seeds`, where words cut off by the
+    document's ends count as substituted. An item shorter than the window must match as a whole, and
+    one shorter than every mask matches nothing; nor do null and empty texts. Null ids are ids like
+    any other, repeated rows get equal results, and other columns are ignored. Against an empty
+    benchmark every document is clean.
     """
     found = _overlaps(docs, benchmark, seeds)
     overlap = F.struct("item_id", "start", "end", "n_words", "n_substituted")
@@ -202,12 +201,13 @@ def _verify(seeds: SeedFamily, batches: Batches) -> Batches:
         for row, shifts in enumerate(batch["shifts"].to_pylist()):
             document, item = documents[row], items[row]
             for shift in shifts:
-                start, end = max(shift, 0), min(shift + len(item), len(document))
-                matches = document[start:end] == item[start - shift : end - shift]
-                origin = words.bounds[row] + start
+                places = shift + np.arange(len(item))
+                is_inside = (places >= 0) & (places < len(document))
+                matches = is_inside & (document.take(places, mode="clip") == item)
+                origin = words.bounds[row] + shift
                 found += [
                     (row, origin + first, origin + last, np.count_nonzero(~matches[first:last]))
-                    for first, last in seeds.overlaps(matches, len(item))
+                    for first, last in seeds.overlaps(matches)
                 ]
         row, first, last, substituted = np.array(found, np.int64).reshape(-1, 4).T
         start, end = words.offsets(first, last)
