@@ -18,6 +18,7 @@ from tierwatch.functions.numbers import (
 )
 from tierwatch.functions.rows import as_doubles, named
 from tierwatch.model import HIGH_SCORE
+from tierwatch.operators.skew import is_small
 from tierwatch.plans.offers import scored_records
 from tierwatch.plans.reports.shares import with_grand_total
 from tierwatch.plans.scoring.factors import count_sole_source, with_summable_percentages
@@ -101,11 +102,15 @@ def high_risk_watchlist(
         "avg_on_time": exact_mean("on_time_delivery_pct"),
         "avg_reject_pct": exact_mean("quality_reject_pct"),
     }
-    by_status = with_summable_percentages(records).groupBy("supplier_id", "regulatory_compliance")
     supplier = ["supplier_name", "country", "composite_score", "risk_tier"]
+    watched = at_least(scores, min_score).select("supplier_id", *supplier)
+    # Filtering first pays only while it needs no shuffle; else the totals are less to move.
+    if is_small(watched):
+        records = records.join(watched, "supplier_id", "left_semi")
+    by_status = with_summable_percentages(records).groupBy("supplier_id", "regulatory_compliance")
     return (
         by_status.agg(*named(**measures))
-        .join(at_least(scores, min_score).select("supplier_id", *supplier), "supplier_id")
+        .join(watched, "supplier_id")
         .select("supplier_id", *supplier, *measures, "regulatory_compliance")
         .orderBy(F.desc("composite_score"), "supplier_id", "regulatory_compliance")
     )

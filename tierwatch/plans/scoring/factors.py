@@ -3,9 +3,13 @@
 Records are first reduced to sums and counts. Those shrink inside each task, so a supplier with a
 third of all records costs no more than any other, and they can be added up again: across months for
 the score history, and across batches for the streams.
+
+Every job needs the same few hundred column expressions, each a call into the JVM, so they are built
+once per process.
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,14 +44,16 @@ def count_sole_source() -> Column:
 
 def measure_totals(records: DataFrame, *keys: str, **extra: Column) -> DataFrame:
     """The `TOTALS` of the records in each group, and any `extra` aggregates."""
+    groups = with_summable_percentages(records).groupBy(*keys)
+    return groups.agg(*_total_aggregates(), *named(**extra))
+
+
+@cache
+def _total_aggregates() -> tuple[Column, ...]:
     return (
-        with_summable_percentages(records)
-        .groupBy(*keys)
-        .agg(
-            *named(record_count=F.count("*"), sole_source_records=count_sole_source(), **extra),
-            *(F.sum(measure).alias(f"{measure}_sum") for measure in MEASURES),
-            *(F.count(measure).alias(f"{measure}_values") for measure in MEASURES),
-        )
+        *named(record_count=F.count("*"), sole_source_records=count_sole_source()),
+        *(F.sum(measure).alias(f"{measure}_sum") for measure in MEASURES),
+        *(F.count(measure).alias(f"{measure}_values") for measure in MEASURES),
     )
 
 
@@ -61,21 +67,23 @@ def factors_from_totals(totals: DataFrame) -> DataFrame:
 
     Means are not weighted by spend. A measure without any value gives a null factor.
     """
+    return totals.select("*", *_factor_columns()).drop(*TOTALS)
 
+
+@cache
+def _factor_columns() -> list[Column]:
     def mean(measure: str) -> Column:
         return exact_ratio(F.col(f"{measure}_sum"), F.col(f"{measure}_values"))
 
     def total(measure: str) -> Column:
         return F.when(F.col(f"{measure}_values") > 0, F.col(f"{measure}_sum"))
 
-    return totals.withColumns(
-        {
-            **{f.name: total(f.measure) if f.summed else mean(f.measure) for f in FACTORS},
-            "total_materials": F.col("record_count"),
-            "total_spend": total("annual_spend_usd"),
-            "sole_source_count": F.col("sole_source_records"),
-        }
-    ).drop(*TOTALS)
+    return named(
+        **{f.name: total(f.measure) if f.summed else mean(f.measure) for f in FACTORS},
+        total_materials=F.col("record_count"),
+        total_spend=total("annual_spend_usd"),
+        sole_source_count=F.col("sole_source_records"),
+    )
 
 
 def supplier_factors(suppliers: DataFrame, records: DataFrame, how: str = "inner") -> DataFrame:

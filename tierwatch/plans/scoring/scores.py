@@ -7,7 +7,7 @@ can move a bound and with it every score, so filter after scoring, never before.
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import reduce
+from functools import cache, lru_cache, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -38,6 +38,7 @@ FACTOR_BOUNDS = declare(
 )
 
 
+@cache
 def bound_aggregates() -> dict[str, Column]:
     """The least and greatest value of each factor, as aggregates under the names in `BOUNDS`."""
     extremes = (extreme(factor.name) for factor in FACTORS for extreme in (F.min, F.max))
@@ -81,12 +82,20 @@ def with_scores(
     A supplier that lacks a factor has a null score and so the LOW tier, unless that factor is the
     same for everyone else, in which case everyone gets half its weight.
     """
-    weighted = {f.contribution: scaled_factor(f, bound) * f.weight / 100 for f in factors}
-    return (
-        factor_rows.withColumns(weighted)
-        .withColumn("composite_score", rounded_score(unrounded_score()))
-        .withColumn("risk_tier", risk_tier(F.col("composite_score")))
-    )
+    for columns in _scoring_steps(bound, tuple(factors)):
+        factor_rows = factor_rows.withColumns(columns)
+    return factor_rows
+
+
+@lru_cache(maxsize=8)
+def _scoring_steps(
+    bound: Callable[[str], Column], factors: tuple[Factor, ...]
+) -> list[dict[str, Column]]:
+    return [
+        {f.contribution: scaled_factor(f, bound) * f.weight / 100 for f in factors},
+        {"composite_score": rounded_score(unrounded_score())},
+        {"risk_tier": risk_tier(F.col("composite_score"))},
+    ]
 
 
 def score_population(
@@ -98,7 +107,8 @@ def score_population(
     read once however often the scores are used.
     """
     staged, bounds = stage_measured(factor_rows, **bound_aggregates())
-    scores = with_scores(staged, fixed_bounds(bounds), factors)
+    constants = [f"try_cast('{value}' AS double) AS {name}" for name, value in bounds.items()]
+    scores = with_scores(staged.selectExpr("*", *constants), factors=factors).drop(*BOUNDS)
     return scores.withColumn("scored_on", F.lit(run_date))
 
 
