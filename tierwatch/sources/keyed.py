@@ -70,21 +70,21 @@ class KeyedTable:
         `change` may return rows for those keys only. With a `batch_id` the update takes effect once
         however often the batch is replayed, so it need not be idempotent itself.
         """
-        if not self._log:
-            self.create(change(self.read()), batch_id)
-            return
-        if batch_id is not None and self._log.batch_id is not None:
+        if batch_id is not None and self._log and self._log.batch_id is not None:
             if batch_id < self._log.batch_id:
                 raise RuntimeError(f"{self._table.name} is ahead of its stream's checkpoint")
             if batch_id == self._log.batch_id:
                 return
-        rows = change(self.read(keys)).select(*self._typed_columns(), F.lit(False).alias(REMOVED))
-        markers = keys.select(self._key, F.lit(True).alias(REMOVED))
-        self.append(rows.unionByName(markers, allowMissingColumns=True), batch_id)
+        self.put(keys, change(self.read(keys)), batch_id)
 
-    def put(self, keys: DataFrame, rows: DataFrame) -> None:
+    def put(self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows` the content for the given distinct keys. A key without rows is removed."""
-        self.update(keys, lambda _: rows)
+        if not self._log:
+            self.create(rows, batch_id)
+            return
+        rows = rows.select(*self._typed_columns(), F.lit(False).alias(REMOVED))
+        markers = keys.select(self._key, F.lit(True).alias(REMOVED))
+        self.append(rows.unionByName(markers, allowMissingColumns=True), batch_id)
 
     def append(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Add rows that supersede all earlier ones of their keys. Those `REMOVED` stay hidden."""
