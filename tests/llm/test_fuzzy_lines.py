@@ -17,7 +17,13 @@ from tests.llm.corpus import (
     text_of,
 )
 from tests.support import assert_same_rows, rows
-from tierwatch.llm.fuzzy_lines import SimHash, dedup_lines, drop_repeated_lines, edit_distance
+from tierwatch.llm.fuzzy_lines import (
+    SimHash,
+    dedup_lines,
+    drop_repeated_lines,
+    edit_distance,
+    is_within_edits,
+)
 from tierwatch.llm.words import plain_words
 
 
@@ -42,6 +48,14 @@ def test_edit_distance(first, second):
     assert edit_distance(first, second) == slow_distance(first, second)
 
 
+@pytest.mark.parametrize("words", [prose(1, 1500), prose(1, 50) * 30], ids=["varied", "repetitive"])
+def test_the_shortcut_for_long_lines_decides_exactly(words):
+    first, second = replaced(words), replaced(words[3:], *range(0, 1500, 37))
+    distance = edit_distance(first, second)
+    assert is_within_edits(first, second, distance)
+    assert not is_within_edits(first, second, distance - 1)
+
+
 @pytest.mark.parametrize("size", [40, 1000])
 def test_simhash_bits_differ_by_the_angle_between_word_sets(size):
     sets = [[f"{n}w{word}" for word in range(size)] for n in range(40)]

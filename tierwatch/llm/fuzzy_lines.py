@@ -40,6 +40,9 @@ from tierwatch.sources.scratch import discard, stage
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _VOTES_PER_BYTE = 255
 
+# The exact edit distance is quadratic, so from this length on a bound is tried first.
+_LONG_LINE, _ANCHOR_LENGTH = 2000, 40
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -139,6 +142,26 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rising.bit_count() - falling.bit_count()
 
 
+def is_within_edits(first: str, second: str, allowed: int) -> bool:
+    """Whether the edit distance is at most `allowed`. Two cheap bounds mostly settle it."""
+    if abs(len(first) - len(second)) > allowed:
+        return False
+    if len(first) > _LONG_LINE and _piecewise_distance(first, second) <= allowed:
+        return True
+    return edit_distance(first, second) <= allowed
+
+
+def _piecewise_distance(first: str, second: str) -> int:
+    """An upper bound on the edit distance, from halving both texts at passages that they share."""
+    if len(first) > _LONG_LINE:
+        for cut in range(len(first) // 2, (len(first) + _LONG_LINE // 2) // 2, _ANCHOR_LENGTH):
+            anchor = first[cut : cut + _ANCHOR_LENGTH]
+            if (twin := second.find(anchor)) >= 0:
+                head = _piecewise_distance(first[:cut], second[:twin])
+                return head + _piecewise_distance(first[cut:], second[twin:])
+    return edit_distance(first, second)
+
+
 def normal_forms(lines: pa.Array) -> list[str]:
     """Each line as its plain words joined by single spaces."""
     words = plain_words(lines)
@@ -258,7 +281,7 @@ def _similar_candidates(simhash: SimHash, similarity: Fraction, members: pa.Reco
 
     def is_similar(first: str, second: str) -> bool:
         allowed = max(len(first), len(second)) * slack.numerator // slack.denominator
-        return abs(len(first) - len(second)) <= allowed and edit_distance(first, second) <= allowed
+        return is_within_edits(first, second, allowed)
 
     def are_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         linked = are_candidates(left, right)
