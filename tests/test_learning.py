@@ -106,6 +106,12 @@ def test_clusters_are_all_used_but_equal_points_stay_together(spark, rare, clust
     assert len(found) == len({cluster for _, cluster in found}) == clusters
 
 
+def test_clusters_that_have_not_settled_are_never_returned(spark):
+    points = frame_of(spark, "x double, band int", [(float(n), int(n > 0)) for n in range(100)])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        refine_clusters(points, ["x"], F.col("band"), 2, max_passes=2)
+
+
 def test_the_lateness_model_beats_each_suppliers_own_rate_on_later_orders(spark, sample_dir):
     later = sql_rows(sample_dir, sql_for("late_rate_yardstick"))
 

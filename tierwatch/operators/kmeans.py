@@ -20,20 +20,21 @@ def refine_clusters(
     start: Column,
     cluster_count: int,
     unsettled_share: float = 0.03,
+    max_passes: int = 1000,
 ) -> DataFrame:
     """Add each point's `cluster`, numbered from 0, and its `distance` from the cluster's mean.
 
     `start` numbers the initial groups. Passes stop once at most `unsettled_share` of the points lie
-    nearer to another mean; every pass lowers the squared error, so that is always reached. Equal
-    points share a cluster, and every cluster is used if there are enough distinct points. Each pass
-    scans `points` once, so stage them first.
+    nearer to another mean; if `max_passes` do not get there, it is an error. Equal points share a
+    cluster, and every cluster is used if there are enough distinct points. Each pass scans `points`
+    once, so stage them first.
     """
     groups = _summarise(points, coordinates, start, start)
     if not groups:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     centres = {group.cluster: group.mean for group in groups}
     assignment, means, full = None, None, False
-    while True:
+    for _ in range(max_passes):
         nearest = _nearest(coordinates, centres)
         groups = _summarise(points, coordinates, nearest, assignment if full else nearest)
         moved, total = (sum(group[name] for group in groups) for name in ("arrivals", "size"))
@@ -46,6 +47,8 @@ def refine_clusters(
         if not full:
             outskirts = points.where(assignment.isin(divisible))
             centres[min(unused)] = _farthest(outskirts, coordinates, means)
+    else:
+        raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
     assigned = points.withColumn("cluster", assignment)
     own_mean = F.coalesce(
         *(
