@@ -20,7 +20,12 @@ from tierwatch.functions.rows import named
 from tierwatch.session import default_settings, on_one_machine
 from tierwatch.sources import filesystem
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STAGING = {
+    # Nothing reads a frame's shuffle files once its rows are safely stored.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _own_folders: set[str] = set()
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -74,8 +79,7 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
         return frame
     spark = spark or frame.sparkSession
     folder = new_folder(spark, "stage")
-    # Nothing reads the frame's shuffle files once its rows are safely stored.
-    with default_settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
+    with default_settings(frame.sparkSession, _WHILE_STAGING):
         frame.write.parquet(folder)
     staged = spark.read.schema(frame.schema).parquet(folder)
     _folder_of[staged] = folder
