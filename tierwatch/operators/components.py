@@ -34,8 +34,10 @@ def connected_components(edges: DataFrame, edges_at_once: int = 1_000_000) -> Da
         gathered = edges.coalesce(ceil(edge_count / edges_at_once))
         parents = stage(_choose_parents(gathered, len(levels), edges_at_once))
         levels.append(parents)
-        finished = edges
-        edges, edge_count = stage_counted(_proper(_lift(_lift(edges, "a", parents), "b", parents)))
+        if edge_count <= edges_at_once:
+            break
+        finished, lifted = edges, _lift(_lift(edges, "a", parents), "b", parents)
+        edges, edge_count = stage_counted(_proper(lifted).distinct())
         discard(finished)
     if levels:
         labels = levels.pop()
@@ -57,7 +59,7 @@ def linked_sets(memberships: DataFrame) -> DataFrame:
 
 def _proper(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ends.where(F.col("a") != F.col("b")).distinct()
+    return ends.where(F.col("a") != F.col("b"))
 
 
 def _lift(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
