@@ -32,10 +32,10 @@ from tierwatch.llm.arrays import (
     to_binary,
 )
 from tierwatch.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, unpacked
-from tierwatch.llm.linkage import SLICE_ROWS, connect, signature_pools
+from tierwatch.llm.linkage import SLICE_ROWS, connect, signature_pools, survivors
 from tierwatch.llm.words import plain_words
 from tierwatch.operators.joins import spread_join
-from tierwatch.sources.scratch import discard, stage
+from tierwatch.sources.scratch import stage
 
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _VOTES_PER_BYTE = 255
@@ -189,14 +189,12 @@ def _rewritten(docs: DataFrame, similarity: float, simhash: SimHash, slice_rows:
         )
     )
     groups = _similar_lines(lines, texts, Fraction(str(similarity)), simhash, slice_rows)
-    survivors = stage(_survivors(lines.drop("signature"), groups))
-    removals = stage(
-        spread_join(occurrences.drop("signature"), survivors, "id")
+    removals = (
+        spread_join(occurrences.drop("signature"), survivors(lines, groups), "id")
         .where(place != F.col("survivor"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("line")).alias("removed"))
     )
-    discard(occurrences, lines, survivors)
     rows = keyed_rows(docs).join(removals, "key", "left").dropDuplicates(["key"])
     lines, removed = F.col("lines"), F.col("removed")
     rewritten = F.array_join(F.transform("kept", lambda position: lines[position]), "\n")
@@ -219,19 +217,10 @@ def _similar_lines(
         .groupBy(F.col("first.key").alias("key"))
         .agg(F.collect_list(F.struct("bucket", "id", "signature", "first.line")).alias("wishes"))
     )
-    members = texts.join(wanted, "key").select("text", "wishes")
+    members = texts.join(wanted, "key").dropDuplicates(["key"]).select("text", "wishes")
     members = members.mapInArrow(_cut_lines, "bucket long, id long, signature binary, text string")
     verify = partial(_similar_candidates, simhash, similarity)
-    return connect(members.dropDuplicates(["id"]), verify, F.octet_length("text"), slice_rows)
-
-
-def _survivors(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    """For each distinct line that is not unique, the occurrence that stays for its whole group."""
-    linked = lines.join(groups, "id")
-    firsts = linked.groupBy("component").agg(F.min("first").alias("survivor"))
-    of_groups = spread_join(groups, firsts, "component").select("id", "survivor")
-    of_copies = lines.where("occurrences > 1").select("id", "first")
-    return of_groups.union(of_copies).groupBy("id").agg(F.min("survivor").alias("survivor"))
+    return connect(members, verify, F.octet_length("text"), slice_rows)
 
 
 def _sign_lines(simhash: SimHash, batches: Batches) -> Batches:

@@ -67,14 +67,23 @@ def connect(
         unsettled = spread_join(members, crowded, "bucket", "left_semi")
         unsettled = unsettled.join(labels.toDF("id", "component"), "id", "left")
         unsettled = stage(unsettled.withColumn("label", F.coalesce("component", "id")))
-        more, any_more = stage_counted(_edges(_tiles_of_outsiders(unsettled), test))
-        if any_more:
-            labels = connected_components(more.union(labels))
-        discard(unsettled, more)
+        labels = connected_components(_edges(_tiles_of_outsiders(unsettled), test).union(labels))
+        discard(unsettled)
     discard(members, crowded)
     return labels.toDF("id", "component")
 
 
+def survivors(items: DataFrame, labels: DataFrame) -> DataFrame:
+    """The occurrence that stays for each of `items (id, first, occurrences)` that is not unique.
+
+    Returns `id` and `survivor`: the least `first` of the item's group in `labels`, or else its own.
+    """
+    firsts = items.join(labels, "id").groupBy("component").agg(F.min("first").alias("survivor"))
+    of_groups = spread_join(labels, firsts, "component").select("id", "survivor")
+    of_copies = items.where("occurrences > 1").join(labels, "id", "left_anti")
+    return of_groups.union(of_copies.select("id", "first"))
+
+
 def _shared_entries(batches: Batches) -> Batches:
     """Drop lone entries, and name buckets by their members so that equal buckets become one.
 

@@ -35,7 +35,7 @@ from tierwatch.llm.arrays import (
     to_binary,
 )
 from tierwatch.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, unpacked
-from tierwatch.llm.linkage import SLICE_ROWS, connect, signature_pools
+from tierwatch.llm.linkage import SLICE_ROWS, connect, signature_pools, survivors
 from tierwatch.llm.words import spaced_words
 from tierwatch.operators.joins import spread_join
 from tierwatch.sources.scratch import stage
@@ -110,7 +110,12 @@ def near_duplicate_groups(
     nothing. Repeated rows get equal results. A row without an id joins its group like any other,
     and is kept only if no member has an id. An empty table gives an empty result.
     """
-    return _groups(docs, shingle_words, similarity, index, slice_rows).drop("key", "group")
+    return _groups(docs, shingle_words, similarity, index, slice_rows).select(
+        "key.doc_id",
+        "n_shingles",
+        F.col("survivor.doc_id").alias("component_id"),
+        F.col("survivor.doc_id").eqNullSafe(F.col("key.doc_id")).alias("kept"),
+    )
 
 
 def drop_near_duplicates(
@@ -124,7 +129,7 @@ def drop_near_duplicates(
     It is the row with the smallest id; of repeated rows, one stays. Texts without words all stay.
     """
     groups = _groups(docs, shingle_words, similarity, index, SLICE_ROWS)
-    winners = groups.where("kept").groupBy("group").agg(F.min("key").alias("key"))
+    winners = groups.where(F.col("key") == F.col("survivor"))
     return unpacked(keyed_rows(docs).join(winners, "key", "left_semi").dropDuplicates(["key"]))
 
 
@@ -144,6 +149,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
 def _groups(
     docs: DataFrame, shingle_words: int, similarity: float, index: MultiIndex, slice_rows: int
 ) -> DataFrame:
+    """For every row: its `key`, `n_shingles`, and the key of the `survivor` of its group."""
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words must be positive, and similarity above 0 and at most 1")
     if (1 - similarity) * (1 - 0.5**index.bits) * index.length > index.max_distance:
@@ -155,26 +161,23 @@ def _groups(
             f"key {KEY_TYPE}, id long, n_shingles long, signature binary",
         )
     )
+    ids_first = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
     sets = stage(
-        signed.where("n_shingles > 0").groupBy("id", "signature").agg(F.min("key").alias("key"))
+        signed.where("n_shingles > 0")
+        .groupBy("id", "signature")
+        .agg(F.min(ids_first).alias("first"), F.count("*").alias("occurrences"))
     )
     entries = sets.select("id", "signature").mapInArrow(
         partial(_index_entries, index), "bucket long, id long"
     )
     pools = signature_pools(sets, entries, partial(_close_signatures, index), slice_rows)
-    candidates = sets.join(pools.toDF("id", "bucket"), "id").join(texts, "key")
-    candidates = candidates.dropDuplicates(["key"]).drop("key")
+    wanted = sets.select("id", "signature", "first.key").join(pools.toDF("id", "bucket"), "id")
+    candidates = wanted.join(texts, "key").dropDuplicates(["key"]).drop("key")
     confirm = partial(_similar_sets, shingle_words, Fraction(str(similarity)), index)
     labels = connect(candidates, confirm, F.octet_length("text"), slice_rows)
-
-    alone = F.when(F.col("n_shingles") == 0, F.xxhash64("key"))
-    members = spread_join(signed.drop("signature"), labels, "id", "left").select(
-        "key", "key.doc_id", "n_shingles", F.coalesce(alone, "component", "id").alias("group")
+    return spread_join(signed.drop("signature"), survivors(sets, labels), "id", "left").select(
+        "key", "n_shingles", F.coalesce("survivor.key", "key").alias("survivor")
     )
-    members = stage(members)
-    smallest = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return spread_join(members, smallest, "group").withColumn("kept", kept)
 
 
 def _sign(shingle_words: int, index: MultiIndex, batches: Batches) -> Batches:
