@@ -1,12 +1,13 @@
 """Connected groups of similar items, found inside buckets without ever listing their pairs.
 
 A task tests members of a bucket against each other, skips those it has already connected, and
-passes on at most one edge per member. A bucket too large for a task is handled in two steps:
+passes on at most one edge per member. A crowded bucket is handled in two steps:
 
 1. It is dealt into slices, and a few of its members visit every slice. That connects a flood of
-   near copies with linear work.
-2. Members left outside the bucket's largest group then meet all others, slice against slice. The
-   largest group never meets itself, and no link is lost.
+   near copies with linear work. Such a flood fills many buckets that would all find the same group,
+   so in this step an item takes part in only a few of its crowded buckets.
+2. In every crowded bucket, members left outside its largest group then meet all others, slice
+   against slice. The largest group never meets itself, and no link is lost.
 """
 
 from collections.abc import Callable
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tierwatch.llm.arrays import Batches, group_sums, mix, run_bounds
 from tierwatch.operators.components import connected_components
 from tierwatch.operators.joins import spread_join
+from tierwatch.operators.ordered import top_per_group
 from tierwatch.sources.scratch import discard, stage, stage_counted
 
 # Given some members, returns a function that tells which pairs of their row numbers are linked.
@@ -27,6 +29,8 @@ LinkTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndar
 
 SLICE_ROWS = 2048
 _BYTES_PER_ROW = 4096
+_CROWDED_FROM_SLICES = 0.25
+_FIRST_CROWDS = 4
 _VISITORS = 8
 _PAIRS_AT_ONCE = 2**16
 
@@ -58,10 +62,15 @@ def connect(
     members = stage(members.withColumns({"label": F.col("id"), "load": load}))
     crowded, any_crowded = stage_counted(
         members.groupBy("bucket")
-        .agg(F.count("*").alias("rows"), F.ceil(F.sum("load")).alias("slices"))
-        .where((F.col("slices") > 1) & (F.col("rows") > _VISITORS))
+        .agg(F.count("*").alias("rows"), F.sum("load").alias("slices"))
+        .where((F.col("slices") > _CROWDED_FROM_SLICES) & (F.col("rows") > _VISITORS))
+        .withColumn("slices", F.ceil("slices"))
     )
     placed = spread_join(members, crowded, "bucket", "left").fillna(1, ["rows", "slices"])
+    if any_crowded:
+        in_crowds, same_for_all = placed.where("rows > 1"), [F.xxhash64("bucket")]
+        first_crowds = top_per_group(in_crowds, ["id"], same_for_all, _FIRST_CROWDS, "rank")
+        placed = placed.where("rows = 1").union(first_crowds.drop("rank"))
     labels = connected_components(_edges(_slices_with_visitors(placed), test))
     if any_crowded:
         unsettled = spread_join(members, crowded, "bucket", "left_semi")
