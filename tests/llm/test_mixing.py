@@ -1,7 +1,10 @@
 """Mixtures against a slot-by-slot schedule, and against their bound on every prefix."""
 
+import re
 from collections import Counter
+from contextlib import redirect_stdout
 from fractions import Fraction
+from io import StringIO
 from math import ceil, floor
 
 import pytest
@@ -79,6 +82,15 @@ def test_a_hot_source_is_spread_over_tasks_and_tempered(spark_at_scale):
     assert largest_task_share(mixture) < 0.5
 
 
+def test_texts_are_shuffled_and_sorted_once(spark_at_scale):
+    docs = frame_of(spark_at_scale, SCHEMA, [(n, f"s{n % 3}", "text") for n in range(30)])
+    mixture = mix_sources(docs, tempered_weights(docs))
+    with redirect_stdout(StringIO()) as plan:
+        mixture.explain("formatted")
+    steps = re.findall(r"\(\d+\) (Sort|Exchange)\b.*\nInput.*\brow#", plan.getvalue())
+    assert steps == ["Exchange", "Sort"]
+
+
 def test_no_documents_give_no_mixture(spark):
     nothing = frame_of(spark, SCHEMA, [])
     assert mix_sources(nothing, tempered_weights(nothing)).collect() == []

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tierwatch.llm.documents import packed, unpacked
 from tierwatch.operators.skew import piece_count
-from tierwatch.sources.scratch import stage
+from tierwatch.sources.scratch import stage_measured
 from tierwatch.sources.tables import small_frame
 
 Weights = Mapping[str | None, float]
@@ -66,16 +66,19 @@ def mix_sources(
     rows = packed(docs, shard.alias("shard"), shuffled.alias("shuffled"))
 
     # A source is ranked shard by shard, so that no task has to hold all of a large one.
-    shards = stage(rows.groupBy("shard").count())
+    shards, measured = stage_measured(rows.groupBy("shard").count(), rows=F.sum("count"))
     earlier = Window.partitionBy("shard.source").orderBy("shard.number")
     offsets = shards.withColumn("offset", F.sum("count").over(earlier) - F.col("count"))
     within = Window.partitionBy("shard").orderBy("shuffled", F.xxhash64("row.text"))
-    ranked = rows.join(offsets, "shard").select(
-        "row", "shard.source", (F.col("offset") + F.row_number().over(within) - 1).alias("rank")
+    # A task hashes its few shards of each source; a merge join would sort the texts once more.
+    ranked = (
+        rows.withColumn("place", F.row_number().over(within) - 1)
+        .join(offsets.hint("shuffle_hash"), "shard")
+        .select("row", "shard.source", (F.col("offset") + F.col("place")).alias("rank"))
     )
 
     if length is None:
-        length = shards.agg(F.sum("count")).first()[0] or 0
+        length = measured["rows"] or 0
     plans = _source_plans(shards, weights, length, block_size)
     drawn = ranked.join(F.broadcast(plans), F.col("source").eqNullSafe(F.col("planned_source")))
     placed = (
