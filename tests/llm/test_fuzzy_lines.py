@@ -48,6 +48,15 @@ def test_edit_distance(first, second):
     assert edit_distance(first, second) == slow_distance(first, second)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.tuples(*[st.sampled_from(["", " ", "a ", "b ", "ab"])] * 2), max_size=20))
+def test_the_shortcut_by_whole_words_decides_exactly(pieces):
+    first, second = ("".join(piece[side] for piece in pieces) for side in (0, 1))
+    distance = slow_distance(first, second)
+    assert is_within_edits(first, second, distance)
+    assert not is_within_edits(first, second, distance - 1)
+
+
 @pytest.mark.parametrize("words", [prose(1, 1500), prose(1, 50) * 30], ids=["varied", "repetitive"])
 def test_the_shortcut_for_long_lines_decides_exactly(words):
     first, second = replaced(words), replaced(words[3:], *range(0, 1500, 37))

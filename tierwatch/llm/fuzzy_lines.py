@@ -10,7 +10,7 @@ candidates are linked, and each connected group keeps its first occurrence.
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 from os.path import commonprefix
 
 import numpy as np
@@ -43,6 +43,9 @@ _VOTES_PER_BYTE = 255
 # The exact edit distance is quadratic, so from this length on a bound is tried first.
 _LONG_LINE, _ANCHOR_LENGTH = 2000, 40
 
+# How many words of each of two lines may be passed over to bring them in step again, fewest first.
+_SKIPS = sorted(product(range(4), repeat=2), key=sum)[1:]
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -143,14 +146,34 @@ def edit_distance(first: str, second: str) -> int:
 
 
 def is_within_edits(first: str, second: str, allowed: int) -> bool:
-    """Whether the edit distance is at most `allowed`. Two cheap bounds mostly settle it."""
+    """Whether the edit distance is at most `allowed`. Cheap bounds mostly settle it."""
     if abs(len(first) - len(second)) > allowed:
         return False
+    if _whole_word_edits_suffice(first, second, allowed):
+        return True
     if len(first) > _LONG_LINE and _piecewise_distance(first, second) <= allowed:
         return True
     return edit_distance(first, second) <= allowed
 
 
+def _whole_word_edits_suffice(first: str, second: str, allowed: int) -> bool:
+    """Whether retyping the words in which two texts differ takes at most `allowed` edits."""
+
+    def size(words: list[str]) -> int:
+        return sum(map(len, words)) + len(words)
+
+    own, other = first.split(" "), second.split(" ")
+    a = b = 0
+    while a < len(own) and b < len(other) and allowed >= 0:
+        step = (1, 1)
+        if own[a] != other[b]:
+            fits = ((i, j) for i, j in _SKIPS if own[a + i : a + i + 2] == other[b + j : b + j + 2])
+            step = next(fits, step)
+            allowed -= max(size(own[a : a + step[0]]), size(other[b : b + step[1]]))
+        a, b = a + step[0], b + step[1]
+    return size(own[a:]) + size(other[b:]) <= allowed
+
+
 def _piecewise_distance(first: str, second: str) -> int:
     """An upper bound on the edit distance, from halving both texts at passages that they share."""
     if len(first) > _LONG_LINE:
@@ -188,9 +211,11 @@ def _rewritten(docs: DataFrame, similarity: float, simhash: SimHash, slice_rows:
             F.first("signature").alias("signature"),
         )
     )
-    groups = _similar_lines(lines, texts, Fraction(str(similarity)), simhash, slice_rows)
+    pooled = _pooled_lines(lines, simhash, slice_rows)
+    groups = _similar_lines(pooled, texts, Fraction(str(similarity)), simhash, slice_rows)
+    contested = lines.where("occurrences > 1").union(pooled.where("occurrences = 1").drop("bucket"))
     removals = (
-        spread_join(occurrences.drop("signature"), survivors(lines, groups), "id")
+        spread_join(occurrences.drop("signature"), survivors(contested, groups), "id")
         .where(place != F.col("survivor"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("line")).alias("removed"))
@@ -205,17 +230,20 @@ def _rewritten(docs: DataFrame, similarity: float, simhash: SimHash, slice_rows:
     )
 
 
+def _pooled_lines(lines: DataFrame, simhash: SimHash, slice_rows: int) -> DataFrame:
+    """The distinct lines that have a candidate, each with the `bucket` that holds all of these."""
+    entries = lines.select("id", "signature").mapInArrow(_block_entries, "bucket long, id long")
+    pools = signature_pools(lines, entries, partial(_candidates, simhash), slice_rows)
+    return stage(lines.join(pools.toDF("id", "bucket"), "id"))
+
+
 def _similar_lines(
-    lines: DataFrame, texts: DataFrame, similarity: Fraction, simhash: SimHash, slice_rows: int
+    pooled: DataFrame, texts: DataFrame, similarity: Fraction, simhash: SimHash, slice_rows: int
 ) -> DataFrame:
     """The `component` of each distinct line that is linked to another."""
-    entries = lines.select("id", "signature").mapInArrow(_block_entries, "bucket long, id long")
-    pools = signature_pools(lines, entries, partial(_candidates, simhash), slice_rows)
     # Wishes are gathered per document, so that a text is joined and split once for all its lines.
-    wanted = (
-        lines.join(pools.toDF("id", "bucket"), "id")
-        .groupBy(F.col("first.key").alias("key"))
-        .agg(F.collect_list(F.struct("bucket", "id", "signature", "first.line")).alias("wishes"))
+    wanted = pooled.groupBy(F.col("first.key").alias("key")).agg(
+        F.collect_list(F.struct("bucket", "id", "signature", "first.line")).alias("wishes")
     )
     members = texts.join(wanted, "key").dropDuplicates(["key"]).select("text", "wishes")
     members = members.mapInArrow(_cut_lines, "bucket long, id long, signature binary, text string")
