@@ -1,6 +1,8 @@
 """Line removal against all pairs of lines compared by brute force."""
 
+from fractions import Fraction
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,8 @@ from tests.llm.corpus import (
     smallest_reachable,
     text_of,
 )
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, frame_of, rows
+from tierwatch.llm.edit_join import similarity_edges
 from tierwatch.llm.fuzzy_lines import (
     SimHash,
     dedup_lines,
@@ -81,12 +84,10 @@ def test_the_first_line_of_each_connected_group_stays(request, session, slice_ro
     lines = [replaced(words, place) for place in range(0, 60, 3)]
     lines += [" ".join(words[turn:] + words[:turn]) for turn in (2, 4, 6, 20, 30, 40, 41)]
     lines += [text_of(seed % 12, 8) for seed in range(100, 121)]
-    hashes = simhashes(lines)
     links = [
         (a, b)
         for a, b in combinations(range(len(lines)), 2)
-        if (hashes[a] == hashes[b]).any()
-        and 10 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+        if 10 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
     ]
     stays = [n == first for n, first in smallest_reachable(range(len(lines)), links).items()]
     parts = [range(start, start + 4) for start in range(0, len(lines), 4)]
@@ -102,6 +103,42 @@ def test_the_first_line_of_each_connected_group_stays(request, session, slice_ro
     ]
 
 
+def test_similar_lines_go_however_few_words_they_share(spark):
+    # The misspellings are made up for the test: one in every word, exactly at the threshold.
+    words = ["".join(prose(seed, 3))[:9] for seed in range(30)]
+    first = [" ".join(words) + "s", "strawberry", "blueberry"]
+    second = [" ".join(f"{word[:4]}x{word[5:]}" for word in words) + "s", "strawbery", "bluebery"]
+    docs = documents(spark, enumerate(["\n".join(first), "\n".join(second)]))
+    assert [row.removed_lines for row in dedup_lines(docs).sort("doc_id").collect()] == [[], [0, 1]]
+
+
+@pytest.mark.parametrize(("similarity", "slice_characters"), [("0.9", 700), ("0.6", 10**6)])
+def test_the_exact_join_connects_what_all_pairs_do(spark, similarity, slice_characters):
+    # Random strings and corrupted copies of them, made up for the test.
+    random, slack, texts = Random(1), 1 - Fraction(similarity), set()
+    for length in range(1, 130, 2):
+        letters = random.choices("abcdé😀", k=length)
+        for _ in range(4):
+            texts.add("".join(letters))
+            for _ in range(int(length * slack) + random.randrange(2)):
+                place = random.randrange(len(letters) + 1)
+                removed, added = random.choice([(1, ""), (1, "x"), (0, "x")])
+                letters[place : place + removed] = added
+    texts = sorted(texts - {""})
+    links = [
+        (a, b)
+        for (a, first), (b, second) in combinations(enumerate(texts), 2)
+        if edit_distance(first, second) <= slack * max(len(first), len(second))
+    ]
+    schema = "id long, label long, length int, text string"
+    frame = frame_of(spark, schema, [(n, n, len(text), text) for n, text in enumerate(texts)])
+
+    found = similarity_edges(frame, frame, 1 - slack, is_within_edits, slice_characters).collect()
+
+    nodes = range(len(texts))
+    assert links and smallest_reachable(nodes, found) == smallest_reachable(nodes, links)
+
+
 def test_odd_documents(spark):
     long_words = prose(5, 30_000)
     cases = [

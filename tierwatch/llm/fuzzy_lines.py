@@ -4,7 +4,9 @@ Lines are normalised, and equal ones are merged by a 64-bit hash. Each distinct
 of its words (Charikar, "Similarity estimation techniques from rounding algorithms", 2002), cut into
 blocks of 32 bits. Lines that agree on a block are candidates. By the pigeonhole principle that
 includes all whose hashes differ in fewer bits than there are blocks. Edit similarity decides which
-candidates are linked, and each connected group keeps its first occurrence.
+candidates are linked. That connects the closest copies, but similar lines can differ in any number
+of bits, so an exact join on the lines' characters then adds every link that is still missing. Each
+connected group keeps its first occurrence.
 """
 
 from dataclasses import dataclass
@@ -32,8 +34,10 @@ from tierwatch.llm.arrays import (
     to_binary,
 )
 from tierwatch.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, unpacked
+from tierwatch.llm.edit_join import SLICE_CHARACTERS, similarity_edges
 from tierwatch.llm.linkage import SLICE_ROWS, connect, signature_pools, survivors
-from tierwatch.llm.words import plain_words
+from tierwatch.llm.words import Words, plain_words
+from tierwatch.operators.components import connected_components
 from tierwatch.operators.joins import spread_join
 from tierwatch.sources.scratch import stage
 
@@ -49,7 +53,7 @@ _SKIPS = sorted(product(range(4), repeat=2), key=sum)[1:]
 
 @dataclass(frozen=True)
 class SimHash:
-    """A hash of `blocks` blocks of 32 bits. More blocks find more distant lines, at more cost.
+    """A hash of `blocks` blocks of 32 bits. More blocks leave fewer links to the exact join.
 
     Two lines that share a block but differ in over `max_difference` of all bits met by chance.
     """
@@ -101,7 +105,7 @@ def dedup_lines(
     `removed_lines` (their positions, from 0). Input columns of those names are replaced.
 
     A line ends at a line feed. Its normal form is its lower-cased words without punctuation, joined
-    by spaces. Candidates are linked if 1 - edit distance / longer length of these forms is at least
+    by spaces. Any two are linked if 1 - edit distance / longer length of these forms is at least
     `similarity`; lines of any length are compared whole. Lines without words always stay, so null
     and empty texts are unchanged. A text that loses every line becomes empty. Repeated rows become
     one. A null id comes first, and texts that share an id are ordered by their hash. An empty table
@@ -187,7 +191,10 @@ def _piecewise_distance(first: str, second: str) -> int:
 
 def normal_forms(lines: pa.Array) -> list[str]:
     """Each line as its plain words joined by single spaces."""
-    words = plain_words(lines)
+    return _forms(plain_words(lines))
+
+
+def _forms(words: Words) -> list[str]:
     data = words.data.tobytes()
     spans = pairwise(words.text_starts.tolist())
     return [b" ".join(data[start:end].split()).decode() for start, end in spans]
@@ -198,24 +205,23 @@ def _rewritten(docs: DataFrame, similarity: float, simhash: SimHash, slice_rows:
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
     texts = keyed_texts(docs)
-    occurrences = stage(
-        texts.mapInArrow(
-            partial(_sign_lines, simhash), f"key {KEY_TYPE}, line int, id long, signature binary"
-        )
-    )
+    signed = f"key {KEY_TYPE}, line int, id long, length int, signature binary"
+    occurrences = stage(texts.mapInArrow(partial(_sign_lines, simhash), signed))
     place = F.struct("key", "line")
     lines = stage(
         occurrences.groupBy("id").agg(
             F.min(place).alias("first"),
             F.count("*").alias("occurrences"),
+            F.first("length").alias("length"),
             F.first("signature").alias("signature"),
         )
     )
     pooled = _pooled_lines(lines, simhash, slice_rows)
-    groups = _similar_lines(pooled, texts, Fraction(str(similarity)), simhash, slice_rows)
-    contested = lines.where("occurrences > 1").union(pooled.where("occurrences = 1").drop("bucket"))
+    threshold = Fraction(str(similarity))
+    groups = _similar_lines(pooled, texts, threshold, simhash, slice_rows)
+    groups = _completed(groups, lines, texts, threshold, slice_rows)
     removals = (
-        spread_join(occurrences.drop("signature"), survivors(contested, groups), "id")
+        spread_join(occurrences.drop("length", "signature"), survivors(lines, groups), "id")
         .where(place != F.col("survivor"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("line")).alias("removed"))
@@ -251,6 +257,42 @@ def _similar_lines(
     return connect(members, verify, F.octet_length("text"), slice_rows)
 
 
+def _completed(
+    groups: DataFrame, lines: DataFrame, texts: DataFrame, similarity: Fraction, slice_rows: int
+) -> DataFrame:
+    """The groups after adding the links between lines whose SimHashes did not meet."""
+    forms = texts.select("text").mapInArrow(_line_forms, "id long, length int, text string")
+    forms = forms.distinct().join(groups, "id", "left")
+    forms = forms.withColumn("label", F.coalesce("component", "id"))
+    slice_characters = SLICE_CHARACTERS * slice_rows // SLICE_ROWS
+    edges = stage(similarity_edges(forms, lines, similarity, is_within_edits, slice_characters))
+    return connected_components(edges.union(groups)).toDF("id", "component")
+
+
+def _line_ids(word_hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    in_order = mix(word_hashes + expand(sizes)[1].view(np.uint64))
+    return group_sums(in_order, bounds_of(sizes)).view(np.int64)
+
+
+def _form_lengths(words: Words) -> np.ndarray:
+    """The code points in the normal form of each line that has a word."""
+    starts_letter = (words.data != ord(" ")) & (words.data & 0xC0 != 0x80)
+    letters = np.add.reduceat(starts_letter, words.text_starts[:-1], dtype=np.int32)
+    return (letters + words.counts() - 1)[words.counts() > 0].astype(np.int32)
+
+
+def _line_forms(batches: Batches) -> Batches:
+    for batch in sliced(batches):
+        words = plain_words(pc.split_pattern(batch["text"], "\n").flatten())
+        yield pa.record_batch(
+            {
+                "id": _line_ids(words.hashes(), words.counts()[words.counts() > 0]),
+                "length": _form_lengths(words),
+                "text": pa.array(filter(None, _forms(words)), pa.string()),
+            }
+        )
+
+
 def _sign_lines(simhash: SimHash, batches: Batches) -> Batches:
     for batch in sliced(batches):
         lines = pc.split_pattern(batch["text"], "\n")
@@ -258,12 +300,12 @@ def _sign_lines(simhash: SimHash, batches: Batches) -> Batches:
         words = plain_words(lines.flatten())
         worded = np.flatnonzero(words.counts())
         hashes, sizes = words.hashes(), words.counts()[worded]
-        in_order = mix(hashes + expand(sizes)[1].view(np.uint64))
         yield pa.record_batch(
             {
                 "key": batch["key"].take(document[worded]),
                 "line": position[worded].astype(np.int32),
-                "id": group_sums(in_order, bounds_of(sizes)).view(np.int64),
+                "id": _line_ids(hashes, sizes),
+                "length": _form_lengths(words),
                 "signature": to_binary(simhash.signatures(hashes, bounds_of(sizes))),
             }
         )
