@@ -93,6 +93,20 @@ def test_a_template_nests_repeated_parts_and_serves_new_pages(spark, site_pages)
     assert extract_main_text(frame_of(spark, SCHEMA, [row]), templates).first().text == text
 
 
+def test_rare_layouts_of_a_large_host_lose_their_surroundings(spark):
+    usual = "<body><div class=story><p>{article}</div><div class=tail><p>{other}</div>"
+    rare = "<body><div class=entry><p>{article}<p>Printed on recycled bits</div>"
+    single = "<body><div class=left><p>{other}</div><div class=middle><p>{article}</div>"
+    pages = [
+        (n, "http://big.example", html.format(article=text_of(n, 40 + n), other=text_of(-n, 4)))
+        for n, html in enumerate([usual] * 60 + [rare] * 5 + [single])
+    ]
+    frame, articles = frame_of(spark, SCHEMA, pages), {n: text_of(n, 40 + n) for n in range(66)}
+    for templates in (None, deduce_templates(frame.where("page_id < 65"))):
+        found = extract_main_text(frame, templates).collect()
+        assert {row.page_id: row.text for row in found} == articles
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(frame_of(spark, SCHEMA, [])).collect() == []
 

@@ -8,8 +8,11 @@ The method is that of Arasu and Garcia-Molina, "Extracting structured data from
    meets. The valid classes nest into the template, and the gaps they leave are its slots.
 3. Text of the template is dropped. The slots inside the template element that holds most of the
    host's remaining text are the article, less what the markup itself calls a menu, advert or so on.
+   A page that lacks that element is judged by where its own text lies.
 
 Every step is a pass over pages or an aggregate by host and token, so no task holds a host's pages.
+A layout is a page's set of elements. Each gets just the classes that its pages can show, so a row
+does not grow with the number of layouts that its host has.
 """
 
 from collections import Counter, defaultdict
@@ -40,7 +43,13 @@ from tierwatch.sources.scratch import discard, stage
 # an `article` element without the headline does.
 _MAIN_SHARE, _ARTICLE_SHARE = 0.6, 0.25
 
+MIN_PAGES = 4
+
 _TOKENS = pa.list_(pa.int64())
+_SKELETON = (
+    "host string, source long, tokens array<long>, sizes array<long>, outer map<long, long>"
+)
+_LAYOUT = ["host", "layout"]
 _SIGHTING = "host string, class long, tokens array<long>, nested_after long, is_valid boolean"
 
 
@@ -54,40 +63,62 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     gives an empty text. Repeated rows get equal results, input columns named like the results are
     replaced, and an empty table stays empty.
     """
-    templates = deduce_templates(pages) if templates is None else templates
+    skeletons = _read_skeletons(pages)
+    if templates is None:
+        templates = _deduced(skeletons)
+    else:
+        templates = _fitted(_layout_roles(skeletons), *_classes_and_slots(templates))
+    layouts = stage(skeletons.select("host", "source", "layout").distinct())
+    discard(skeletons)
 
     @F.arrow_udf("string")
-    def main_text(html: pa.Array, fixed: pa.Array, roles: pa.Array, shares: pa.Array) -> pa.Array:
+    def main_text(
+        html: pa.Array, fixed: pa.Array, roles: pa.Array, shares: pa.Array, wrappers: pa.Array
+    ) -> pa.Array:
         texts = [
-            _main_text(read_page(page), set(fixed or ()), dict(zip(roles or (), shares or ())))
-            for page, fixed, roles, shares in _rows(html, fixed, roles, shares)
+            _main_text(read_page(page), set(fixed), dict(zip(roles, shares)), set(wrappers))
+            for page, fixed, roles, shares, wrappers in _rows(html, fixed, roles, shares, wrappers)
         ]
         return pa.array(texts, pa.string())
 
     others = F.expr("struct(* EXCEPT (html))").alias("row")
-    rows = pages.select(others, _host(), whole_text("html").alias("html"))
-    rows = spread_join(rows, templates.drop("classes"), "host", "left")
-    rows = rows.select("row", main_text("html", "fixed_text", "roles", "shares").alias("text"))
+    rows = pages.select(others, _host(), _source(), whole_text("html").alias("html"))
+    rows = spread_join(rows, layouts, ["host", "source"], "left")
+    rows = spread_join(rows, templates.drop("classes"), _LAYOUT, "left")
+    parts = (F.coalesce(name, F.array()) for name in ("fixed_text", "roles", "shares", "wrappers"))
+    rows = rows.select("row", main_text("html", *parts).alias("text"))
     return unpacked(rows, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 4, min_support: float = 0.1) -> DataFrame:
-    """One row per `host` that has a template, learnt from all its pages.
+def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """One row per `host` and `layout` that has a template, learnt from all the host's pages.
 
-    A class is frequent if it is on `min_pages` different pages and `min_support` of the host's, so
-    a template is at most 1 / `min_support` times the size of the host's average page. `classes`
-    lists each valid class with its `tokens` in order and the token of the enclosing class that it
-    is `nested_after`. `fixed_text` holds the template's text tokens, `roles` its elements, and
-    `shares` the mean share of a page's remaining text that lies in the slots of each.
+    A class is frequent if it is on `min_pages` different pages, however many the host has.
+    `classes` lists each valid class with its `tokens` in order and the token of the enclosing class
+    that it is `nested_after`. `fixed_text` holds the template's text tokens, `roles` its elements,
+    and `shares` the mean share of a page's remaining text that lies in the slots of each.
+    `wrappers` are the elements that on most of their pages only enclose the article's container.
     """
-    texts = pages.select(_host(), whole_text("html").alias("text")).where(F.col("host") != "")
-    skeletons = texts.mapInArrow(_skeletons, "host string, tokens array<long>, sizes array<long>")
-    skeletons = stage(skeletons.distinct())
-    by_host = SpreadFacts(skeletons, "host")
-
-    candidates = stage(_frequent_classes(skeletons, min_pages, min_support))
-    sightings = by_host.join(candidates).mapInArrow(_sightings, _SIGHTING)
-    valid = (
+    skeletons = _read_skeletons(pages)
+    templates = _deduced(skeletons, min_pages)
+    discard(skeletons)
+    return templates
+
+
+def _read_skeletons(pages: DataFrame) -> DataFrame:
+    texts = pages.select(_host(), _source(), whole_text("html").alias("text"))
+    skeletons = texts.where(F.col("host") != "").mapInArrow(_skeletons, _SKELETON)
+    return stage(skeletons.withColumn("layout", F.xxhash64(_roles())))
+
+
+def _deduced(skeletons: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    skeletons = stage(skeletons.drop("source").dropDuplicates(["host", "tokens", "sizes"]))
+    by_layout, roles = SpreadFacts(skeletons, _LAYOUT), stage(_layout_roles(skeletons))
+
+    frequent = stage(_frequent_classes(skeletons, min_pages))
+    candidates = stage(_classes_by_layout(roles, frequent, F.col("tokens")))
+    sightings = by_layout.join(candidates).mapInArrow(_sightings, _SIGHTING)
+    valid = stage(
         sightings.distinct()
         .groupBy("host", "class")
         .agg(
@@ -96,34 +127,79 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_support: float =
             (F.bool_and("is_valid") & (F.min("tokens") == F.max("tokens"))).alias("is_valid"),
         )
         .where("is_valid")
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("tokens", "nested_after"))).alias("classes"))
     )
-    fixed_text = F.filter(F.flatten("classes.tokens"), lambda token: token % 4 == TEXT)
-    valid = stage(valid.withColumn("fixed_text", fixed_text))
 
-    tokens_by_host = valid.select("host", F.flatten("classes.tokens").alias("template"))
-    slots = (
-        by_host.join(tokens_by_host)
-        .mapInArrow(_slot_shares, "host string, role long, share double, pages long")
+    tokens = stage(_classes_by_layout(roles, valid, F.col("tokens")))
+    slots = stage(
+        by_layout.join(tokens.select(*_LAYOUT, F.flatten("classes").alias("template")))
+        .mapInArrow(_slot_shares, "host string, role long, outer long, share double, pages long")
         .groupBy("host", "role")
-        .agg(F.round(F.sum("share") / F.sum("pages"), 6).alias("share"))
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("role", "share"))).alias("slots"))
-        .select("host", F.col("slots.role").alias("roles"), F.col("slots.share").alias("shares"))
+        .agg(
+            F.round(F.sum("share") / F.sum("pages"), 6).alias("share"),
+            F.sum("pages").alias("pages"),
+            F.min("outer").alias("outer"),
+        )
     )
-    templates = stage(valid.join(slots, "host", "left"))
-    discard(skeletons, candidates, valid)
+    holders = slots.where(F.col("share") >= _MAIN_SHARE).select("host", "outer", "pages")
+    wrapping = holders.groupBy("host", "outer").sum("pages").toDF("host", "role", "wrapping")
+    marked = slots.join(wrapping, ["host", "role"], "left")
+    marked = marked.withColumn("is_wrapper", 2 * F.col("wrapping") > F.col("pages"))
+    templates = _fitted(roles, valid, marked)
+    discard(skeletons, roles, frequent, candidates, valid, tokens, slots)
     return templates
 
 
+def _fitted(roles: DataFrame, classes: DataFrame, slots: DataFrame) -> DataFrame:
+    """The template of each layout in `roles`, from the classes and slots of its host."""
+    wrapper = F.when(F.col("is_wrapper"), F.col("role"))
+    slots = (
+        spread_join(roles, slots, ["host", "role"])
+        .groupBy(_LAYOUT)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("role", "share"))).alias("slots"),
+            F.sort_array(F.collect_list(wrapper)).alias("wrappers"),
+        )
+        .selectExpr(*_LAYOUT, "slots.role AS roles", "slots.share AS shares", "wrappers")
+    )
+    classes = _classes_by_layout(roles, classes, F.struct("tokens", "nested_after"))
+    fixed_text = F.filter(F.flatten("classes.tokens"), lambda token: token % 4 == TEXT)
+    return stage(classes.withColumn("fixed_text", fixed_text).join(slots, _LAYOUT, "left"))
+
+
+def _classes_and_slots(templates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Templates taken apart again, to be fitted to layouts that they were not learnt from."""
+    slots = templates.select("host", "wrappers", F.inline(F.arrays_zip("roles", "shares")))
+    slots = slots.selectExpr(
+        "host", "roles AS role", "shares AS share", "array_contains(wrappers, roles) AS is_wrapper"
+    )
+    return templates.select("host", F.inline("classes")).distinct(), slots.distinct()
+
+
+def _classes_by_layout(roles: DataFrame, classes: DataFrame, entry: Column) -> DataFrame:
+    """An entry for each class of each layout. Its tokens come together, so one element finds it."""
+    found = spread_join(roles, classes.withColumn("role", F.array_min(_roles())), ["host", "role"])
+    return found.groupBy(_LAYOUT).agg(F.sort_array(F.collect_list(entry)).alias("classes"))
+
+
+def _layout_roles(skeletons: DataFrame) -> DataFrame:
+    return skeletons.select(*_LAYOUT, F.explode(_roles()).alias("role")).distinct()
+
+
+def _roles() -> Column:
+    return F.sort_array(F.array_distinct(F.filter("tokens", lambda token: token % 4 == OPEN)))
+
+
+def _source() -> Column:
+    return F.xxhash64("html").alias("source")
+
+
 def _host() -> Column:
     host = F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
     return F.coalesce(F.lower(host), F.lit("")).alias("host")
 
 
-def _frequent_classes(skeletons: DataFrame, min_pages: int, min_support: float) -> DataFrame:
-    """Per host, the `classes` of frequent tokens that share an occurrence vector."""
+def _frequent_classes(skeletons: DataFrame, min_pages: int) -> DataFrame:
+    """A row for each class: the frequent `tokens` of a host that share an occurrence vector."""
     counts = skeletons.select("host", "tokens", F.xxhash64("tokens", "sizes").alias("page"))
     counts = counts.mapInArrow(_token_counts, "host string, page long, counts map<long, long>")
     # A vector is as long as its host is large, so an order-free hash of its entries stands for it.
@@ -133,16 +209,11 @@ def _frequent_classes(skeletons: DataFrame, min_pages: int, min_support: float)
         .agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"))
         .where(F.col("pages") >= min_pages)
     )
-    classes = (
+    return (
         vectors.groupBy("host", "vector", "pages")
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
         .where(F.exists("tokens", lambda token: token % 4 == OPEN))
-    )
-    return (
-        classes.join(skeletons.groupBy("host").count(), "host")
-        .where(F.col("pages") >= min_support * F.col("count"))
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list("tokens")).alias("classes"))
+        .select("host", "tokens")
     )
 
 
@@ -160,11 +231,25 @@ def _size_of(block: Block) -> int:
     return 0 if block.is_link or block.element.is_furniture else len(block.text)
 
 
+def _outer_containers(page: Page) -> list[tuple[int, int]]:
+    """The role of each container that could hold the article, and of the next one around it."""
+    nearest, outer = {OPEN: OPEN}, {}
+    for element in page.elements[1:]:
+        nearest[element.role] = nearest[element.parent.role]
+        if element.tag in CONTAINERS and not element.is_furniture:
+            outer[element.role], nearest[element.role] = nearest[element.role], element.role
+    return list(outer.items())
+
+
 def _skeletons(batches: Batches) -> Batches:
     for batch in sliced(batches):
-        pages = ((host, read_page(html)) for host, html in _rows(batch["host"], batch["text"]))
-        rows = ((host, page.tokens, list(map(_size_of, page.blocks))) for host, page in pages)
-        yield _batch(rows, host=pa.string(), tokens=_TOKENS, sizes=_TOKENS)
+        rows = []
+        for host, source, html in _rows(batch["host"], batch["source"], batch["text"]):
+            page = read_page(html)
+            sizes = list(map(_size_of, page.blocks))
+            rows.append((host, source, page.tokens, sizes, _outer_containers(page)))
+        types = {"host": pa.string(), "source": pa.int64(), "tokens": _TOKENS, "sizes": _TOKENS}
+        yield _batch(rows, **types, outer=pa.map_(pa.int64(), pa.int64()))
 
 
 def _token_counts(batches: Batches) -> Batches:
@@ -178,22 +263,26 @@ def _lists(column: pa.Array) -> Iterator[list[int]]:
     return (each.values.to_numpy().tolist() for each in column)
 
 
-def _per_host(batch: pa.RecordBatch, column: str) -> dict:
-    """A column that is the same on all rows of a host, read once for each."""
-    rows = {host: row for row, host in enumerate(batch["host"].to_pylist())}
-    return {host: batch[column][row].as_py() for host, row in rows.items()}
+def _layouts(batch: pa.RecordBatch) -> Iterator[tuple[str, int]]:
+    return zip(batch["host"].to_pylist(), batch["layout"].to_pylist(), strict=True)
+
+
+def _per_layout(batch: pa.RecordBatch, column: str) -> dict:
+    """A column that is the same on all rows of a host and layout, read once for each."""
+    rows = {layout: row for row, layout in enumerate(_layouts(batch))}
+    return {layout: batch[column][row].as_py() for layout, row in rows.items()}
 
 
 def _sightings(batches: Batches) -> Batches:
     for batch in batches:
         classes = {
-            host: {token: number for number, tokens in enumerate(lists) for token in tokens}
-            for host, lists in _per_host(batch, "classes").items()
+            layout: {token: tokens[0] for tokens in lists for token in tokens}
+            for layout, lists in _per_layout(batch, "classes").items()
         }
         rows = {
             (host, *sighting)
-            for host, tokens in zip(batch["host"].to_pylist(), _lists(batch["tokens"]), strict=True)
-            for sighting in nest_classes(tokens, classes[host])
+            for (host, layout), tokens in zip(_layouts(batch), _lists(batch["tokens"]), strict=True)
+            for sighting in nest_classes(tokens, classes[host, layout])
         }
         types = {"host": pa.string(), "class": pa.int64(), "tokens": _TOKENS}
         yield _batch(rows, **types, nested_after=pa.int64(), is_valid=pa.bool_())
@@ -233,16 +322,18 @@ def nest_classes(tokens: Sequence[int], class_of: Mapping[int, int]) -> Iterator
 
 def _slot_shares(batches: Batches) -> Batches:
     for batch in batches:
-        templates = {host: set(tokens) for host, tokens in _per_host(batch, "template").items()}
+        templates = {key: set(tokens) for key, tokens in _per_layout(batch, "template").items()}
         shares, pages = Counter(), Counter()
-        skeletons = batch["host"].to_pylist(), _lists(batch["tokens"]), _lists(batch["sizes"])
-        for host, tokens, sizes in zip(*skeletons, strict=True):
-            for role, share in _text_shares(tokens, sizes, templates[host]).items():
-                if role in templates[host]:
-                    shares[host, role] += share
-                    pages[host, role] += 1
+        outers = map(dict, batch["outer"].to_pylist())
+        skeletons = _layouts(batch), _lists(batch["tokens"]), _lists(batch["sizes"]), outers
+        for (host, layout), tokens, sizes, outer in zip(*skeletons, strict=True):
+            for role, share in _text_shares(tokens, sizes, templates[host, layout]).items():
+                if role in templates[host, layout]:
+                    shares[host, role, outer.get(role)] += share
+                    pages[host, role, outer.get(role)] += 1
         rows = ((*key, shares[key], count) for key, count in pages.items())
-        yield _batch(rows, host=pa.string(), role=pa.int64(), share=pa.float64(), pages=pa.int64())
+        types = {"host": pa.string(), "role": pa.int64(), "outer": pa.int64()}
+        yield _batch(rows, **types, share=pa.float64(), pages=pa.int64())
 
 
 def _text_shares(tokens: Sequence[int], sizes: Iterable[int], fixed: Set[int]) -> dict[int, float]:
@@ -258,12 +349,14 @@ def _text_shares(tokens: Sequence[int], sizes: Iterable[int], fixed: Set[int]) -
     return {role: size / total for role, size in inside.items()} if total else {}
 
 
-def _main_text(page: Page, fixed: Set[int], host_shares: Mapping[int, float]) -> str:
+def _main_text(
+    page: Page, fixed: Set[int], host_shares: Mapping[int, float], wrappers: Set[int]
+) -> str:
     own_shares = _text_shares(page.tokens, map(_size_of, page.blocks), fixed)
     if fixed and not own_shares and not host_shares:
-        return _main_text(page, set(), {})
+        return _main_text(page, set(), {}, set())
     blocks = [b for b in page.blocks if not (b.element.is_furniture or b.token in fixed)]
-    role, is_marked_up = _main_role(page, blocks, own_shares, host_shares)
+    role, is_marked_up = _main_role(page, blocks, own_shares, host_shares, wrappers)
     region = {role}
     for element in page.elements[1:]:
         if element.parent.role in region:
@@ -285,6 +378,7 @@ def _main_role(
     blocks: Sequence[Block],
     own_shares: Mapping[int, float],
     host_shares: Mapping[int, float],
+    wrappers: Set[int],
 ) -> tuple[int, bool]:
     """The role of the element that holds the article, and whether it is marked up as one."""
     shares = {**own_shares, **host_shares}
@@ -299,7 +393,8 @@ def _main_role(
     ]
     if articles:
         return max(articles, key=lambda role: (role in around_headline, shares.get(role, 0))), True
-    # Where there is a template, only its elements can be the container; the rest is content.
-    shares = host_shares or own_shares
-    holders = [each.role for each in elements if shares.get(each.role, 0) >= _MAIN_SHARE]
+    # Within the template's container all is content. A page without it has to find its own.
+    holders = [each.role for each in elements if host_shares.get(each.role, 0) >= _MAIN_SHARE]
+    if not holders or holders[-1] in wrappers:
+        holders += [each.role for each in elements if own_shares.get(each.role, 0) >= _MAIN_SHARE]
     return holders[-1] if holders else OPEN, False
