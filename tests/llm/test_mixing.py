@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import assert_extra_columns_survive, with_clashing_columns
 from tests.support import frame_of, largest_task_share
 from tierwatch.llm.mixing import (
-    earliest_deadline_slots,
+    earliest_deadline_order,
     mix_sources,
     tempered_weights,
     whole_shares,
@@ -42,14 +42,37 @@ def slot_by_slot(weights, slots):
 @given(st.lists(st.integers(1, 30), min_size=1, max_size=8))
 def test_no_source_is_ever_a_block_from_its_share(shares):
     period = sum(shares)
-    for share, slots in zip(shares, earliest_deadline_slots(shares), strict=True):
+    order = list(earliest_deadline_order(shares, 0, period))
+    for source, share in enumerate(shares):
+        slots = [slot for owner, *_, slot in order if owner == source]
         for now in range(period + 1):
             assert abs(sum(slot < now for slot in slots) * period - now * share) < period
 
 
-def test_weights_are_exact_where_they_can_be_and_never_vanish():
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.lists(st.integers(1, 9) | st.integers(1, 999), min_size=1, max_size=8), st.integers(0, 99)
+)
+def test_a_stretch_of_the_order_needs_none_before_it(shares, start):
+    whole = slot_by_slot([Fraction(share, sum(shares)) for share in shares], start + 20)
+    stretch = earliest_deadline_order(shares, start, start + 20)
+    assert [(source, release, due) for source, _, release, due, _ in stretch] == whole[start:]
+
+
+def test_a_long_mixture_stays_within_a_block_of_the_weights_asked_for(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "string(id % 2) AS source", "'' AS text")
+    weights, length = {"0": 0.3000049, "1": 0.6999951}, 500_000
+    mixture = mix_sources(docs, weights, length, block_size=1)
+    found = mixture.select("position", "source", "target_weight").toArrow().sort_by("position")
+    assert found["position"].to_pylist() == list(range(length))
+    drawn = (found["source"].to_numpy() == "0").cumsum()
+    assert abs(drawn - weights["0"] * (found["position"].to_numpy() + 1)).max() < 1
+    assert set(found["target_weight"].to_pylist()) == set(weights.values())
+
+
+def test_weights_are_exact_and_never_vanish():
     assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2] and whole_shares([1 / 3] * 3) == [1, 1, 1]
-    assert whole_shares([1, 1e-9]) == [100_000, 1]
+    assert whole_shares([1, 1e-9]) == [10**9, 1]
 
 
 def test_a_mixture_follows_the_schedule_and_cycles_small_sources(either_spark):

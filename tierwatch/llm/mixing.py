@@ -5,30 +5,34 @@ floor(k / w) and due before slot ceil((k + 1) / w). Giving every slot to the rel
 earliest deadline meets all deadlines, so no source is ever a whole block ahead of or behind its
 share (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress", 1996).
 
-With whole-number weights that order repeats after as many slots as they add up to. One period is
-worked out from the weights alone, and each document finds its slot from it by arithmetic.
+Weights are never rounded. The order is worked out in stretches, each by one task from the weights
+alone, and every document then looks up the slot of its block.
 """
 
 import heapq
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from functools import partial
+from itertools import islice
 from math import gcd, inf, lcm
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierwatch.llm.arrays import Batches
 from tierwatch.llm.documents import packed, unpacked
-from tierwatch.operators.skew import piece_count
-from tierwatch.sources.scratch import stage_measured
+from tierwatch.operators.skew import piece_count, task_count
+from tierwatch.sources.scratch import stage, stage_measured
 from tierwatch.sources.tables import small_frame
 
 Weights = Mapping[str | None, float]
 
-# These two bound the table of slots that is sent to every task.
-MAX_PERIOD = 100_000
+# The weights of all sources are sent to every task.
 MAX_SOURCES = 100_000
 
-_PLAN = "planned_source string, size long, share long, period long, slots array<long>, draws long"
+_STRETCH_SLOTS = 2**16
+_WINDOW = ("number", "block", "release", "deadline", "slot")
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, float]:
@@ -70,85 +74,124 @@ def mix_sources(
     earlier = Window.partitionBy("shard.source").orderBy("shard.number")
     offsets = shards.withColumn("offset", F.sum("count").over(earlier) - F.col("count"))
     within = Window.partitionBy("shard").orderBy("shuffled", F.xxhash64("row.text"))
-    # A task hashes its few shards of each source; a merge join would sort the texts once more.
-    ranked = (
-        rows.withColumn("place", F.row_number().over(within) - 1)
-        .join(offsets.hint("shuffle_hash"), "shard")
-        .select("row", "shard.source", (F.col("offset") + F.col("place")).alias("rank"))
-    )
-
     if length is None:
         length = measured["rows"] or 0
-    plans = _source_plans(shards, weights, length, block_size)
-    drawn = ranked.join(F.broadcast(plans), F.col("source").eqNullSafe(F.col("planned_source")))
+    plans = _shard_plans(offsets, weights, length, block_size)
+    # A task hashes its few shards of each source; a merge join would sort the texts once more.
     placed = (
-        drawn.where("rank < draws")
-        .withColumn("epoch", F.explode(F.expr("sequence(0L, (draws - 1 - rank) div size)")))
-        .withColumn("draw", F.expr("epoch * size + rank"))
+        rows.withColumn("place", F.row_number().over(within) - 1)
+        .join(plans.hint("shuffle_hash"), "shard")
+        .withColumn("draw", F.col("first_draw") + F.col("place"))
         .withColumn("block", F.expr(f"draw div {block_size}"))
-        .withColumn("slot", F.expr("block div share * period + slots[int(block % share)]"))
+        .withColumn("window", F.expr(f"get(windows, int(block - first_draw div {block_size}))"))
+        .withColumn("position", F.col("window.slot") * block_size + F.col("draw") % block_size)
+        .where(F.col("position") < length)
     )
     return unpacked(
         placed,
-        target_weight=F.expr("share / period"),
+        target_weight=F.col("weight"),
         epoch=F.col("epoch"),
         block=F.col("block"),
-        release=F.expr("block * period div share"),
-        deadline=F.expr("((block + 1) * period + share - 1) div share"),
-        slot=F.col("slot"),
-        position=F.col("slot") * block_size + F.col("draw") % block_size,
+        release=F.col("window.release"),
+        deadline=F.col("window.deadline"),
+        slot=F.col("window.slot"),
+        position=F.col("position"),
     )
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Positive weights as whole numbers: exact if these fit `MAX_PERIOD`, else rounded."""
+    """Positive weights as the least whole numbers in exactly the same proportions."""
     exact = [Fraction(str(weight)) for weight in weights]
-    scale, total = lcm(*(weight.denominator for weight in exact)), sum(exact)
+    scale = lcm(*(weight.denominator for weight in exact))
     shares = [int(weight * scale) for weight in exact]
-    if sum(shares) > MAX_PERIOD * gcd(*shares):
-        shares = [max(1, round(weight / total * MAX_PERIOD)) for weight in exact]
     common = gcd(*shares)
     return [share // common for share in shares]
 
 
-def earliest_deadline_slots(shares: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in one period. Of equal deadlines, the first source wins."""
+def earliest_deadline_order(shares: Sequence[int], start: int, end: int) -> Iterator[tuple]:
+    """The source, block, release, deadline and number of each slot from `start` up to `end`.
+
+    Of equal deadlines, the first source wins. The work begins at the earliest release of a block
+    whose window holds `start`. Blocks released before that are due by `start`, so they go ahead of
+    all that are not, and it matters only how many of them still wait, not which.
+    """
     period = sum(shares)
-    slots: list[list[int]] = [[] for _ in shares]
-    waiting, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
+
+    def release(source: int, block: int) -> int:
+        return block * period // shares[source]
+
+    def deadline(source: int, block: int) -> int:
+        return -(-(block + 1) * period // shares[source])
+
+    first = min(release(source, start * share // period) for source, share in enumerate(shares))
+    done = [first * share // period for share in shares]
+    begun = [(deadline(*each), each[0]) for each in enumerate(done) if release(*each) < first]
+    for _, source in sorted(begun)[: first - sum(done)]:
+        done[source] += 1
+    waiting, released = sorted((release(*each), each[0]) for each in enumerate(done)), []
+    for slot in range(first, end):
         while waiting and waiting[0][0] <= slot:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(waiting, (len(slots[source]) * period // shares[source], source))
-    return slots
-
-
-def _source_plans(shards: DataFrame, weights: Weights, length: int, block_size: int) -> DataFrame:
-    """A row per weighted source: its size, its share and slots of the period, and its draws."""
-    spark, source = shards.sparkSession, F.col("shard.source")
+            since, source = heapq.heappop(waiting)
+            heapq.heappush(released, (deadline(source, done[source]), source, since))
+        due, source, since = heapq.heappop(released)
+        if slot >= start:
+            yield source, done[source], since, due, slot
+        done[source] += 1
+        heapq.heappush(waiting, (release(source, done[source]), source))
+
+
+def _schedule(spark: SparkSession, shares: Sequence[int], slots: int) -> DataFrame:
+    """A row for each slot: the `number` of its source, and its block with that block's window."""
+    # A stretch looks back over up to one window of the lightest source, so it is no shorter.
+    stretch = max(_STRETCH_SLOTS, min(slots, sum(shares) // min(shares, default=1)))
+    count = -(-slots // stretch) if shares else 0
+    stretches = spark.range(count)
+    stretches = stretches.repartition(max(1, min(count, task_count(stretches))))
+    schema = ", ".join(f"{name} long" for name in _WINDOW)
+    return stretches.mapInArrow(partial(_windows, shares, stretch, slots), schema)
+
+
+def _windows(shares: Sequence[int], stretch: int, slots: int, batches: Batches) -> Batches:
+    for batch in batches:
+        for start in (number * stretch for number in batch["id"].to_pylist()):
+            order = earliest_deadline_order(shares, start, min(start + stretch, slots))
+            while rows := list(islice(order, _STRETCH_SLOTS)):
+                yield pa.record_batch(dict(zip(_WINDOW, zip(*rows), strict=True)))
+
+
+def _shard_plans(offsets: DataFrame, weights: Weights, length: int, block_size: int) -> DataFrame:
+    """A row per shard and `epoch`: its `weight`, `first_draw` and the `windows` of its blocks."""
+    spark, source = offsets.sparkSession, F.col("shard.source")
+    is_wanted = source.eqNullSafe(F.col("wanted"))
     wanted = [{"wanted": name} for name, weight in weights.items() if weight > 0]
-    wanted = small_frame(spark, wanted, "wanted string")
-    weighted = shards.join(F.broadcast(wanted), source.eqNullSafe(F.col("wanted")))
+    weighted = offsets.join(F.broadcast(small_frame(spark, wanted, "wanted string")), is_wanted)
     sizes = weighted.groupBy("wanted").agg(F.sum("count")).collect()
     sizes.sort(key=lambda row: (row.wanted is None, row.wanted))
 
     shares = whole_shares([weights[name] for name, _ in sizes]) if sizes else []
-    period, plans = sum(shares), []
-    for (name, size), slots in zip(sizes, earliest_deadline_slots(shares), strict=True):
-        periods, rest = divmod(length, period * block_size)
-        in_last_period = sum(min(max(rest - slot * block_size, 0), block_size) for slot in slots)
-        plans.append(
-            {
-                "planned_source": name,
-                "size": size,
-                "share": len(slots),
-                "period": period,
-                "slots": slots,
-                "draws": periods * len(slots) * block_size + in_last_period,
-            }
-        )
-    return small_frame(spark, plans, _PLAN)
+    period, slots = sum(shares), -(-length // block_size)
+    sources = [
+        {
+            "wanted": name,
+            "number": number,
+            "size": size,
+            "weight": share / period,
+            "most_draws": -(-slots * share // period) * block_size,
+        }
+        for number, ((name, size), share) in enumerate(zip(sizes, shares, strict=True))
+    ]
+    schema = "wanted string, number long, size long, weight double, most_draws long"
+    blocks = f"sequence(first_draw div {block_size}, (first_draw + count - 1) div {block_size})"
+    window = F.struct("slot", "release", "deadline")
+    return stage(
+        offsets.join(F.broadcast(small_frame(spark, sources, schema)), is_wanted)
+        .where("offset < most_draws")
+        .repartition(task_count(offsets), "shard")
+        .withColumn("epoch", F.explode(F.expr("sequence(0L, (most_draws - 1 - offset) div size)")))
+        .withColumn("first_draw", F.expr("epoch * size + offset"))
+        .withColumn("block", F.explode(F.expr(blocks)))
+        # Both sides are far larger than the few rows they grew from, so neither may be broadcast.
+        .join(_schedule(spark, shares, slots).hint("merge"), ["number", "block"])
+        .groupBy("shard", "weight", "epoch", "first_draw")
+        .agg(F.sort_array(F.collect_list(window)).alias("windows"))
+    )
