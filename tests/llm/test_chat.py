@@ -65,6 +65,21 @@ def test_a_huge_dialogue_goes_on_in_parts_and_trains_on_every_turn_once(spark_at
     }
 
 
+def test_a_long_dialogue_is_rendered_whole_for_everyone(spark):
+    turns = [(1, 0, "system", "Be brief."), (1, 1, "early", "Bye")]
+    found = views(spark, turns + [(1, n, f"p{n % 2}", str(n)) for n in range(2, 1200)])
+    assert set(found) == {(1, 0, "early"), (1, 0, "p0"), (1, 0, "p1")}
+    assert all(view.n_turns == 1200 for view in found.values())
+    assert trained(found[1, 0, "p0"]) == [f"{n}</s>" for n in range(2, 1200, 2)]
+
+
+def test_later_parts_open_with_the_system_message_and_the_part_before(spark):
+    turns = [(1, 0, "system", "Be brief."), *((1, n, f"p{n % 2}", str(n)) for n in range(1, 8))]
+    last = views(spark, turns, turns_per_part=3)[1, 2, "p0"]
+    assert [message.content for message in last.messages] == ["Be brief.", *"34567"]
+    assert trained(last) == ["6</s>"]
+
+
 def test_no_turns_give_no_rows(spark):
     assert views(spark, []) == {}
 

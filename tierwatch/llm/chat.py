@@ -5,10 +5,10 @@ Only built-in Spark functions are used.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwatch.operators.ordered import rows_before, with_running
+from tierwatch.operators.ordered import Order, group_sum, rows_before, with_running
 
 UNKNOWN_SPEAKER = "unknown"
 
@@ -32,7 +32,7 @@ def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = 512,
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """Render every dialogue of `(conv_id, turn, speaker, text)` rows once for each participant.
 
@@ -42,13 +42,17 @@ def rotate_perspectives(
     `mask` lists the spans of `text` to train on, as code point offsets from 0 with the end
     excluded: the content and end marker of each of the participant's own messages.
 
-    A longer dialogue goes on in further parts of `turns_per_part` turns, each rendered for those
-    who speak in it, so no dialogue has to fit one row or task. Texts are never cut. Repeated rows
-    count once. Turns are ordered by number, nulls last, and ties by speaker and text. A null text
-    is empty, a null or blank speaker is `unknown`, and rows without a `conv_id` form one dialogue.
-    Other columns are ignored. An empty table, or system messages alone, give no rows.
+    A dialogue of any length is rendered whole, as part 0, so no reply loses any of its context.
+    With `turns_per_part` it is instead divided into parts that each train on so many turns and are
+    rendered for those who speak in these. A later part opens with all earlier system messages and
+    the turns of the part before it, outside the mask, so every turn is still trained on once.
+
+    Texts are never cut. Repeated rows count once. Turns are ordered by number, nulls last, and ties
+    by speaker and text. A null text is empty, a null or blank speaker is `unknown`, and rows
+    without a `conv_id` form one dialogue. Other columns are ignored. An empty table, or system
+    messages alone, give no rows.
     """
-    if turns_per_part < 1:
+    if turns_per_part is not None and turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")
     name = F.trim(F.regexp_replace(F.col(speaker).cast("string"), r"\s+", " "))
     spoken = turns.select(
@@ -58,14 +62,26 @@ def rotate_perspectives(
         F.coalesce("text", F.lit("")).alias("text"),
     ).distinct()
     order = [F.asc_nulls_last("turn"), "speaker", "text"]
-    numbered = with_running(spoken, ["conv_id"], order, position=rows_before())
-    parts = numbered.groupBy("conv_id", F.expr(f"position div {turns_per_part}").alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("position", "speaker", "text"))).alias("turns")
+    if turns_per_part is None:
+        placed = spoken.withColumns({"part": F.lit(0).cast("long"), "is_context": F.lit(False)})
+    else:
+        placed = _in_parts(spoken, order, turns_per_part, template)
+    # Where each turn ends for someone who only listens; a participant's mask is derived from that.
+    heard = _rendered(_message(F.struct("speaker", "text"), F.lit(None), template), template)
+    so_far = Window.partitionBy("conv_id", "part").orderBy(*order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    turn = F.struct("heard_until", "speaker", "text", "is_context")
+    parts = (
+        placed.withColumn("heard_until", F.sum(F.length(heard)).over(so_far))
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
-    participants = F.array_remove(F.array_distinct("turns.speaker"), template.system_speaker)
+    speakers = F.filter("turns", lambda turn: ~turn["is_context"])["speaker"]
+    participants = F.array_remove(F.array_distinct(speakers), template.system_speaker)
+    messages = F.transform("turns", lambda turn: _message(turn, F.col("perspective"), template))
     views = (
         parts.withColumn("perspective", F.explode(participants))
-        .withColumn("messages", F.transform("turns", lambda turn: _message(turn, template)))
+        .withColumn("messages", messages)
         .withColumn("rendered", F.transform("messages", lambda each: _rendered(each, template)))
         .withColumn("mask", _mask(template))
         .withColumn("text", F.array_join("rendered", ""))
@@ -79,10 +95,22 @@ def rotate_perspectives(
     )
 
 
-def _message(turn: Column, template: ChatTemplate) -> Column:
+def _in_parts(spoken: DataFrame, order: Order, size: int, template: ChatTemplate) -> DataFrame:
+    """Each turn in its own `part`, and again in those where it `is_context`."""
+    numbered = with_running(
+        spoken, ["conv_id"], order, position=rows_before(), total=group_sum(F.lit(1))
+    )
+    own, final = F.expr(f"position div {size}"), F.expr(f"(total - 1) div {size}")
+    is_system = F.col("speaker") == template.system_speaker
+    last = F.when(is_system, final).otherwise(F.least(own + 1, final))
+    placed = numbered.withColumn("part", F.explode(F.sequence(own, last)))
+    return placed.withColumn("is_context", F.col("part") != own)
+
+
+def _message(turn: Column, perspective: Column, template: ChatTemplate) -> Column:
     role = (
         F.when(turn["speaker"] == template.system_speaker, "system")
-        .when(turn["speaker"] == F.col("perspective"), "assistant")
+        .when(turn["speaker"] == perspective, "assistant")
         .otherwise("user")
     )
     return F.struct(
@@ -99,16 +127,14 @@ def _rendered(message: Column, template: ChatTemplate) -> Column:
 
 
 def _mask(template: ChatTemplate) -> Column:
-    """The spans of the assistant's messages, found by adding up the rendered lengths."""
-
-    def step(so_far: Column, pair: Column) -> Column:
-        message, offset = pair["messages"], so_far["offset"] + F.length(pair["rendered"])
-        end = offset - 1
-        start = end - len(template.end) - F.length(message["content"])
-        longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(message["role"] == "assistant", longer).otherwise(so_far["spans"])
-        return F.struct(offset.alias("offset"), spans.alias("spans"))
-
-    no_spans = F.array().cast("array<struct<start: int, end: int>>")
-    nothing_yet = F.struct(F.lit(0).alias("offset"), no_spans.alias("spans"))
-    return F.aggregate(F.arrays_zip("messages", "rendered"), nothing_yet, step)["spans"]
+    """The spans of the assistant's messages. Each moves all later text by its other role line."""
+    perspective = F.col("perspective")
+    saved = F.length(template.defused(perspective)) + len("user name=") - len("assistant")
+
+    def span(turn: Column, earlier: Column) -> Column:
+        end = (turn["heard_until"] - (earlier + 1) * saved - 1).cast("int")
+        start = end - len(template.end) - F.length(template.defused(turn["text"]))
+        return F.when(~turn["is_context"], F.struct(start.alias("start"), end.alias("end")))
+
+    own_turns = F.filter("turns", lambda turn: turn["speaker"] == perspective)
+    return F.array_compact(F.transform(own_turns, span))
