@@ -4,32 +4,67 @@ The longer text of a pair is cut into more segments than it is allowed edits. An
 one, so the others appear unchanged, and hardly shifted, in the shorter text (Li, Deng, Wang and
 Feng, "Pass-Join", 2011). Only pairs with enough such segments have their distance worked out.
 
-Lengths are divided into bands so that similar texts lie in the same band or in adjacent ones. A
-large band is dealt into slices that meet in tiles, so the work grows with the square of its size.
+Texts are divided by length into slices. A task indexes the segments of one slice, and the texts
+that are up to the allowed edits shorter stream past it. The work grows with the square of the
+slices of like length, so the tasks run in waves, each of which shuffles about one copy of the texts
+and frees it again.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from functools import partial
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwatch.llm.arrays import bounds_of, expand, odd_multipliers, run_bounds, text_slices
-from tierwatch.operators.skew import task_count
+from tierwatch.llm.arrays import (
+    Batches,
+    bounds_of,
+    expand,
+    odd_multipliers,
+    run_bounds,
+    sliced,
+    text_slices,
+)
+from tierwatch.sources.scratch import stage
 from tierwatch.sources.tables import small_frame
 
 # Tells whether two texts are at most so many edits apart.
 EditTest = Callable[[str, str, int], bool]
 
 SLICE_CHARACTERS = 2**25
+_ROW_OVERHEAD = 64
+_SEARCHED_SLICES = 8
+_LEAST_WAVE_SLICES = 8
 _PROBE_BYTES = 2**17
 _MATCHES_AT_ONCE = 2**18
 _LONGEST_SEGMENT = 9
-_BINS = 64
 _MULTIPLIERS = odd_multipliers(3)
+_EDGES = "a long, b long"
+
+# An index entry holds, from the top: its slot, its text and segment, and eight more bits of hash.
+_SLOT_SHIFT, _TAG_BITS, _MOST_SLOT_BITS = 39, 8, 24
+
+
+@dataclass(frozen=True)
+class _Band:
+    """Lengths `low` to `high`, dealt into `slices`, and those from `reach` on, dealt into `parts`.
+
+    Each slice meets each part in a tile of its own. `load` is the size of one tile.
+    """
+
+    reach: int
+    low: int
+    high: int
+    slices: int
+    parts: int
+    load: int
 
 
 def similarity_edges(
@@ -41,97 +76,185 @@ def similarity_edges(
 ) -> DataFrame:
     """Edges `(a, b)` between labels that connect all similar `texts (id, label, length, text)`.
 
-    Texts must not be empty, and those of one label count as connected already. `lengths` has the
-    `length` of each, in code points. The groups do not depend on `slice_characters`.
+    Texts must not be empty, and those of one label count as connected already. Each wave reads
+    them, so stage costly ones first. `lengths` has the `length` of each, in code points. The groups
+    do not depend on `slice_characters`.
     """
-    plan = F.broadcast(_bands(lengths, similarity, slice_characters))
-    own, other = F.pmod("id", "slices"), F.col("other")
-
-    def place(cut, searched):
-        return F.struct(cut.alias("cut"), searched.alias("searched"))
-
-    both = F.array_distinct(F.array(place(own, other), place(other, own)))
-    places = F.when(F.col("is_home"), both).otherwise(F.array(place(other, own)))
-    tiled = (
-        texts.join(plan, "length")
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
-        .withColumn("place", F.explode(places))
+    counts = sorted(lengths.groupBy("length").count().collect())
+    sizes = {length: count * (length + _ROW_OVERHEAD) for length, count in counts}
+    room = max(sum(sizes.values()), _LEAST_WAVE_SLICES * slice_characters)
+    edges = small_frame(texts.sparkSession, [], _EDGES)
+    for wave in _waves(_bands(sizes, similarity, slice_characters), room):
+        tiled = _tiled(texts, list(sizes), wave)
+        found = tiled.mapInArrow(partial(_edges_of_tiles, 1 - similarity, test), _EDGES)
+        edges = edges.union(stage(found))
+    return edges
+
+
+def _bands(sizes: dict[int, int], similarity: Fraction, slice_characters: int) -> Iterator[_Band]:
+    """Runs of like lengths that fill one slice. Only a single length can take several."""
+    lengths, before, start = list(sizes), bounds_of(list(sizes.values())).tolist(), 0
+    while start < len(lengths):
+        fitting = bisect_right(before, before[start] + slice_characters) - 1
+        end = max(start + 1, min(fitting, bisect_right(lengths, lengths[start] / similarity)))
+        reach = bisect_left(lengths, lengths[start] * similarity)
+        cut, searched = before[end] - before[start], before[end] - before[reach]
+        slices = -(-cut // slice_characters)
+        parts = -(-searched // (_SEARCHED_SLICES * slice_characters))
+        load = (searched + cut // slices * (parts - 1)) // parts
+        yield _Band(lengths[reach], lengths[start], lengths[end - 1], slices, parts, load)
+        start = end
+
+
+def _waves(bands: Iterator[_Band], room: int) -> Iterator[list[tuple[_Band, int]]]:
+    """All tiles, each as its band and its number there, in runs that fit into `room`."""
+    wave, load = [], 0
+    for band in bands:
+        for number in range(band.slices * band.parts):
+            if wave and load + band.load > room:
+                yield wave
+                wave, load = [], 0
+            wave.append((band, number))
+            load += band.load
+    if wave:
+        yield wave
+
+
+def _tiled(texts: DataFrame, lengths: list[int], wave: list[tuple[_Band, int]]) -> DataFrame:
+    """A partition for each tile of a wave: first the texts to cut, then the other searched ones."""
+    offsets = {band: tile - number for tile, (band, number) in enumerate(wave)}
+    plan = [
+        {"length": length, "offset": offset, **vars(band)}
+        for band, offset in offsets.items()
+        for length in lengths[bisect_left(lengths, band.reach) : bisect_right(lengths, band.high)]
+    ]
+    schema = "length int, offset int, low int, slices int, parts int"
+    plan = F.broadcast(small_frame(texts.sparkSession, plan, schema))
+    slices, parts, number = F.col("slices"), F.col("parts"), F.col("number")
+    own_slice, own_part = F.pmod("id", slices).cast("int"), F.pmod(F.hash("id"), parts)
+    is_home = F.col("length") >= F.col("low")
+    cut_in = F.sequence(own_slice * parts, (own_slice + 1) * parts - 1)
+    searched_in = F.sequence(own_part, slices * parts - 1, parts)
+    numbers = F.when(is_home, F.array_union(cut_in, searched_in)).otherwise(searched_in)
+    return (
+        texts.where(F.col("length").between(wave[0][0].reach, wave[-1][0].high))
+        .join(plan, "length")
+        .withColumn("number", F.explode(numbers))
         .select(
-            *("band", "place.cut", "place.searched", "id", "label", "length", "text"),
-            (F.col("is_home") & (F.col("place.cut") == own)).alias("is_cut"),
-            (F.col("place.searched") == own).alias("is_searched"),
+            *("id", "label", "length", "text"),
+            (F.col("offset") + number).alias("tile"),
+            (is_home & (F.floor(number / parts) == own_slice)).alias("is_cut"),
+            (number % parts == own_part).alias("is_searched"),
         )
+        .where(F.col("tile").between(0, len(wave) - 1))
+        .repartitionById(len(wave), "tile")
+        .sortWithinPartitions(F.col("tile") * 2 - F.col("is_cut").cast("int"))
     )
 
-    def edges(rows: pa.Table) -> pa.Table:
-        return _Tile(rows, 1 - similarity, test).spanning_edges()
-
-    tile = ["band", "cut", "searched"]
-    tiles = tiled.repartition(task_count(texts), *tile).groupBy(tile)
-    return tiles.applyInArrow(edges, "a long, b long")
-
-
-def _bands(lengths: DataFrame, similarity: Fraction, slice_characters: int) -> DataFrame:
-    """For each length its home band, and the next one if that holds lengths within its reach."""
-    bands: list[dict[int, int]] = []
-    for length, count in sorted(lengths.groupBy("length").count().collect()):
-        if not bands or length * similarity > next(iter(bands[-1])):
-            bands.append({})
-        bands[-1][length] = count * (length + _BINS)
-    plan = []
-    for band, (below, home) in enumerate(pairwise([{}, *bands])):
-        reach = min(home) * similarity
-        guests = {length: size for length, size in below.items() if length >= reach}
-        slices = -(-max(sum(home.values()), sum(guests.values())) // slice_characters)
-        plan += [
-            {"length": length, "band": band, "slices": slices, "is_home": length in home}
-            for length in (*guests, *home)
-        ]
-    schema = "length int, band int, slices long, is_home boolean"
-    return small_frame(lengths.sparkSession, plan, schema)
 
+def _edges_of_tiles(slack: Fraction, test: EditTest, batches: Batches) -> Batches:
+    def runs() -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
+        for batch in batches:
+            tiles, is_cut = batch["tile"].to_numpy(), batch["is_cut"].to_numpy(False)
+            for start, end in pairwise(run_bounds(tiles * 2 - is_cut).tolist()):
+                yield (tiles[start], is_cut[start]), batch[start:end]
+
+    tile = indexed = None
+    for (number, is_cut), run in groupby(runs(), itemgetter(0)):
+        rows = map(itemgetter(1), run)
+        if is_cut:
+            rows = [pa.concat_batches(list(rows))]
+            tile, indexed = _Tile(_Texts(rows[0]), slack, test), number
+        if number == indexed:
+            searched = (each.filter(each["is_searched"]) for each in sliced(rows, _PROBE_BYTES))
+            found = (tile.edges_to(_Texts(each)) for each in searched if len(each))
+            if edges := list(chain.from_iterable(found)):
+                yield pa.record_batch(list(np.array(edges, np.int64).T), names=["a", "b"])
+
+
+def _runs(sizes: np.ndarray) -> list[slice]:
+    """Cut items of these sizes into runs that are worked on at once."""
+    cuts = run_bounds(bounds_of(sizes)[:-1] // _PROBE_BYTES)
+    return [slice(start, end) for start, end in pairwise(cuts.tolist())]
+
+
+def _top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).view(np.int64)
+
+
+def _salts(numbers: np.ndarray) -> np.ndarray:
+    return numbers.view(np.uint64) * _MULTIPLIERS[2]
 
-class _Tile:
-    """Texts whose segments are looked for, texts in which they are, and the groups found so far."""
 
-    def __init__(self, rows: pa.Table, slack: Fraction, test: EditTest) -> None:
-        self.texts, self.test = rows["text"].combine_chunks(), test
-        self.is_cut, self.is_searched = rows["is_cut"].to_numpy(), rows["is_searched"].to_numpy()
+class _Texts:
+    """Texts in one buffer. A byte stands for a character: confusing two only adds pairs to test."""
+
+    def __init__(self, rows: pa.RecordBatch) -> None:
+        self.texts, self.labels = rows["text"], rows["label"].to_numpy()
         self.ids, self.lengths = rows["id"].to_numpy(), rows["length"].to_numpy()
-        sizes, size_of = np.unique(self.lengths, return_inverse=True)
-        self.allowed = np.array([int(size * slack) for size in sizes.tolist()], np.int32)[size_of]
-        self.widths = np.minimum(self.lengths // (self.allowed + 1), _LONGEST_SEGMENT)
-        self.labels, self.node = np.unique(rows["label"].to_numpy(), return_inverse=True)
-        self.parent = np.arange(len(self.labels))
         self.starts = bounds_of(self.lengths)
-        # One byte stands for a character. Confusing two of them only lets more pairs be tested.
         self.codes = np.zeros(self.starts[-1] + _LONGEST_SEGMENT, np.uint8)
-        self.counts = np.empty((len(rows), _BINS), np.min_scalar_type(-int(sizes[-1]) - 1))
         for part in text_slices(self.texts):
             joined = "".join(self.texts[part].to_pylist()).encode("utf-32-le")
-            codes = np.frombuffer(joined, np.uint32).astype(np.uint8)
+            codes = np.frombuffer(joined, np.uint32)
             self.codes[self.starts[part.start] : self.starts[part.stop]] = codes
-            firsts = np.arange(part.stop - part.start) * _BINS
-            bins = np.repeat(firsts, self.lengths[part]) + codes % _BINS
-            self.counts[part] = np.bincount(bins, minlength=len(firsts) * _BINS).reshape(-1, _BINS)
-
-    def spanning_edges(self) -> pa.Table:
-        for width in np.unique(self.widths[self.is_cut]).tolist():
-            for longer, shorter in self._candidates(width):
-                self._link(longer, shorter)
-        roots = self._roots(np.arange(len(self.labels)))
-        moved = np.flatnonzero(roots != np.arange(len(roots)))
-        return pa.table({"a": self.labels[moved], "b": self.labels[roots[moved]]})
-
-    def hashes(self, starts: np.ndarray, width: int, cells: np.ndarray) -> np.ndarray:
-        """A hash of each run of `width` characters together with its rough position."""
-        eights = np.ndarray(len(self.codes) - 7, "<u8", self.codes, strides=(1,))
-        hashes = (eights[starts] & np.uint64(256 ** min(width, 8) - 1)) * _MULTIPLIERS[0]
-        hashes += self.codes[width - 1 :][starts] * _MULTIPLIERS[1]
-        return hashes + cells.view(np.uint64) * _MULTIPLIERS[2]
-
-    def groups(self, texts: np.ndarray) -> np.ndarray:
-        return self._roots(self.node[texts])
+
+    def hashes(self, starts: np.ndarray | slice, width: int) -> np.ndarray:
+        """A hash of each run of `width` characters."""
+        eights = np.ndarray(len(self.codes) - 7, "<u8", self.codes, strides=(1,))[starts]
+        if width < 8:
+            eights = eights & np.uint64(256**width - 1)
+        hashes = eights * _MULTIPLIERS[0]
+        if width > 8:
+            hashes += self.codes[8:][starts] * _MULTIPLIERS[1]
+        return hashes
+
+    def segments(self, texts: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+        """For each segment of some texts: which of them it is from, its number and its hash."""
+        owner, number = expand(self.lengths[texts] // width)
+        return owner, number, self.hashes(self.starts[texts][owner] + number * width, width)
+
+
+class _Tile:
+    """Texts whose segments are looked for, and the groups found so far."""
+
+    def __init__(self, cut: _Texts, slack: Fraction, test: EditTest) -> None:
+        self.cut, self.test = cut, test
+        sizes, size_of = np.unique(cut.lengths, return_inverse=True)
+        self.allowed = np.array([int(size * slack) for size in sizes.tolist()], np.int32)[size_of]
+        self.width = min(int((cut.lengths // (self.allowed + 1)).min()), _LONGEST_SEGMENT)
+        self.labels, self.node = np.unique(cut.labels, return_inverse=True)
+        # The last node stands for every label that is neither here nor linked to one that is.
+        self.parent, self.outside = np.arange(len(self.labels) + 1), len(self.labels)
+        self.linked: dict[int, int] = {}
+        self._index()
+
+    def edges_to(self, searched: _Texts) -> Iterator[tuple[int, int]]:
+        """Link some texts to the similar ones here that are at least as long."""
+        nodes, waiting = self._nodes(searched.labels), 0
+        while waiting < len(nodes):
+            longer, shorter, hits, waiting = self.segments.find_in(searched, nodes, waiting)
+            apart = self._roots(self.node[longer]) != self._roots(nodes[shorter])
+            own, other = self.cut.ids[longer], searched.ids[shorter]
+            self.wasted += hits[~apart & (own != other)].sum()
+            kept = apart & ((self.cut.lengths[longer] > searched.lengths[shorter]) | (own > other))
+            longer, shorter = longer[kept], shorter[kept]
+            for run in _runs(self.cut.lengths[longer]):
+                yield from self._link(longer[run], searched, shorter[run], nodes)
+            # Once a flood of near copies is connected, a new table keeps it from meeting itself.
+            if self.wasted > len(self.segments.keys):
+                del self.segments
+                self._index()
+
+    def _index(self) -> None:
+        groups, self.wasted = self._roots(np.arange(len(self.parent))), 0
+        self.segments = _Segments(self.cut, self.allowed, self.width, self.node, groups)
+
+    def _nodes(self, labels: np.ndarray) -> np.ndarray:
+        nodes = np.minimum(np.searchsorted(self.labels, labels), self.outside - 1)
+        others = np.flatnonzero(self.labels[nodes] != labels)
+        nodes[others] = [self.linked.get(label, self.outside) for label in labels[others].tolist()]
+        return nodes
 
     def _roots(self, nodes: np.ndarray) -> np.ndarray:
         roots = self.parent[nodes]
@@ -140,100 +263,138 @@ class _Tile:
             self.parent[nodes] = roots = self.parent[above]
         return roots
 
-    def _candidates(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs in which enough segments of `width` of the longer text appear in the shorter."""
-        lengths, allowed = self.lengths, self.allowed
-        cut = np.flatnonzero(self.is_cut & (self.widths == width))
-        in_reach = (lengths >= (lengths - allowed)[cut].min()) & (lengths <= lengths[cut].max())
-        searched = np.flatnonzero(self.is_searched & in_reach & (lengths >= width))
-        cuts = run_bounds(bounds_of(lengths[searched])[:-1] // _PROBE_BYTES)
-        waiting = [searched[start:end] for start, end in pairwise(cuts)]
-        segments, wasted = _Segments(self, cut, width), 0
-        while waiting:
-            longer, shorter, shift, rest = segments.find_in(waiting.pop())
-            waiting += [rest] if len(rest) else []
-            gap = lengths[longer] - lengths[shorter]
-            # It takes edits to shift a segment, and more to make up the lengths after it.
-            fits = np.flatnonzero((gap >= 0) & (abs(shift) + abs(gap - shift) <= allowed[longer]))
-            pairs, hits = np.unique(shorter[fits] * len(lengths) + longer[fits], return_counts=True)
-            shorter, longer = np.divmod(pairs, len(lengths))
-            apart = self.groups(longer) != self.groups(shorter)
-            wasted += hits[~apart & (longer != shorter)].sum()
-            once = (lengths[longer] > lengths[shorter]) | (self.ids[longer] > self.ids[shorter])
-            kept = apart & once & (hits >= lengths[longer] // width - allowed[longer])
-            yield longer[kept], shorter[kept]
-            # Once a flood of near copies is connected, a new table keeps it from meeting itself.
-            if wasted > len(segments.keys):
-                segments, wasted = _Segments(self, cut, width), 0
-
-    def _link(self, longer: np.ndarray, shorter: np.ndarray) -> None:
-        # Each character that the longer text has more of takes an edit.
-        surplus = np.maximum(self.counts[longer] - self.counts[shorter], 0).sum(axis=1)
-        for pair in np.column_stack([longer, shorter])[surplus <= self.allowed[longer]]:
-            low, high = sorted(self.groups(pair))
-            texts = (self.texts[each].as_py() for each in pair)
-            if low != high and self.test(*texts, int(self.allowed[pair[0]])):
-                self.parent[high] = low
+    def _link(
+        self, longer: np.ndarray, searched: _Texts, shorter: np.ndarray, nodes: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        apart = self._roots(self.node[longer]) != self._roots(nodes[shorter])
+        longer, shorter = longer[apart], shorter[apart]
+        likely = self._share_short_segments(longer, searched, shorter)
+        for own, other in zip(longer[likely].tolist(), shorter[likely].tolist(), strict=True):
+            low, high = sorted(self._roots(np.array([self.node[own], nodes[other]])))
+            if low == high:
+                continue
+            texts = self.cut.texts[own].as_py(), searched.texts[other].as_py()
+            if self.test(*texts, int(self.allowed[own])):
+                label = int(searched.labels[other])
+                if high == self.outside:
+                    nodes[searched.labels == label] = self.linked[label] = low
+                else:
+                    self.parent[high] = low
+                yield self.cut.labels[own], label
+
+    def _share_short_segments(
+        self, longer: np.ndarray, searched: _Texts, shorter: np.ndarray
+    ) -> np.ndarray:
+        """Edits leave about half of all segments of half the width whole, as chance seldom does."""
+        width, texts = (self.width + 1) // 2, np.unique(shorter)
+        text, place = expand(searched.lengths[texts])
+        hashes = searched.hashes(searched.starts[texts][text] + place, width)
+        hashes += _salts((texts << 32)[text] + place // self.segments.cell)
+        bits = len(hashes).bit_length() + 5
+        is_present = np.zeros(2**bits, bool)
+        is_present[_top_bits(hashes, bits)] = True
+        pair, number, hashes = self.cut.segments(longer, width)
+        cells = (shorter << 32)[pair] + number * width // self.segments.cell
+        nearby = np.add.outer(np.arange(-1, 2), cells)
+        spoilt = ~is_present[_top_bits(hashes + _salts(nearby), bits)].any(axis=0)
+        return np.bincount(pair[spoilt], minlength=len(longer)) <= self.allowed[longer]
 
 
 class _Segments:
     """A hash table of segments, under each rough position that edits can move them to.
 
-    A slot's entries are ordered by group, so that a text can pass over those of its own.
+    A text with segments to spare leaves out its commonest, and needs as many fewer to be found. A
+    slot's entries are ordered by group, so that a text can pass over those of its own.
     """
 
-    def __init__(self, tile: _Tile, texts: np.ndarray, width: int) -> None:
-        self.tile, self.width = tile, width
-        self.groups = tile.groups(np.arange(len(tile.lengths)))
-        self.has_company = np.bincount(self.groups)[self.groups] > 1
-        self.cell = int(tile.allowed[texts].max()) + 1
-        characters = int(tile.lengths[texts].sum())
-        self.bits = (characters // width).bit_length() + 2
-        parts = np.array_split(texts, characters // _PROBE_BYTES + 1)
-        keys, owners, places = map(np.concatenate, zip(*map(self._entries, parts), strict=True))
-        order = np.argsort(keys)
-        keys.sort()
-        self.keys, self.owners, self.places = keys, owners[order], places[order]
-        del order, owners, places
+    def __init__(
+        self, cut: _Texts, allowed: np.ndarray, width: int, nodes: np.ndarray, groups: np.ndarray
+    ) -> None:
+        self.cut, self.width, self.groups = cut, width, groups
+        self.order = np.argsort(groups[nodes])
+        self.group_starts = bounds_of(np.bincount(groups[nodes], minlength=len(groups)))
+        self.lengths, self.allowed = cut.lengths[self.order], allowed[self.order]
+        whole = self.lengths // width - self.allowed
+        self.needed = np.maximum(np.minimum(whole, 2), whole // 4)
+        self.cell = int(allowed.max()) + 1
+        self.number_bits = (int(self.lengths.max()) // width).bit_length()
+        self.bits = min((len(cut.codes) // width).bit_length() + 2, _MOST_SLOT_BITS)
+        self.keys = self._keys()
+        self.keys.sort()
+        # A slot's mark has one bit for each entry, which turns most searches away at once.
+        self.marks = np.zeros(2**self.bits, np.uint8)
         self.bounds = np.zeros(2**self.bits + 1, np.int32)
-        np.add.at(self.bounds[1:], keys // len(self.groups), np.int32(1))
+        for keys in np.array_split(self.keys, len(self.keys) // _PROBE_BYTES + 1):
+            slots = keys >> _SLOT_SHIFT
+            np.bitwise_or.at(self.marks, slots, np.uint8(1) << (keys.astype(np.uint8) & 7))
+            np.add.at(self.bounds[1:], slots, np.int32(1))
         np.cumsum(self.bounds, dtype=np.int32, out=self.bounds)
 
-    def find_in(self, texts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The owner, finder and shift of matches, and the texts that have to wait for room."""
-        text, place = expand(self.tile.lengths[texts] - self.width + 1)
-        text = texts[text]
-        slot = self._slots(text, place, place // self.cell)
-        start, end = self.bounds[slot], self.bounds[1:][slot]
-        found = np.flatnonzero(end > start)
-        text, place, slot, start, end = (each[found] for each in (text, place, slot, start, end))
-        grouped = np.flatnonzero(self.has_company[text])
-        own = slot[grouped] * len(self.groups) + self.groups[text[grouped]]
-        probe = np.concatenate([np.arange(len(text)), grouped])
-        start = np.concatenate([start, np.searchsorted(self.keys, own, "right")])
-        end = end[probe]
-        end[grouped] = np.searchsorted(self.keys, own)
-        text, place, sizes, last = text[probe], place[probe], end - start, texts[-1]
+    def find_in(self, searched: _Texts, nodes: np.ndarray, first: int) -> tuple:
+        """Owners and finders of enough segments, how many, and the first text left for later."""
+        text, place, slot, tag = self._probes(searched, first)
+        start, end, waiting = self.bounds[slot], self.bounds[1:][slot], len(nodes)
+        low, high = (self.group_starts[self.groups[nodes] + step] for step in (0, 1))
+        if len(grouped := np.flatnonzero((high - low > 1)[text])):
+            own = [self._key(slot[grouped], rank[text[grouped]], 0) for rank in (low, high)]
+            start = np.concatenate([start, np.searchsorted(self.keys, own[1])])
+            text, place, tag, end = (np.append(x, x[grouped]) for x in (text, place, tag, end))
+            end[grouped] = np.searchsorted(self.keys, own[0])
+        sizes = end - start
         if sizes.sum() > _MATCHES_AT_ONCE:
-            totals = np.bincount(text - texts[0], sizes).cumsum()
-            last = texts[0] + np.searchsorted(totals, _MATCHES_AT_ONCE)
-            sizes[text > last] = 0
-        probe, entry = expand(sizes)
-        entry += start[probe]
-        shift = self.places[entry] - place[probe]
-        return self.owners[entry], text[probe], shift, texts[texts > last]
-
-    def _entries(self, texts: np.ndarray) -> tuple[np.ndarray, ...]:
-        text, number = expand(self.tile.lengths[texts] // self.width)
-        text, place = texts[text], number * self.width
-        first = np.maximum(place - self.tile.allowed[text], 0) // self.cell
-        last = (place + self.tile.allowed[text] // 2) // self.cell
-        segment, step = expand(last - first + 1)
-        text, place = text[segment], place[segment]
-        slots = self._slots(text, place, first[segment] + step)
-        keys = slots * len(self.groups) + self.groups[text]
-        return keys, text.astype(np.int32), place.astype(np.int32)
-
-    def _slots(self, text: np.ndarray, place: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        hashes = self.tile.hashes(self.tile.starts[text] + place, self.width, cells)
-        return (hashes >> np.uint64(64 - self.bits)).view(np.int64)
+            waiting = int(np.searchsorted(np.bincount(text, sizes).cumsum(), _MATCHES_AT_ONCE)) + 1
+            sizes[text >= waiting] = 0
+        probe = np.repeat(np.arange(len(sizes)), sizes)
+        keys = self.keys[(start - bounds_of(sizes)[:-1])[probe] + np.arange(len(probe))]
+        same = np.flatnonzero(keys.astype(np.uint8) == tag[probe])
+        probe, segment = probe[same], (keys[same] & (2**_SLOT_SHIFT - 1)) >> _TAG_BITS
+        text, rank = text[probe], segment >> self.number_bits
+        shift = (segment & (2**self.number_bits - 1)) * self.width - place[probe]
+        gap = self.lengths[rank] - searched.lengths[text]
+        # It takes edits to shift a segment, and more to make up the lengths after it.
+        fits = np.flatnonzero((gap >= 0) & (abs(shift) + abs(gap - shift) <= self.allowed[rank]))
+        pairs, hits = np.unique(text[fits] << 32 | rank[fits], return_counts=True)
+        text, rank = pairs >> 32, pairs & (2**32 - 1)
+        enough = np.flatnonzero(hits >= self.needed[rank])
+        return self.order[rank[enough]], text[enough], hits[enough], waiting
+
+    def _probes(self, searched: _Texts, first: int) -> tuple[np.ndarray, ...]:
+        """The text, place, slot and tag of the runs of characters that the table may hold."""
+        lengths, origin = searched.lengths[first:], searched.starts[first]
+        hashes = searched.hashes(slice(origin, searched.starts[-1]), self.width)
+        text, cell = expand(-(-lengths // self.cell))
+        hashes += np.repeat(_salts(cell), np.minimum(lengths[text] - cell * self.cell, self.cell))
+        slot, tag = self._slots(hashes)
+        found = np.flatnonzero((self.marks.take(slot) >> (tag & 7) & 1).view(bool))
+        finds = np.diff(np.searchsorted(found, searched.starts[first:] - origin))
+        text = np.repeat(np.arange(first, len(searched.lengths)), finds)
+        return text, found - (searched.starts - origin)[text], slot[found], tag[found]
+
+    def _keys(self) -> np.ndarray:
+        runs, bits = _runs(self.lengths // self.width), max(self.bits - 2, 1)
+        counts = np.zeros(2**bits, np.int32)
+        for run in runs:
+            hashes = self.cut.segments(self.order[run], self.width)[2]
+            np.add.at(counts, _top_bits(hashes, bits), np.int32(1))
+
+        def entries(run: slice) -> np.ndarray:
+            rank, number, hashes = self.cut.segments(self.order[run], self.width)
+            rank += run.start
+            seen = np.minimum(counts[_top_bits(hashes, bits)], 2**16 - 1)
+            by_rarity = np.sort((rank << 16 | seen) << self.number_bits | number)
+            kept = np.flatnonzero(number < self.allowed[rank] + self.needed[rank])
+            rank, rarest = rank[kept], by_rarity[kept] & (2**self.number_bits - 1)
+            hashes, place = hashes[kept - number[kept] + rarest], rarest * self.width
+            first = np.maximum(place - self.allowed[rank], 0) // self.cell
+            segment, step = expand((place + self.allowed[rank] // 2) // self.cell - first + 1)
+            slot, tag = self._slots(hashes[segment] + _salts(first[segment] + step))
+            return self._key(slot, rank[segment], rarest[segment]) | tag
+
+        return np.concatenate([entries(run) for run in runs])
+
+    def _key(self, slot: np.ndarray, rank: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+        return (slot << _SLOT_SHIFT) + ((rank << self.number_bits | number) << _TAG_BITS)
+
+    def _slots(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        top = _top_bits(hashes, self.bits + _TAG_BITS)
+        return top >> _TAG_BITS, top.astype(np.uint8)
