@@ -2,7 +2,9 @@
 
 from fractions import Fraction
 from itertools import combinations
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,8 @@ from tests.llm.corpus import (
     smallest_reachable,
     text_of,
 )
-from tests.support import assert_same_rows, frame_of, rows
+from tests.support import assert_same_rows, frame_of, record_results, rows
+from tierwatch.llm import edit_join, fuzzy_lines
 from tierwatch.llm.edit_join import similarity_edges
 from tierwatch.llm.fuzzy_lines import (
     SimHash,
@@ -139,6 +142,32 @@ def test_the_exact_join_connects_what_all_pairs_do(spark, similarity, slice_char
     assert links and smallest_reachable(nodes, found) == smallest_reachable(nodes, links)
 
 
+def test_the_exact_join_shuffles_about_one_copy_of_the_texts_at_a_time(spark, monkeypatch):
+    # Random strings of one length, each with a corrupted copy, made up for the test.
+    random = Random(2)
+    originals = ["".join(random.choices("abcdefgh", k=36)) for _ in range(100)]
+    texts = [*originals, *(f"xx{text[1:-1]}" for text in originals)]
+    schema = "id long, label long, length int, text string"
+    frame = frame_of(spark, schema, [(n, n, len(text), text) for n, text in enumerate(texts)])
+    shuffles = record_results(monkeypatch, edit_join, "_tiled")
+
+    found = similarity_edges(frame, frame, Fraction("0.9"), is_within_edits, 2400).collect()
+
+    assert smallest_reachable(range(200), found) == {n: n % 100 for n in range(200)}
+    assert len(shuffles) > 1 and max(each.count() for each in shuffles) <= 1.25 * len(texts)
+
+
+def test_working_tables_are_freed_before_the_texts_are_rewritten(spark, monkeypatch):
+    staged = record_results(monkeypatch, fuzzy_lines, "stage")
+
+    found = dedup_lines(documents(spark, [(1, "once\nOnce!")]))
+
+    bulky = [each for each in staged if {"signature", "text"} & set(each.columns)]
+    files = [Path(urlparse(file).path) for each in bulky for file in each.inputFiles()]
+    assert files and not any(file.exists() for file in files)
+    assert rows(found, "text") == [("once",)]
+
+
 def test_odd_documents(spark):
     long_words = prose(5, 30_000)
     cases = [

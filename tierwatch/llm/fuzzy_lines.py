@@ -12,7 +12,7 @@ connected group keeps its first occurrence.
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise, product
+from itertools import product
 from os.path import commonprefix
 
 import numpy as np
@@ -39,7 +39,7 @@ from tierwatch.llm.linkage import SLICE_ROWS, connect, signature_pools, survivor
 from tierwatch.llm.words import Words, plain_words
 from tierwatch.operators.components import connected_components
 from tierwatch.operators.joins import spread_join
-from tierwatch.sources.scratch import stage
+from tierwatch.sources.scratch import discard, stage
 
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _VOTES_PER_BYTE = 255
@@ -191,13 +191,16 @@ def _piecewise_distance(first: str, second: str) -> int:
 
 def normal_forms(lines: pa.Array) -> list[str]:
     """Each line as its plain words joined by single spaces."""
-    return _forms(plain_words(lines))
+    return _forms(plain_words(lines)).to_pylist()
 
 
-def _forms(words: Words) -> list[str]:
-    data = words.data.tobytes()
-    spans = pairwise(words.text_starts.tolist())
-    return [b" ".join(data[start:end].split()).decode() for start, end in spans]
+def _forms(words: Words) -> pa.Array:
+    is_worded, kept = words.counts() > 0, words.data != ord(" ")
+    kept[words.ends] = True
+    kept[words.ends[words.bounds[1:][is_worded] - 1]] = False
+    offsets = bounds_of(words.ends - words.starts + 1)[words.bounds] - bounds_of(is_worded)
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(words.data[kept])]
+    return pa.Array.from_buffers(pa.string(), len(is_worded), buffers)
 
 
 def _rewritten(docs: DataFrame, similarity: float, simhash: SimHash, slice_rows: int) -> DataFrame:
@@ -205,27 +208,27 @@ def _rewritten(docs: DataFrame, similarity: float, simhash: SimHash, slice_rows:
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
     texts = keyed_texts(docs)
-    signed = f"key {KEY_TYPE}, line int, id long, length int, signature binary"
+    signed = f"key {KEY_TYPE}, line int, id long, signature binary"
     occurrences = stage(texts.mapInArrow(partial(_sign_lines, simhash), signed))
     place = F.struct("key", "line")
     lines = stage(
         occurrences.groupBy("id").agg(
             F.min(place).alias("first"),
             F.count("*").alias("occurrences"),
-            F.first("length").alias("length"),
             F.first("signature").alias("signature"),
         )
     )
     pooled = _pooled_lines(lines, simhash, slice_rows)
     threshold = Fraction(str(similarity))
     groups = _similar_lines(pooled, texts, threshold, simhash, slice_rows)
-    groups = _completed(groups, lines, texts, threshold, slice_rows)
-    removals = (
-        spread_join(occurrences.drop("length", "signature"), survivors(lines, groups), "id")
+    groups = _completed(groups, texts, threshold, slice_rows)
+    removals = stage(
+        spread_join(occurrences.drop("signature"), survivors(lines, groups), "id")
         .where(place != F.col("survivor"))
         .groupBy("key")
         .agg(F.sort_array(F.collect_set("line")).alias("removed"))
     )
+    discard(occurrences, lines, pooled)
     rows = keyed_rows(docs).join(removals, "key", "left").dropDuplicates(["key"])
     lines, removed = F.col("lines"), F.col("removed")
     rewritten = F.array_join(F.transform("kept", lambda position: lines[position]), "\n")
@@ -258,14 +261,15 @@ def _similar_lines(
 
 
 def _completed(
-    groups: DataFrame, lines: DataFrame, texts: DataFrame, similarity: Fraction, slice_rows: int
+    groups: DataFrame, texts: DataFrame, similarity: Fraction, slice_rows: int
 ) -> DataFrame:
     """The groups after adding the links between lines whose SimHashes did not meet."""
     forms = texts.select("text").mapInArrow(_line_forms, "id long, length int, text string")
-    forms = forms.distinct().join(groups, "id", "left")
-    forms = forms.withColumn("label", F.coalesce("component", "id"))
+    forms = forms.dropDuplicates(["id"]).join(groups, "id", "left")
+    forms = stage(forms.withColumn("label", F.coalesce("component", "id")).drop("component"))
     slice_characters = SLICE_CHARACTERS * slice_rows // SLICE_ROWS
-    edges = stage(similarity_edges(forms, lines, similarity, is_within_edits, slice_characters))
+    edges = similarity_edges(forms, forms, similarity, is_within_edits, slice_characters)
+    discard(forms)
     return connected_components(edges.union(groups)).toDF("id", "component")
 
 
@@ -274,21 +278,15 @@ def _line_ids(word_hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return group_sums(in_order, bounds_of(sizes)).view(np.int64)
 
 
-def _form_lengths(words: Words) -> np.ndarray:
-    """The code points in the normal form of each line that has a word."""
-    starts_letter = (words.data != ord(" ")) & (words.data & 0xC0 != 0x80)
-    letters = np.add.reduceat(starts_letter, words.text_starts[:-1], dtype=np.int32)
-    return (letters + words.counts() - 1)[words.counts() > 0].astype(np.int32)
-
-
 def _line_forms(batches: Batches) -> Batches:
     for batch in sliced(batches):
         words = plain_words(pc.split_pattern(batch["text"], "\n").flatten())
+        forms = _forms(words).filter(words.counts() > 0)
         yield pa.record_batch(
             {
                 "id": _line_ids(words.hashes(), words.counts()[words.counts() > 0]),
-                "length": _form_lengths(words),
-                "text": pa.array(filter(None, _forms(words)), pa.string()),
+                "length": pc.utf8_length(forms),
+                "text": forms,
             }
         )
 
@@ -305,7 +303,6 @@ def _sign_lines(simhash: SimHash, batches: Batches) -> Batches:
                 "key": batch["key"].take(document[worded]),
                 "line": position[worded].astype(np.int32),
                 "id": _line_ids(hashes, sizes),
-                "length": _form_lengths(words),
                 "signature": to_binary(simhash.signatures(hashes, bounds_of(sizes))),
             }
         )
