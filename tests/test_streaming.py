@@ -6,17 +6,18 @@ from functools import partial
 from shutil import copytree, ignore_patterns
 from time import monotonic, sleep
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.datasets import awkward_tables, record, supplier
-from tests.support import assert_matches_sql, rows, stop_at_call, stored
+from tests.support import assert_matches_sql, data_files, rows, stop_at_call, stored
 from tierwatch.plans.scoring.jobs import factor_bounds
 from tierwatch.sources import filesystem
 from tierwatch.sources.schemas import RECORDS
 from tierwatch.sources.tables import BATCH_SIZE_SETTING
 from tierwatch.sources.warehouse import Warehouse
-from tierwatch.streaming import jobs
+from tierwatch.streaming import jobs, scores
 from tierwatch.streaming.runner import INTERVAL_SETTING
 
 # Each job with its feeds, and the call in its second batch at which it is killed.
@@ -139,3 +140,16 @@ def test_with_an_interval_a_stream_keeps_taking_in_files(spark, data, tmp_path,
         for query in session.streams.active:
             query.stop()
     assert run.result().count() == len(stored(output_dir, "compliance_alerts")) == 2
+
+
+def test_tier_alerts_take_more_tasks_for_a_larger_batch(spark, data, output_dir, monkeypatch):
+    monkeypatch.setattr(scores, "DAILY_ROWS_PER_TASK", 50, raising=False)
+    keys = [f"S{number}" for number in range(600)]
+    records = [record(number, key, sole_source=number % 2) for number, key in enumerate(keys)]
+    data_dir = data(supplier_master=map(supplier, keys), supply_chain_records=records)
+
+    alerts = jobs.stream_tier_alerts(spark, data_dir, output_dir)
+
+    assert_matches_sql(alerts, "stream_tier_alerts", data_dir)
+    files = data_files(f"{output_dir}/{scores.DAILY_TOTALS.name}")
+    assert max(pq.read_metadata(file).num_rows for file in files) <= 100

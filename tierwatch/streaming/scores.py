@@ -5,15 +5,24 @@ records.
 """
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwatch.functions.labels import tier_level
 from tierwatch.model import HIGH_SCORE
+from tierwatch.operators.skew import is_small
 from tierwatch.plans.changes.merging import MergedTable, is_delete
-from tierwatch.plans.scoring.factors import TOTALS, factors_from_totals, map_totals, measure_totals
+from tierwatch.plans.scoring.factors import (
+    MEASURES,
+    TOTALS,
+    factors_from_totals,
+    map_totals,
+    measure_totals,
+)
 from tierwatch.plans.scoring.scores import fixed_bounds, score_population, with_scores
+from tierwatch.session import stored_partition_count
 from tierwatch.sources.keyed import KeyedTable
 from tierwatch.sources.schemas import (
     COUNT,
@@ -25,10 +34,14 @@ from tierwatch.sources.schemas import (
     TEXT,
     declare,
 )
+from tierwatch.sources.scratch import stage
 from tierwatch.sources.warehouse import Warehouse
 from tierwatch.streaming.runner import run_stream
 from tierwatch.streaming.totals import add_batch
 
+# Daily totals are nearly as many as the records, and a task holds its own in memory.
+DAILY_ROWS_PER_TASK = 200_000
+
 LIVE_SCORES = RISK_SCORES.extended(total_materials=COUNT, total_spend=MONEY_TOTAL)
 SUPPLIER_TOTALS = declare("supplier_totals", supplier_id=TEXT, **TOTALS)
 DAILY_TOTALS = declare("supplier_daily_totals", supplier_id=TEXT, record_date=DAY, **TOTALS)
@@ -97,16 +110,28 @@ def alert_on_tier_rises(
     day = ["supplier_id", "record_date"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        known = batch.join(suppliers, "supplier_id", "semi")
-        add_batch(daily, known, day, batch_id)
-        touched = known.select("supplier_id").distinct()
-        alerts.put(touched, tier_rises(daily.read(touched), bounds))
-
-    dated = records.dropna(subset=day)
-    run_stream(dated, warehouse, TIER_ALERTS.name, write_batch, lambda b: measure_totals(b, *day))
+        # Totalling within each input partition first keeps one crowded day from filling a task.
+        tasks, part = _tasks_for(batch), [*day, "_source"]
+        parts = batch.withColumn("_source", F.spark_partition_id()).repartition(tasks, *part)
+        totals = measure_totals(parts, *part).drop("_source").repartition(tasks, "supplier_id")
+        touched = batch.select("supplier_id").distinct()
+        touched = stage(touched.join(suppliers, "supplier_id", "semi"))
+        # These are inner joins because Spark would move a semi join ahead of the repartitioning.
+        add_batch(daily, totals.join(touched, "supplier_id"), day, batch_id)
+        # Filtering first pays only while it needs no shuffle.
+        history = daily.read(touched if is_small(touched) else None)
+        history = history.repartition(_tasks_for(history), "supplier_id")
+        alerts.put(touched, tier_rises(history.join(touched, "supplier_id"), bounds))
+
+    dated = records.dropna(subset=day).select(*day, *MEASURES)
+    run_stream(dated, warehouse, TIER_ALERTS.name, write_batch)
     return alerts.read()
 
 
+def _tasks_for(rows: DataFrame) -> int:
+    return max(stored_partition_count(rows.sparkSession), ceil(rows.count() / DAILY_ROWS_PER_TASK))
+
+
 def tier_rises(daily_totals: DataFrame, bounds: dict[str, float | None]) -> DataFrame:
     """The days on which a running score is HIGH or above and in a higher tier than the day before.
 
