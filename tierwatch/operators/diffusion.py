@@ -1,21 +1,38 @@
-"""Blend each node's value with those of the nodes it shares groups with, to a fixed point."""
+"""Blend each node's value with those of the nodes it shares groups with, to a fixed point.
 
+Nodes and groups are each dealt into blocks. A block of nodes and a block of groups agree once on a
+list of channels, so that a step shuffles plain arrays of numbers, without keys. All of a node's
+links to a block share one channel. A large group instead has one channel to each block of nodes, so
+neither a large group nor a node with very many groups overloads its block.
+"""
+
+from collections.abc import Callable
 from itertools import count
-from math import sqrt
+from math import ceil, sqrt
 
 import numpy as np
+import pyarrow as pa
 from numpy.polynomial import Chebyshev, Polynomial
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwatch.functions.rows import named
 from tierwatch.operators.joins import SpreadFacts, spread_join
-from tierwatch.sources.scratch import stage, stage_measured
+from tierwatch.sources.scratch import discard, stage, stage_measured
 
+_LINKS_PER_BLOCK = 2**20
+_LARGE_FROM_MEMBERS_PER_BLOCK = 4
 _STEPS_PER_STAGE = 5
 
 # Doubles allow no finer polynomial, and a coarser one would save time only on small graphs.
 _FINEST_ERROR, _COARSEST_ERROR = 1e-13, 5e-11
 
+_BLOCK = (
+    "block int, ids binary, values binary, degrees binary, "
+    "peers binary, peer_starts binary, end_vertices binary, end_channels binary"
+)
+_MESSAGE = "block int, sender int, sums binary"
+
 
 def diffuse(
     nodes: DataFrame, memberships: DataFrame, own_share: float = 0.5, tolerance: float = 1e-6
@@ -37,31 +54,124 @@ def diffuse(
         low=F.min("value"),
         high=F.max("value"),
     )
-    groups = memberships.select("group").distinct()
+    groups = memberships.groupBy("group").count()
     groups = stage(groups.withColumn("_group", F.monotonically_increasing_id()))
-    links = stage(spread_join(memberships, nodes, "node").drop("node"))
-    links = spread_join(links, groups, "group")
-    links, measured = stage_measured(
-        links.select("_node", "_group", "value"), squares=F.sum(F.col("value") ** 2)
-    )
+    links = spread_join(memberships, nodes.select("node", "_node"), "node").drop("node")
+    links = SpreadFacts(links, "group", groups).join(groups)
+    links, measured = stage_measured(links.select("_node", "_group", "count"), rows=F.count("*"))
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, ceil(measured["rows"] / _LINKS_PER_BLOCK))
+    node_blocks, group_blocks = _both_sides(nodes, links, blocks)
+    discard(groups, links)
 
     # No node's error exceeds the polynomial's error times this norm of the values.
-    norm = sqrt(measured["squares"] or 1)
-    *lower_terms, leading_term = _polynomial(own_share, tolerance / norm)
-    by_node, by_group = SpreadFacts(links.drop("value"), "_node"), SpreadFacts(links, "_group")
-    estimate = nodes.select("_node", (F.col("value") * leading_term).alias("diffused"))
-    for step, term in enumerate(reversed(lower_terms), start=1):
-        means = by_node.join(estimate).groupBy("_group").agg(F.avg("diffused").alias("mean"))
-        blended = F.avg(F.col("value") * term + F.col("mean")).alias("diffused")
-        estimate = by_group.join(means).groupBy("_node").agg(blended)
-        # The steps of one query share their shuffles of the links; staging bounds the lineage.
+    norm = sqrt(node_blocks.agg(F.sum("squares")).first()[0] or 1)
+    constant_term, *higher_terms = _polynomial(own_share, tolerance / norm)
+    means = node_blocks.select("block", *named(sender=F.lit(0), sums=F.lit(b"")))
+    for step, term in enumerate(reversed(higher_terms), start=1):
+        estimates = _delivered(means, node_blocks, _averager(term), _MESSAGE)
+        means = _delivered(estimates, group_blocks, _averager(0), _MESSAGE)
+        # The steps of one query share their shuffles of the blocks; staging bounds the lineage.
         if step % _STEPS_PER_STAGE == 0:
-            estimate = stage(estimate)
+            means = stage(means)
+    last_step = _averager(constant_term, is_last=True)
+    estimate = stage(_delivered(means, node_blocks, last_step, "_node long, diffused double"))
+    discard(node_blocks, group_blocks)
     solution = F.coalesce("diffused", "value")
     in_range = F.least(F.greatest(solution, F.lit(extremes["low"])), F.lit(extremes["high"]))
     return nodes.join(estimate, "_node", "left").withColumn("diffused", in_range).drop("_node")
 
 
+def _both_sides(nodes: DataFrame, links: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """The blocks of nodes and those of groups. An end ties a vertex to a channel to a `peer`."""
+
+    def block_of(vertex: str) -> Column:
+        return F.pmod(F.xxhash64(vertex), F.lit(blocks)).cast("int")
+
+    def ends(rows: DataFrame, own: str, other: str) -> DataFrame:
+        channel = F.when(is_large, -1 - F.col("_group")).otherwise(F.col("_node"))
+        return rows.select(*named(vertex=F.col(own), peer=block_of(other), channel=channel))
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(rows.columns).count()
+
+    def packed(rows: DataFrame) -> DataFrame:
+        by_block = rows.withColumn("block", block_of("vertex")).groupBy("block")
+        return stage(by_block.applyInArrow(_packer(), f"{_BLOCK}, squares double"))
+
+    is_large = F.col("count") > _LARGE_FROM_MEMBERS_PER_BLOCK * blocks
+    values = nodes.select(F.col("_node").alias("vertex"), F.col("value").cast("double"))
+    of_nodes = merged(ends(links, "_node", "_group")).unionByName(values, allowMissingColumns=True)
+    of_small = ends(links.where(~is_large), "_group", "_node").withColumn("count", F.lit(1))
+    of_groups = merged(ends(links.where(is_large), "_group", "_node")).union(of_small)
+    return packed(of_nodes), packed(of_groups.withColumn("value", F.lit(0.0)))
+
+
+def _delivered(messages: DataFrame, blocks: DataFrame, step: Callable, schema: str) -> DataFrame:
+    names = [field.split()[0] for field in _BLOCK.split(",")]
+    blocks = blocks.select(F.col("block").alias("own"), *(F.col(n).alias(n) for n in names[1:]))
+    return blocks.groupBy("own").cogroup(messages.groupBy("block")).applyInArrow(step, schema)
+
+
+def _packer() -> Callable[[pa.Table], pa.Table]:
+    """Makes one row of a block's ends. As a closure it runs on executors without this package."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        ends, given = rows.filter(rows["peer"].is_valid()), rows.filter(rows["peer"].is_null())
+        ends = ends.sort_by([(name, "ascending") for name in ("peer", "channel", "vertex")])
+        ids = np.unique(rows["vertex"].to_numpy(), return_counts=True)[0]
+        values = np.zeros(len(ids))
+        values[np.searchsorted(ids, given["vertex"].to_numpy())] = given["value"].to_numpy()
+        vertices = np.searchsorted(ids, ends["vertex"].to_numpy())
+        degrees = np.bincount(vertices, ends["count"].to_numpy(), len(ids)).astype(np.float64)
+        peer, channel = ends["peer"].to_numpy(), ends["channel"].to_numpy()
+        is_new = np.ones(len(ends), bool)
+        is_new[1:] = (peer[1:] != peer[:-1]) | (channel[1:] != channel[:-1])
+        peers, peer_starts = np.unique(peer[is_new], return_index=True)
+        arrays = {
+            "ids": ids if len(given) else ids[:0],
+            "values": values,
+            "degrees": degrees,
+            "peers": peers,
+            "peer_starts": peer_starts,
+            "end_vertices": vertices.astype(np.int32),
+            "end_channels": np.packbits(is_new),
+        }
+        packed = {name: [array.tobytes()] for name, array in arrays.items()}
+        return pa.table({"block": rows["block"][:1], **packed, "squares": [degrees @ values**2]})
+
+    return pack
+
+
+def _averager(term: float, is_last: bool = False) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Gives each vertex the mean of what reaches it plus `term` times its value, and sends it on.
+
+    The last step returns the results instead.
+    """
+
+    def average(block: pa.Table, messages: pa.Table) -> pa.Table:
+        def array(name: str, dtype: type) -> np.ndarray:
+            return np.frombuffer(block[name][0].as_py(), dtype)
+
+        vertices, degrees = array("end_vertices", np.int32), array("degrees", np.float64)
+        starts_channel = np.unpackbits(array("end_channels", np.uint8), count=len(vertices))
+        channels = np.cumsum(starts_channel, dtype=np.int64) - 1
+        result = term * array("values", np.float64)
+        if received := b"".join(messages.sort_by("sender")["sums"].to_pylist()):
+            totals = np.bincount(vertices, np.frombuffer(received)[channels], len(degrees))
+            result += totals / np.maximum(degrees, 1)
+        if is_last:
+            linked = degrees > 0
+            return pa.table({"_node": array("ids", np.int64)[linked], "diffused": result[linked]})
+        peers = array("peers", np.int32)
+        sums = np.split(np.bincount(channels, result[vertices]), array("peer_starts", np.int64))
+        sums = pa.array([each.tobytes() for each in sums[1:]], pa.binary())
+        sender = np.full_like(peers, block["own"][0].as_py())
+        return pa.table({"block": peers, "sender": sender, "sums": sums})
+
+    return average
+
+
 def _polynomial(own_share: float, max_error: float) -> list[float]:
     """The coefficients, constant first, of the shortest series that is accurate enough."""
 
