@@ -21,7 +21,8 @@ JOBS = catalog.jobs()
 
 @pytest.mark.parametrize("name", [name for name in JOBS if not catalog.has_sql(name)])
 def test_jobs_without_sql_accept_empty_tables(spark, empty_dir, name):
-    assert len(rows(JOBS[name](spark, empty_dir))) == (7 if name == "fit_factor_weights" else 0)
+    fixed_rows = {"fit_factor_weights": 7, "publish_from_stored_scores": 10}
+    assert len(rows(JOBS[name](spark, empty_dir))) == fixed_rows.get(name, 0)
 
 
 def test_sourcing_breadth_is_within_five_percent(inputs):

@@ -74,6 +74,12 @@ def test_reports_read_the_records_to_score_them_and_at_most_once_more(plans_of,
     assert len(columns_read(plans_of(name), "supply_chain_records")) == scans
 
 
+@pytest.mark.parametrize("name", ["publish_from_stored_scores", "publish_report_library"])
+def test_reports_that_are_published_together_share_one_join_of_the_records(plans_of, name):
+    scans = columns_read(plans_of(name), "supply_chain_records")
+    assert sum(bool(columns & {"material", "regulatory_compliance"}) for columns in scans) == 1
+
+
 def test_date_filters_reach_the_scan_and_remarks_are_never_read(plans_of):
     plans = plans_of("derive_supply_records") + plans_of("disruption_downtime")
     assert "GreaterThanOrEqual(ordered_on,2025-01-01)" in plans

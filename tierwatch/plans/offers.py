@@ -7,6 +7,8 @@ from tierwatch.functions.rows import named
 from tierwatch.operators.joins import SpreadFacts, spread_join
 from tierwatch.sources.scratch import stage
 
+_SCORED = "_scored"
+
 
 def with_supplier(rows: DataFrame, suppliers: DataFrame, *columns: str) -> DataFrame:
     """The rows that belong to one of `suppliers`, each with the named columns of its supplier."""
@@ -14,13 +16,25 @@ def with_supplier(rows: DataFrame, suppliers: DataFrame, *columns: str) -> DataF
 
 
 def scored_records(records: DataFrame, scores: DataFrame, *columns: str) -> DataFrame:
-    """`with_supplier` for the records that were scored; a scored frame already knows their skew."""
+    """`with_supplier` for the records that were scored; a scored frame already knows their skew.
+
+    A result of `shared_scored_records` has all its supplier's columns and is returned as it is.
+    """
+    if _SCORED in records.columns:
+        return records
     counted = None
     if "total_materials" in scores.columns:
         counted = scores.select("supplier_id", F.col("total_materials").alias("count"))
     return SpreadFacts(records, "supplier_id", counted).join(scores.select("supplier_id", *columns))
 
 
+def shared_scored_records(records: DataFrame, scores: DataFrame) -> DataFrame:
+    """The scored records, joined once and staged, to stand for `records` in several reports."""
+    columns = "supplier_name", "country", "region", "composite_score", "risk_tier"
+    joined = scored_records(records.drop("id", "record_date"), scores, *columns)
+    return stage(joined).withColumn(_SCORED, F.lit(True))
+
+
 def material_records(records: DataFrame, suppliers: DataFrame, *columns: str) -> DataFrame:
     """The records that name a material and one of `suppliers`, with that supplier's `columns`."""
     return with_supplier(records.where(F.col("material").isNotNull()), suppliers, *columns)

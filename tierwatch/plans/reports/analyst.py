@@ -18,7 +18,8 @@ from tierwatch.functions.numbers import (
 )
 from tierwatch.functions.rows import as_doubles, named
 from tierwatch.model import HIGH_SCORE
-from tierwatch.operators.skew import is_small
+from tierwatch.operators.grouping import aggregate_by_key
+from tierwatch.operators.skew import find_hot_keys, is_small
 from tierwatch.plans.offers import scored_records
 from tierwatch.plans.reports.shares import with_grand_total
 from tierwatch.plans.scoring.factors import count_sole_source, with_summable_percentages
@@ -48,15 +49,15 @@ def country_dependency(records: DataFrame, scored: DataFrame) -> DataFrame:
     The mean is over records, so a supplier weighs as much as it supplies. The alert uses the mean
     before rounding: a country can show 40.0 and still be only a moderate dependency.
     """
-    scored = scored.withColumn("place", F.struct("country", "region"))
+    place = F.struct("country", "region").alias("place")
     points, divisor = score_fraction(F.col("total_materials"))
-    totals = scored.groupBy("place").agg(
+    totals = scored.groupBy(place).agg(
         F.count("*").alias("supplier_count"),
         F.sum("total_spend").alias("spend"),
         rounded_ratio(points, divisor, 2).cast("double").alias("avg_risk_score"),
         labels.dependency_alert(points / divisor).alias("dependency_alert"),
     )
-    supplied = scored_records(records.select("supplier_id", "material"), scored, "place")
+    supplied = scored_records(records, scored, "country", "region").select(place, "material")
     breadth = supplied.groupBy("place").agg(F.count_distinct("material").alias("unique_materials"))
     return (
         with_grand_total(totals.join(breadth, "place"), records, scored)
@@ -77,16 +78,19 @@ def sole_source_materials(records: DataFrame, scores: DataFrame) -> DataFrame:
     """Every material with its suppliers, spend, lead time, mean score and sourcing flag."""
     mean = rounded_ratio(*score_fraction(), 2)
     flag = labels.sourcing_risk_flag(F.col("supplier_count"), F.col("sole_source_suppliers"))
-    return (
-        scored_records(records, scores, "composite_score")
-        .groupBy("material")
-        .agg(
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("material").agg(
             F.count_distinct("supplier_id").alias("supplier_count"),
             count_sole_source().alias("sole_source_suppliers"),
             F.sum("annual_spend_usd").cast("double").alias("total_spend_usd"),
             exact_mean("lead_time_days").alias("avg_lead_time"),
             mean.cast("double").alias("avg_risk_score"),
         )
+
+    rated = scored_records(records, scores, "composite_score")
+    return (
+        aggregate_by_key(rated, "material", totals, find_hot_keys(records, ["material"]))
         .withColumn("sourcing_risk_flag", flag)
         .orderBy(F.desc("sole_source_suppliers"), F.desc("avg_risk_score"), "material")
     )

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwatch.functions.numbers import mean_score, sum_or_zero
+from tierwatch.operators.grouping import aggregate_by_key
+from tierwatch.operators.skew import find_hot_keys
 from tierwatch.plans.offers import scored_records
 from tierwatch.plans.scoring.scores import score_table
 from tierwatch.sources.schemas import RECORD_MEASURES
@@ -43,15 +45,19 @@ def country_risk_rollup(scored: DataFrame) -> DataFrame:
     )
 
 
-def material_risk_view(detail: DataFrame) -> DataFrame:
-    """From the detail dataset: mean score, distinct supplier names and spend per material."""
-    return (
-        detail.where(F.col("material").isNotNull())
-        .groupBy("material")
-        .agg(
+def material_risk_view(detail: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """From the detail dataset: mean score, distinct supplier names and spend per material.
+
+    If the detail is not stored, give its `records`, in which common materials are cheaper to find.
+    """
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("material").agg(
             mean_score().alias("avg_risk_score"),
             F.count_distinct("supplier_name").alias("supplier_count"),
             sum_or_zero("annual_spend_usd").cast("double").alias("total_spend"),
         )
-        .orderBy(F.desc("avg_risk_score"), "material")
-    )
+
+    common = find_hot_keys(detail if records is None else records, ["material"])
+    view = aggregate_by_key(detail.where(F.col("material").isNotNull()), "material", totals, common)
+    return view.orderBy(F.desc("avg_risk_score"), "material")

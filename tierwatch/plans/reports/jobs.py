@@ -18,6 +18,7 @@ from tierwatch.plans.inputs import (
     read_suppliers,
     store_scores,
 )
+from tierwatch.plans.offers import shared_scored_records
 from tierwatch.plans.reports import analyst, bi, dashboard, publishing
 from tierwatch.plans.scoring.jobs import score_suppliers
 from tierwatch.plans.scoring.scores import score, score_table
@@ -102,7 +103,7 @@ def publish_report_library(
     records, scored = read_records(spark, data_dir), read_scored(spark, data_dir, run_date)
     measures = scored.drop(*RISK_SCORES.columns[1:])
     as_stored = store_scores(warehouse, scored).join(measures, "supplier_id")
-    reports = publishing.analyst_reports(records, as_stored)
+    reports = publishing.analyst_reports(shared_scored_records(records, as_stored), as_stored)
     return publishing.control_totals(warehouse.replace_all(reports), "report")
 
 
@@ -118,8 +119,8 @@ def publish_from_stored_scores(
     if scores_dir is None:
         scores_dir = warehouse.root
         score_suppliers(spark, data_dir, scores_dir, weights=GEOPOLITICAL_WEIGHTS)
-    records = read_records(spark, data_dir)
     scored = read_scored(spark, data_dir, scores_dir=scores_dir)
+    records = shared_scored_records(read_records(spark, data_dir), scored)
     reports = publishing.analyst_reports(records, scored)
     written = publishing.publish_with_bi_datasets(warehouse, records, scored, reports)
     return publishing.control_totals(written, "dataset")
@@ -275,4 +276,5 @@ def material_risk_view(
 ) -> DataFrame:
     """The BI material dataset: mean score, number of supplier names and spend per material."""
     scores = read_scores(spark, data_dir, scores_dir=scores_dir)
-    return bi.material_risk_view(bi.supply_chain_detail(read_records(spark, data_dir), scores))
+    records = read_records(spark, data_dir)
+    return bi.material_risk_view(bi.supply_chain_detail(records, scores), records)
