@@ -9,7 +9,7 @@ import pytest
 from tests import brute_force
 from tests.brute_force import distances_from, grouped
 from tests.support import assert_same_rows, by_key, frame_of, record_results, rows
-from tierwatch.operators import cover, reachability
+from tierwatch.operators import communities, cover, diffusion, reachability
 from tierwatch.operators.communities import with_communities
 from tierwatch.operators.components import connected_components
 from tierwatch.operators.cover import small_cover
@@ -143,6 +143,18 @@ def test_diffusion_solves_the_linear_system(spark, own_share):
     assert by_key(found, "node", "diffused") == pytest.approx(wanted, abs=1e-6, rel=0)
 
 
+def test_a_diffusion_step_sends_less_than_a_number_per_link(spark, monkeypatch):
+    sets = {key: {*range(key // 2 * 1000, key // 2 * 1000 + 1000), -1} for key in range(6)}
+    nodes = frame_of(spark, "node int, value double", [(key, 7.0) for key in sets])
+    steps = record_results(monkeypatch, diffusion, "_delivered")
+    monkeypatch.setattr(diffusion, "discard", lambda *frames: None)
+
+    found = diffuse(nodes, memberships_of(spark, sets).toDF("node", "group"), own_share=0.999)
+
+    assert by_key(found, "node", "diffused") == dict.fromkeys(sets, 7.0)
+    assert sum(len(sums) for (sums,) in rows(steps[0], "sums")) < 8 * 6006 / 3
+
+
 def test_communities_are_not_merged_by_a_universal_set_or_element(spark):
     random = Random(5)
     sets = {
@@ -154,3 +166,14 @@ def test_communities_are_not_merged_by_a_universal_set_or_element(spark):
         (label, element // 100) for element, label in labels.items() if element != 999
     )
     assert sorted(map(list, families.values())) == [[0], [1], [2]]
+
+
+def test_an_election_shuffles_its_ballots_once(spark, monkeypatch, capsys):
+    elections = record_results(monkeypatch, communities, "_elect")
+
+    found = with_communities(memberships_of(spark, {1: {10, 11}, 2: {10, 11}, 3: {12}}))
+
+    labels = by_key(found, "element", "community")
+    assert labels[10] == labels[11] != labels[12]
+    elections[0].explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(_element") == 1

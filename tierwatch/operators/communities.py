@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwatch.operators.grouping import aggregate_by_key
 from tierwatch.operators.joins import SpreadFacts, spread_join
+from tierwatch.operators.skew import HotKeys, find_hot_keys
 from tierwatch.sources.scratch import stage, stage_measured
 
 # Votes are whole numbers so that their sums, and so the winners, do not depend on row order.
@@ -22,31 +24,43 @@ def with_communities(memberships: DataFrame, passes: int = 2) -> DataFrame:
     hashes = {"_set": F.xxhash64("set_id"), "_element": F.xxhash64("element")}
     hashed = memberships.withColumns(hashes)
     links = hashed.select(*hashes)
-    for voter in hashes:
-        links = stage(spread_join(links, _votes(links, voter), voter))
-    by_set, by_element = SpreadFacts(links, "_set"), SpreadFacts(links, "_element")
+    sets, of_sets = stage_measured(links.groupBy("_set").count(), mean=F.avg("count"))
+    by_set = SpreadFacts(links, "_set", sets)
+    hot_sets = find_hot_keys(links, ["_set"], sets)
+    hot_elements = find_hot_keys(links, ["_element"])
 
-    labels = _elect(links.withColumn("community", F.col("_set")), "_set", "_element")
+    def element_labels(set_labels: DataFrame) -> DataFrame:
+        return _elect(by_set.join(_voters(set_labels, of_sets["mean"])), "_element", hot_elements)
+
+    first_labels = element_labels(sets.withColumn("community", F.col("_set")))
+    labels, of_elements = stage_measured(first_labels, mean=F.avg("count"))
+    by_element = SpreadFacts(links, "_element", labels)
     for _ in range(passes):
-        set_labels = _elect(by_element.join(labels), "_element", "_set")
-        labels = _elect(by_set.join(set_labels), "_set", "_element")
-    return spread_join(hashed, stage(labels), "_element").drop(*hashes)
+        ballots = by_element.join(_voters(labels, of_elements["mean"]))
+        labels = element_labels(_elect(ballots, "_set", hot_sets))
+    return spread_join(hashed, stage(labels.drop("count")), "_element").drop(*hashes)
 
 
-def _votes(links: DataFrame, voter: str) -> DataFrame:
-    """The weight of each voter, from its number of links.
+def _voters(labels: DataFrame, mean_links: float | None) -> DataFrame:
+    """Swap each voter's `count` of links for the weight of its `vote`.
 
     One with a single link can only echo it, and has next to no say. More links give more say, up to
     twice the mean. Beyond that the weight falls off fast, so that an element that everyone
     holds, or a set that holds everything, does not merge unrelated families.
     """
-    degrees, measured = stage_measured(links.groupBy(voter).count(), mean=F.avg("count"))
-    hub, degree = _HUB_FROM_MEAN_LINKS * (measured["mean"] or 1), F.col("count")
+    hub, degree = _HUB_FROM_MEAN_LINKS * (mean_links or 1), F.col("count")
     weight = F.least(F.sqrt((degree - 1) / hub), (hub / degree) ** 2)
-    return degrees.select(voter, (F.floor(weight * _FULL_VOTE) + 1).alias(f"{voter}_vote"))
+    return labels.withColumn("vote", F.floor(weight * _FULL_VOTE) + 1).drop("count")
+
+
+def _elect(ballots: DataFrame, target: str, hot_targets: HotKeys | None) -> DataFrame:
+    """The winning `community` of each target, and the `count` of its ballots."""
+    ballots = ballots.select(target, "community", "vote", F.lit(1).alias("count"))
+    sums = F.sum("vote").alias("vote"), F.sum("count").alias("count")
+    standing = F.col("vote") + F.pmod("community", F.lit(_TIEBREAKS)) / _TIEBREAKS
+    winner = F.max_by("community", standing).alias("community")
 
+    def tallied(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(target, "community").agg(*sums).groupBy(target).agg(winner, sums[1])
 
-def _elect(ballots: DataFrame, voter: str, target: str) -> DataFrame:
-    tally = ballots.groupBy(target, "community").agg(F.sum(f"{voter}_vote").alias("votes"))
-    standing = F.col("votes") + F.pmod("community", F.lit(_TIEBREAKS)) / _TIEBREAKS
-    return tally.groupBy(target).agg(F.max_by("community", standing).alias("community"))
+    return aggregate_by_key(ballots, target, tallied, hot_targets)

@@ -27,10 +27,13 @@ def second_sources(records: DataFrame, scores: DataFrame, count: int = 3) -> Dat
     """
     pairs = with_communities(offers(records, scores).toDF("set_id", "element"))
     pairs = stage(pairs.toDF("supplier_id", "material", "family"))
-    materials = stage(pairs.groupBy("material", "family").agg(F.count("*").alias("suppliers")))
+    materials = pairs.groupBy("material", "family").agg(
+        F.when(F.count("*") == 1, F.min("supplier_id")).alias("supplier_id")
+    )
+    materials = stage(materials)
     presence = stage(_presence(pairs, materials, scores))
 
-    single = spread_join(pairs, materials.where(F.col("suppliers") == 1), "material", "left_semi")
+    single = materials.dropna(subset="supplier_id")
     needs = spread_join(single, presence, ["supplier_id", "family"]).select(
         "material",
         "family",
@@ -60,7 +63,8 @@ def second_sources(records: DataFrame, scores: DataFrame, count: int = 3) -> Dat
 def _presence(pairs: DataFrame, materials: DataFrame, scores: DataFrame) -> DataFrame:
     """Per supplier and family: the materials in common, as a share of either."""
     common = pairs.groupBy("supplier_id", "family").agg(F.count("*").alias("related_materials"))
-    ranges = pairs.groupBy("supplier_id").agg(F.count("*").alias("range"))
+    common = stage(common)
+    ranges = common.groupBy("supplier_id").agg(F.sum("related_materials").alias("range"))
     ranges = ranges.join(scores, "supplier_id")
     sizes = materials.groupBy("family").agg(F.count("*").alias("family_size"))
     sized = spread_join(common, sizes, "family")
