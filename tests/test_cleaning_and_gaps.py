@@ -3,7 +3,8 @@
 from datetime import date, datetime
 
 from tests.datasets import record, supplier
-from tests.support import rows, stored
+from tests.support import assert_matches_sql, record_results, rows, stored
+from tierwatch.operators.joins import SpreadFacts
 from tierwatch.plans.operations.jobs import material_supply_gaps
 from tierwatch.plans.quality.jobs import clean_supply_records
 
@@ -40,6 +41,18 @@ def test_keys_are_repaired_and_the_latest_record_of_a_pair_kept(spark, data, out
     ]
 
 
+def test_sound_records_are_not_shuffled_into_joins(spark_at_scale, data, monkeypatch):
+    records = [record(number, "A", f"salt {number}") for number in range(200)]
+    records += [record(200, "a", "wax"), record(201, "A", "salt 7 "), record(202, "ghost")]
+    data_dir = data(supplier_master=[supplier("A")], supply_chain_records=records)
+    joins = record_results(monkeypatch, SpreadFacts, "join")
+
+    cleaned = clean_supply_records(spark_at_scale, data_dir)
+
+    assert_matches_sql(cleaned, "clean_supply_records", data_dir)
+    assert max(each.count() for each in joins if "annual_spend_usd" in each.columns) <= 5
+
+
 def test_a_gap_lasts_while_every_supplier_is_stopped(spark, data):
     def day(number):
         return number and datetime(2025, 12, number)

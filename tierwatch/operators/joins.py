@@ -2,7 +2,7 @@
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which is
 not so for the usual case here: rows joined back to an aggregate of themselves. These joins salt the
-keys that need it instead. Neither forces a broadcast; Spark picks one when a side is small.
+keys that need it instead. None forces the broadcast of a side; Spark picks one when it is small.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwatch.operators.skew import HotKeys, find_hot_keys, is_small, piece_count, task_count
-from tierwatch.sources.scratch import stage_counted
+from tierwatch.sources.scratch import stage, stage_counted
+
+_SIEVE_WORDS = 2**19
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
@@ -80,6 +82,26 @@ def spread_join(
     return SpreadFacts(facts, on).join(dimension, how, where, nulls_match)
 
 
+def sparse_left_join(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """A left `spread_join` in which most rows that have no match are not shuffled.
+
+    A bitmap of fixed size over the hashed keys of `dimension` tells which rows may have one. It
+    pays if those are few. `facts` is read more than once.
+    """
+    keys, dimension = _as_list(on), stage(dimension)
+    if is_small(dimension):
+        return spread_join(facts, dimension, keys, "left")
+    hashed = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    sieve = stage(dimension.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    sifted = facts.select("*", word).join(F.broadcast(sieve), "_word", "left")
+    may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    matched = spread_join(sifted.where(may_match).drop(*sieve.columns), dimension, keys, "left")
+    others = sifted.where(~may_match).drop(*sieve.columns)
+    return matched.unionByName(others, allowMissingColumns=True)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], tile_rows: int = 1024
 ) -> DataFrame:

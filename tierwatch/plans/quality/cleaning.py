@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwatch.operators.joins import spread_join
+from tierwatch.operators.joins import sparse_left_join, spread_join
 from tierwatch.operators.ordered import first_per_group
 from tierwatch.sources.schemas import RECORDS
 from tierwatch.sources.scratch import stage
@@ -22,20 +22,31 @@ def judge_records(suppliers: DataFrame, records: DataFrame) -> DataFrame:
     Of the records for one repaired pair, the latest is kept and supersedes the others.
     """
     records = stage(records.distinct())
-    repaired = spread_join(records, _supplier_repairs(suppliers, records), "supplier_id", "left")
-    repaired = stage(spread_join(repaired, _material_repairs(records), "material", "left"))
-    latest = (
+    repaired = _with_repairs(records, "supplier_id", _supplier_repairs(suppliers, records))
+    repaired = stage(_with_repairs(repaired, "material", _material_repairs(records)))
+    for key in ("supplier_id", "material"):
+        repair = F.col(f"repaired_{key}")
+        value = F.when(repair.isNull(), F.col(key)).otherwise(repair["value"])
+        repaired = repaired.withColumn(f"repaired_{key}", value)
+    latest = F.max(F.struct("record_date", "id"))["id"]
+    contested = (
         repaired.dropna(subset=_PAIR)
         .groupBy(_PAIR)
-        .agg(F.max(F.struct("record_date", "id"))["id"].alias("kept_id"))
+        .agg(F.when(F.count("*") > 1, latest).alias("kept_id"))
+        .dropna(subset="kept_id")
     )
+    has_pair = F.isnotnull(_PAIR[0]) & F.isnotnull(_PAIR[1])
     status = (
         F.when(F.isnull("repaired_supplier_id"), "no_supplier")
         .when(F.isnull("repaired_material"), "no_material")
         .when(F.col("id") != F.col("kept_id"), "superseded")
         .otherwise(KEPT)
     )
-    return spread_join(repaired, latest, _PAIR, "left").withColumn("status", status)
+    return (
+        sparse_left_join(repaired, contested, _PAIR)
+        .withColumn("kept_id", F.when(has_pair, F.coalesce("kept_id", "id")))
+        .withColumn("status", status)
+    )
 
 
 def as_repaired(judged: DataFrame) -> DataFrame:
@@ -55,18 +66,21 @@ def _match_form(name: str) -> Column:
     return F.lower(F.trim(name)).alias("form")
 
 
+def _with_repairs(records: DataFrame, key: str, repairs: DataFrame) -> DataFrame:
+    """Add a struct with the new `value`, which may be null, to the records whose key changes."""
+    repairs = repairs.select(key, F.struct("value").alias(f"repaired_{key}"))
+    return sparse_left_join(records, repairs, key)
+
+
 def _supplier_repairs(suppliers: DataFrame, records: DataFrame) -> DataFrame:
-    only_match = F.when(F.count("*") == 1, F.min("supplier_id")).alias("only_match")
+    only_match = F.when(F.count("*") == 1, F.min("supplier_id")).alias("value")
     forms = suppliers.groupBy(_match_form("supplier_id")).agg(only_match)
-    exact = suppliers.select("supplier_id", F.col("supplier_id").alias("exact"))
-    used = records.select("supplier_id").distinct().join(exact, "supplier_id", "left")
-    matched = spread_join(used.select("*", _match_form("supplier_id")), forms, "form", "left")
-    return matched.select("supplier_id", F.coalesce("exact", "only_match").alias(_PAIR[0]))
+    unknown = records.select("supplier_id").distinct().join(suppliers, "supplier_id", "left_anti")
+    return spread_join(unknown.select("*", _match_form("supplier_id")), forms, "form", "left")
 
 
 def _material_repairs(records: DataFrame) -> DataFrame:
-    spellings = records.groupBy("material").count().select("*", _match_form("material"))
-    spellings = stage(spellings.where(F.col("form") != ""))
+    spellings = stage(records.groupBy("material").count()).select("*", _match_form("material"))
     usual = first_per_group(spellings, ["form"], [F.desc("count"), "material"])
-    usual = usual.select("form", F.col("material").alias(_PAIR[1]))
-    return spread_join(spellings, usual, "form").select("material", _PAIR[1])
+    usual = usual.select("form", F.when(F.col("form") != "", F.col("material")).alias("value"))
+    return spread_join(spellings, usual, "form").where(~F.equal_null("value", "material"))
