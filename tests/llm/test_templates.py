@@ -128,3 +128,13 @@ def test_only_ordered_and_nested_classes_are_valid(tokens, valid):
 def test_the_same_text_in_another_place_is_another_token():
     blocks = read_page("<ul><li>a<li>a</ul><p>a<br>a").blocks
     assert blocks[0].token == blocks[1].token != blocks[2].token == blocks[3].token
+
+
+def test_pages_meet_their_templates_in_a_single_join(spark_at_scale, capsys):
+    pages, texts = zip(*(page("opaque", number) for number in range(1, 7)), strict=True)
+
+    found = extract_main_text(frame_of(spark_at_scale, SCHEMA, pages))
+
+    found.explain()
+    assert capsys.readouterr().out.count("Join ") == 1
+    assert tuple(row.text for row in sorted(found.collect())) == texts

@@ -46,9 +46,7 @@ _MAIN_SHARE, _ARTICLE_SHARE = 0.6, 0.25
 MIN_PAGES = 4
 
 _TOKENS = pa.list_(pa.int64())
-_SKELETON = (
-    "host string, source long, tokens array<long>, sizes array<long>, outer map<long, long>"
-)
+_SKELETON = "host string, tokens array<long>, sizes array<long>, outer map<long, long>"
 _LAYOUT = ["host", "layout"]
 _SIGHTING = "host string, class long, tokens array<long>, nested_after long, is_valid boolean"
 
@@ -68,9 +66,14 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
         templates = _deduced(skeletons)
     else:
         templates = _fitted(_layout_roles(skeletons), *_classes_and_slots(templates))
-    layouts = stage(skeletons.select("host", "source", "layout").distinct())
+    layouts = stage(skeletons.groupBy(_LAYOUT).count())
     discard(skeletons)
 
+    # Reading a page again for its layout spares a shuffle of all the HTML.
+    @F.arrow_udf("array<long>")
+    def tokens(html: pa.Array) -> pa.Array:
+        return pa.array((read_page(page).tokens for (page,) in _rows(html)), _TOKENS)
+
     @F.arrow_udf("string")
     def main_text(
         html: pa.Array, fixed: pa.Array, roles: pa.Array, shares: pa.Array, wrappers: pa.Array
@@ -82,9 +85,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
         return pa.array(texts, pa.string())
 
     others = F.expr("struct(* EXCEPT (html))").alias("row")
-    rows = pages.select(others, _host(), _source(), whole_text("html").alias("html"))
-    rows = spread_join(rows, layouts, ["host", "source"], "left")
-    rows = spread_join(rows, templates.drop("classes"), _LAYOUT, "left")
+    rows = pages.select(others, _host(), whole_text("html").alias("html"))
+    rows = rows.withColumn("tokens", tokens("html")).withColumn("layout", F.xxhash64(_roles()))
+    rows = SpreadFacts(rows, _LAYOUT, layouts).join(templates.drop("classes"), "left")
     parts = (F.coalesce(name, F.array()) for name in ("fixed_text", "roles", "shares", "wrappers"))
     rows = rows.select("row", main_text("html", *parts).alias("text"))
     return unpacked(rows, text=F.col("text"), n_chars=F.length("text").cast("long"))
@@ -106,13 +109,13 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 
 
 def _read_skeletons(pages: DataFrame) -> DataFrame:
-    texts = pages.select(_host(), _source(), whole_text("html").alias("text"))
+    texts = pages.select(_host(), whole_text("html").alias("text"))
     skeletons = texts.where(F.col("host") != "").mapInArrow(_skeletons, _SKELETON)
     return stage(skeletons.withColumn("layout", F.xxhash64(_roles())))
 
 
 def _deduced(skeletons: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    skeletons = stage(skeletons.drop("source").dropDuplicates(["host", "tokens", "sizes"]))
+    skeletons = stage(skeletons.dropDuplicates(["host", "tokens", "sizes"]))
     by_layout, roles = SpreadFacts(skeletons, _LAYOUT), stage(_layout_roles(skeletons))
 
     frequent = stage(_frequent_classes(skeletons, min_pages))
@@ -189,10 +192,6 @@ def _roles() -> Column:
     return F.sort_array(F.array_distinct(F.filter("tokens", lambda token: token % 4 == OPEN)))
 
 
-def _source() -> Column:
-    return F.xxhash64("html").alias("source")
-
-
 def _host() -> Column:
     host = F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
     return F.coalesce(F.lower(host), F.lit("")).alias("host")
@@ -244,11 +243,11 @@ def _outer_containers(page: Page) -> list[tuple[int, int]]:
 def _skeletons(batches: Batches) -> Batches:
     for batch in sliced(batches):
         rows = []
-        for host, source, html in _rows(batch["host"], batch["source"], batch["text"]):
+        for host, html in _rows(batch["host"], batch["text"]):
             page = read_page(html)
             sizes = list(map(_size_of, page.blocks))
-            rows.append((host, source, page.tokens, sizes, _outer_containers(page)))
-        types = {"host": pa.string(), "source": pa.int64(), "tokens": _TOKENS, "sizes": _TOKENS}
+            rows.append((host, page.tokens, sizes, _outer_containers(page)))
+        types = {"host": pa.string(), "tokens": _TOKENS, "sizes": _TOKENS}
         yield _batch(rows, **types, outer=pa.map_(pa.int64(), pa.int64()))
 
 
