@@ -1,7 +1,7 @@
 """Line removal against all pairs of lines compared by brute force."""
 
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 from pathlib import Path
 from random import Random
 from urllib.parse import urlparse
@@ -157,6 +157,66 @@ def test_the_exact_join_shuffles_about_one_copy_of_the_texts_at_a_time(spark, mo
     assert len(shuffles) > 1 and max(each.count() for each in shuffles) <= 1.25 * len(texts)
 
 
+def assert_exact_join_is_complete(spark, texts, test):
+    links = [
+        (a, b)
+        for (a, first), (b, second) in combinations(enumerate(texts), 2)
+        if 10 * edit_distance(first, second) <= max(len(first), len(second))
+    ]
+    schema = "id long, label long, length int, text string"
+    frame = frame_of(spark, schema, [(n, n, len(text), text) for n, text in enumerate(texts)])
+
+    found = similarity_edges(frame, frame, Fraction("0.9"), test).collect()
+
+    expected = smallest_reachable(range(len(texts)), links)
+    assert 1 < len(set(expected.values())) < len(texts)
+    assert smallest_reachable(range(len(texts)), found) == expected
+
+
+@pytest.mark.parametrize("passage", [text_of(1, 50), "so on " * 50], ids=["varied", "repetitive"])
+def test_lines_that_share_a_passage_are_not_tested_one_pair_at_a_time(spark, passage):
+    # Random openings of about the length at which lines stop being similar, made up for the test.
+    random, sizes = Random(3), range(len(passage) // 10, len(passage) // 10 + 40)
+    texts = ["".join(random.choices("abcdefgh", k=size)) + passage for size in [*sizes] * 3]
+
+    def one_pair(*_):
+        raise AssertionError("a pair was tested by itself")
+
+    assert_exact_join_is_complete(spark, texts, one_pair)
+
+
+@pytest.mark.parametrize("edit", [(1, "x"), (1, ""), (0, "x")], ids=["swap", "drop", "add"])
+def test_copies_are_found_whichever_segment_the_edits_spare(spark, edit):
+    # Random strings, and copies corrupted in nine of their ten segments, made up for the test.
+    random, (removed, added), texts = Random(4), edit, []
+    for spared, offset in product(range(10), (0, 3, 4, 8)):
+        letters = random.choices("abcdefgh", k=90)
+        texts.append("".join(letters))
+        for place in reversed(range(offset, 90, 9)):
+            if place // 9 != spared:
+                letters[place : place + removed] = added
+        texts.append("".join(letters))
+
+    assert_exact_join_is_complete(spark, texts, is_within_edits)
+
+
+def test_lines_without_a_copy_or_candidate_stay_out_of_the_simhash_join(spark, monkeypatch):
+    pools, sizes = fuzzy_lines.signature_pools, []
+
+    def counted(lines, *arguments):
+        sizes.append(lines.count())
+        return pools(lines, *arguments)
+
+    monkeypatch.setattr(fuzzy_lines, "signature_pools", counted)
+    random = Random(5)
+    lines = ["".join(random.choices("abcdefgh ", k=80)) for _ in range(50)]
+
+    found = dedup_lines(documents(spark, [(1, "\n".join([*lines, lines[7]]))]))
+
+    assert sizes == [1]
+    assert found.first().removed_lines == [50]
+
+
 def test_working_tables_are_freed_before_the_texts_are_rewritten(spark, monkeypatch):
     staged = record_results(monkeypatch, fuzzy_lines, "stage")
 

@@ -1,17 +1,20 @@
 """Connecting all texts that are within an edit similarity of each other, with no pair missed.
 
-The longer text of a pair is cut into more segments than it is allowed edits. An edit spoils at most
-one, so the others appear unchanged, and hardly shifted, in the shorter text (Li, Deng, Wang and
-Feng, "Pass-Join", 2011). Only pairs with enough such segments have their distance worked out.
-
-Texts are divided by length into slices. A task indexes the segments of one slice, and the texts
-that are up to the allowed edits shorter stream past it. The work grows with the square of the
-slices of like length, so the tasks run in waves, each of which shuffles about one copy of the texts
-and frees it again.
+The longer text of a pair is cut into more segments than it is allowed edits, so some appear
+unchanged, and hardly shifted, in the shorter text (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+Segments alone often agree by chance. A seed is therefore an unchanged segment followed by one with
+at most one edit; the first segment follows the last. One edit in a segment spoils one seed and more
+spoil two, so there are as many seeds to spare as segments. Only pairs that share that many have
+their distance worked out.
+
+Texts are divided by length into slices. A task indexes the seeds of one slice, and the texts that
+are up to the allowed edits shorter stream past it. The work grows with the square of the slices of
+like length, so the tasks run in waves, each of which shuffles about one copy of the texts and frees
+it again.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -30,26 +33,27 @@ from tierwatch.llm.arrays import (
     odd_multipliers,
     run_bounds,
     sliced,
-    text_slices,
 )
+from tierwatch.llm.edit_bands import EditTest, are_within_edits, code_points
 from tierwatch.sources.scratch import stage
 from tierwatch.sources.tables import small_frame
 
-# Tells whether two texts are at most so many edits apart.
-EditTest = Callable[[str, str, int], bool]
-
 SLICE_CHARACTERS = 2**25
 _ROW_OVERHEAD = 64
 _SEARCHED_SLICES = 8
 _LEAST_WAVE_SLICES = 8
-_PROBE_BYTES = 2**17
+_SEARCHED_BYTES = 2**22
+_CHARACTERS_AT_ONCE = 2**17
 _MATCHES_AT_ONCE = 2**18
 _LONGEST_SEGMENT = 9
-_MULTIPLIERS = odd_multipliers(3)
+_BUSY_FROM_MATCHES_PER_CHARACTER = 8
+_CROWDED_SLOT = 16
+_FIRST_TRIES = 8
+_MULTIPLIERS = odd_multipliers(_LONGEST_SEGMENT + 1).astype(np.uint32)
 _EDGES = "a long, b long"
 
-# An index entry holds, from the top: its slot, its text and segment, and eight more bits of hash.
-_SLOT_SHIFT, _TAG_BITS, _MOST_SLOT_BITS = 39, 8, 24
+# An index entry has 32 bits for its text and seed, which is enough for a slice of this size.
+_LARGEST_SLICE = 2**27
 
 
 @dataclass(frozen=True)
@@ -78,8 +82,9 @@ def similarity_edges(
 
     Texts must not be empty, and those of one label count as connected already. Each wave reads
     them, so stage costly ones first. `lengths` has the `length` of each, in code points. The groups
-    do not depend on `slice_characters`.
+    do not depend on `slice_characters`. `test` decides for pairs of very long texts.
     """
+    slice_characters = min(slice_characters, _LARGEST_SLICE)
     counts = sorted(lengths.groupBy("length").count().collect())
     sizes = {length: count * (length + _ROW_OVERHEAD) for length, count in counts}
     room = max(sum(sizes.values()), _LEAST_WAVE_SLICES * slice_characters)
@@ -96,7 +101,8 @@ def _bands(sizes: dict[int, int], similarity: Fraction, slice_characters: int) -
     lengths, before, start = list(sizes), bounds_of(list(sizes.values())).tolist(), 0
     while start < len(lengths):
         fitting = bisect_right(before, before[start] + slice_characters) - 1
-        end = max(start + 1, min(fitting, bisect_right(lengths, lengths[start] / similarity)))
+        alike = bisect_right(lengths, lengths[start] * min(1 / similarity, 2))
+        end = max(start + 1, min(fitting, alike))
         reach = bisect_left(lengths, lengths[start] * similarity)
         cut, searched = before[end] - before[start], before[end] - before[reach]
         slices = -(-cut // slice_characters)
@@ -166,64 +172,74 @@ def _edges_of_tiles(slack: Fraction, test: EditTest, batches: Batches) -> Batche
             rows = [pa.concat_batches(list(rows))]
             tile, indexed = _Tile(_Texts(rows[0]), slack, test), number
         if number == indexed:
-            searched = (each.filter(each["is_searched"]) for each in sliced(rows, _PROBE_BYTES))
+            searched = (each.filter(each["is_searched"]) for each in sliced(rows, _SEARCHED_BYTES))
             found = (tile.edges_to(_Texts(each)) for each in searched if len(each))
             if edges := list(chain.from_iterable(found)):
                 yield pa.record_batch(list(np.array(edges, np.int64).T), names=["a", "b"])
 
 
-def _runs(sizes: np.ndarray) -> list[slice]:
+def _runs(sizes: np.ndarray, at_once: int) -> list[slice]:
     """Cut items of these sizes into runs that are worked on at once."""
-    cuts = run_bounds(bounds_of(sizes)[:-1] // _PROBE_BYTES)
+    cuts = run_bounds(bounds_of(sizes)[:-1] // at_once)
     return [slice(start, end) for start, end in pairwise(cuts.tolist())]
 
 
-def _top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return (hashes >> np.uint64(64 - bits)).view(np.int64)
+def _keys(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """32-bit hashes and numbers in one integer each, which sorts by the hash."""
+    return hashes.astype(np.uint64) << 32 | numbers.view(np.uint64)
+
+
+def _wrapped(texts: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of some texts, each followed by its own beginning, and where they start."""
+    joined = "".join([text + text[:_LONGEST_SEGMENT] for text in texts.to_numpy(False)])
+    starts = bounds_of(lengths + np.minimum(lengths, _LONGEST_SEGMENT))
+    return code_points(joined + " " * 2 * _LONGEST_SEGMENT), starts
+
+
+class _Hashes(dict):
+    """By width, a hash of every run of so many characters. Each builds on a narrower one."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        self[1] = codes
 
+    def __missing__(self, width: int) -> np.ndarray:
+        half = 2 ** (width - 1).bit_length() // 2
+        self[width] = self[half][: half - width] * _MULTIPLIERS[width]
+        self[width] += self[half][width - half :]
+        return self[width]
 
-def _salts(numbers: np.ndarray) -> np.ndarray:
-    return numbers.view(np.uint64) * _MULTIPLIERS[2]
+
+def _share_short_segments(longer: str, shorter: str, allowed: int, width: int) -> bool:
+    """Edits leave about half of all segments of half the width whole, as chance seldom does."""
+
+    def placed(text: str) -> np.ndarray:
+        hashes = _Hashes(code_points(text))[width]
+        return (np.arange(len(hashes)) // (allowed + 1) << 32) + hashes
+
+    nearby = np.add.outer(np.arange(-1, 2) << 32, placed(longer)[::width])
+    return (~np.isin(nearby, placed(shorter)).any(axis=0)).sum() <= allowed
 
 
 class _Texts:
-    """Texts in one buffer. A byte stands for a character: confusing two only adds pairs to test."""
+    """The columns of some rows."""
 
     def __init__(self, rows: pa.RecordBatch) -> None:
         self.texts, self.labels = rows["text"], rows["label"].to_numpy()
         self.ids, self.lengths = rows["id"].to_numpy(), rows["length"].to_numpy()
-        self.starts = bounds_of(self.lengths)
-        self.codes = np.zeros(self.starts[-1] + _LONGEST_SEGMENT, np.uint8)
-        for part in text_slices(self.texts):
-            joined = "".join(self.texts[part].to_pylist()).encode("utf-32-le")
-            codes = np.frombuffer(joined, np.uint32)
-            self.codes[self.starts[part.start] : self.starts[part.stop]] = codes
-
-    def hashes(self, starts: np.ndarray | slice, width: int) -> np.ndarray:
-        """A hash of each run of `width` characters."""
-        eights = np.ndarray(len(self.codes) - 7, "<u8", self.codes, strides=(1,))[starts]
-        if width < 8:
-            eights = eights & np.uint64(256**width - 1)
-        hashes = eights * _MULTIPLIERS[0]
-        if width > 8:
-            hashes += self.codes[8:][starts] * _MULTIPLIERS[1]
-        return hashes
-
-    def segments(self, texts: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-        """For each segment of some texts: which of them it is from, its number and its hash."""
-        owner, number = expand(self.lengths[texts] // width)
-        return owner, number, self.hashes(self.starts[texts][owner] + number * width, width)
 
 
 class _Tile:
-    """Texts whose segments are looked for, and the groups found so far."""
+    """Texts whose seeds are looked for, and the groups found so far."""
 
     def __init__(self, cut: _Texts, slack: Fraction, test: EditTest) -> None:
         self.cut, self.test = cut, test
         sizes, size_of = np.unique(cut.lengths, return_inverse=True)
-        self.allowed = np.array([int(size * slack) for size in sizes.tolist()], np.int32)[size_of]
+        self.allowed = np.array([int(size * slack) for size in sizes.tolist()])[size_of]
         self.width = min(int((cut.lengths // (self.allowed + 1)).min()), _LONGEST_SEGMENT)
-        self.labels, self.node = np.unique(cut.labels, return_inverse=True)
+        self.labels, label, members = np.unique(cut.labels, return_inverse=True, return_counts=True)
+        # Nodes are numbered from the largest down, so a group is known by its largest.
+        self.node_of_label = np.argsort(np.argsort(-members, kind="stable"))
+        self.node = self.node_of_label[label]
         # The last node stands for every label that is neither here nor linked to one that is.
         self.parent, self.outside = np.arange(len(self.labels) + 1), len(self.labels)
         self.linked: dict[int, int] = {}
@@ -231,28 +247,31 @@ class _Tile:
 
     def edges_to(self, searched: _Texts) -> Iterator[tuple[int, int]]:
         """Link some texts to the similar ones here that are at least as long."""
-        nodes, waiting = self._nodes(searched.labels), 0
-        while waiting < len(nodes):
-            longer, shorter, hits, waiting = self.segments.find_in(searched, nodes, waiting)
-            apart = self._roots(self.node[longer]) != self._roots(nodes[shorter])
-            own, other = self.cut.ids[longer], searched.ids[shorter]
-            self.wasted += hits[~apart & (own != other)].sum()
-            kept = apart & ((self.cut.lengths[longer] > searched.lengths[shorter]) | (own > other))
-            longer, shorter = longer[kept], shorter[kept]
-            for run in _runs(self.cut.lengths[longer]):
-                yield from self._link(longer[run], searched, shorter[run], nodes)
+        nodes, runs = self._nodes(searched.labels), _runs(searched.lengths, _CHARACTERS_AT_ONCE)
+        found = (self.seeds.search(searched, run) for run in runs)
+        pairs, busy = map(np.hstack, zip(*found, strict=True))
+        yield from self._link(searched, pairs, nodes)
+        # A text that joins a flood of near copies by one member can pass over all the others.
+        yield from self._link(searched, self.seeds.first_matches(searched, busy), nodes)
+        while busy.size:
+            for pairs, rest in self.seeds.other_groups(searched, busy, self._roots(nodes)):
+                (longer, shorter, hits), busy = pairs, rest
+                self.wasted += hits[~self._apart(longer, nodes[shorter])].sum()
+                yield from self._link(searched, pairs, nodes)
+                if self.wasted > len(self.seeds.keys):
+                    break
             # Once a flood of near copies is connected, a new table keeps it from meeting itself.
-            if self.wasted > len(self.segments.keys):
-                del self.segments
+            if self.wasted > len(self.seeds.keys):
+                del self.seeds
                 self._index()
 
     def _index(self) -> None:
-        groups, self.wasted = self._roots(np.arange(len(self.parent))), 0
-        self.segments = _Segments(self.cut, self.allowed, self.width, self.node, groups)
+        self.seeds = _Seeds(self.cut, self.allowed, self.width, self._roots(self.node))
+        self.wasted = 0
 
     def _nodes(self, labels: np.ndarray) -> np.ndarray:
-        nodes = np.minimum(np.searchsorted(self.labels, labels), self.outside - 1)
-        others = np.flatnonzero(self.labels[nodes] != labels)
+        nearest = np.minimum(np.searchsorted(self.labels, labels), self.outside - 1)
+        nodes, others = self.node_of_label[nearest], np.flatnonzero(self.labels[nearest] != labels)
         nodes[others] = [self.linked.get(label, self.outside) for label in labels[others].tolist()]
         return nodes
 
@@ -263,18 +282,26 @@ class _Tile:
             self.parent[nodes] = roots = self.parent[above]
         return roots
 
+    def _apart(self, texts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return self._roots(self.node[texts]) != self._roots(nodes)
+
     def _link(
-        self, longer: np.ndarray, searched: _Texts, shorter: np.ndarray, nodes: np.ndarray
+        self, searched: _Texts, pairs: np.ndarray, nodes: np.ndarray
     ) -> Iterator[tuple[int, int]]:
-        apart = self._roots(self.node[longer]) != self._roots(nodes[shorter])
-        longer, shorter = longer[apart], shorter[apart]
-        likely = self._share_short_segments(longer, searched, shorter)
-        for own, other in zip(longer[likely].tolist(), shorter[likely].tolist(), strict=True):
-            low, high = sorted(self._roots(np.array([self.node[own], nodes[other]])))
-            if low == high:
-                continue
-            texts = self.cut.texts[own].as_py(), searched.texts[other].as_py()
-            if self.test(*texts, int(self.allowed[own])):
+        """Test ever more pairs of each searched text, unless they are connected by then."""
+        longer, shorter, _ = pairs
+        kept = self.cut.lengths[longer] > searched.lengths[shorter]
+        longer, shorter, _ = pairs[:, kept | (self.cut.ids[longer] > searched.ids[shorter])]
+        turn, tries = expand(np.diff(run_bounds(shorter)))[1], _FIRST_TRIES
+        waiting = np.arange(len(turn))
+        while len(waiting := waiting[self._apart(longer[waiting], nodes[shorter[waiting]])]):
+            tried, waiting = waiting[turn[waiting] < tries], waiting[turn[waiting] >= tries]
+            similar = tried[self._are_similar(longer[tried], searched, shorter[tried])]
+            tries *= _FIRST_TRIES
+            for own, other in zip(longer[similar].tolist(), shorter[similar].tolist(), strict=True):
+                low, high = sorted(self._roots(np.array([self.node[own], nodes[other]])))
+                if low == high:
+                    continue
                 label = int(searched.labels[other])
                 if high == self.outside:
                     nodes[searched.labels == label] = self.linked[label] = low
@@ -282,119 +309,225 @@ class _Tile:
                     self.parent[high] = low
                 yield self.cut.labels[own], label
 
-    def _share_short_segments(
-        self, longer: np.ndarray, searched: _Texts, shorter: np.ndarray
-    ) -> np.ndarray:
-        """Edits leave about half of all segments of half the width whole, as chance seldom does."""
-        width, texts = (self.width + 1) // 2, np.unique(shorter)
-        text, place = expand(searched.lengths[texts])
-        hashes = searched.hashes(searched.starts[texts][text] + place, width)
-        hashes += _salts((texts << 32)[text] + place // self.segments.cell)
-        bits = len(hashes).bit_length() + 5
-        is_present = np.zeros(2**bits, bool)
-        is_present[_top_bits(hashes, bits)] = True
-        pair, number, hashes = self.cut.segments(longer, width)
-        cells = (shorter << 32)[pair] + number * width // self.segments.cell
-        nearby = np.add.outer(np.arange(-1, 2), cells)
-        spoilt = ~is_present[_top_bits(hashes + _salts(nearby), bits)].any(axis=0)
-        return np.bincount(pair[spoilt], minlength=len(longer)) <= self.allowed[longer]
-
-
-class _Segments:
-    """A hash table of segments, under each rough position that edits can move them to.
-
-    A text with segments to spare leaves out its commonest, and needs as many fewer to be found. A
-    slot's entries are ordered by group, so that a text can pass over those of its own.
+    def _are_similar(self, longer: np.ndarray, searched: _Texts, shorter: np.ndarray) -> np.ndarray:
+        def test(*pair: str | int) -> bool:
+            return _share_short_segments(*pair, (self.width + 1) // 2) and self.test(*pair)
+
+        own, first = np.unique(longer, return_inverse=True)
+        other, second = np.unique(shorter, return_inverse=True)
+        texts = pa.concat_arrays([self.cut.texts.take(own), searched.texts.take(other)])
+        return are_within_edits(texts, first, second + len(own), self.allowed[longer], test)
+
+
+class _Seeds:
+    """A hash table of seeds.
+
+    The one edit that a seed allows spares either the start of its second segment, or a later piece,
+    which it may shift by one. So a seed has four entries, each for the first segment and one piece.
+
+    A text with seeds to spare leaves out its commonest, and needs as many fewer to be found. A key
+    holds, from the top: a hash, its text's rank, a flag, and its number among that text's entries.
+    Equal entries of one text become one, which is flagged and holds the number of repeats instead.
+    Texts are ranked by group, so that a text can pass over the entries of its own.
+
+    Searches give pairs as three rows: the text here, the searched text and their matches.
     """
 
-    def __init__(
-        self, cut: _Texts, allowed: np.ndarray, width: int, nodes: np.ndarray, groups: np.ndarray
-    ) -> None:
-        self.cut, self.width, self.groups = cut, width, groups
-        self.order = np.argsort(groups[nodes])
-        self.group_starts = bounds_of(np.bincount(groups[nodes], minlength=len(groups)))
+    def __init__(self, cut: _Texts, allowed: np.ndarray, width: int, groups: np.ndarray) -> None:
+        self.width, near, far = width, (width - 1) // 2, (width - 2) // 2
+        # The offset, width and shifts of each piece. A segment too short for them stands by itself.
+        pieces = [(width, near, [0]), (width + near + 1, far, [0, -1, 1])]
+        self.pieces = pieces if far > 0 else [(0, width, [0])]
+        self.order = np.argsort(groups)
+        self.group_starts = bounds_of(np.bincount(groups, minlength=len(groups) + 1))
         self.lengths, self.allowed = cut.lengths[self.order], allowed[self.order]
-        whole = self.lengths // width - self.allowed
-        self.needed = np.maximum(np.minimum(whole, 2), whole // 4)
-        self.cell = int(allowed.max()) + 1
-        self.number_bits = (int(self.lengths.max()) // width).bit_length()
-        self.bits = min((len(cut.codes) // width).bit_length() + 2, _MOST_SLOT_BITS)
-        self.keys = self._keys()
+        self.most_allowed = int(allowed.max())
+        self.ids, self.rank_of_id = np.unique(cut.ids[self.order], return_index=True)
+        self.needed, self.leftovers = self.lengths // width - self.allowed, self.lengths % width
+        self.number_bits = (4 * (int(self.lengths.max()) // width)).bit_length()
+        # An entry whose hash no other has need not be looked up when its own text is searched.
+        self.is_alone = np.zeros((len(groups), 2**self.number_bits), bool)
+        self.keys = self._without_commonest(cut.texts)
         self.keys.sort()
-        # A slot's mark has one bit for each entry, which turns most searches away at once.
-        self.marks = np.zeros(2**self.bits, np.uint8)
-        self.bounds = np.zeros(2**self.bits + 1, np.int32)
-        for keys in np.array_split(self.keys, len(self.keys) // _PROBE_BYTES + 1):
-            slots = keys >> _SLOT_SHIFT
-            np.bitwise_or.at(self.marks, slots, np.uint8(1) << (keys.astype(np.uint8) & 7))
-            np.add.at(self.bounds[1:], slots, np.int32(1))
-        np.cumsum(self.bounds, dtype=np.int32, out=self.bounds)
-
-    def find_in(self, searched: _Texts, nodes: np.ndarray, first: int) -> tuple:
-        """Owners and finders of enough segments, how many, and the first text left for later."""
-        text, place, slot, tag = self._probes(searched, first)
-        start, end, waiting = self.bounds[slot], self.bounds[1:][slot], len(nodes)
-        low, high = (self.group_starts[self.groups[nodes] + step] for step in (0, 1))
-        if len(grouped := np.flatnonzero((high - low > 1)[text])):
-            own = [self._key(slot[grouped], rank[text[grouped]], 0) for rank in (low, high)]
-            start = np.concatenate([start, np.searchsorted(self.keys, own[1])])
-            text, place, tag, end = (np.append(x, x[grouped]) for x in (text, place, tag, end))
-            end[grouped] = np.searchsorted(self.keys, own[0])
-        sizes = end - start
-        if sizes.sum() > _MATCHES_AT_ONCE:
-            waiting = int(np.searchsorted(np.bincount(text, sizes).cumsum(), _MATCHES_AT_ONCE)) + 1
-            sizes[text >= waiting] = 0
-        probe = np.repeat(np.arange(len(sizes)), sizes)
-        keys = self.keys[(start - bounds_of(sizes)[:-1])[probe] + np.arange(len(probe))]
-        same = np.flatnonzero(keys.astype(np.uint8) == tag[probe])
-        probe, segment = probe[same], (keys[same] & (2**_SLOT_SHIFT - 1)) >> _TAG_BITS
-        text, rank = text[probe], segment >> self.number_bits
-        shift = (segment & (2**self.number_bits - 1)) * self.width - place[probe]
+        self.shift = 32 - (len(self.keys) // 2 + 1).bit_length()
+        # A slot's mark has four bits for each entry, which turns most searches away at once.
+        self.marks = np.zeros(2**32 >> self.shift, np.uint32)
+        self.bounds = np.zeros(len(self.marks) + 1, np.int32)
+        self._fill_slots()
+
+    def search(self, searched: _Texts, run: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of those texts that have few matches, and the probes of the busy others.
+
+        Probes are three rows: text, place and hash. What a text repeats comes once, at place -1.
+        """
+        text, place, hashes = probes = self._probes(searched, run)
+        start, sizes = self._slots(hashes)
+        matches = np.bincount(text - run.start, sizes, run.stop - run.start)
+        is_busy = matches > _BUSY_FROM_MATCHES_PER_CHARACTER * searched.lengths[run]
+        busy = np.flatnonzero(is_busy[text - run.start])
+        sizes[busy] = 0
+        text_hashes = text[busy] << 32 | hashes[busy]
+        _, first, copies = np.unique(text_hashes, return_index=True, return_counts=True)
+        place[busy[first[copies > 1]]] = -1
+        return self._pairs(searched, probes, start, sizes), probes[:, busy[first]]
+
+    def first_matches(self, searched: _Texts, probes: np.ndarray) -> np.ndarray:
+        """The pairs that just the first entry for each probe of a crowded slot gives."""
+        probes = probes[:, self._slots(probes[2])[1] > _CROWDED_SLOT]
+        start = self._position(probes[2], self.group_starts[:1])
+        return self._pairs(searched, probes, start, np.minimum(len(self.keys) - start, 1))
+
+    def other_groups(
+        self, searched: _Texts, probes: np.ndarray, groups: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs with texts outside the searched ones' `groups`, in runs, and the probes left."""
+        text, _, hashes = probes
+        start, sizes = self._slots(hashes)
+        # Each probe reads two ranges of its slot: that before its own group and that after it.
+        edges = np.stack([start, *[start + sizes] * 3]).astype(np.int64)
+        own = self.group_starts[groups[text] + np.arange(2)[:, None]]
+        grouped = np.flatnonzero((sizes > _CROWDED_SLOT) & (own[1] - own[0] > 1))
+        edges[1:3, grouped] = self._position(hashes[grouped], own[:, grouped])
+        start, sizes, bounds = edges[::2], edges[1::2] - edges[::2], run_bounds(text)
+        for texts in _runs(np.add.reduceat(sizes.sum(axis=0), bounds[:-1]), _MATCHES_AT_ONCE):
+            run = slice(bounds[texts.start], bounds[texts.stop])
+            ranges = start[:, run].ravel(), sizes[:, run].ravel()
+            yield self._pairs(searched, np.tile(probes[:, run], 2), *ranges), probes[:, run.stop :]
+
+    def _probes(self, searched: _Texts, run: slice) -> np.ndarray:
+        """The text, place and hash of all that the table may hold for another text."""
+        ids, lengths = searched.ids[run], searched.lengths[run]
+        codes, starts = _wrapped(searched.texts[run], lengths)
+        nearest = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
+        own = np.flatnonzero(self.ids[nearest] == ids)
+        ranks, size, runs = self.rank_of_id[nearest[own]], starts[-1], _Hashes(codes)
+        seeds = np.arange(2**self.number_bits // 4)
+        own_places = (starts[own, None] + self._places(ranks[:, None], seeds)).ravel()
+        segments, probes = runs[self.width][:size] * _MULTIPLIERS[0], []
+        for piece, (offset, width, _) in enumerate(self.pieces):
+            hashes = segments + runs[width][offset : offset + size]
+            hashes *= _MULTIPLIERS[1]
+            bits, marks = self._bits(hashes), self.marks.take(hashes >> self.shift, mode="wrap")
+            marks &= bits
+            is_marked = marks == bits
+            is_marked[own_places[self.is_alone[ranks].ravel()[piece::4]]] = False
+            found = np.flatnonzero(is_marked)
+            text = np.repeat(np.arange(len(ids)), np.diff(np.searchsorted(found, starts)))
+            probes.append([text + run.start, found - starts[text], hashes[found]])
+        return np.hstack(probes)
+
+    def _pairs(
+        self, searched: _Texts, probes: np.ndarray, start: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """The pairs that share enough seeds, given a range of the keys for each probe."""
+        probe, entry = self._matches(probes, start, sizes)
+        text, place = probes[0][probe], probes[1][probe]
+        rank, is_repeated, number = self._of(entry)
         gap = self.lengths[rank] - searched.lengths[text]
+        shift = (self._places(rank, number >> 2) - place) * ((place >= 0) & ~is_repeated)
         # It takes edits to shift a segment, and more to make up the lengths after it.
         fits = np.flatnonzero((gap >= 0) & (abs(shift) + abs(gap - shift) <= self.allowed[rank]))
-        pairs, hits = np.unique(text[fits] << 32 | rank[fits], return_counts=True)
-        text, rank = pairs >> 32, pairs & (2**32 - 1)
-        enough = np.flatnonzero(hits >= self.needed[rank])
-        return self.order[rank[enough]], text[enough], hits[enough], waiting
-
-    def _probes(self, searched: _Texts, first: int) -> tuple[np.ndarray, ...]:
-        """The text, place, slot and tag of the runs of characters that the table may hold."""
-        lengths, origin = searched.lengths[first:], searched.starts[first]
-        hashes = searched.hashes(slice(origin, searched.starts[-1]), self.width)
-        text, cell = expand(-(-lengths // self.cell))
-        hashes += np.repeat(_salts(cell), np.minimum(lengths[text] - cell * self.cell, self.cell))
-        slot, tag = self._slots(hashes)
-        found = np.flatnonzero((self.marks.take(slot) >> (tag & 7) & 1).view(bool))
-        finds = np.diff(np.searchsorted(found, searched.starts[first:] - origin))
-        text = np.repeat(np.arange(first, len(searched.lengths)), finds)
-        return text, found - (searched.starts - origin)[text], slot[found], tag[found]
-
-    def _keys(self) -> np.ndarray:
-        runs, bits = _runs(self.lengths // self.width), max(self.bits - 2, 1)
-        counts = np.zeros(2**bits, np.int32)
-        for run in runs:
-            hashes = self.cut.segments(self.order[run], self.width)[2]
-            np.add.at(counts, _top_bits(hashes, bits), np.int32(1))
-
-        def entries(run: slice) -> np.ndarray:
-            rank, number, hashes = self.cut.segments(self.order[run], self.width)
+        found = np.sort(text[fits] << 32 | entry[fits])
+        rank, is_repeated, number = self._of(found & (2**32 - 1))
+        seeds = np.where(is_repeated, number + 1, np.diff(found >> 2, prepend=-1) > 0)
+        bounds = run_bounds(found >> self.number_bits + 1)
+        enough = np.flatnonzero(np.diff(bounds_of(seeds)[bounds]) >= self.needed[rank[bounds[:-1]]])
+        first = bounds[enough]
+        return np.stack([self.order[rank[first]], found[first] >> 32, bounds[enough + 1] - first])
+
+    def _matches(
+        self, probes: np.ndarray, start: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Probes and entries that agree in hash and, unless one is a repeat, roughly in place."""
+        (_, place, hashes), flag = probes, 2**self.number_bits
+        probe = np.repeat(np.arange(len(sizes)), sizes)
+        keys = self.keys.take((start - bounds_of(sizes)[:-1]).take(probe) + np.arange(len(probe)))
+        least = np.maximum(place - self.most_allowed // 2, 0) // self.width << 2
+        span = np.where(place < 0, flag, (self.most_allowed * 3 // 2 // self.width + 2) << 2)
+        beyond = (keys & (2**64 - 2**32 + 2 * flag - 1)) - _keys(hashes, least).take(probe)
+        is_near = (beyond < span.view(np.uint64).take(probe)) | (keys & flag > 0)
+        found = np.flatnonzero(is_near & (beyond < 2 * flag))
+        return probe[found], keys[found].view(np.int64) & (2**32 - 1)
+
+    def _without_commonest(self, texts: pa.Array) -> np.ndarray:
+        """The keys of all seeds but some common ones, by which `needed` is lowered."""
+        runs = _runs(self.lengths, _CHARACTERS_AT_ONCE)
+        hashed = [self._hashes(texts.take(self.order[run]), run) for run in runs]
+        keys, filled = np.empty(sum(hashes.size for hashes in hashed), np.uint64), 0
+        shift = 32 - (len(keys) // _CROWDED_SLOT + 1).bit_length()
+        counts = np.zeros(2**32 >> shift, np.int32)
+        for hashes in hashed:
+            np.add.at(counts, hashes[0] >> shift, np.int32(1))
+        spare = self.needed - np.maximum(np.minimum(self.needed, 2), self.needed // 2)
+        for run in reversed(runs):
+            (rank, seed), hashes = expand(self.lengths[run] // self.width), hashed.pop()
             rank += run.start
-            seen = np.minimum(counts[_top_bits(hashes, bits)], 2**16 - 1)
-            by_rarity = np.sort((rank << 16 | seen) << self.number_bits | number)
-            kept = np.flatnonzero(number < self.allowed[rank] + self.needed[rank])
-            rank, rarest = rank[kept], by_rarity[kept] & (2**self.number_bits - 1)
-            hashes, place = hashes[kept - number[kept] + rarest], rarest * self.width
-            first = np.maximum(place - self.allowed[rank], 0) // self.cell
-            segment, step = expand((place + self.allowed[rank] // 2) // self.cell - first + 1)
-            slot, tag = self._slots(hashes[segment] + _salts(first[segment] + step))
-            return self._key(slot, rank[segment], rarest[segment]) | tag
-
-        return np.concatenate([entries(run) for run in runs])
-
-    def _key(self, slot: np.ndarray, rank: np.ndarray, number: np.ndarray | int) -> np.ndarray:
-        return (slot << _SLOT_SHIFT) + ((rank << self.number_bits | number) << _TAG_BITS)
+            common = np.flatnonzero((seen := counts.take(hashes[0] >> shift)) > _CROWDED_SLOT)
+            common = common[np.lexsort([-seen[common], rank[common]])]
+            common = common[expand(np.diff(run_bounds(rank[common])))[1] < spare[rank[common]]]
+            np.subtract.at(self.needed, rank[common], 1)
+            kept = np.delete(np.arange(len(rank)), common)
+            rank, seed = rank[kept], seed[kept]
+            self.is_alone.view(np.uint32)[rank, seed] = 0x01010101
+            entries = (rank << self.number_bits + 1 | seed << 2) + np.arange(len(hashes))[:, None]
+            keys[filled : filled + entries.size] = _keys(hashes.take(kept, axis=1), entries).ravel()
+            filled += entries.size
+        return keys[:filled]
+
+    def _hashes(self, texts: pa.Array, run: slice) -> np.ndarray:
+        """The hashes of the texts of some ranks, with a column for each seed."""
+        codes, starts = _wrapped(texts, self.lengths[run])
+        text, seed = expand(self.lengths[run] // self.width)
+        places, runs = starts[text] + self._places(text + run.start, seed), _Hashes(codes)
+        segments = runs[self.width][places] * _MULTIPLIERS[0]
+        hashes = [
+            (segments + runs[width][offset + shift :][places]) * _MULTIPLIERS[1]
+            for offset, width, shifts in self.pieces
+            for shift in shifts
+        ]
+        return np.stack(hashes)
+
+    def _fill_slots(self) -> None:
+        """Merge the repeats among the sorted keys, and note which are alone and where slots end."""
+        filled, step = 0, _CHARACTERS_AT_ONCE
+        cuts = np.searchsorted(self.keys, self.keys[step::step] >> 32 << 32)
+        for keys in np.split(self.keys, np.unique(cuts[cuts > 0])):
+            again = np.flatnonzero((keys[1:] ^ keys[:-1]) >> 32 == 0)
+            rank, _, number = self._of(keys[[again, again + 1],].view(np.int64) & (2**32 - 1))
+            self.is_alone[rank, number] = False
+            again = again[rank[0] == rank[1]]
+            alike = run_bounds(again - np.arange(len(again)))
+            first, repeats = again[alike[:-1]], np.diff(alike).view(np.uint64)
+            keys[first] = (keys[first] >> self.number_bits | 1) << self.number_bits | repeats
+            keys = np.delete(keys, again + 1)
+            self.keys[filled : filled + len(keys)], hashes = keys, (keys >> 32).astype(np.uint32)
+            bounds = run_bounds(hashes >> self.shift)
+            slots = (hashes[bounds[:-1]] >> self.shift).astype(np.int64)
+            self.marks[slots] |= np.bitwise_or.reduceat(self._bits(hashes), bounds[:-1])
+            self.bounds[1:][slots] = filled + bounds[1:]
+            filled += len(keys)
+        self.keys = self.keys[:filled]
+        np.maximum.accumulate(self.bounds, out=self.bounds)
+
+    def _places(self, rank: np.ndarray, seed: np.ndarray) -> np.ndarray:
+        """Where seeds start. What the width leaves over of a text belongs to its first segment."""
+        return self.leftovers[rank] + seed * self.width
 
     def _slots(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        top = _top_bits(hashes, self.bits + _TAG_BITS)
-        return top >> _TAG_BITS, top.astype(np.uint8)
+        """Where the keys of each hash's slot start, and how many there are."""
+        start = self.bounds.take(slots := hashes >> self.shift)
+        return start, self.bounds.take(slots + 1) - start
+
+    def _position(self, hashes: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.keys, _keys(hashes, rank << self.number_bits + 1))
+
+    def _of(self, entry: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rank, flag and number in the lower halves of some keys."""
+        flag = 2**self.number_bits
+        return entry >> self.number_bits + 1, entry & flag > 0, entry & flag - 1
+
+    @staticmethod
+    def _bits(hashes: np.ndarray) -> np.ndarray:
+        in_bytes = (hashes * _MULTIPLIERS[0]).view(np.uint8)
+        in_bytes &= 7
+        return np.left_shift(1, in_bytes, out=in_bytes).view(np.uint32)

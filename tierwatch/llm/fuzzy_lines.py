@@ -30,12 +30,13 @@ from tierwatch.llm.arrays import (
     group_sums,
     mix,
     sliced,
-    text_slices,
     to_binary,
 )
 from tierwatch.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, unpacked
+from tierwatch.llm.edit_bands import are_within_edits
 from tierwatch.llm.edit_join import SLICE_CHARACTERS, similarity_edges
 from tierwatch.llm.linkage import SLICE_ROWS, connect, signature_pools, survivors
+from tierwatch.llm.sieve import block_buckets, split_off_lone
 from tierwatch.llm.words import Words, plain_words
 from tierwatch.operators.components import connected_components
 from tierwatch.operators.joins import spread_join
@@ -207,28 +208,15 @@ def _rewritten(docs: DataFrame, similarity: float, simhash: SimHash, slice_rows:
     """Each distinct `row` with its `lines`, the positions `removed`, and the new `text`."""
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
-    texts = keyed_texts(docs)
-    signed = f"key {KEY_TYPE}, line int, id long, signature binary"
-    occurrences = stage(texts.mapInArrow(partial(_sign_lines, simhash), signed))
-    place = F.struct("key", "line")
-    lines = stage(
-        occurrences.groupBy("id").agg(
-            F.min(place).alias("first"),
-            F.count("*").alias("occurrences"),
-            F.first("signature").alias("signature"),
-        )
-    )
-    pooled = _pooled_lines(lines, simhash, slice_rows)
+    signed = f"key {KEY_TYPE}, line int, id long, signature binary, length int, text string"
+    occurrences = stage(keyed_texts(docs).mapInArrow(partial(_sign_lines, simhash), signed))
+    # Most lines occur once and have no candidate, so they are not moved before the exact join.
+    lone, others = split_off_lone(occurrences, simhash.blocks)
     threshold = Fraction(str(similarity))
-    groups = _similar_lines(pooled, texts, threshold, simhash, slice_rows)
-    groups = _completed(groups, texts, threshold, slice_rows)
-    removals = stage(
-        spread_join(occurrences.drop("signature"), survivors(lines, groups), "id")
-        .where(place != F.col("survivor"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("line")).alias("removed"))
-    )
-    discard(occurrences, lines, pooled)
+    lines, groups = _grouped_by_simhash(others, threshold, simhash, slice_rows)
+    groups = _completed(groups, lines, lone, threshold, slice_rows)
+    removals = stage(_removals(groups, lines, lone, others))
+    discard(occurrences, lines)
     rows = keyed_rows(docs).join(removals, "key", "left").dropDuplicates(["key"])
     lines, removed = F.col("lines"), F.col("removed")
     rewritten = F.array_join(F.transform("kept", lambda position: lines[position]), "\n")
@@ -239,90 +227,80 @@ def _rewritten(docs: DataFrame, similarity: float, simhash: SimHash, slice_rows:
     )
 
 
-def _pooled_lines(lines: DataFrame, simhash: SimHash, slice_rows: int) -> DataFrame:
-    """The distinct lines that have a candidate, each with the `bucket` that holds all of these."""
+def _grouped_by_simhash(
+    occurrences: DataFrame, similarity: Fraction, simhash: SimHash, slice_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct lines, each with its group's `label`, and the `component` of the linked ones."""
+    lines = stage(
+        occurrences.groupBy("id").agg(
+            F.min(F.struct("key", "line")).alias("first"),
+            F.count("*").alias("occurrences"),
+            *(F.first(name).alias(name) for name in ("signature", "length", "text")),
+        )
+    )
     entries = lines.select("id", "signature").mapInArrow(_block_entries, "bucket long, id long")
     pools = signature_pools(lines, entries, partial(_candidates, simhash), slice_rows)
-    return stage(lines.join(pools.toDF("id", "bucket"), "id"))
-
-
-def _similar_lines(
-    pooled: DataFrame, texts: DataFrame, similarity: Fraction, simhash: SimHash, slice_rows: int
-) -> DataFrame:
-    """The `component` of each distinct line that is linked to another."""
-    # Wishes are gathered per document, so that a text is joined and split once for all its lines.
-    wanted = pooled.groupBy(F.col("first.key").alias("key")).agg(
-        F.collect_list(F.struct("bucket", "id", "signature", "first.line")).alias("wishes")
-    )
-    members = texts.join(wanted, "key").dropDuplicates(["key"]).select("text", "wishes")
-    members = members.mapInArrow(_cut_lines, "bucket long, id long, signature binary, text string")
+    members = lines.select("id", "signature", "text").join(pools.toDF("id", "bucket"), "id")
     verify = partial(_similar_candidates, simhash, similarity)
-    return connect(members, verify, F.octet_length("text"), slice_rows)
+    groups = connect(members, verify, F.octet_length("text"), slice_rows)
+    labelled = lines.join(groups, "id", "left").withColumn("label", F.coalesce("component", "id"))
+    labelled = stage(labelled.drop("signature", "component"))
+    discard(lines)
+    return labelled, groups
 
 
 def _completed(
-    groups: DataFrame, texts: DataFrame, similarity: Fraction, slice_rows: int
+    groups: DataFrame, lines: DataFrame, lone: DataFrame, similarity: Fraction, slice_rows: int
 ) -> DataFrame:
     """The groups after adding the links between lines whose SimHashes did not meet."""
-    forms = texts.select("text").mapInArrow(_line_forms, "id long, length int, text string")
-    forms = forms.dropDuplicates(["id"]).join(groups, "id", "left")
-    forms = stage(forms.withColumn("label", F.coalesce("component", "id")).drop("component"))
+    forms = lines.select("id", "label", "length", "text")
+    forms = forms.union(lone.select("id", F.col("id").alias("label"), "length", "text"))
     slice_characters = SLICE_CHARACTERS * slice_rows // SLICE_ROWS
     edges = similarity_edges(forms, forms, similarity, is_within_edits, slice_characters)
-    discard(forms)
     return connected_components(edges.union(groups)).toDF("id", "component")
 
 
+def _removals(groups: DataFrame, lines: DataFrame, lone: DataFrame, others: DataFrame) -> DataFrame:
+    """The positions `removed` from each document. `lines` are the distinct ones of `others`."""
+    place, columns = F.struct("key", "line"), ["key", "line", "id"]
+    linked = stage(lone.select(columns).join(groups, "id", "left_semi"))
+    items = lines.select("id", "first", "occurrences").union(linked.select("id", place, F.lit(1)))
+    occurrences = others.select(columns).unionByName(linked)
+    return (
+        spread_join(occurrences, survivors(items, groups), "id")
+        .where(place != F.col("survivor"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("line")).alias("removed"))
+    )
+
+
 def _line_ids(word_hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     in_order = mix(word_hashes + expand(sizes)[1].view(np.uint64))
     return group_sums(in_order, bounds_of(sizes)).view(np.int64)
 
 
-def _line_forms(batches: Batches) -> Batches:
-    for batch in sliced(batches):
-        words = plain_words(pc.split_pattern(batch["text"], "\n").flatten())
-        forms = _forms(words).filter(words.counts() > 0)
-        yield pa.record_batch(
-            {
-                "id": _line_ids(words.hashes(), words.counts()[words.counts() > 0]),
-                "length": pc.utf8_length(forms),
-                "text": forms,
-            }
-        )
-
-
 def _sign_lines(simhash: SimHash, batches: Batches) -> Batches:
     for batch in sliced(batches):
         lines = pc.split_pattern(batch["text"], "\n")
         document, position = expand(pc.list_value_length(lines).to_numpy())
         words = plain_words(lines.flatten())
         worded = np.flatnonzero(words.counts())
-        hashes, sizes = words.hashes(), words.counts()[worded]
+        hashes, sizes, forms = words.hashes(), words.counts()[worded], _forms(words).take(worded)
         yield pa.record_batch(
             {
                 "key": batch["key"].take(document[worded]),
                 "line": position[worded].astype(np.int32),
                 "id": _line_ids(hashes, sizes),
                 "signature": to_binary(simhash.signatures(hashes, bounds_of(sizes))),
+                "length": pc.utf8_length(forms),
+                "text": forms,
             }
         )
 
 
 def _block_entries(batches: Batches) -> Batches:
     for batch in batches:
-        blocks = from_binary(batch["signature"], np.uint32)
-        buckets = blocks + (np.arange(blocks.shape[1]) << 32)
-        ids = np.repeat(batch["id"].to_numpy(), blocks.shape[1])
-        yield pa.record_batch({"bucket": buckets.ravel(), "id": ids})
-
-
-def _cut_lines(batches: Batches) -> Batches:
-    for batch in sliced(batches):
-        lines = pc.split_pattern(batch["text"], "\n")
-        wishes = pa.RecordBatch.from_struct_array(batch["wishes"].flatten())
-        document, _ = expand(pc.list_value_length(batch["wishes"]).to_numpy())
-        wanted = lines.offsets.to_numpy()[document] + wishes["line"].to_numpy()
-        yield wishes.drop_columns("line").append_column("text", lines.values.take(wanted))
+        yield pa.record_batch(list(block_buckets(batch)), names=["bucket", "id"])
 
 
 def _candidates(simhash: SimHash, members: pa.RecordBatch):
@@ -332,17 +310,14 @@ def _candidates(simhash: SimHash, members: pa.RecordBatch):
 
 def _similar_candidates(simhash: SimHash, similarity: Fraction, members: pa.RecordBatch):
     are_candidates, texts = _candidates(simhash, members), members["text"]
-    forms = [form for rows in text_slices(texts) for form in normal_forms(texts[rows])]
-    slack = 1 - similarity
-
-    def is_similar(first: str, second: str) -> bool:
-        allowed = max(len(first), len(second)) * slack.numerator // slack.denominator
-        return is_within_edits(first, second, allowed)
+    slack, lengths = 1 - similarity, pc.utf8_length(texts).to_numpy().tolist()
+    allowed = np.array([length * slack.numerator // slack.denominator for length in lengths])
 
     def are_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         linked = are_candidates(left, right)
-        pairs = zip(left[linked].tolist(), right[linked].tolist(), strict=True)
-        linked[linked.copy()] = [is_similar(forms[a], forms[b]) for a, b in pairs]
+        left, right = left[linked], right[linked]
+        most = np.maximum(allowed[left], allowed[right])
+        linked[linked.copy()] = are_within_edits(texts, left, right, most, is_within_edits)
         return linked
 
     return are_similar
